@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from laurelbeat.operators.reshape import figures_table, union_all
 from laurelbeat.plans.etl import cleaning, ingest, merging, source_database
 from laurelbeat.plans.etl.batch import BatchLoad
+from laurelbeat.plans.etl.views import read_clean_awards, read_clean_tracks, read_merged
 from laurelbeat.plans.warehouse import loading, star
 from laurelbeat.schemas import AWARD_FILE_FIELDS, TRACK_FILE_FIELDS
 from laurelbeat.session import map_together
@@ -22,21 +23,6 @@ from laurelbeat.sources.staging import Staging
 from laurelbeat.sources.tables import read_table, table_path
 
 
-def read_clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's tracks, cleaned on the fly."""
-    return cleaning.clean_tracks(read_table(spark, data_dir, "tracks_raw"))
-
-
-def read_clean_awards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's awards, cleaned on the fly."""
-    return cleaning.clean_awards(read_table(spark, data_dir, "awards_raw"))
-
-
-def read_merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's tracks and awards, cleaned and merged on the fly."""
-    return merging.merge_tracks_awards(read_clean_tracks(spark, data_dir), read_clean_awards(spark, data_dir))
-
-
 def ingest_track_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the delivered track files into a typed staging table, quarantining records with surplus fields."""
     folder = restore_delivery(read_table(spark, data_dir, "track_csv"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurelbeat.plans.etl.queries import read_clean_awards, read_clean_tracks
+from laurelbeat.plans.etl.views import read_clean_awards, read_clean_tracks
 from laurelbeat.plans.models import genres, popularity, sound, winners
 from laurelbeat.sources.tables import read_table
 

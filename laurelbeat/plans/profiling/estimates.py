@@ -55,9 +55,10 @@ def frequent_artists(tracks_raw: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(artist_key, {counters})").alias("sketch"), F.count("*").alias("rows"))
     )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(rows) AS total_rows")
+    # Spark cannot merge zero sketches. With a grouping key, an empty input gives no row instead of an error.
     return (
-        merged.where(F.col("total_rows") > 0)
+        sketches.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("rows").alias("total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "total_rows")
         .where(F.col("count") >= 0.75 * share * F.col("total_rows"))
         .select(F.col("item").alias("artist_key"), F.col("count").alias("approx_rows"), "total_rows")

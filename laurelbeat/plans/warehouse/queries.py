@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laurelbeat.operators.reshape import figures_table
-from laurelbeat.plans.etl.queries import read_clean_awards, read_clean_tracks, read_merged
+from laurelbeat.plans.etl.views import read_clean_awards, read_clean_tracks, read_merged
 from laurelbeat.plans.warehouse import constraints, loading, star, upkeep
 from laurelbeat.sources.scratch import materialize
 from laurelbeat.sources.tables import WAREHOUSE_COPIES, read_star, read_table

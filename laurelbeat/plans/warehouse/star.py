@@ -89,7 +89,8 @@ def dim_award(award_rows: DataFrame) -> DataFrame:
 def with_award_ids(award_rows: DataFrame, times: DataFrame, awards: DataFrame) -> DataFrame:
     """Add the ``time_id``, ``award_id`` and the two flags that a fact for each row has."""
     named = award_rows.withColumnsRenamed({"award_year": "year", "award_category": "category"})
-    return lookup(lookup(named, times, "year"), awards, AWARD_KEY).withColumns(
+    dated = lookup(named, times.where(F.col("year") > 0), "year")
+    return lookup(dated, awards, AWARD_KEY).withColumns(
         {"is_winner": F.col("winner"), "is_nominated": F.col("award_id").isNotNull()}
     )
 

@@ -47,6 +47,7 @@ class PublishedTables:
 
     def write_draft(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the next content of a table, unseen by readers, and return it as stored."""
+        self._require_current()
         rows.write.mode("overwrite").parquet(self.draft_path(name))
         return self.spark.read.schema(rows.schema).parquet(self.draft_path(name))
 
@@ -67,5 +68,10 @@ class PublishedTables:
         """Replace the given tables together."""
         self.rebuild(tables, tables.__getitem__)
 
+    def _require_current(self) -> None:
+        """After another job's publication, the folder that looks spare from here may be the one that readers use."""
+        if self._journal.latest()[0] != self.version:
+            raise FileExistsError(f"Another job has published to {self.folder} since this one opened it.")
+
     def _spare_side(self, name: str) -> str:
         return "green" if self._tables.get(name, {}).get("side") == "blue" else "blue"

@@ -74,6 +74,7 @@ class Warehouse(PublishedTables):
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a published table by column name. Without rows, nothing is written."""
         if not rows.isEmpty():
+            self._require_current()
             conform(rows, STAR_SCHEMAS[name]).write.mode("append").parquet(self.path(name))
 
     def register(self, database: str) -> None:

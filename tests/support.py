@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from laurelbeat.sources.tables import TABLE_SCHEMAS
 
+# Makes small tables take the ways of large ones: nothing is broadcast, and shuffles keep all their partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def sample_folder(scale: str) -> str:
     """One of the supplied data folders, such as ``sf0.01``."""
@@ -63,6 +70,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution ends with."""
     rows.collect()
