@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -12,11 +13,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from laurelbeat.plans.etl.batch import BatchLoad
+from laurelbeat.plans.etl.ingest import ingest_tracks
+from laurelbeat.plans.etl.layouts import read_inferred, track_layout
+from laurelbeat.plans.profiling.publishing import publish_profile
 from laurelbeat.plans.reports.dashboard import refresh_dashboard
 from laurelbeat.plans.reports.sql_reports import run_sql, standard_statements
+from laurelbeat.plans.warehouse.database import copy_to_database, read_from_database
 from laurelbeat.session import build_session
+from laurelbeat.sources.jdbc import Database
 from laurelbeat.sources.staging import Staging
-from laurelbeat.sources.warehouse import Warehouse
+from laurelbeat.sources.warehouse import Star, Warehouse
 from laurelbeat.streaming.jobs import ingest_track_files
 
 JOB_PACKAGES = (
@@ -57,18 +63,41 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the batch job from CSV files to the warehouse, or resume it."""
-    BatchLoad(spark, options.out).run_from_files(options.tracks, options.awards, options.stop_after)
+    BatchLoad(spark, options.out, export=not options.no_export).run_from_files(
+        options.tracks,
+        options.awards,
+        options.stop_after,
+        by_header=not options.declared_layout,
+        award_database=_database(spark, options.source_db, options) if options.source_db else None,
+    )
+
+
+def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the profile tables of delivered CSV files and show the findings."""
+    staging = Staging.at(spark, None)
+    tracks_raw = ingest_tracks(options.tracks, staging, track_layout(spark, options.tracks))
+    awards_raw = staging.write("awards_raw", read_inferred(spark, options.awards))
+    publish_profile(tracks_raw, awards_raw, options.out).show(vertical=True)
+
+
+def _share(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Make a loaded warehouse available to other tools."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.catalog:
+        warehouse.register(options.catalog)
+    else:
+        copy_to_database(warehouse.star(), _database(spark, options.database, options))
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the numbers of all dashboard panels."""
-    refresh_dashboard(Warehouse(spark, options.warehouse).star(), options.out)
+    refresh_dashboard(_star(spark, options), options.out)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run SQL on the warehouse and show the results."""
     statements = {str(path): path.read_text(encoding="utf-8") for path in options.files} or standard_statements()
-    for name, result in run_sql(Warehouse(spark, options.warehouse).star(), statements).items():
+    for name, result in run_sql(_star(spark, options), statements).items():
         print(name)
         result.show(SHOWN_ROWS, truncate=False)
 
@@ -90,8 +119,20 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     result.show(SHOWN_ROWS, truncate=40)
 
 
+def _database(spark: SparkSession, url: str, options: argparse.Namespace) -> Database:
+    properties = json.loads(options.jdbc_properties.read_text(encoding="utf-8")) if options.jdbc_properties else {}
+    return Database(spark, url, properties)
+
+
+def _star(spark: SparkSession, options: argparse.Namespace) -> Star:
+    if options.warehouse.startswith("jdbc:"):
+        return read_from_database(_database(spark, options.warehouse, options))
+    return Warehouse(spark, options.warehouse).star()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog=__package__, description=import_module(__package__).__doc__)
+    parser.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="JSON with a database's user and the like")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
@@ -99,18 +140,27 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    load = add("load", _load)
-    load.add_argument("--tracks", required=True, help="folder of track CSV files")
-    load.add_argument("--awards", required=True, help="folder of award CSV files")
+    load, profile = add("load", _load), add("profile", _profile)
+    for reader in (load, profile):
+        reader.add_argument("--tracks", required=True, help="track CSV file, or folder of them")
+        reader.add_argument("--awards", required=True, help="award CSV file, or folder of them")
     load.add_argument("--out", required=True, help="folder that receives staging, merged_csv and warehouse")
+    load.add_argument("--source-db", metavar="URL", help="JDBC database through which the award list passes")
+    load.add_argument("--declared-layout", action="store_true", help="read fields by position, whatever headers say")
+    load.add_argument("--no-export", action="store_true", help="leave out the merged CSV files")
     load.add_argument("--stop-after", metavar="STAGE", help="end early after this stage")
+    profile.add_argument("--out", required=True, help="folder that receives the profile tables")
 
-    dashboard = add("dashboard", _dashboard)
-    dashboard.add_argument("--warehouse", required=True, help="warehouse folder of a load")
-    dashboard.add_argument("--out", required=True, help="folder that receives the panels")
+    share = add("share", _share)
+    share.add_argument("--warehouse", required=True, help="warehouse folder of a load")
+    target = share.add_mutually_exclusive_group(required=True)
+    target.add_argument("--database", metavar="URL", help="JDBC database whose five tables are replaced")
+    target.add_argument("--catalog", metavar="NAME", help="database of Spark's catalog in which to declare the tables")
 
-    sql = add("sql", _sql)
-    sql.add_argument("--warehouse", required=True, help="warehouse folder of a load")
+    dashboard, sql = add("dashboard", _dashboard), add("sql", _sql)
+    for report in (dashboard, sql):
+        report.add_argument("--warehouse", required=True, help="warehouse folder of a load, or a JDBC URL")
+    dashboard.add_argument("--out", required=True, help="folder that receives the panels")
     sql.add_argument("files", nargs="*", type=Path, help="files of one statement each (default: the standard reports)")
 
     watch = add("watch", _watch)

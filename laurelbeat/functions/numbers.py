@@ -47,3 +47,8 @@ def utc_day_number(moment: Column | str) -> Column:
     """Whole days from 1970-01-01 to a timestamp in UTC, whatever the session's time zone."""
     micros, day = F.unix_micros(moment), F.lit(MICROS_PER_DAY)
     return F.call_function("div", micros - F.pmod(micros, day), day).cast("int")
+
+
+def uniform_draw(row_id: Column | str, purpose: str) -> Column:
+    """A number from 0 up to 1 that is fixed for a row, also when its task is retried, and differs between purposes."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), row_id), 11) / float(1 << 53)

@@ -7,6 +7,7 @@ part of it, and would let a no-break space keep two spellings of an artist apart
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ CREDIT_SEPARATOR = ";"
 # The punctuation that loose matching ignores: apostrophe, double quote and hyphen.
 NAME_PUNCTUATION = "'\"-"
 
-_WHITE_SPACE_RUN = "[" + "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE) + "]+"
+# The same characters as a pattern. Java tests a category in one step, but listed characters above U+00FF one by one.
+_WHITE_SPACE_RUN = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]+"
+
 _BASE_LETTERS = {
     letter: base
     for letter in map(chr, range(0xC0, 0x250))
@@ -34,6 +37,11 @@ def _single_spaced(text: Column) -> Column:
     return F.regexp_replace(text, _WHITE_SPACE_RUN, " ")
 
 
+def _without(text: Column | str, characters: str) -> Column:
+    """For a few characters, ``replace`` is several times faster than ``translate``."""
+    return reduce(F.replace, map(F.lit, characters), text)
+
+
 def normalize_key(name: Column | str) -> Column:
     """The key on which names are matched: stripped, lower case, single spaced. Null gives the empty key."""
     return F.trim(_single_spaced(F.lower(F.coalesce(name, F.lit("")))))
@@ -41,12 +49,12 @@ def normalize_key(name: Column | str) -> Column:
 
 def loose_key(name: Column | str) -> Column:
     """Like :func:`normalize_key`, without punctuation. Stripping comes first, so ``- a`` keeps its space."""
-    return _single_spaced(F.translate(F.lower(strip(F.coalesce(name, F.lit("")))), NAME_PUNCTUATION, ""))
+    return _single_spaced(_without(F.lower(strip(F.coalesce(name, F.lit("")))), NAME_PUNCTUATION))
 
 
 def squeezed_key(key: Column | str) -> Column:
     """A match key without spaces and punctuation, which makes ``dee-jay`` and ``dee jay`` equal."""
-    return F.translate(key, " " + NAME_PUNCTUATION, "")
+    return _without(key, " " + NAME_PUNCTUATION)
 
 
 def without_accents(key: Column | str) -> Column:

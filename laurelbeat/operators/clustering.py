@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from laurelbeat.operators.sampling import uniform_draw
+from laurelbeat.functions.numbers import uniform_draw
 from laurelbeat.operators.vectors import as_matrix, closest
 from laurelbeat.session import ship_with_tasks
 
@@ -39,7 +39,7 @@ class Clustering(NamedTuple):
 
 
 def k_means(points: DataFrame, k: int) -> Clustering:
-    """Cluster a stored table of (``id``, ``vector``) with a mean near 0. Only a lack of distinct points leaves fewer than ``k``."""
+    """Cluster a stored table of (``id``, ``vector``) with a mean near 0. Only too few distinct points give fewer."""
     centres = _best_start(points, k)
     if not len(centres):
         return Clustering(_assign(points, centres, centres).select("id", "cluster", "distance"), centres, [])

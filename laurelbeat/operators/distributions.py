@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from laurelbeat.functions.numbers import finite, total
 from laurelbeat.operators.joins import lookup
 from laurelbeat.operators.numbering import running_total
-from laurelbeat.operators.reshape import figures_table, to_long_form
+from laurelbeat.operators.reshape import figures_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -26,11 +26,11 @@ WHISKER_REACH = 1.5
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, range and interpolated quartiles of its finite values."""
     value, count = F.col("value"), F.col("count")
-    values = to_long_form(rows.select(*columns), [], "column_name").withColumn("value", finite(value))
-    ranked = _ranked_values(values, "column_name", "value")
+    cells = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns))).alias("column_no", "value")
+    ranked = _ranked_values(rows.select(cells).withColumn("value", finite(value)), "column_no", "value")
     mean = (F.sum(value * count) / F.sum(count)).alias("mean")
-    centred = lookup(ranked, ranked.groupBy("column_name").agg(mean), "column_name", "inner")
-    figures = centred.groupBy("column_name").agg(
+    centred = lookup(ranked, ranked.groupBy("column_no").agg(mean), "column_no", "inner")
+    figures = centred.groupBy("column_no").agg(
         F.sum(count).alias("value_count"),
         F.max("mean").alias("mean"),
         F.sqrt(F.try_divide(F.sum(count * (value - F.col("mean")) ** 2), F.sum(count) - 1)).alias("std"),
@@ -38,8 +38,8 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         *_quartiles(),
         F.max(value).alias("max_value"),
     )
-    names = figures_table(rows.sparkSession, ((name,) for name in columns), "column_name string")
-    return names.join(figures, "column_name", "left").fillna({"value_count": 0})
+    names = figures_table(rows.sparkSession, enumerate(columns), "column_no int, column_name string")
+    return names.join(figures, "column_no", "left").drop("column_no").fillna({"value_count": 0})
 
 
 def box_summary(rows: DataFrame, group: str, column: str) -> DataFrame:

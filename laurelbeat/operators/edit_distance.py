@@ -23,15 +23,15 @@ PIECES = 12
 
 
 def nearest_names(names: DataFrame, known: DataFrame) -> DataFrame:
-    """Each ``name`` with its ``nearest`` known name and their ``distance``, if that is at most 2. Ties go to the lowest.
+    """Each ``name`` with its ``nearest`` known name and their ``distance``, if at most 2. Ties go to the lowest.
 
     Known names that give a variant by deleting the same positions are interchangeable for a name that has this
     variant too. Only the lowest of them is compared, so the candidates per variant are bounded by its length.
     """
-    wanted = materialize(_two_deletions(names).drop("positions"), "variants")
-    offered = lookup(_two_deletions(known), wanted.select("variant").distinct(), "variant", "semi")
-    lowest = offered.groupBy("variant", "positions").agg(F.min("name").alias("other"))
-    pairs = _within(lookup(wanted, lowest, "variant", "inner"), 2).unionByName(_long_pairs(names, known, 2))
+    wanted = materialize(_two_deletions(names).select("name", "digest"), "variants")
+    offered = lookup(_two_deletions(known), wanted.select("digest"), "digest", "semi")
+    lowest = offered.groupBy("digest", "position", "earlier", _variant()).agg(F.min("name").alias("other"))
+    pairs = _within(lookup(wanted, lowest, "digest", "inner"), 2).unionByName(_long_pairs(names, known, 2))
     best = pairs.groupBy("name").agg(F.min(F.struct("distance", "other")).alias("best"))
     return best.select("name", F.col("best.other").alias("nearest"), "best.distance")
 
@@ -54,24 +54,24 @@ def _without(text: Column, position: str) -> Column:
     return F.when(F.col(position) == 0, text).otherwise(F.overlay(text, F.lit(""), position, 1))
 
 
+def _spread(names: DataFrame) -> DataFrame:
+    """Deal names out to all tasks before each is multiplied. Spark would skip a shuffle on the bare distinct name."""
+    return names.repartition(shuffle_partitions(names.sparkSession), F.xxhash64("name"))
+
+
 def _with_deleted_position(names: DataFrame, edits: int) -> DataFrame:
-    short = names.where(F.length("name") <= LONG_NAME + edits).select("name")
-    spread = short.repartition(shuffle_partitions(names.sparkSession), "name")
-    return spread.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("name"))))
+    short = _spread(names.where(F.length("name") <= LONG_NAME + edits).select("name"))
+    return short.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("name"))))
+
+
+def _variant() -> Column:
+    return _without(_without(F.col("name"), "position"), "earlier")
 
 
 def _two_deletions(names: DataFrame) -> DataFrame:
+    """Each way to delete up to two characters. A ``digest`` of the variant is shuffled in place of its text."""
     earlier = F.explode(F.sequence(F.lit(0), F.greatest(F.col("position") - 1, F.lit(0))))
-    return (
-        _with_deleted_position(names, 2)
-        .withColumn("shortened", _without(F.col("name"), "position"))
-        .withColumn("earlier", earlier)
-        .select(
-            "name",
-            _without(F.col("shortened"), "earlier").alias("variant"),
-            F.struct("earlier", "position").alias("positions"),
-        )
-    )
+    return _with_deleted_position(names, 2).withColumn("earlier", earlier).withColumn("digest", F.xxhash64(_variant()))
 
 
 def _within(candidates: DataFrame, edits: int) -> DataFrame:
@@ -111,7 +111,7 @@ def _skeletons(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
         kept(second + 1, F.lit(PIECES), first_growth + second_growth),
     )
     return (
-        names.repartition(shuffle_partitions(names.sparkSession), "name")
+        _spread(names)
         .withColumn("length", F.length("name"))
         .withColumn("plan", F.explode(F.from_json(F.lit(str(plans)), "array<array<int>>")))
         .select("name", skeleton.alias("skeleton"))

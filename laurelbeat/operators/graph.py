@@ -64,22 +64,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     arcs = materialize(edges.select(F.inline(both_ways), "weight").toDF("node", "target", "weight"), "arcs")
     degrees = arcs.groupBy("node").agg(F.count("*").alias("partners"), F.sum("weight").alias("strength"))
-    degrees = materialize(degrees, "degrees")
-    share = (F.col("weight") / F.col("strength")).alias("share")
-    arcs = materialize(lookup(arcs, degrees, "node", "inner").select("node", "target", share), "arcs")
+    # The rounds run on numbers, which are far cheaper to shuffle and compare than names.
+    degrees = materialize(degrees.withColumn("id", F.monotonically_increasing_id()), "degrees")
+    sourced = lookup(arcs, degrees, "node", "inner").withColumn("share", F.col("weight") / F.col("strength"))
+    numbered = lookup(sourced, degrees.select("node", "id").toDF("target", "target_id"), "target", "inner")
+    arcs = materialize(numbered.select("id", "target_id", "share"), "arcs")
 
     counts = count_rows({"all": nodes, "linked": degrees})
     node_count, unlinked = max(counts["all"], 1), counts["all"] - counts["linked"]
     base_score = 1 / node_count
-    scores = degrees.select("node", F.lit(base_score).alias("score"))
+    scores = degrees.select("id", F.lit(base_score).alias("score"))
     for round_no in range(1, rounds + 1):
         base_score = (1 - damping + damping * unlinked * base_score) / node_count
         score = base_score + damping * F.sum(F.col("share") * F.col("score"))
-        scores = lookup(arcs, scores, "node", "inner").groupBy("target").agg(score).toDF("node", "score")
+        scores = lookup(arcs, scores, "id", "inner").groupBy("target_id").agg(score).toDF("id", "score")
         if round_no % ROUNDS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "scores")
-    ranked = nodes.join(degrees.drop("strength"), "node", "left").join(scores, "node", "left")
-    return ranked.fillna({"partners": 0, "score": base_score})
+    linked = degrees.join(scores, "id").select("node", "partners", "score")
+    return nodes.join(linked, "node", "left").fillna({"partners": 0, "score": base_score})
 
 
 def _stored_without_repeats(edges: DataFrame) -> DataFrame:

@@ -13,8 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laurelbeat.functions.numbers import uniform_draw
 from laurelbeat.session import shuffle_partitions
 
+# Hot keys are recognised from this share of the left rows. The estimate affects the balance only, never the result.
+_COUNTED_SHARE = 1 / 16
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", match_null: bool = False
@@ -49,7 +53,7 @@ def fan_out_join(
     if _fits_broadcast(right):
         return left.join(right, keys, how)
 
-    grids = F.broadcast(_hot_key_grids(left, right, keys))
+    grids = F.broadcast(_hot_key_grids(left, right, keys, left_id))
     left_cells = left.join(grids, keys, "left").withColumns(
         {"_left_strip": _own_strip(left_id, "_left_strips"), "_right_strip": _every_strip("_right_strips")}
     )
@@ -70,20 +74,19 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str], left_id: str) -> DataFrame:
     """The strip counts of the keys with more than one task's share of the work: fewer rows than there are tasks."""
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_is_left"))
-    )
+    counted = left.where(uniform_draw(left_id, "hot keys") < _COUNTED_SHARE)
+    sides = counted.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
     counts = sides.groupBy(*keys).agg(
-        F.count_if("_is_left").cast("double").alias("_left"),
+        ((F.count_if("_is_left") + 1) / _COUNTED_SHARE).alias("_left"),
         F.count_if(~F.col("_is_left")).cast("double").alias("_right"),
     )
     left_rows, right_rows = F.col("_left"), F.col("_right")
     work = left_rows * right_rows + left_rows + right_rows
     task_share = counts.agg(F.sum(work) / shuffle_partitions(left.sparkSession)).scalar()
 
-    # Cells are a fraction of a task's share because hashing deals them out unevenly. Square cells copy the fewest rows.
+    # Cells are a fraction of a task's share, as hashing deals them out unevenly. Square cells copy the fewest rows.
     cells = F.col("_cells")
     left_strips = F.least(cells, F.ceil(F.sqrt(cells * (left_rows + 1) / (right_rows + 1))))
     right_strips = F.greatest(F.least(F.ceil(cells / left_strips), right_rows), F.lit(1))

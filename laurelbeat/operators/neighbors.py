@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laurelbeat.functions.numbers import uniform_draw
 from laurelbeat.operators.joins import lookup
 from laurelbeat.operators.ranking import top_per_key
-from laurelbeat.operators.sampling import uniform_draw
 from laurelbeat.operators.vectors import as_matrix, closest
 from laurelbeat.session import ship_with_tasks, shuffle_partitions
 from laurelbeat.sources.scratch import materialize
@@ -72,7 +72,8 @@ def _search_top_layer(points: DataFrame, layer: DataFrame, count: int) -> DataFr
         for batch in batches:
             yield batch.append_column("nearest", _nearest(batch["vector"], targets, count))
 
-    return points.mapInArrow(search, f"{points.schema.toDDL()}, {_NEAREST}").withColumn("nearest", F.sort_array("nearest"))
+    found = points.mapInArrow(search, f"{points.schema.toDDL()}, {_NEAREST}")
+    return found.withColumn("nearest", F.sort_array("nearest"))
 
 
 def _search_cells(routed: DataFrame, layer: DataFrame, count: int, groups_per_cell: int) -> DataFrame:

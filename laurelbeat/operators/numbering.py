@@ -45,7 +45,8 @@ def running_total(rows: DataFrame, group: str, order: str, amount: str) -> DataF
     if isinstance(rows.schema[order].dataType, IntegerType):
         placed = rows.withColumn("_range", F.shiftright(order, 16))
     else:
-        placed = materialize(rows.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id()), "sorted")
+        ranges = rows.repartitionByRange(group, order)
+        placed = materialize(ranges.withColumn("_range", F.spark_partition_id()), "sorted")
 
     def earlier_sum(keys: Sequence[str], by: str) -> Column:
         window = Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)

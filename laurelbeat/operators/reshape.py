@@ -17,6 +17,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The columns of several one-row tables in one row."""
+    rows = {f"_row_{number}": other.select(F.struct("*")).scalar() for number, other in enumerate(others)}
+    return first.withColumns(rows).select(*first.columns, *(f"{name}.*" for name in rows))
+
+
 def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The row count of each table, from a single job."""
     names = union_all(rows.select(F.lit(name).alias("name")) for name, rows in tables.items())
@@ -24,7 +30,7 @@ def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 
 def figures_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
-    """A table of a few labels or figures that a job already knows. Going through Arrow spares it any Python workers."""
+    """A table of a few labels or figures that a job already knows. Through Arrow, it needs no Python workers."""
     columns = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns))
     return spark.createDataFrame(table, columns)

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laurelbeat.functions.numbers import uniform_draw
 from laurelbeat.operators.joins import lookup
 from laurelbeat.operators.ranking import top_per_key
 from laurelbeat.sources.scratch import materialize
 
 
-def uniform_draw(row_id: Column | str, purpose: str) -> Column:
-    """A number from 0 up to 1 that is fixed for a row and independent between purposes."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), row_id), 11) / float(1 << 53)
-
-
 def sample_per_group(rows: DataFrame, group: str, row_id: str, size: int) -> DataFrame:
     """Up to ``size`` equally likely rows of each group, numbered by ``draw_no``.
 
@@ -22,7 +18,8 @@ def sample_per_group(rows: DataFrame, group: str, row_id: str, size: int) -> Dat
     """
     group_sizes = materialize(rows.groupBy(group).agg(F.count("*").alias("_rows")), "group-sizes")
     draw = uniform_draw(row_id, "sample")
+    sized = lookup(rows, group_sizes, group, "inner", match_null=True)
     # Only rows with low draws can win. The chance that fewer than `size` pass this bar is below 1e-40.
-    contenders = lookup(rows, group_sizes, group, "inner", match_null=True).where(draw * F.col("_rows") < 4 * size + 100)
+    contenders = sized.where(draw * F.col("_rows") < 4 * size + 100)
     drawn = top_per_key(contenders, [group], [draw, row_id], size, "draw_no")
     return drawn.withColumn("weight", F.col("_rows") / F.least("_rows", F.lit(size))).drop("_rows")

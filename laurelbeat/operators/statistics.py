@@ -91,8 +91,9 @@ def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """
     extents = (f"array(avg({name}), min({name}), max({name}))" for name in columns)
     count, *figures = rows.selectExpr("count(*)", *extents).first()
-    mean = np.array([low if low == high else average for average, low, high in figures] if count else [0.0] * len(columns))
-    covariance = np.zeros((len(columns), len(columns)))
+    mean, covariance = np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
+    if count > 0:
+        mean[:] = [low if low == high else average for average, low, high in figures]
     if count > 1:
         centred = rows.select(*((F.col(name) - float(centre)).alias(name) for name, centre in zip(columns, mean)))
         upper = np.triu_indices(len(columns))

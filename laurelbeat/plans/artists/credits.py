@@ -45,7 +45,7 @@ def catalogue_artists(tracks: DataFrame) -> DataFrame:
 
 
 def scorecard(tracks: DataFrame, awards: DataFrame) -> DataFrame:
-    """Per artist of the :func:`line_ups`: tracks, popularity and clean awards, summed apart so that none is multiplied."""
+    """Per artist of the :func:`line_ups`: tracks, popularity and clean awards, summed apart to count each once."""
     popularity = F.col("popularity").cast("bigint")
     on_tracks = track_credits(tracks).groupBy("artist_key").agg(
         F.count_if("is_lead").alias("lead_tracks"),

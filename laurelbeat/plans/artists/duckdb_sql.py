@@ -13,7 +13,9 @@ WHERE artist_key NOT IN ('', 'unknown artist')
 QUALIFY row_number() OVER (PARTITION BY track_id, artist_key ORDER BY credit_order) = 1
 """
 
-_RATED_CREDITS = f"FROM ({TRACK_ARTIST_BRIDGE}) JOIN (SELECT track_id, popularity FROM ({CLEAN_TRACKS})) USING (track_id)"
+_RATED_CREDITS = f"""
+FROM ({TRACK_ARTIST_BRIDGE}) JOIN (SELECT track_id, popularity FROM ({CLEAN_TRACKS})) USING (track_id)
+"""
 
 ARTIST_SCORECARD = f"""
 SELECT t.*, coalesce(award_entries, 0) AS award_entries, coalesce(wins, 0) AS wins, last_win_year

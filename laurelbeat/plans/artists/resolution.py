@@ -14,8 +14,7 @@ from laurelbeat.functions.text import normalize_key, squeezed_key, without_accen
 from laurelbeat.operators.edit_distance import nearest_names
 from laurelbeat.operators.joins import lookup
 from laurelbeat.schemas import PLACEHOLDER_KEYS
-from laurelbeat.session import run_together
-from laurelbeat.sources.scratch import materialize
+from laurelbeat.sources.scratch import materialize, materialize_together
 
 # What stands between two artists in a normalised credit. A comma before "jr." and the like belongs to the name.
 JOINERS = r" ?[;/] ?|,? (?:&|\+|and|with|featuring|feat\.?|ft\.?|vs\.?|x) |, (?!(?:jr|sr|ii|iii)\b)"
@@ -40,10 +39,8 @@ def resolve_credits(awards: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     credits = awards.select("src_row", F.col("artist").alias("credit"), F.col("artist_key").alias("credit_key"))
     named = credits.select("credit_key").where(~F.col("credit_key").isin(*PLACEHOLDER_KEYS)).distinct()
-    mentions, catalogue = run_together(
-        awards.sparkSession,
-        lambda: materialize(_mentions(named), "mentions"),
-        lambda: materialize(catalogue.withColumn("name", _plain_spelling("artist_key")), "catalogue"),
+    mentions, catalogue = materialize_together(
+        mentions=_mentions(named), catalogue=catalogue.withColumn("name", _plain_spelling("artist_key"))
     )
     matched = lookup(mentions, _match(mentions.select("mention").distinct(), catalogue), "mention", "inner")
     confidence = F.col("confidence") * F.when(F.col("is_whole"), 1.0).otherwise(PART_OF_CREDIT_FACTOR)
@@ -67,11 +64,13 @@ def _mentions(credits: DataFrame) -> DataFrame:
     leading = F.array_join(F.slice("joined_pieces", start + 1, end - start - 1), "")
     mention = F.when(is_whole, F.col("credit_key")).otherwise(F.concat(leading, F.element_at("pieces", end)))
     short_ends = F.sequence(start + 1, F.least(start + MAX_NAME_PIECES, size))
+    ends = F.when(start == 0, F.array_union(short_ends, F.array(size))).otherwise(short_ends)
     return (
-        credits.withColumns({"pieces": F.split(text, JOINERS), "joiners": F.regexp_extract_all(text, F.lit(JOINERS), 0)})
+        credits.withColumn("pieces", F.split(text, JOINERS))
+        .withColumn("joiners", F.regexp_extract_all(text, F.lit(JOINERS), 0))
         .withColumn("joined_pieces", F.zip_with("pieces", "joiners", lambda piece, joiner: F.concat(piece, joiner)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
-        .withColumn("end", F.explode(F.when(start == 0, F.array_union(short_ends, F.array(size))).otherwise(short_ends)))
+        .withColumn("end", F.explode(ends))
         .select("credit_key", "start", "end", is_whole.alias("is_whole"), mention.alias("mention"))
     )
 
@@ -81,8 +80,8 @@ def _match(mentions: DataFrame, catalogue: DataFrame) -> DataFrame:
     largest = F.min(F.struct(-F.col("tracks"), "artist_key"))["artist_key"]
     spellings = catalogue.where(F.col("name") != "").groupBy("name").agg(largest.alias("spelt_key"))
     exact = catalogue.select(F.col("artist_key").alias("mention"), F.col("artist_key").alias("exact_key"))
-    looked_up = lookup(mentions.join(exact, "mention", "left").withColumn("name", _plain_spelling("mention")), spellings, "name")
-    looked_up = materialize(looked_up, "lookups")
+    spelt = mentions.join(exact, "mention", "left").withColumn("name", _plain_spelling("mention"))
+    looked_up = materialize(lookup(spelt, spellings, "name"), "lookups")
 
     unknown = looked_up.where(F.col("spelt_key").isNull() & (F.length("name") >= CHARACTERS_PER_TYPO))
     typos = nearest_names(unknown.select("name").distinct(), spellings.select("name"))
@@ -91,7 +90,8 @@ def _match(mentions: DataFrame, catalogue: DataFrame) -> DataFrame:
         spellings.toDF("nearest", "typo_key"),
         "nearest",
     )
-    method = F.when(F.col("exact_key").isNotNull(), "exact").when(F.col("distance").isNull(), "variant").otherwise("typo")
+    is_exact, is_typo = F.col("exact_key").isNotNull(), F.col("distance").isNotNull()
+    method = F.when(is_exact, "exact").when(is_typo, "typo").otherwise("variant")
     by_method = F.create_map(*(F.lit(value) for entry in CONFIDENCE.items() for value in entry))
     likeness = 1 - F.coalesce(F.try_divide("distance", F.length("name")), F.lit(0))
     return (
@@ -107,7 +107,7 @@ def _match(mentions: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def _without_overlaps(matched: DataFrame) -> DataFrame:
-    """Drop each link that a better one in the same credit overlaps or repeats. A credit's links are as few as its words."""
+    """Drop each link that a better one in the same credit overlaps or repeats. A credit has a few links per word."""
     priority = F.struct(F.col("end") - F.col("start"), "confidence", -F.col("start")).alias("priority")
     link = F.struct(priority, "start", "end", "mention", "artist_key", "method", "confidence")
 

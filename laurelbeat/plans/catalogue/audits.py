@@ -65,7 +65,8 @@ def status_report(tracks: DataFrame, awards: DataFrame) -> DataFrame:
     wins, losses = F.col("wins"), F.col("losses")
 
     def status(name: str, rows_per_track: Column, is_best: Column) -> Column:
-        return F.struct(F.lit(name).alias("award_status"), rows_per_track.alias("rows"), is_best.cast("int").alias("best"))
+        weights = rows_per_track.alias("rows"), is_best.cast("int").alias("best")
+        return F.struct(F.lit(name).alias("award_status"), *weights)
 
     def mean(weight: str) -> Column:
         return rounded_ratio(F.sum(F.col("points") * F.col(weight)), F.sum(F.col("rated") * F.col(weight)), 2)

@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurelbeat.plans.etl import cleaning, ingest, merging
+from laurelbeat.plans.etl import cleaning, ingest, layouts, merging, source_database
 from laurelbeat.plans.etl.progress import Progress, RowCounts, Stage
 from laurelbeat.plans.warehouse import loading
+from laurelbeat.schemas import AWARD_FILE_FIELDS, TRACKS_RAW
 from laurelbeat.session import run_together
 from laurelbeat.sources.files import fingerprint
+from laurelbeat.sources.jdbc import Database
 from laurelbeat.sources.staging import Staging
 from laurelbeat.sources.warehouse import Warehouse
 
 Source = Callable[[], DataFrame]
 
+# Stages that don't depend on each other and run side by side.
+Step = list[Stage]
 
+
+@dataclass(frozen=True)
 class BatchLoad:
-    """Runs the batch job into ``out_dir``, which receives ``staging``, ``merged_csv`` and ``warehouse``.
+    """Runs the batch job into ``out_dir``, which receives ``staging``, ``warehouse`` and the export ``merged_csv``.
 
     Every stage stores its output. Starting again after a stop or failure skips the stages that were finished, unless
     the input files have changed since. Readers of the warehouse see the previous load until the last stage.
@@ -27,57 +34,79 @@ class BatchLoad:
     Both ways to run return the row counts of the stages, and end early after the stage named by ``stop_after``.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        self.spark = spark
-        self.out_dir = out_dir
-        self.staging = Staging(spark, f"{out_dir}/staging")
+    spark: SparkSession
+    out_dir: str
+    export: bool = True
+
+    @property
+    def staging(self) -> Staging:
+        """The raw, clean and merged tables."""
+        return Staging(self.spark, f"{self.out_dir}/staging")
 
     def warehouse(self) -> Warehouse:
         """The warehouse as it is published now."""
         return Warehouse(self.spark, f"{self.out_dir}/warehouse")
 
-    def run_from_files(self, track_folder: str, award_folder: str, stop_after: str | None = None) -> RowCounts:
-        """Run on two folders of delivered CSV files."""
-        staging = self.staging
+    def run_from_files(
+        self,
+        track_folder: str,
+        award_folder: str,
+        stop_after: str | None = None,
+        by_header: bool = False,
+        award_database: Database | None = None,
+    ) -> RowCounts:
+        """Run on two folders of delivered CSV files.
+
+        With ``by_header``, the files' own headers replace the declared layouts, and unknown track fields pass through
+        to the export. With an ``award_database``, the award list is stored there and then extracted from it.
+        """
+        spark, staging = self.spark, self.staging
+
+        def extract_tracks() -> DataFrame:
+            layout = layouts.track_layout(spark, track_folder) if by_header else TRACKS_RAW
+            return ingest.ingest_tracks(track_folder, staging, layout)
+
+        def extract_awards() -> DataFrame:
+            fields = layouts.award_fields(spark, award_folder) if by_header else AWARD_FILE_FIELDS
+            awards_raw = ingest.ingest_awards(award_folder, staging, fields)
+            if award_database is None:
+                return awards_raw
+            source_database.load_award_table(awards_raw, award_database)
+            return source_database.extract_award_table(award_database, staging)
+
         extract = [
-            self._stage("tracks_extracted", ingest.TRACK_LANDING, lambda: ingest.ingest_tracks(track_folder, staging)),
-            self._stage("awards_extracted", ingest.AWARDS_RAW, lambda: ingest.ingest_awards(award_folder, staging)),
+            self._stage("tracks_extracted", ingest.TRACK_LANDING, extract_tracks),
+            self._stage("awards_extracted", ingest.AWARDS_RAW, extract_awards),
         ]
         later = self._steps(lambda: ingest.staged_tracks(staging), lambda: staging.read(ingest.AWARDS_RAW))
-        return self._run([extract, *later], fingerprint(self.spark, track_folder, award_folder), stop_after)
+        inputs = f"{fingerprint(spark, track_folder, award_folder)}:{by_header}:{award_database is not None}"
+        return self._run([extract, *later], inputs, stop_after)
 
     def run_from_tables(self, tracks_path: str, awards_path: str, stop_after: str | None = None) -> RowCounts:
         """Run on raw Parquet tables that were extracted elsewhere, for example from the source database."""
         steps = self._steps(lambda: self.spark.read.parquet(tracks_path), lambda: self.spark.read.parquet(awards_path))
         return self._run(steps, fingerprint(self.spark, tracks_path, awards_path), stop_after)
 
-    def _steps(self, tracks_raw: Source, awards_raw: Source) -> list[list[Stage]]:
-        """The stages after extraction. Those in one inner list are independent and run side by side."""
-        stored, warehouse = self.staging.read, self.warehouse()
+    def _steps(self, tracks_raw: Source, awards_raw: Source) -> list[Step]:
+        """The stages after extraction."""
+        warehouse = self.warehouse()
         warehouse.create_tables()
-        export = Stage(
-            "export",
-            [merging.export_path(self.out_dir)],
-            lambda: {"export": merging.export_merged(stored("merged"), self.out_dir)},
-        )
-        dimensions = Stage(
-            "dimensions",
-            [warehouse.draft_path(name) for name in loading.DRAFTED_FIRST],
-            lambda: loading.draft_dimensions(warehouse, stored("tracks_clean"), stored("merged")),
-        )
-        facts = Stage(
-            "facts", [warehouse.draft_path("fact_music")], lambda: loading.draft_facts(warehouse, stored("merged"))
-        )
-        return [
-            [
-                self._table("tracks_clean", lambda: cleaning.clean_tracks(tracks_raw())),
-                self._table("awards_clean", lambda: cleaning.clean_awards(awards_raw())),
-            ],
-            [self._table("merged", lambda: merging.merge_tracks_awards(stored("tracks_clean"), stored("awards_clean")))],
-            [export, dimensions],
-            [facts],
-            [Stage("publish", [], lambda: loading.publish_star(warehouse))],
-        ]
+
+        def clean() -> list[DataFrame]:
+            return [self.staging.read(name) for name in ("tracks_clean", "awards_clean")]
+
+        def write_export() -> RowCounts:
+            return {"export": merging.export_merged(self.staging.read("merged"), self.out_dir)}
+
+        tracks = self._table("tracks_clean", lambda: cleaning.clean_tracks(tracks_raw()))
+        awards = self._table("awards_clean", lambda: cleaning.clean_awards(awards_raw()))
+        merged = self._table("merged", lambda: merging.merge_tracks_awards(*clean()))
+        export = Stage("export", [merging.export_path(self.out_dir)], write_export)
+        drafted_first = [warehouse.draft_path(name) for name in loading.DRAFTED_FIRST]
+        dimensions = Stage("dimensions", drafted_first, lambda: loading.draft_dimensions(warehouse, *clean()))
+        facts = Stage("facts", [warehouse.draft_path("fact_music")], lambda: loading.draft_facts(warehouse, *clean()))
+        publish = Stage("publish", [], lambda: loading.publish_star(warehouse))
+        return [[tracks, awards], [merged, dimensions], [export, facts] if self.export else [facts], [publish]]
 
     def _stage(self, name: str, table: str, store: Source) -> Stage:
         return Stage(name, [self.staging.path(table)], lambda: {name: store().count()})
@@ -85,7 +114,7 @@ class BatchLoad:
     def _table(self, name: str, rows: Source) -> Stage:
         return self._stage(name, name, lambda: self.staging.write(name, rows()))
 
-    def _run(self, steps: list[list[Stage]], inputs: str, stop_after: str | None) -> RowCounts:
+    def _run(self, steps: list[Step], inputs: str, stop_after: str | None) -> RowCounts:
         names = [stage.name for step in steps for stage in step]
         if stop_after not in (None, *names):
             raise ValueError(f"There is no stage {stop_after!r}; the stages are {names}")

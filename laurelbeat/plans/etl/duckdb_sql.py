@@ -138,7 +138,8 @@ FROM ({MERGE_TRACKS_AWARDS})
 
 ETL_FULL_RUN = f"""
 WITH tracks_extracted AS ({INGEST_TRACK_FILES}),
-awards_extracted AS (SELECT *, row_number() OVER (ORDER BY file_name, record_no) AS src_row FROM ({INGEST_AWARD_FILES})),
+awards_extracted AS (
+    SELECT *, row_number() OVER (ORDER BY file_name, record_no) AS src_row FROM ({INGEST_AWARD_FILES})),
 tracks_clean AS ({_clean_tracks("FROM tracks_extracted")}),
 awards_clean AS ({_clean_awards("FROM awards_extracted")}),
 merged AS ({with_awards("FROM tracks_clean", "FROM awards_clean")}),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelbeat.operators.reshape import figures_table, union_all
-from laurelbeat.plans.etl import cleaning, ingest, merging, source_database
+from laurelbeat.plans.etl import cleaning, ingest, layouts, merging, source_database
 from laurelbeat.plans.etl.batch import BatchLoad
 from laurelbeat.plans.etl.views import read_clean_awards, read_clean_tracks, read_merged
 from laurelbeat.plans.warehouse import loading, star
@@ -40,11 +40,21 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     track_folder, award_folder = _restore_deliveries(spark, data_dir)
     sources = {"tracks": (track_folder, TRACK_FILE_FIELDS), "awards": (award_folder, AWARD_FILE_FIELDS)}
     return union_all(
-        ingest.infer_column_types(read_records(spark, folder, fields), fields).select(F.lit(name).alias("source"), "*")
+        layouts.infer_column_types(read_records(spark, folder, fields), fields).select(F.lit(name).alias("source"), "*")
         for name, (folder, fields) in sources.items()
     )
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the delivered award files without a declared layout: names from the header, types from the values."""
+    return layouts.read_inferred(spark, restore_delivery(read_table(spark, data_dir, "award_csv")))
+
+
+def csv_scan_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the delivered track files without a declared layout; their unnamed first field becomes the row label."""
+    return layouts.read_inferred(spark, restore_delivery(read_table(spark, data_dir, "track_csv")))
+
+
 def awards_source_table_reload(
     spark: SparkSession,
     data_dir: str,
@@ -93,8 +103,8 @@ def etl_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Rehearse a recovery: stop a run between dimensions and facts, start it again, and return the loaded facts."""
     out_dir = out_dir or scratch_folder(spark, "batch")
     inputs = table_path(data_dir, "tracks_raw"), table_path(data_dir, "awards_raw")
-    BatchLoad(spark, out_dir).run_from_tables(*inputs, stop_after="dimensions")
-    restarted = BatchLoad(spark, out_dir)
+    BatchLoad(spark, out_dir, export=False).run_from_tables(*inputs, stop_after="dimensions")
+    restarted = BatchLoad(spark, out_dir, export=False)
     restarted.run_from_tables(*inputs)
     return star.described_facts(restarted.warehouse().star())
 

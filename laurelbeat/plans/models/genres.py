@@ -1,14 +1,21 @@
-"""Suggesting a genre from a track's sound."""
+"""Suggesting a genre from a track's sound.
+
+The model is a linear discriminant: each genre is a normal distribution with its own mean and a shared covariance. It
+is fitted from aggregates, where a multinomial regression would pass over the tracks a hundred times.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laurelbeat.operators.sampling import uniform_draw
-from laurelbeat.operators.statistics import moments
+from laurelbeat.functions.numbers import uniform_draw
+from laurelbeat.operators.statistics import Moments, moments
 from laurelbeat.operators.vectors import as_matrix
 from laurelbeat.plans.models.sound import Fit, reported
 from laurelbeat.schemas import FEATURES, UNKNOWN_GENRE
@@ -17,22 +24,34 @@ from laurelbeat.sources.scratch import materialize
 
 TEST_SHARE = 0.2
 
-# The model has ten numbers per genre and travels with every task, so it learns the most frequent genres only.
-MODEL_GENRES = 2000
+# The model has ten numbers per genre and travels with the tasks. More genres than this take further passes.
+GENRES_PER_PASS = 2000
 
 # Added to the variances within genres, for features that are constant or repeat each other.
 _RIDGE = 1e-6
 
+_GUESS = "struct<score: double, genre: string>"
+
+
+class _Genres(NamedTuple):
+    """Some genres, with their shares of the training tracks and their standardised means."""
+
+    names: tuple[str, ...]
+    shares: np.ndarray
+    centres: np.ndarray
 
-def genre_prediction(tracks: DataFrame) -> Fit:
+
+def genre_prediction(tracks: DataFrame, genres_per_pass: int = GENRES_PER_PASS) -> Fit:
     """Each measured track's ``role`` and ``predicted_genre``; reports the accuracy on the held-out test tracks."""
     role = (
         F.when(F.col("track_genre") == UNKNOWN_GENRE, "unlabelled")
         .when(uniform_draw("track_id", "test") < TEST_SHARE, "test")
         .otherwise("train")
     )
-    tracks = tracks.fillna({"track_genre": UNKNOWN_GENRE}).withColumn("role", role)
-    predicted = _discriminant(tracks.where(F.col("role") == "train")).alias("predicted_genre")
+    tracks = tracks.fillna({"track_genre": UNKNOWN_GENRE}).withColumns({"role": role, "best": F.lit(None).cast(_GUESS)})
+    for pass_no, guess in enumerate(_guesses(tracks.where(F.col("role") == "train"), genres_per_pass)):
+        tracks = (materialize(tracks, "guesses") if pass_no else tracks).withColumn("best", F.greatest("best", guess))
+    predicted = F.col("best.genre").alias("predicted_genre")
     rows = materialize(tracks.select("track_id", "track_genre", "role", predicted), "genres")
 
     is_right = (F.col("predicted_genre") == F.col("track_genre")).cast("int")
@@ -40,29 +59,39 @@ def genre_prediction(tracks: DataFrame) -> Fit:
     return reported("Genre prediction", rows, test_tracks=tested, accuracy=accuracy)
 
 
-def _discriminant(training: DataFrame) -> Column:
-    """Linear discriminant analysis: each genre is a normal distribution with its own mean and a shared covariance.
-
-    It is fitted from aggregates, where a multinomial regression would pass over the tracks a hundred times.
-    """
-    per_genre = training.groupBy("track_genre").agg(F.count("*").alias("size"), F.array(*map(F.avg, FEATURES)))
-    overall, learnt = run_together(
+def _guesses(training: DataFrame, genres_per_pass: int) -> Iterator[Column]:
+    """For each page of genres, an expression for the likeliest of them and its score."""
+    per_genre = training.groupBy("track_genre").agg(F.count("*"), F.array(*map(F.avg, FEATURES)))
+    overall, genres = run_together(
         training.sparkSession,
         lambda: moments(training, FEATURES),
-        lambda: per_genre.orderBy(F.desc("size"), "track_genre").take(MODEL_GENRES),
+        lambda: materialize(per_genre.toDF("genre", "size", "mean"), "genre-means"),
     )
-    if not learnt:
-        return F.lit(None).cast("string")
+    between = sum((page.centres.T * page.shares) @ page.centres for page in _pages(genres, overall, genres_per_pass))
+    within = overall.standardised_covariance - between + _RIDGE * np.eye(len(FEATURES))
+    for page in _pages(genres, overall, genres_per_pass):
+        yield _likeliest(page, within, overall.mean, overall.scale)
+
+
+def _pages(genres: DataFrame, overall: Moments, page_size: int) -> Iterator[_Genres]:
+    remaining = genres
+    while page := remaining.orderBy("genre").take(page_size):
+        names, sizes, means = zip(*page)
+        yield _Genres(names, np.array(sizes) / overall.count, (np.array(means) - overall.mean) * overall.scale)
+        if len(page) < page_size:
+            return
+        remaining = genres.where(F.col("genre") > names[-1])
+
 
-    genres, sizes, genre_means = zip(*learnt)
-    mean, scale = overall.mean, overall.scale
-    centres, shares = (np.array(genre_means) - mean) * scale, np.array(sizes) / overall.count
-    within = overall.standardised_covariance - (centres.T * shares) @ centres + _RIDGE * np.eye(len(FEATURES))
+def _likeliest(genres: _Genres, within: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> Column:
+    names, shares, centres = genres
     weights = np.linalg.solve(within, centres.T)
     offsets = np.log(shares) - np.einsum("ij,ji->i", centres, weights) / 2
 
-    @F.arrow_udf("string")
+    @F.arrow_udf(_GUESS)
     def likeliest(features: pa.Array) -> pa.Array:
-        return pa.array(genres).take(((as_matrix(features) - mean) * scale @ weights + offsets).argmax(axis=1))
+        scores = (as_matrix(features) - mean) * scale @ weights + offsets
+        best = [scores.max(axis=1), pa.array(names).take(scores.argmax(axis=1))]
+        return pa.StructArray.from_arrays(best, ["score", "genre"])
 
     return likeliest(F.array(*FEATURES))

@@ -41,7 +41,8 @@ def measured_tracks(tracks_raw: DataFrame) -> DataFrame:
 
 def weighted_sum(weights: np.ndarray, mean: np.ndarray) -> Column:
     """The sum of the features' deviations from ``mean``, each times its weight."""
-    return sum((F.col(name) - centre) * weight for name, centre, weight in zip(FEATURES, mean.tolist(), weights.tolist()))
+    terms = zip(FEATURES, mean.tolist(), weights.tolist())
+    return sum((F.col(name) - centre) * weight for name, centre, weight in terms)
 
 
 def by_feature(values: np.ndarray) -> dict[str, float]:

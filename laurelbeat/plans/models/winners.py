@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurelbeat.functions.numbers import finite
+from laurelbeat.operators.logistic import held_out_probability
 from laurelbeat.operators.numbering import number_rows
 from laurelbeat.plans.models.sound import Fit, reported
 from laurelbeat.schemas import FEATURES, PLACEHOLDER_KEYS
-from laurelbeat.session import map_together
 
-FOLDS = range(1, 6)
+FOLDS = 5
 
 # The usual range of each measure. Scaling by it needs no statistics, which could leak between folds.
 USUAL_RANGES = {"popularity": (0, 100), **dict.fromkeys(FEATURES, (0, 1)), "loudness": (-30, 0), "tempo": (40, 200)}
@@ -26,54 +24,36 @@ _ROC_PLACES = 4
 
 
 def winner_likelihood(tracks: DataFrame, awards: DataFrame) -> Fit:
-    """Each lead artist's ``probability`` of having won, from clean tracks and awards; reports the area under the ROC curve.
+    """Each lead artist's ``probability`` of having won, from clean tracks and awards; reports the area under the ROC.
 
     Artists are dealt into five equal folds, and each fold is scored by a logistic regression on the other four.
     """
-    artists = _artist_profiles(tracks).join(awards.where("winner").select("artist_key", "winner").distinct(), "artist_key", "left")
-    artists = number_rows(artists, [F.xxhash64("artist_key"), "artist_key"], "deal", start=0).withColumns(
-        {"has_won": F.col("winner").isNotNull(), "fold": (F.col("deal") % len(FOLDS) + FOLDS[0]).cast("int")}
+    inputs = _catalogue_inputs()
+    winners = awards.where("winner").select("artist_key", "winner").distinct()
+    artists = (
+        tracks.where(F.col("track_id").isNotNull() & ~F.col("artist_key").isin(*PLACEHOLDER_KEYS))
+        .groupBy("artist_key")
+        .agg(F.count("*").alias("tracks"), F.array(*inputs).alias("inputs"))
+        .join(winners, "artist_key", "left")
     )
-    sizes = artists.groupBy("fold").agg(F.count("*"), F.count_if("has_won")).collect()
-
-    def model_without(fold: int) -> Column:
-        total, winners = (sum(size[index] for size in sizes if size.fold != fold) for index in (1, 2))
-        return _fitted_probability(artists.where(F.col("fold") != fold), total, winners)
-
-    models = map_together(tracks.sparkSession, model_without, FOLDS)
-    probability = F.coalesce(*(F.when(F.col("fold") == fold, model) for fold, model in models.items()))
-    rows = artists.select("artist_key", "tracks", "has_won", "fold", probability.alias("probability"))
+    dealt = number_rows(artists, [F.xxhash64("artist_key"), "artist_key"], "deal", start=0).withColumns(
+        {"outcome": F.col("winner").isNotNull(), "fold": (F.col("deal") % FOLDS + 1).cast("int")}
+    )
+    probability = held_out_probability(dealt, len(inputs), FOLDS, PENALTY).alias("probability")
+    rows = dealt.select("artist_key", "tracks", F.col("outcome").alias("has_won"), "fold", probability)
     return reported("Winner likelihood", rows, area_under_roc=_area_under_roc(rows))
 
 
-def _artist_profiles(tracks: DataFrame) -> DataFrame:
-    """Per real lead artist: the number of ``tracks`` and the model's ``inputs``, none of them null."""
+def _catalogue_inputs() -> list[Column]:
+    """The model's inputs as aggregates over an artist's tracks. None is ever null."""
 
     def scaled(name: str) -> Column:
         low, high = USUAL_RANGES[name]
         return F.tanh((finite(F.col(name).cast("double")) - (low + high) / 2) / (high - low))
 
-    inputs = [
-        F.log(F.count("*")),
-        F.log(F.count_distinct("track_genre")),
-        F.max(scaled("popularity")),
-        *(F.avg(scaled(name)) for name in USUAL_RANGES),
-    ]
-    return (
-        tracks.where(F.col("track_id").isNotNull() & ~F.col("artist_key").isin(*PLACEHOLDER_KEYS))
-        .groupBy("artist_key")
-        .agg(F.count("*").alias("tracks"), F.array(*(F.coalesce(value, F.lit(0.0)) for value in inputs)).alias("inputs"))
-    )
-
-
-def _fitted_probability(training: DataFrame, total: int, winners: int) -> Column:
-    """The model as an expression on ``inputs``. Without both outcomes to learn from, it is a smoothed share."""
-    if winners in (0, total):
-        return F.lit((winners + 1) / (total + 2))
-    examples = training.select(array_to_vector("inputs").alias("features"), F.col("has_won").cast("double").alias("label"))
-    model = LogisticRegression(regParam=PENALTY / total, standardization=False, tol=1e-4).fit(examples)
-    terms = (F.col("inputs")[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist()))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    measures = [F.max(scaled("popularity")), *(F.avg(scaled(name)) for name in USUAL_RANGES)]
+    sizes = [F.log(F.count("*")), F.log(F.count_distinct("track_genre"))]
+    return sizes + [F.coalesce(measure, F.lit(0.0)) for measure in measures]
 
 
 def _area_under_roc(rows: DataFrame) -> float | None:

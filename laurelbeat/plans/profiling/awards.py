@@ -21,6 +21,11 @@ def award_findings(awards_raw: DataFrame) -> DataFrame:
     )
 
 
+def first_entries(awards_raw: DataFrame, limit: int = 3) -> DataFrame:
+    """The first entries in file order."""
+    return awards_raw.orderBy("src_row").limit(limit)
+
+
 def winner_distribution(awards_raw: DataFrame) -> DataFrame:
     """Entries per unparsed ``winner`` value, null included. It shows whether the list holds losing nominees."""
     return value_counts(awards_raw, "winner", keep_null=True)

@@ -120,7 +120,8 @@ _CORRELATED = ["popularity", *FEATURES]
 
 CORRELATION_MATRIX = f"""
 WITH cells AS (
-    SELECT src_row, unnest({_CORRELATED}) AS name, unnest([{", ".join(map(finite, _CORRELATED))}]) AS v FROM tracks_raw),
+    SELECT src_row, unnest({_CORRELATED}) AS name, unnest([{", ".join(map(finite, _CORRELATED))}]) AS v
+    FROM tracks_raw),
 found AS (
     SELECT a.name AS col_a, b.name AS col_b,
            CASE WHEN min(a.v) < max(a.v) AND min(b.v) < max(b.v) THEN corr(a.v, b.v) END AS correlation
@@ -135,6 +136,8 @@ SELECT col_b AS feature, correlation,
 FROM ({CORRELATION_MATRIX}) WHERE col_a = 'popularity' AND col_b <> 'popularity'
 """
 
+AWARD_EXAMPLES = "SELECT * FROM awards_raw ORDER BY src_row LIMIT 3"
+
 WINNER_DISTRIBUTION = "SELECT winner, count(*) AS row_count FROM awards_raw GROUP BY ALL"
 
 AWARDS_PER_YEAR = f"""

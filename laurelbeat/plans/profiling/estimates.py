@@ -1,4 +1,4 @@
-"""Sketch-based profiles: one pass over the listings, and a shuffle whose size doesn't depend on their number."""
+"""Sketch-based profiles: one pass over the listings, in which each task sends on a summary of bounded size."""
 
 from __future__ import annotations
 
@@ -17,28 +17,34 @@ MEASURES = ("popularity", "duration_ms", *FEATURES)
 # The tasks' sketches are merged in this many groups first, so that no single task has to merge them all.
 _MERGE_GROUPS = 256
 
+# KLL sketches of this size miss a rank by about 0.1% of the values, and hold smaller groups exactly.
+QUANTILE_SKETCH_SIZE = 1000
 
-def feature_quartiles(tracks_raw: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Per genre and measure: the exact count and range, and quartiles within ``rank_error`` of their true ranks."""
-    shares = F.lit(list(QUARTILES.values()))
 
-    def summary(name: str) -> Column:
-        value = finite(F.col(name).cast("double"))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("value_count"),
-            F.min(value).alias("min_value"),
-            F.percentile_approx(value, shares, math.ceil(1 / rank_error)).alias("quartiles"),
-            F.max(value).alias("max_value"),
-        )
+def feature_quartiles(tracks_raw: DataFrame) -> DataFrame:
+    """Per genre and measure: the exact count and range, and estimated quartiles."""
+
+    def summary(name: str) -> str:
+        return f"""struct(
+            '{name}' AS column_name, count({name}) AS value_count, min({name}) AS min_value, max({name}) AS max_value,
+            kll_sketch_agg_double({name}, {QUANTILE_SKETCH_SIZE}) AS sketch)"""
 
-    quartiles = (F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES))
+    values = (finite(F.col(name).cast("double")).alias(name) for name in MEASURES)
+    quartiles = (F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(name) for name, p in QUARTILES.items())
     return (
         tracks_raw.where(F.col("track_genre").isNotNull())
-        .groupBy("track_genre")
-        .agg(F.array(*map(summary, MEASURES)).alias("summaries"))
+        .select("track_genre", _merge_group(), *values)
+        .groupBy("track_genre", "group")
+        .agg(F.expr(f"array({', '.join(map(summary, MEASURES))})").alias("summaries"))
         .select("track_genre", F.inline("summaries"))
         .where(F.col("value_count") > 0)
+        .groupBy("track_genre", "column_name")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .select("track_genre", "column_name", "value_count", "min_value", *quartiles, "max_value")
     )
 
@@ -51,7 +57,7 @@ def frequent_artists(tracks_raw: DataFrame, share: float = 0.001) -> DataFrame:
     """
     counters = math.ceil(16 / share)
     sketches = (
-        tracks_raw.select(lead_artist_key().alias("artist_key"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        tracks_raw.select(lead_artist_key().alias("artist_key"), _merge_group())
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(artist_key, {counters})").alias("sketch"), F.count("*").alias("rows"))
     )
@@ -63,3 +69,7 @@ def frequent_artists(tracks_raw: DataFrame, share: float = 0.001) -> DataFrame:
         .where(F.col("count") >= 0.75 * share * F.col("total_rows"))
         .select(F.col("item").alias("artist_key"), F.col("count").alias("approx_rows"), "total_rows")
     )
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("group")

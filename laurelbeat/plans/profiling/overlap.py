@@ -14,7 +14,8 @@ from laurelbeat.functions.text import first_credit, loose_key
 
 def key_presence(tracks_raw: DataFrame, awards_raw: DataFrame) -> DataFrame:
     """Each distinct loose ``artist_key``, and whether it is ``in_tracks`` and ``in_awards``."""
-    track_keys = tracks_raw.select(loose_key(first_credit("artists")).alias("artist_key"), F.lit(True).alias("is_track"))
+    lead = first_credit("artists")
+    track_keys = tracks_raw.select(loose_key(lead).alias("artist_key"), F.lit(True).alias("is_track"))
     award_keys = awards_raw.select(loose_key("artist").alias("artist_key"), F.lit(False).alias("is_track"))
     return (
         track_keys.unionByName(award_keys)
@@ -42,4 +43,5 @@ def shared_keys(presence: DataFrame, limit: int = 20) -> DataFrame:
 def unmatched_award_keys(presence: DataFrame, limit: int = 10) -> DataFrame:
     """The first award keys, in sort order, that the catalogue lacks, and the number of all such keys."""
     unmatched = presence.where("in_awards AND NOT in_tracks").select("artist_key")
-    return unmatched.orderBy("artist_key").limit(limit).withColumn("unmatched_total", unmatched.agg(F.count("*")).scalar())
+    unmatched_total = unmatched.agg(F.count("*")).scalar()
+    return unmatched.orderBy("artist_key").limit(limit).withColumn("unmatched_total", unmatched_total)

@@ -7,11 +7,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurelbeat.operators.reshape import union_all
+from laurelbeat.operators.reshape import side_by_side, union_all
 from laurelbeat.operators.statistics import column_overview
 from laurelbeat.plans.profiling import awards, overlap, tracks
 from laurelbeat.sources.published import PublishedTables
-from laurelbeat.sources.scratch import materialize
+from laurelbeat.sources.scratch import materialize_together
 
 log = logging.getLogger(__name__)
 
@@ -24,26 +24,26 @@ def input_overview(tracks_raw: DataFrame, awards_raw: DataFrame) -> DataFrame:
     )
 
 
-def headline_findings(tracks_raw: DataFrame, awards_raw: DataFrame) -> DataFrame:
-    """The findings on both tables, in one row."""
-    on_awards = awards.award_findings(awards_raw).select(F.struct("*")).scalar()
-    return tracks.track_findings(tracks_raw).withColumn("awards", on_awards).select("*", "awards.*").drop("awards")
-
-
 def publish_profile(tracks_raw: DataFrame, awards_raw: DataFrame, folder: str) -> DataFrame:
     """Replace all profile tables in ``folder`` at once, and return the headline findings."""
-    presence = materialize(overlap.key_presence(tracks_raw, awards_raw), "artist-keys")
+    presence, matrix, repeats = materialize_together(
+        presence=overlap.key_presence(tracks_raw, awards_raw),
+        correlations=tracks.correlation_matrix(tracks_raw),
+        repeats=tracks.repeat_findings(tracks_raw),
+    )
     profiles = {
         "numeric_summary": lambda: tracks.numeric_summary(tracks_raw),
-        "correlation_matrix": lambda: tracks.correlation_matrix(tracks_raw),
-        "correlation_ranking": lambda: tracks.correlation_ranking(tracks_raw),
         "popularity_box": lambda: tracks.popularity_box(tracks_raw),
         "popularity_histogram": lambda: tracks.popularity_histogram(tracks_raw),
-        "findings": lambda: headline_findings(tracks_raw, awards_raw),
+        "findings": lambda: side_by_side(
+            repeats.drop("first_repeated_id"), tracks.listing_findings(tracks_raw), awards.award_findings(awards_raw)
+        ),
         "column_overview": lambda: input_overview(tracks_raw, awards_raw),
         "top_genres": lambda: tracks.top_genres(tracks_raw),
         "genre_popularity": lambda: tracks.genre_popularity(tracks_raw),
-        "duplicate_example": lambda: tracks.first_repeated_track(tracks_raw),
+        "correlation_matrix": lambda: matrix,
+        "correlation_ranking": lambda: tracks.correlation_ranking(matrix),
+        "duplicate_example": lambda: tracks.first_repeated_track(tracks_raw, repeats),
         "collaboration_examples": lambda: tracks.first_collaborations(tracks_raw),
         "winner_distribution": lambda: awards.winner_distribution(awards_raw),
         "awards_per_year": lambda: awards.awards_per_year(awards_raw),

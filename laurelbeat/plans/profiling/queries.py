@@ -31,17 +31,17 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the listings, the tracks behind them, and the surplus."""
-    return tracks.track_findings(_tracks(spark, data_dir)).select("track_rows", "distinct_track_ids", "duplicate_rows")
+    return tracks.repeat_findings(_tracks(spark, data_dir)).drop("first_repeated_id")
 
 
 def zero_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the catalogue nobody plays."""
-    return tracks.track_findings(_tracks(spark, data_dir)).select("zero_popularity_rows", "zero_popularity_share")
+    return tracks.listing_findings(_tracks(spark, data_dir)).select("zero_popularity_rows", "zero_popularity_share")
 
 
 def collaboration_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the catalogue credits several artists."""
-    return tracks.track_findings(_tracks(spark, data_dir)).select("collaboration_rows", "collaboration_share")
+    return tracks.listing_findings(_tracks(spark, data_dir)).select("collaboration_rows", "collaboration_share")
 
 
 def duplicate_track_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,8 @@ def duplicate_track_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_example(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the listings of the earliest repeated track."""
-    return tracks.first_repeated_track(_tracks(spark, data_dir))
+    listings = _tracks(spark, data_dir)
+    return tracks.first_repeated_track(listings, tracks.repeat_findings(listings))
 
 
 def collaboration_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the audio features by their correlation with popularity."""
-    return tracks.correlation_ranking(_tracks(spark, data_dir))
+    return tracks.correlation_ranking(tracks.popularity_correlations(_tracks(spark, data_dir)))
 
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +105,11 @@ def awards_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return awards.award_findings(_awards(spark, data_dir))
 
 
+def award_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first three award entries as they were delivered."""
+    return awards.first_entries(_awards(spark, data_dir))
+
+
 def winner_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the entries per raw winner value."""
     return awards.winner_distribution(_awards(spark, data_dir))

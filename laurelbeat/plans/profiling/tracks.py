@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from laurelbeat.functions.numbers import round_measure
+from laurelbeat.functions.numbers import round_measure, total
 from laurelbeat.functions.text import CREDIT_SEPARATOR
 from laurelbeat.operators.distributions import box_summary, describe, histogram
 from laurelbeat.operators.joins import lookup
@@ -20,24 +20,27 @@ CORRELATED = ("popularity", *FEATURES)
 _LISTING_COLUMNS = ("src_row", "track_id", "track_name", "artists", "track_genre")
 
 
-def track_findings(tracks_raw: DataFrame) -> DataFrame:
-    """One row on how many listings are repeats, unplayed or collaborations, and on the number of genres."""
-    counts = tracks_raw.agg(
-        F.count("*").alias("track_rows"),
-        F.count_distinct("track_id").alias("distinct_track_ids"),
-        F.count_distinct("track_genre").alias("distinct_genres"),
-        F.count_if(F.col("popularity") == 0).alias("zero_popularity_rows"),
-        F.count_if(_is_collaboration()).alias("collaboration_rows"),
+def repeat_findings(tracks_raw: DataFrame) -> DataFrame:
+    """One row on how many listings repeat a track, with the earliest such track as ``first_repeated_id``."""
+    per_id = tracks_raw.groupBy("track_id").agg(F.count("*").alias("listings"), F.min("src_row").alias("first_row"))
+    is_repeated = F.col("track_id").isNotNull() & (F.col("listings") > 1)
+    return per_id.agg(
+        total("listings").alias("track_rows"),
+        F.count("track_id").alias("distinct_track_ids"),
+        (total("listings") - F.count("track_id")).alias("duplicate_rows"),
+        F.min_by("track_id", F.when(is_repeated, F.col("first_row"))).alias("first_repeated_id"),
     )
-    return counts.select(
-        "track_rows",
-        "distinct_track_ids",
-        (F.col("track_rows") - F.col("distinct_track_ids")).alias("duplicate_rows"),
-        "distinct_genres",
-        "zero_popularity_rows",
-        F.try_divide("zero_popularity_rows", "track_rows").alias("zero_popularity_share"),
-        "collaboration_rows",
-        F.try_divide("collaboration_rows", "track_rows").alias("collaboration_share"),
+
+
+def listing_findings(tracks_raw: DataFrame) -> DataFrame:
+    """One row on the number of genres, and on how many listings are unplayed or collaborations."""
+    unplayed, collaborations = F.count_if(F.col("popularity") == 0), F.count_if(_is_collaboration())
+    return tracks_raw.agg(
+        F.count_distinct("track_genre").alias("distinct_genres"),
+        unplayed.alias("zero_popularity_rows"),
+        F.try_divide(unplayed, F.count("*")).alias("zero_popularity_share"),
+        collaborations.alias("collaboration_rows"),
+        F.try_divide(collaborations, F.count("*")).alias("collaboration_share"),
     )
 
 
@@ -54,21 +57,16 @@ def repeated_listings(tracks_raw: DataFrame) -> DataFrame:
     return lookup(tracks_raw.select(*_LISTING_COLUMNS), repeated, "track_id", "semi", match_null=True)
 
 
-def first_repeated_track(tracks_raw: DataFrame) -> DataFrame:
-    """All listings of the earliest track that is listed more than once."""
-    earliest = (
-        tracks_raw.where(F.col("track_id").isNotNull())
-        .groupBy("track_id")
-        .agg(F.count("*").alias("listings"), F.min("src_row").alias("first_row"))
-        .where(F.col("listings") > 1)
-        .agg(F.min_by("track_id", "first_row"))
-    )
-    return tracks_raw.where(F.col("track_id") == earliest.scalar()).select(*_LISTING_COLUMNS)
+def first_repeated_track(tracks_raw: DataFrame, repeats: DataFrame) -> DataFrame:
+    """All listings of the earliest track that is listed more than once, given the :func:`repeat_findings`."""
+    earliest = repeats.select("first_repeated_id").scalar()
+    return tracks_raw.where(F.col("track_id") == earliest).select(*_LISTING_COLUMNS)
 
 
 def first_collaborations(tracks_raw: DataFrame, limit: int = 5) -> DataFrame:
     """The first listings that credit several artists."""
-    return tracks_raw.where(_is_collaboration()).select("src_row", "track_name", "artists").orderBy("src_row").limit(limit)
+    collaborations = tracks_raw.where(_is_collaboration()).select("src_row", "track_name", "artists")
+    return collaborations.orderBy("src_row").limit(limit)
 
 
 def popularity_histogram(tracks_raw: DataFrame, bins: int = 50) -> DataFrame:
@@ -106,9 +104,14 @@ def correlation_matrix(tracks_raw: DataFrame) -> DataFrame:
     return triangle.select(F.inline(F.array_distinct(F.array(F.struct("col_a", "col_b"), mirrored))), "correlation")
 
 
-def correlation_ranking(tracks_raw: DataFrame) -> DataFrame:
-    """The audio features ranked by their signed correlation with popularity."""
-    pairs = correlations(tracks_raw, [("popularity", feature) for feature in FEATURES])
+def popularity_correlations(tracks_raw: DataFrame) -> DataFrame:
+    """Popularity's row of the correlation matrix, which costs a sixth of the whole."""
+    return correlations(tracks_raw, [("popularity", feature) for feature in FEATURES])
+
+
+def correlation_ranking(matrix: DataFrame) -> DataFrame:
+    """The audio features ranked by their signed correlation with popularity, from the matrix or popularity's row."""
+    pairs = matrix.where("col_a = 'popularity' AND col_b != 'popularity'")
     correlation = F.col("correlation")
     sortable = F.struct(correlation.isNull(), -correlation, F.col("col_b").alias("feature"), correlation)
     ranked = pairs.agg(F.array_sort(F.collect_list(sortable)).alias("features")).select(F.posexplode("features"))

@@ -172,7 +172,8 @@ def fact_grain_repeats(star: Star) -> DataFrame:
 
 def with_genre(facts: DataFrame, star: Star) -> DataFrame:
     """The facts of known tracks, with the track's ``genre``; a missing genre is the placeholder."""
-    return lookup(facts, star.dim_track.select("track_id", "genre").fillna({"genre": UNKNOWN_GENRE}), "track_id", "inner")
+    genres = star.dim_track.select("track_id", "genre").fillna({"genre": UNKNOWN_GENRE})
+    return lookup(facts, genres, "track_id", "inner")
 
 
 def _totals(facts: DataFrame, *keys: str) -> DataFrame:

@@ -12,9 +12,8 @@ from laurelbeat.plans.etl.merging import merge_tracks_awards
 from laurelbeat.plans.warehouse import star
 from laurelbeat.plans.warehouse.constraints import require_constraints
 from laurelbeat.schemas import MAX_TRACK_ID_LENGTH, STAR_SCHEMAS
-from laurelbeat.session import map_together
-from laurelbeat.sources.jdbc import Database
-from laurelbeat.sources.scratch import materialize
+from laurelbeat.session import map_together, run_together
+from laurelbeat.sources.scratch import materialize_together
 from laurelbeat.sources.warehouse import Star, Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,45 +22,44 @@ QUARANTINE = "quarantine"
 DRAFTED_FIRST = (QUARANTINE, "dim_artist", "dim_track", "dim_time", "dim_award")
 
 
-def draft_dimensions(warehouse: Warehouse, tracks: DataFrame, merged: DataFrame) -> None:
+def draft_dimensions(warehouse: Warehouse, tracks: DataFrame, awards: DataFrame) -> None:
     """Draft the four dimensions, and the quarantine of merged rows whose track id cannot be stored.
 
-    Merging keeps every track, so artists and tracks come from the clean tracks, which are unique already.
+    The clean tracks and awards are read several times and should be stored.
     """
-    storable = merged.where(star.has_storable_id())
+    matched = star.matched_awards(tracks, awards)
     builders = {
-        QUARANTINE: lambda: merged.where(~star.has_storable_id()),
+        QUARANTINE: lambda: merge_tracks_awards(tracks.where(~star.has_storable_id()), awards),
         "dim_artist": lambda: star.dim_artist(tracks),
         "dim_track": lambda: star.dim_track(tracks),
-        "dim_time": lambda: star.dim_time(storable),
-        "dim_award": lambda: star.dim_award(storable),
+        "dim_time": lambda: star.dim_time(matched),
+        "dim_award": lambda: star.dim_award(matched),
     }
     map_together(warehouse.spark, lambda name: warehouse.write_draft(name, builders[name]()), DRAFTED_FIRST)
 
 
-def draft_facts(warehouse: Warehouse, merged: DataFrame) -> None:
+def draft_facts(warehouse: Warehouse, tracks: DataFrame, awards: DataFrame) -> None:
     """Draft the facts, with the ids of the drafted dimensions."""
     dimensions = map(warehouse.draft, ("dim_artist", "dim_time", "dim_award"))
-    warehouse.write_draft("fact_music", star.fact_music(merged, *dimensions))
+    warehouse.write_draft("fact_music", star.fact_music(tracks, awards, *dimensions))
 
 
 def publish_star(warehouse: Warehouse) -> dict[str, int]:
-    """Validate the drafts, replace all tables with them in one step, and count the rows of the published tables."""
-    require_constraints(Star(*map(warehouse.draft, STAR_SCHEMAS)))
-    drafts = {QUARANTINE: warehouse.spark.read.parquet(warehouse.draft_path(QUARANTINE)).schema, **STAR_SCHEMAS}
-    warehouse.publish(drafts)
-    counts = count_rows({name: warehouse.read(name) for name in drafts})
+    """Validate the drafts, replace all tables with them in one step, and return the row counts of the stored tables."""
+    spark, drafts = warehouse.spark, Star(*map(warehouse.draft, STAR_SCHEMAS))
+    tables = {QUARANTINE: spark.read.parquet(warehouse.draft_path(QUARANTINE)), **drafts.tables}
+    _, counts = run_together(spark, lambda: require_constraints(drafts), lambda: count_rows(tables))
+    warehouse.publish({name: table.schema for name, table in tables.items()})
     log.info("Loaded the warehouse in %s: %s", warehouse.folder, counts)
     return counts
 
 
 def load_star(warehouse: Warehouse, tracks: DataFrame, awards: DataFrame) -> dict[str, int]:
-    """Merge clean tracks and awards, replace the warehouse's content with them, and return its row counts."""
+    """Replace the warehouse's content with the merge of clean tracks and awards, and return its row counts."""
     warehouse.create_tables()
-    tracks = materialize(tracks, "tracks")
-    merged = materialize(merge_tracks_awards(tracks, awards), "merged")
-    draft_dimensions(warehouse, tracks, merged)
-    draft_facts(warehouse, merged)
+    tracks, awards = materialize_together(tracks=tracks, awards=awards)
+    draft_dimensions(warehouse, tracks, awards)
+    draft_facts(warehouse, tracks, awards)
     return publish_star(warehouse)
 
 
@@ -83,13 +81,3 @@ def strict_reload(warehouse: Warehouse, tracks: DataFrame, awards: DataFrame) ->
         ((name, before[name], after[name], bad_ids, bad_ids == 0) for name in STAR_SCHEMAS),
         "table_name string, rows_before bigint, rows_after bigint, bad_track_ids bigint, loaded boolean",
     )
-
-
-def copy_to_database(source: Star, database: Database) -> dict[str, int]:
-    """Replace the five tables in a relational database, for tools that read from there; returns their row counts.
-
-    JDBC writes share no transaction. The facts are therefore emptied first and written last: readers may find the
-    warehouse not ready, but never old facts beside new dimensions.
-    """
-    database.replace_table("fact_music", source.fact_music.limit(0))
-    return {name: database.replace_table(name, table) for name, table in source.tables.items()}

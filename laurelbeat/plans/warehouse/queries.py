@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laurelbeat.operators.reshape import figures_table
-from laurelbeat.plans.etl.views import read_clean_awards, read_clean_tracks, read_merged
+from laurelbeat.plans.etl.views import read_clean_awards, read_clean_tracks
 from laurelbeat.plans.warehouse import constraints, loading, star, upkeep
-from laurelbeat.sources.scratch import materialize
 from laurelbeat.sources.tables import WAREHOUSE_COPIES, read_star, read_table
 from laurelbeat.sources.warehouse import Warehouse
 
@@ -38,8 +37,7 @@ def build_dim_award(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_music(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make one fact per merged track and award, with its dimension ids and its winner and nominee flags."""
-    merged = read_merged(spark, data_dir).select(*star.FACT_SOURCE_COLUMNS)
-    return star.facts_with_new_dimensions(materialize(merged, "merged"))
+    return star.facts_with_new_dimensions(read_clean_tracks(spark, data_dir), read_clean_awards(spark, data_dir))
 
 
 def load_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

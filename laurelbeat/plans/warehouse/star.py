@@ -1,7 +1,8 @@
-"""Deriving the four dimensions and the fact table.
+"""Deriving the four dimensions and the fact table from clean tracks and awards.
 
-Ids are dense and follow the sort order of the natural keys, so the same input always gives the same warehouse.
-Functions that take ``award_rows`` accept merged rows or, cheaper where they are not stored, :func:`matched_awards`.
+The tables describe the merged rows, but are made from the two sides of the merge: dimensions and their ids are settled
+before tracks are multiplied by awards. Ids are dense and follow the sort order of the natural keys, so the same input
+always gives the same warehouse.
 """
 
 from __future__ import annotations
@@ -11,26 +12,18 @@ from pyspark.sql import functions as F
 
 from laurelbeat import schemas
 from laurelbeat.functions.parsing import parse_flag
-from laurelbeat.operators.joins import lookup
+from laurelbeat.functions.text import normalize_key
+from laurelbeat.operators.joins import fan_out_join, lookup
 from laurelbeat.operators.numbering import number_rows
-from laurelbeat.plans.etl.merging import award_side
+from laurelbeat.plans.etl.merging import award_side, merge_tracks_awards
 from laurelbeat.schemas import AWARD_KEY
 from laurelbeat.session import run_together
+from laurelbeat.sources.scratch import materialize, materialize_together
 from laurelbeat.sources.warehouse import Star
 
-# The merged columns that facts are made from.
-FACT_SOURCE_COLUMNS = (
-    "src_row",
-    "track_id",
-    "artist_primary",
-    "popularity",
-    "award_src_row",
-    "award_year",
-    "award_category",
-    "ceremony_title",
-    "nominee_name",
-    "winner",
-)
+# What a fact takes from its track, and what it takes from its artist and award.
+_TRACK_PART = ("src_row", "track_id", "artist_primary", "popularity")
+_REFERENCES = ("artist_id", "time_id", "award_id", "is_winner", "is_nominated")
 
 
 def has_storable_id() -> Column:
@@ -95,23 +88,31 @@ def with_award_ids(award_rows: DataFrame, times: DataFrame, awards: DataFrame) -
     )
 
 
-def fact_music(merged: DataFrame, artists: DataFrame, times: DataFrame, awards: DataFrame) -> DataFrame:
-    """One fact per storable merged row, numbered in file order, with its ids in the given dimensions."""
-    rows = merged.where(has_storable_id()).select(*FACT_SOURCE_COLUMNS, artist_name())
-    facts = lookup(with_award_ids(rows, times, awards), artists, "artist_name")
+def fact_music(
+    tracks: DataFrame, awards: DataFrame, artist_ids: DataFrame, time_ids: DataFrame, award_ids: DataFrame
+) -> DataFrame:
+    """One fact per storable track and award of its artist, numbered in file order, with ids from the three dimensions.
+
+    All references depend only on the artist and the award. They are looked up once per such pair, so the tracks go
+    through a single join.
+    """
+    pairs = merge_tracks_awards(_lead_spellings(artist_ids), awards, track_row="artist_id")
+    references = with_award_ids(pairs, time_ids, award_ids).select("artist_primary", "award_src_row", *_REFERENCES)
+    storable = tracks.where(has_storable_id()).select(*_TRACK_PART)
+    facts = fan_out_join(storable, materialize(references, "ids"), ["artist_primary"], "track_id", "award_src_row")
     # Indexes read from files may be missing or repeated; the track id keeps the order total.
     order = [F.asc_nulls_last("src_row"), "track_id", "award_src_row"]
-    unnumbered = facts.select("src_row", "award_src_row", *schemas.FACT_MUSIC.names[1:])
-    return number_rows(unnumbered, order, "fact_id").select(*schemas.FACT_MUSIC.names)
+    return number_rows(facts.drop("artist_primary"), order, "fact_id").select(*schemas.FACT_MUSIC.names)
 
 
-def facts_with_new_dimensions(merged: DataFrame) -> DataFrame:
-    """The fact table of a full load, without storing its dimensions. ``merged`` is read several times."""
-    storable = merged.where(has_storable_id())
+def facts_with_new_dimensions(tracks: DataFrame, awards: DataFrame) -> DataFrame:
+    """The fact table of a full load, without storing its dimensions."""
+    tracks, awards = materialize_together(tracks=tracks.select("artist_key", *_TRACK_PART), awards=awards)
+    matched = matched_awards(tracks, awards)
     dimensions = run_together(
-        merged.sparkSession, lambda: dim_artist(storable), lambda: dim_time(storable), lambda: dim_award(storable)
+        tracks.sparkSession, lambda: dim_artist(tracks), lambda: dim_time(matched), lambda: dim_award(matched)
     )
-    return fact_music(storable, *dimensions)
+    return fact_music(tracks, awards, *dimensions)
 
 
 def with_award_values(facts: DataFrame, times: DataFrame, awards: DataFrame) -> DataFrame:
@@ -126,3 +127,11 @@ def described_facts(star: Star) -> DataFrame:
     return with_award_values(with_genre, star.dim_time, star.dim_award).select(
         "fact_id", "track_id", "artist_name", "genre", "year", *AWARD_KEY, "popularity", "is_winner", "is_nominated"
     )
+
+
+def _lead_spellings(artist_ids: DataFrame) -> DataFrame:
+    """Undo :func:`artist_name`. The placeholder also stands for the empty name, which has a match key of its own."""
+    name = F.col("artist_name")
+    spellings = F.when(name == schemas.UNKNOWN_ARTIST, F.array(name, F.lit(""))).otherwise(F.array(name))
+    spelt = artist_ids.select("artist_id", F.explode(spellings).alias("artist_primary"))
+    return spelt.withColumn("artist_key", normalize_key("artist_primary"))

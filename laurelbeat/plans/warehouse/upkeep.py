@@ -52,7 +52,7 @@ def upsert_tracks(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
     Returns the stored dimension, with the ``action`` that each row met: 'inserted', 'updated' or 'unchanged'.
     """
-    stored = warehouse.read("dim_track")
+    spark, stored = warehouse.spark, warehouse.read("dim_track")
     latest = first_per_key(updates, ["track_id"], [F.desc_nulls_last("observed_at"), F.desc("update_id")])
     readings = materialize(star.dim_track(fill_listings(latest)), "readings")
     action = F.when(F.col("change") == "added", "inserted").otherwise("updated")
@@ -63,7 +63,7 @@ def upsert_tracks(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
         "dim_track": stored.join(readings, "track_id", "anti").unionByName(readings),
         QUARANTINED_UPDATES: updates.where(~star.has_storable_id()),
     }
-    actions, _ = run_together(warehouse.spark, lambda: materialize(actions, "actions"), lambda: warehouse.replace(tables))
+    actions, _ = run_together(spark, lambda: materialize(actions, "actions"), lambda: warehouse.replace(tables))
     return warehouse.read("dim_track").join(actions, "track_id", "left").fillna({"action": "unchanged"})
 
 

@@ -81,6 +81,9 @@ CSV_RECORDS = _table(line_id=_LONG, file_name=_TEXT, line=_TEXT)
 TRACK_FILE_FIELDS = tuple(TRACKS_RAW.names)
 AWARD_FILE_FIELDS = tuple(AWARDS_RAW.names[1:])
 
+# The track fields that the warehouse is made from; any others only pass through.
+REQUIRED_TRACK_FIELDS = tuple(name for name in _LISTING_TYPES if name != "time_signature")
+
 # The columns that make up an award entry; the load ignores any others.
 AWARD_ENTRY = ("year", "title", "category", "nominee", "artist", "workers", "img", "winner")
 

@@ -12,6 +12,7 @@ folder ``file_name=<name>`` of headed parts, which count as one file in the orde
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -31,6 +32,20 @@ _WHOLE_FILES = {**_DIALECT, "header": "true", "multiLine": "true", "recursiveFil
 _UNEVEN = "_uneven_record"
 _KEEP_UNEVEN = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNEVEN}
 
+# What a first field without a name is called by Spark, and in files that pandas has read and written again.
+_UNNAMED_INDEX = ("_c0", "Unnamed: 0")
+
+
+def header_fields(spark: SparkSession, folder: str) -> list[str]:
+    """The field names in the header of one of a folder's files; none if it has no files.
+
+    An unnamed first field is the row index ``src_row``. Dots and backticks, which Spark reads as syntax, become ``_``.
+    """
+    if spark.read.text(folder, recursiveFileLookup=True).isEmpty():
+        return []
+    names = spark.read.options(**_WHOLE_FILES).csv(folder).columns
+    return ["src_row" if name in _UNNAMED_INDEX else re.sub("[.`]", "_", name) for name in names]
+
 
 def read_records(
     spark: SparkSession, folder: str, fields: Sequence[str], max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
@@ -89,7 +104,9 @@ def _as_records(parsed: DataFrame, fields: Sequence[str], *extra: Column) -> Dat
     uneven = F.col(_UNEVEN)
     separators = F.length(F.regexp_replace(uneven, r'"(?:[^"]++|"")*+"[^,]*+|[^,]++', ""))
     refused = F.when(separators >= len(fields), F.btrim(uneven, F.lit("\r\n")))
-    return parsed.where(uneven.isNull() | uneven.rlike(r"[^ \t\r\n]")).select(
+    # Spark refuses a scan of the uneven text alone, as counting the records would be, so a field is looked at too.
+    is_filled = uneven.isNull() | F.concat_ws("", uneven, fields[0]).rlike(r"[^ \t\r\n]")
+    return parsed.where(is_filled).select(
         _file_name(F.col("_path")).alias("file_name"), *fields, refused.alias("refused_record"), *extra
     )
 

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from laurelbeat.session import map_together
 from laurelbeat.sources import files
 
 _application_folders: dict[str, str] = {}
@@ -33,9 +34,15 @@ def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage like a checkpoint does. Being Parquet, the table also lets later steps read single columns,
-    and tells the optimizer its true size.
+    and tells the optimizer its true size. Dictionaries would cost more to build than the few reads gain from them.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_together(**tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent tables side by side, and return them in the order given."""
+    spark = next(iter(tables.values())).sparkSession
+    return list(map_together(spark, lambda purpose: materialize(tables[purpose], purpose), tables).values())

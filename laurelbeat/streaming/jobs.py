@@ -15,6 +15,7 @@ from laurelbeat.plans.etl.merging import merge_tracks_awards
 from laurelbeat.schemas import AWARD_ENTRY, TRACK_FILE_FIELDS, UNKNOWN_GENRE
 from laurelbeat.sources.csv_files import stream_records
 from laurelbeat.sources.scratch import materialize
+from laurelbeat.streaming.repeats import drop_repeats
 from laurelbeat.streaming.running import MAX_BATCH_BYTES, StreamingJob
 from laurelbeat.streaming.sinks import append_batches, append_stream, upsert_stream
 
@@ -32,15 +33,16 @@ def clean_tracks(updates: DataFrame, out_dir: str, interval: str | None = None)
     """Keep one clean row per track: its update with the lowest id, even if that one arrives after others."""
     columns = updates.drop("received_at", "observed_at").columns
     first = updates.groupBy("track_id").agg(F.min_by(F.struct(*columns), "update_id").alias("first"))
-    return upsert_stream(cleaning.fill_listings(first.select("first.*")), f"{out_dir}/tracks_clean", ["track_id"], interval)
+    tracks = cleaning.fill_listings(first.select("first.*"))
+    return upsert_stream(tracks, f"{out_dir}/tracks_clean", ["track_id"], interval)
 
 
 def merge_awards(updates: DataFrame, awards_raw: DataFrame, out_dir: str, interval: str | None = None) -> StreamingJob:
-    """Append each distinct update with every award of its lead artist, as the award list stands when the job starts."""
+    """Append each distinct update with every award of its lead artist, by the award list at the job's start."""
     awards = materialize(cleaning.clean_awards(awards_raw), "awards")
     keyed = updates.select("update_id", "track_id", cleaning.lead_artist_key().alias("artist_key"), "popularity")
     return append_batches(
-        keyed.dropDuplicates(["update_id"]),
+        drop_repeats(keyed, "update_id"),
         lambda batch: merge_tracks_awards(batch, awards, track_row="update_id"),
         f"{out_dir}/merged_updates",
         interval,
@@ -70,16 +72,15 @@ def daily_genre_popularity(updates: DataFrame, out_dir: str, interval: str | Non
     is_timely = F.coalesce(delay <= MICROS_PER_DAY, F.lit(False))
     day = F.date_from_unix_date(utc_day_number("observed_at")).alias("observed_day")
     keys = ["observed_day", "track_genre"]
+    timely = updates.where(is_timely).select("update_id", day, "track_genre", "popularity")
     daily = (
-        updates.where(is_timely)
-        .select("update_id", day, "track_genre", "popularity")
+        drop_repeats(timely, "update_id")
         .fillna({"track_genre": UNKNOWN_GENRE})
-        .dropDuplicates(["update_id"])
         .groupBy(*keys)
         .agg(F.count("*").alias("updates"), rounded_mean("popularity", 2).alias("avg_popularity"))
     )
     counted = upsert_stream(daily, f"{out_dir}/daily_genre_popularity", keys, interval)
-    set_aside = append_stream(updates.where(~is_timely).dropDuplicates(["update_id"]), f"{out_dir}/set_aside", interval)
+    set_aside = append_stream(drop_repeats(updates.where(~is_timely), "update_id"), f"{out_dir}/set_aside", interval)
     return StreamingJob([*counted.queries, *set_aside.queries], counted.table)
 
 
@@ -92,8 +93,7 @@ def award_tally(awards_raw: DataFrame, out_dir: str, interval: str | None = None
     entries = cleaning.fill_entries(cleaning.award_entries(awards_raw).withColumn("digest", digest))
     known_year = F.when(F.col("year") > 0, F.col("year"))
     tally = (
-        entries.select("digest", "artist_key", "year", "winner")
-        .dropDuplicates(["digest"])
+        drop_repeats(entries.select("digest", "artist_key", "year", "winner"), "digest")
         .groupBy("artist_key")
         .agg(
             F.count("*").alias("award_entries"),

@@ -21,7 +21,9 @@ STATE_SETTINGS = {
 }
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """The rows of the Parquet files that arrive at ``path``. No file is ignored for having an old timestamp."""
     # Spark streams a single file only through a pattern, so the path's last part is written as one.
     parent, separator, name = path.rstrip("/").rpartition("/")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
+import numpy as np
+
 
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
@@ -51,3 +53,12 @@ def page_rank(nodes: list[str], weights: Mapping[tuple[str, str], int], rounds:
                 received[partner] += scores[node] * weight / sum(partners[node].values())
         scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
     return {node: (len(partners[node]), scores[node]) for node in nodes}
+
+
+def logistic_weights(rows: np.ndarray, outcomes: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """A penalised logistic regression, by thousands of small steps along the gradient."""
+    weights = np.zeros(rows.shape[1])
+    for _ in range(5000):
+        errors = outcomes - 1 / (1 + np.exp(-rows @ weights))
+        weights += (errors @ rows - penalties * weights) / len(rows)
+    return weights

@@ -18,14 +18,23 @@ NAMES = [
     *("", " ", "Unknown Artist", "unknown  artist", "N/A", "null", "Ada Lane & Bo Reed", "back\\slash"),
     *(LONG_NAME, LONG_NAME.replace("Grand", "Gland"), LONG_NAME[1:] + "s"),
 ]
-TITLES = ["Song A", "song  a", "Disc B", "", " ", " padded ", "N/A", 'a "b", c', "two\nlines", "cr\rlf\r\n", "\\", "é" * 2500]
+TITLES = [
+    *("Song A", "song  a", "Disc B", "", " ", " padded ", "N/A"),
+    *('a "b", c', "two\nlines", "cr\rlf\r\n", "\\", "é" * 2500),
+]
 GENRES = ["pop", "pop", "pop", "Pop", "rock", "jazz", "", "unknown", "all", "𝒿azz"]
 CATEGORIES = ["Record", "Album", "album", "", "Unknown Category"]
 CEREMONIES = ["C60", "C61", "", "Unknown Ceremony"]
-YEARS = ["2018", "2019", "1999", "2019.7", " 1960 ", "2.018e3", "+1970", "0", "-1", "-0.5", "tbd", "1978/II", "3e9", "", "1d"]
+YEARS = [
+    *("2018", "2019", "1999", "2019.7", " 1960 ", "2.018e3", "+1970"),
+    *("0", "-1", "-0.5", "tbd", "1978/II", "3e9", "", "1d"),
+]
 FLAGS = ["True", "True", "True", "False", "False", "TRUE", "yes", "1", " True", ""]
 POPULARITIES = [0, 0, 1, 20, 20, 50, 51, 67, 99, 100, 101, -5, 70_000, 2**31 - 1, -(2**31)]
-NUMBER_TEXTS = ["1", "41.5", "-7.9", " 12 ", "4e-06", "1E3", ".5", "5.", "high", "3:41", "1e999", "Infinity", "0x10", "1f"]
+NUMBER_TEXTS = [
+    *("1", "41.5", "-7.9", " 12 ", "4e-06", "1E3", ".5", "5."),
+    *("high", "3:41", "1e999", "Infinity", "0x10", "1f"),
+]
 TRACK_IDS = [*(f"t{number}" for number in range(120)), *["t0"] * 40, "", " t1", "T1", "x" * 100, "x" * 101, "😀" * 100]
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -74,7 +83,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         }
 
     def update(update_id):
-        observed_at = dice.choice([START, datetime(1969, 12, 30, tzinfo=UTC)]) + timedelta(hours=dice.randrange(0, 96, 3))
+        first_day = dice.choice([START, datetime(1969, 12, 30, tzinfo=UTC)])
+        observed_at = first_day + timedelta(hours=dice.randrange(0, 96, 3))
         delay = timedelta(days=dice.choice([0, 0, 1, 1, 9]), microseconds=dice.choice([0, 1]))
         times = {"received_at": observed_at + delay, "observed_at": pick([observed_at])}
         return {"update_id": update_id, **times, **listing(), "popularity": pick([1, 1, 2, 0])}
@@ -109,7 +119,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "track_updates": updates + dice.choices(updates, k=60),
         "wh_artist": [{"artist_id": key, "artist_name": dice.choice(NAMES)} for key in artist_ids],
         "wh_track": [
-            {**listing(), "track_id": key, "genre": pick(GENRES), "explicit": pick([True, False])} for key in stored_tracks
+            {**listing(), "track_id": key, "genre": pick(GENRES), "explicit": pick([True, False])}
+            for key in stored_tracks
         ],
         "wh_time": [{"time_id": key, "year": dice.choice([2018, 2018, 1999, 2005, 0, -3])} for key in time_ids],
         "wh_award": [

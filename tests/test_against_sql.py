@@ -21,7 +21,7 @@ def sql_for(job) -> str | None:
 CASES = {name: (job, sql_for(job)) for name, job in folder_jobs().items() if sql_for(job)}
 
 
-@pytest.fixture(scope="module", params=[("sample", {}), ("odd", AS_IF_LARGE), ("empty", {})], ids=lambda param: param[0])
+@pytest.fixture(scope="module", params=[("sample", {}), ("odd", AS_IF_LARGE), ("empty", {})], ids=lambda case: case[0])
 def results(request, spark, folders):
     """A data folder and every job's result on it. The jobs mostly wait for Spark, so several run at a time."""
     name, session_settings = request.param

@@ -116,7 +116,14 @@ def resolved(spark, tmp_path, catalogue: list[str], credits: list[str | None]) -
 
 
 def test_credits_resolve_to_the_artists_they_name(spark, tmp_path):
-    catalogue = ["Ada Lane;Bo Reed", "Ada Lane & The Moss Choir", "Zoë O'Hara", "Cy Moss, Jr.", "Cy Moss", "Salt, Ash & Rain"]
+    catalogue = [
+        "Ada Lane;Bo Reed",
+        "Ada Lane & The Moss Choir",
+        "Zoë O'Hara",
+        "Cy Moss, Jr.",
+        "Cy Moss",
+        "Salt, Ash & Rain",
+    ]
     expected = {
         "ADA  LANE": {("ada lane", "exact")},
         "Ada Lane & The Moss Choir": {("ada lane & the moss choir", "exact")},

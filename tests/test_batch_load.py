@@ -59,7 +59,8 @@ def test_placeholder_matches_can_be_switched_off(spark):
 
 def test_reports_count_facts(star):
     assert tuples(standard.winner_nominee_counts(star)) == [(7, 11)]
-    assert standard.popularity_by_status(star).collect() == [("Winner", 51.43, 7), ("No Award", 50, 3), ("Nominated", 50, 4)]
+    by_status = [("Winner", 51.43, 7), ("No Award", 50, 3), ("Nominated", 50, 4)]
+    assert standard.popularity_by_status(star).collect() == by_status
     assert tuples(standard.headline_kpis(star)) == [(8, 6, 3, 51.4, 50.0, 2)]
     assert standard.wins_vs_popularity(star).collect() == [("Ada Lane", 4, 70.0, 2), ("ADA  LANE", 2, 40.0, 1)]
 
@@ -91,12 +92,13 @@ def test_half_written_facts_are_neither_seen_nor_kept(load, star, tmp_path):
     load.run_from_files(*write_files(tmp_path / "earlier", TRACKS[4:]))
     earlier_facts = facts_of(load)
 
-    def write_some_facts_and_fail(warehouse, merged):
-        real_draft_facts(warehouse, merged.where("track_id = 't1'"))
+    def write_some_facts_and_fail(warehouse, tracks, awards):
+        real_draft_facts(warehouse, tracks.where("track_id = 't1'"), awards)
         raise OSError("made-up disk failure")
 
     inputs, real_draft_facts = write_files(tmp_path), loading.draft_facts
-    with patch.object(loading, "draft_facts", side_effect=write_some_facts_and_fail) as attempts, pytest.raises(OSError):
+    failing = patch.object(loading, "draft_facts", side_effect=write_some_facts_and_fail)
+    with failing as attempts, pytest.raises(OSError):
         load.run_from_files(*inputs)
     assert attempts.call_count == 2
     assert facts_of(load) == earlier_facts

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from laurelbeat.cli import folder_jobs, main
+from laurelbeat.sources.jdbc import Database
 from laurelbeat.sources.published import PublishedTables
 from tests.support import tuples
 from tests.worked_example import write_files
@@ -23,6 +24,25 @@ def test_load_then_report(spark, tmp_path, capsys):
     assert "8 tracks" in capsys.readouterr().out
 
 
+def test_load_and_report_through_databases(spark, tmp_path, capsys):
+    source, target = (Database.in_process(spark, name) for name in ("cli_source", "cli_target"))
+    tracks, awards = write_files(tmp_path)
+    main(["load", "--tracks", tracks, "--awards", awards, "--out", str(tmp_path), "--source-db", source.url])
+    assert source.read_table("award_entries").count() == 8
+
+    (tmp_path / "jdbc.json").write_text('{"driver": "org.apache.derby.jdbc.EmbeddedDriver"}')
+    properties = ["--jdbc-properties", str(tmp_path / "jdbc.json")]
+    main([*properties, "share", "--warehouse", str(tmp_path / "warehouse"), "--database", target.url])
+    main([*properties, "sql", "--warehouse", target.url])
+    assert "51.43" in capsys.readouterr().out
+
+
+def test_profile_of_delivered_files(spark, tmp_path):
+    tracks, awards = write_files(tmp_path)
+    main(["profile", "--tracks", tracks, "--awards", awards, "--out", str(tmp_path / "profile")])
+    assert tuples(PublishedTables(spark, str(tmp_path / "profile")).read("key_overlap")) == [(5, 4, 3, 1, 0.75)]
+
+
 def test_watch_takes_the_files_that_have_arrived(spark, tmp_path):
     main(["watch", "--tracks", write_files(tmp_path)[0], "--out", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out" / "track_records")).count() == 9

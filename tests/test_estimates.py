@@ -31,7 +31,7 @@ def test_approx_frequent_artists(spark, folder):
 
 
 def test_frequent_artists_among_far_more_artists_than_counters(spark):
-    artist = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 601 = 0 THEN 'above' WHEN id % 1499 = 0 THEN 'below' ELSE hex(id) END"
+    artist = "if(id % 3 = 0, 'hot', if(id % 601 = 0, 'above', if(id % 1499 = 0, 'below', hex(id))))"
     listings = spark.range(900_000, numPartitions=9).selectExpr(f"lower({artist}) AS artists")
     assert_frequent(tuples(frequent_artists(listings)), Counter(listings.toArrow()["artists"].to_pylist()))
 
@@ -66,7 +66,9 @@ def test_approx_feature_quartiles(spark, folder):
 
 
 def test_popularity_plot_sample(spark, folder):
-    played = "SELECT if(is_winner, 'Award Winner', 'No Award') AS status, fact_id, popularity FROM wh_fact WHERE popularity > 0"
+    played = """
+    SELECT if(is_winner, 'Award Winner', 'No Award') AS status, fact_id, popularity FROM wh_fact WHERE popularity > 0
+    """
     facts = run_duckdb(played, folder).to_pandas()
     sample = reports.popularity_plot_sample(spark, folder).toArrow().to_pandas()
     assert len(sample.merge(facts)) == len(sample) == sample.fact_id.nunique()

@@ -32,6 +32,12 @@ def test_white_space_is_all_of_unicodes():
     assert set(text.WHITE_SPACE) == set(filter(str.isspace, map(chr, range(0x110000))))
 
 
+def test_keys_collapse_nothing_but_white_space(apply):
+    every_character = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    key = apply(text.normalize_key, [".".join(every_character)])[0]
+    assert key.count(" ") == len(text.WHITE_SPACE)
+
+
 def test_keys_follow_pythons_text_rules(apply):
     assert apply(text.normalize_key, NAMES) == [" ".join(name.lower().split()) for name in NAMES]
     assert apply(text.primary_name, NAMES) == [name.partition(";")[0].strip() for name in NAMES]
@@ -60,7 +66,8 @@ def test_integers_are_truncated_exactly(apply):
         "1e-999999999": 0,
         "2147483647.9": 2147483647,
         "-2147483648.9": -2147483648,
-        **dict.fromkeys(["2147483648", "3e9", "1e999999999", "tbd", "NaN", "1d", "0x10", "1 2", "١٢", "12\n", "", ".", None]),
+        **dict.fromkeys(["2147483648", "3e9", "1e999999999"]),
+        **dict.fromkeys(["tbd", "NaN", "1d", "0x10", "1 2", "١٢", "12\n", "", ".", None]),
     }
     assert apply(parsing.parse_integer, expected) == list(expected.values())
 
@@ -71,12 +78,13 @@ def test_long_integers_keep_all_digits(apply):
 
 
 def test_doubles_are_plain_finite_numbers(apply):
-    expected = {"4e-06": 4e-06, " .5 ": 0.5, "-3": -3.0, **dict.fromkeys(["1e999", "inf", "Infinity", "NaN", "1f", "3:41"])}
+    unreadable = dict.fromkeys(["1e999", "inf", "Infinity", "NaN", "1f", "3:41"])
+    expected = {"4e-06": 4e-06, " .5 ": 0.5, "-3": -3.0, **unreadable}
     assert apply(parsing.parse_double, expected) == list(expected.values())
 
 
 def test_flags_are_read_strictly(apply):
-    assert apply(parsing.parse_flag, ["True", "False", "yes", "TRUE", "1", None]) == [True, False, None, None, None, None]
+    assert apply(parsing.parse_flag, ["True", "False", "yes", "TRUE", "1", None]) == [True, False, *[None] * 4]
     assert apply(lambda value: parsing.parse_flag(value, LongType()), [1, 0, 2]) == [True, False, None]
     assert apply(lambda value: parsing.parse_flag(value, BooleanType()), [True, False, None]) == [True, False, None]
 

@@ -7,18 +7,22 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from laurelbeat.operators.logistic import INTERCEPT_PENALTY, held_out_probability
 from laurelbeat.operators.neighbors import nearest_neighbors
 from laurelbeat.plans.etl.duckdb_sql import CLEAN_AWARDS, CLEAN_TRACKS
 from laurelbeat.plans.etl.views import read_clean_awards, read_clean_tracks
 from laurelbeat.plans.models import queries, sound, winners
+from laurelbeat.plans.models.genres import genre_prediction
 from laurelbeat.schemas import FEATURES
 from laurelbeat.sources.tables import read_table
+from tests import brute_force
 from tests.support import AS_IF_LARGE, run_duckdb, settings, tuples, write_folder
 
 
 def measured(folder: str) -> pd.DataFrame:
     finite = " AND ".join(f"isfinite({name})" for name in FEATURES)
-    return run_duckdb(f"FROM ({CLEAN_TRACKS}) WHERE track_id IS NOT NULL AND {finite} ORDER BY track_id", folder).to_pandas()
+    sql = f"FROM ({CLEAN_TRACKS}) WHERE track_id IS NOT NULL AND {finite} ORDER BY track_id"
+    return run_duckdb(sql, folder).to_pandas()
 
 
 def standardised(tracks: pd.DataFrame) -> np.ndarray:
@@ -34,7 +38,8 @@ def by_id(rows, *order: str) -> pd.DataFrame:
 
 def folder_of(path, vectors, **columns) -> str:
     rows = (
-        {"src_row": row, "track_id": f"t{row}", **dict(zip(FEATURES, vector)), **{k: v[row] for k, v in columns.items()}}
+        {"src_row": row, "track_id": f"t{row}", **dict(zip(FEATURES, vector))}
+        | {name: values[row] for name, values in columns.items()}
         for row, vector in enumerate(np.asarray(vectors, float).tolist())
     )
     return write_folder(path, tracks_raw=rows)
@@ -48,7 +53,8 @@ def assert_good_neighbors(found: pd.DataFrame, ids: list[str], vectors: np.ndarr
     place = {track: index for index, track in enumerate(ids)}
     neighbors = found.neighbor_id.map(place).to_numpy().reshape(-1, count)
     distances = found.distance.to_numpy().reshape(-1, count)
-    assert distances == pytest.approx(np.linalg.norm(vectors[:, None] - vectors[neighbors], axis=2), rel=1e-6, abs=1e-15)
+    true_distances = np.linalg.norm(vectors[:, None] - vectors[neighbors], axis=2)
+    assert distances == pytest.approx(true_distances, rel=1e-6, abs=1e-15)
     near_enough = 0
     for own, (others, reach) in enumerate(zip(neighbors, distances)):
         assert len({own, *others}) == count + 1
@@ -130,7 +136,8 @@ def test_audio_principal_components(spark, folder):
     assert list(found.track_id) == (list(tracks.track_id) if len(tracks) > 1 else [])
     if len(tracks) > 1:
         vectors = standardised(tracks)
-        axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in np.linalg.svd(vectors, full_matrices=False)[2][:2]]
+        directions = np.linalg.svd(vectors, full_matrices=False)[2][:2]
+        axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in directions]
         assert found[["pc1", "pc2"]].to_numpy() == pytest.approx(vectors @ np.transpose(axes), abs=1e-9)
 
 
@@ -179,6 +186,26 @@ def test_genre_prediction_beats_guessing_on_held_out_tracks(spark, folders):
     assert accuracy >= 2 * held_out.track_genre.value_counts(normalize=True).max()
 
 
+def test_genres_in_several_passes_give_the_same_prediction(spark, folders):
+    tracks = sound.measured_tracks(read_table(spark, folders["odd"], "tracks_raw"))
+    assert tuples(genre_prediction(tracks, genres_per_pass=3).rows) == tuples(genre_prediction(tracks).rows)
+
+
+def test_held_out_probabilities_equal_those_of_separate_fits(spark):
+    dice = np.random.default_rng(4)
+    inputs, folds = dice.normal(size=(3000, 3)), dice.integers(1, 4, 3000).astype(np.int32)
+    outcomes = dice.random(3000) < 1 / (1 + np.exp(2 - inputs @ [1.5, -0.5, 0]))
+    columns = {"row": range(3000), "inputs": inputs.tolist(), "outcome": outcomes, "fold": folds}
+    examples = spark.createDataFrame(pa.table(columns))
+    found = by_id(examples.select("row", held_out_probability(examples, 3, 3, penalty=5.0).alias("chance"))).chance
+
+    rows, penalties = np.insert(inputs, 0, 1, axis=1), np.array([INTERCEPT_PENALTY, 5.0, 5.0, 5.0])
+    for fold in (1, 2, 3):
+        weights = brute_force.logistic_weights(rows[folds != fold], outcomes[folds != fold], penalties)
+        expected = 1 / (1 + np.exp(-rows[folds == fold] @ weights))
+        assert found[folds == fold].to_numpy() == pytest.approx(expected, abs=1e-4)
+
+
 def area_under_roc(scores: pd.Series, has_won: pd.Series) -> float:
     return (scores.rank()[has_won].mean() - (has_won.sum() + 1) / 2) / (~has_won).sum()
 

@@ -36,11 +36,13 @@ def test_numbers_are_dense_and_in_code_point_order(table):
 
 def test_describe_matches_numpy(table):
     dice = np.random.default_rng(0)
-    columns = {"spread": dice.normal(size=5001) + 1e6, "spiked": np.where(dice.random(5001) < 0.4, 0, dice.random(5001))}
+    spread = dice.normal(size=5001) + 1e6
+    columns = {"spread": spread, "spiked": np.where(dice.random(5001) < 0.4, 0, dice.random(5001))}
     for name, count, *figures in tuples(describe(table(**columns), list(columns))):
         values = columns[name]
         assert count == len(values)
-        assert figures == pytest.approx([values.mean(), values.std(ddof=1), *np.percentile(values, [0, 25, 50, 75, 100])])
+        five_numbers = np.percentile(values, [0, 25, 50, 75, 100])
+        assert figures == pytest.approx([values.mean(), values.std(ddof=1), *five_numbers])
 
 
 def test_describe_keeps_columns_with_few_or_no_values(table):
@@ -66,7 +68,8 @@ def test_correlations_skip_gaps_pair_by_pair(table):
     base = dice.normal(size=999)
     columns = {"a": base, "b": 1e9 - base + dice.normal(size=999), "constant": np.full(999, 0.1)}
     columns = {name: np.where(dice.random(999) < 0.2, np.nan, values) for name, values in columns.items()}
-    found = tuples(correlations(table(**columns), [("a", "a"), ("a", "b"), ("a", "constant"), ("constant", "constant")]))
+    pairs = [("a", "a"), ("a", "b"), ("a", "constant"), ("constant", "constant")]
+    found = tuples(correlations(table(**columns), pairs))
     expected = pd.Series(columns["a"]).corr(pd.Series(columns["b"]))
     assert [row[2] for row in found] == [1.0, pytest.approx(expected), None, None]
 

@@ -16,8 +16,9 @@ from laurelbeat.sources.deliveries import restore_delivery
 from laurelbeat.sources.staging import Staging
 from laurelbeat.sources.tables import read_table, table_path
 from laurelbeat.streaming import duckdb_sql, jobs, queries
+from laurelbeat.streaming.repeats import drop_repeats
 from laurelbeat.streaming.running import stream_parquet
-from laurelbeat.streaming.sinks import UpsertTable
+from laurelbeat.streaming.sinks import UpsertTable, append_stream
 from tests.support import assert_same_rows, run_duckdb, tuples
 
 FEED_JOBS = [
@@ -76,7 +77,8 @@ def test_each_arriving_file_is_taken_once(spark, folders, tmp_path):
     for files in (arriving[3:], arriving[:3], []):
         for file in files:
             shutil.copytree(file, tmp_path / "inbox" / file.name)
-        table = jobs.ingest_track_files(spark, str(tmp_path / "inbox"), str(tmp_path / "out"), max_batch_bytes=1).result()
+        job = jobs.ingest_track_files(spark, str(tmp_path / "inbox"), str(tmp_path / "out"), max_batch_bytes=1)
+        table = job.result()
     assert_same_rows(table, run_duckdb(duckdb_sql.STREAM_INGEST_TRACK_FILES, folders["odd"]))
 
     streamed, batch = Staging(spark, str(tmp_path / "out")), Staging.at(spark, None)
@@ -91,7 +93,7 @@ def test_a_job_with_an_interval_keeps_running(spark, folders, tmp_path):
     try:
         job.queries[0].processAllAvailable()
         deliver(folders["odd"], tmp_path / "next", "track_updates", 1, parts=2)
-        (tmp_path / "track_updates.parquet" / "1.parquet").hardlink_to(tmp_path / "next/track_updates.parquet/1.parquet")
+        (tmp_path / "track_updates.parquet/1.parquet").hardlink_to(tmp_path / "next/track_updates.parquet/1.parquet")
         for _ in range(2):
             job.queries[0].processAllAvailable()
     finally:
@@ -99,6 +101,15 @@ def test_a_job_with_an_interval_keeps_running(spark, folders, tmp_path):
     assert_same_rows(job.table(), run_duckdb(duckdb_sql.STREAM_LATEST_POPULARITY, folders["odd"]))
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    rows = spark.range(30_000, numPartitions=3).selectExpr("if(id % 3 = 0, id, if(id % 3 = 1, -1, NULL)) AS key")
+    rows.write.parquet(str(tmp_path / "in"))
+    feed = stream_parquet(spark, str(tmp_path / "in"), rows.schema)
+    job = append_stream(drop_repeats(feed, "key"), str(tmp_path / "out"), interval=None)
+    assert_same_rows(job.result(), rows.distinct())
+    assert job.queries[0].lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_upserts_survive_folding(spark, tmp_path):
     def rows(batch: int):
         return spark.sql(f"VALUES ({batch % 4}, {batch}), (NULL, {batch}) AS t(key, value)")

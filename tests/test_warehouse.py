@@ -26,7 +26,8 @@ def warehouse(spark, tmp_path):
 
 def load(warehouse: Warehouse, tracks=TRACKS, awards=AWARDS, clean=clean_tracks) -> dict[str, int]:
     spark = warehouse.spark
-    return loading.load_star(warehouse, clean(frame(spark, "tracks_raw", tracks)), clean_awards(frame(spark, "awards_raw", awards)))
+    tracks_raw, awards_raw = frame(spark, "tracks_raw", tracks), frame(spark, "awards_raw", awards)
+    return loading.load_star(warehouse, clean(tracks_raw), clean_awards(awards_raw))
 
 
 def content(spark, folder) -> dict[str, str]:
@@ -64,10 +65,14 @@ def test_every_rule_is_really_checked(spark, tmp_path):
         wh_track=[{"track_id": long_id}, {}],
         wh_time=[{"time_id": 1, "year": 2000}] * 3 + [{"time_id": 2}, {"time_id": 3}],
         wh_award=[{}],
-        wh_fact=[{"fact_id": 1, "artist_id": 9, "track_id": long_id + "y", "time_id": 9, "award_id": 9}, {"fact_id": 1}],
+        wh_fact=[
+            {"fact_id": 1, "artist_id": 9, "track_id": long_id + "y", "time_id": 9, "award_id": 9},
+            {"fact_id": 1},
+        ],
     )
     assert all(finding.violations for finding in check_constraints(read_star(spark, folder)).collect())
-    assert_same_rows(queries.check_star_constraints(spark, folder), run_duckdb(duckdb_sql.CHECK_STAR_CONSTRAINTS, folder))
+    expected = run_duckdb(duckdb_sql.CHECK_STAR_CONSTRAINTS, folder)
+    assert_same_rows(queries.check_star_constraints(spark, folder), expected)
 
 
 def test_strict_reload_replaces_the_tables_if_all_ids_are_usable(spark, tmp_path):
@@ -102,7 +107,7 @@ def test_backfilling_late_awards_gives_the_facts_of_a_full_load(spark, warehouse
 
 def test_rows_are_appended_by_name_with_default_flags(spark, warehouse):
     warehouse.create_tables()
-    row = spark.sql("SELECT 5 AS popularity, 4L AS award_id, 3L AS time_id, 't' AS track_id, 2L AS artist_id, 1L AS fact_id")
+    row = spark.sql("SELECT 5 popularity, 4L award_id, 3L time_id, 't' track_id, 2L artist_id, 1L fact_id")
     warehouse.append("fact_music", row)
     assert tuples(warehouse.read("fact_music")) == [(1, 2, "t", 3, 4, 5, False, False)]
     for misfit in (row.drop("track_id"), row.withColumn("extra", F.lit(1))):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from collections.abc import Sequence
 from pathlib import Path
 
 from laurelbeat.schemas import AWARD_FILE_FIELDS, TRACK_FILE_FIELDS
@@ -40,12 +41,18 @@ AWARDS = _rows(
 STAR_COUNTS = {"quarantine": 0, "dim_artist": 6, "dim_track": 8, "dim_time": 2, "dim_award": 4, "fact_music": 14}
 
 
+def write_file(path: Path, fields: Sequence[str], rows: list[dict]) -> str:
+    """Write the given fields of the rows as a headed CSV file, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as target:
+        writer = csv.DictWriter(target, fields, extrasaction="ignore")
+        writer.writeheader()
+        writer.writerows(rows)
+    return str(path)
+
+
 def write_files(root: Path, tracks: list[dict] = TRACKS, awards: list[dict] = AWARDS) -> tuple[str, str]:
     """Write the rows as a folder of track files and a folder of award files, and return the two."""
-    for name, fields, rows in (("tracks", TRACK_FILE_FIELDS, tracks), ("awards", AWARD_FILE_FIELDS, awards)):
-        (root / name).mkdir(parents=True, exist_ok=True)
-        with (root / name / f"{name}.csv").open("w", newline="", encoding="utf-8") as target:
-            writer = csv.DictWriter(target, fields, extrasaction="ignore")
-            writer.writeheader()
-            writer.writerows(rows)
+    write_file(root / "tracks" / "tracks.csv", TRACK_FILE_FIELDS, tracks)
+    write_file(root / "awards" / "awards.csv", AWARD_FILE_FIELDS, awards)
     return str(root / "tracks"), str(root / "awards")
