@@ -113,13 +113,12 @@ def _ranked_values(rows: DataFrame, group: str, column: str) -> DataFrame:
 def _quartiles() -> list[Column]:
     """Aggregates over ranked values that interpolate at position ``p * (n - 1)`` of the sorted values."""
 
-    def value_at(rank: Column) -> Column:
-        holds_rank = (F.col("before") <= rank) & (rank < F.col("before") + F.col("count"))
-        return F.max(F.when(holds_rank, F.col("value").cast("double")))
+    def value_at(rank: str) -> str:
+        return f"max(double(value)) FILTER (WHERE {rank} - before BETWEEN 0 AND count - 1)"
 
     def quantile(share: float) -> Column:
-        position = (F.col("whole") - 1) * share
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + F.max(position - F.floor(position)) * (above - below)
+        position = f"double(whole - 1) * {share}"
+        below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
+        return F.expr(f"{below} + max({position} % 1) * ({above} - {below})")
 
     return [quantile(share).alias(name) for name, share in QUARTILES.items()]

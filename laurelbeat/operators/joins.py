@@ -6,9 +6,7 @@ Neither join forces a broadcast of its input. Spark broadcasts a side when its s
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +29,11 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not match_null:
-        filled = reduce(operator.and_, (F.col(key).isNotNull() for key in keys))
+        filled = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
         table = table.where(filled)
         rows = rows.where(filled) if how in ("inner", "semi") else rows
     table_keys = {key: f"_lookup_{key}" for key in keys}
-    same_key = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in table_keys.items()))
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in table_keys.items()))
     return rows.join(table.withColumnsRenamed(table_keys), same_key, how).drop(*table_keys.values())
 
 
@@ -75,29 +73,36 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 
 def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str], left_id: str) -> DataFrame:
-    """The strip counts of the keys with more than one task's share of the work: fewer rows than there are tasks."""
+    """The strip counts of the keys that may have more than one task's share of the work.
+
+    Each key is granted one more counted row, as a few uncounted ones can multiply many right rows. That makes its work
+    at most 33 times larger, so there are fewer than 33 such keys per task, whatever the size of the tables.
+    """
     counted = left.where(uniform_draw(left_id, "hot keys") < _COUNTED_SHARE)
     sides = counted.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
     counts = sides.groupBy(*keys).agg(
-        ((F.count_if("_is_left") + 1) / _COUNTED_SHARE).alias("_left"),
+        (F.count_if("_is_left") / _COUNTED_SHARE).alias("_left"),
         F.count_if(~F.col("_is_left")).cast("double").alias("_right"),
     )
-    left_rows, right_rows = F.col("_left"), F.col("_right")
-    work = left_rows * right_rows + left_rows + right_rows
-    task_share = counts.agg(F.sum(work) / shuffle_partitions(left.sparkSession)).scalar()
+    left_rows, right_rows = F.col("_left") + 1 / _COUNTED_SHARE, F.col("_right")
+    task_share = counts.agg(F.sum(_work(F.col("_left"), right_rows)) / shuffle_partitions(left.sparkSession)).scalar()
 
     # Cells are a fraction of a task's share, as hashing deals them out unevenly. Square cells copy the fewest rows.
     cells = F.col("_cells")
     left_strips = F.least(cells, F.ceil(F.sqrt(cells * (left_rows + 1) / (right_rows + 1))))
     right_strips = F.greatest(F.least(F.ceil(cells / left_strips), right_rows), F.lit(1))
     grids = (
-        counts.withColumn("_cells", F.ceil(4 * work / task_share))
+        counts.withColumn("_cells", F.ceil(4 * _work(left_rows, right_rows) / task_share))
         .where(cells > 4)
         .select(*keys, left_strips.cast("int").alias("_left_strips"), right_strips.cast("int").alias("_right_strips"))
     )
     return left.sparkSession.createDataFrame(grids.toArrow())
 
 
+def _work(left_rows: Column, right_rows: Column) -> Column:
+    return left_rows * right_rows + left_rows + right_rows
+
+
 def _strips(count: str) -> Column:
     return F.coalesce(F.col(count), F.lit(1))
 

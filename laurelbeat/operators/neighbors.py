@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from laurelbeat.functions.numbers import uniform_draw
@@ -24,74 +24,102 @@ from laurelbeat.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+# The top layer travels with the tasks. Layers are added until it has at most this many points on average.
+TOP_LAYER_POINTS = 4000
+
+# The more cells there are, the more of them border on each. In nine dimensions that levels off, and this many probes
+# find 95% of the nearest points even if they are spread evenly, which is the hardest case.
+MAX_PROBES = 24
+
 # The points that search one cell are split into groups of about this size.
 SEARCHERS_PER_GROUP = 20_000
 
 _NEAREST = "nearest array<struct<distance: double, id: string>>"
 
 
-def nearest_neighbors(points: DataFrame, count: int, probes: int = 10, cell_size: int = 384) -> DataFrame:
+def nearest_neighbors(
+    points: DataFrame, count: int, cell_size: int = 1024, top_layer_points: int = TOP_LAYER_POINTS
+) -> DataFrame:
     """For each (``id``, ``vector``), ``count`` close other points as (id, position, neighbor_id, distance).
 
-    Distances are exact. More ``probes`` (cells searched per point, above ``count``) find more of the truly nearest.
-    ``points`` is read twice and should be stored.
+    Distances are exact. ``points`` is read twice and should be stored.
     """
     # Of points with equal vectors, only the first count + 1 can be anyone's neighbours. The rest are answered directly.
     searched = materialize(top_per_key(points, ["vector"], ["id"], count + 1, "copy_no"), "points")
-    found = _descend(searched, count + 1, probes, cell_size).unionByName(_surplus_copies(points, searched, count + 1))
+    found = _descend(searched, count + 1, cell_size, top_layer_points)
+    found = found.unionByName(_surplus_copies(points, searched, count + 1))
     others = F.slice(F.filter("nearest", lambda neighbor: neighbor["id"] != F.col("id")), 1, count)
     return found.select("id", F.posexplode(others)).select(
         "id", (F.col("pos") + 1).alias("position"), F.col("col.id").alias("neighbor_id"), "col.distance"
     )
 
 
-def _descend(points: DataFrame, count: int, probes: int, cell_size: int) -> DataFrame:
+def _descend(points: DataFrame, count: int, cell_size: int, top_layer_points: int) -> DataFrame:
     draw = F.when(F.col("copy_no") == 1, uniform_draw("id", "layer"))
-    distinct, lowest_draw = points.agg(F.count(draw), F.min(draw)).first()
-    top = 0
-    while distinct / cell_size**top > probes * cell_size:
+    distinct, lowest_draw = points.agg(F.count(draw), F.coalesce(F.min(draw), F.lit(0.0))).first()
+    top = 1
+    while distinct / cell_size**top > top_layer_points:
         top += 1
+    # No cell is empty, so `count` probes always find enough points.
+    probes = max(count, min(math.ceil(1.25 * math.log2(1 + distinct / cell_size)), MAX_PROBES))
 
     def layer(rows: DataFrame, level: int) -> DataFrame:
         return rows.where(draw <= max(cell_size**-level, lowest_draw)) if level else rows
 
-    routed = _search_top_layer(points, layer(points, top), probes if top else count)
+    routed = _search_top_layer(points, layer(points, top), probes)
     for level in reversed(range(top)):
         routed = materialize(routed.withColumn("cells", F.col("nearest.id")).drop("nearest"), "routes")
         groups_per_cell = math.ceil(probes * cell_size ** (level + 1) / SEARCHERS_PER_GROUP)
         found = _search_cells(routed, layer(routed, level), probes if level else count, groups_per_cell)
         routed = points.join(found, "id") if level else found
-    return routed.select("id", "nearest")
+    return routed
 
 
 def _search_top_layer(points: DataFrame, layer: DataFrame, count: int) -> DataFrame:
-    """The top layer has at most ``probes * cell_size`` distinct points on average, and travels with the tasks."""
     targets = layer.select("id", "vector").toArrow().sort_by("id")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("nearest", _nearest(batch["vector"], targets, count))
+            yield batch.append_column("nearest", _nearest(as_matrix(batch["vector"]), targets, count))
 
-    found = points.mapInArrow(search, f"{points.schema.toDDL()}, {_NEAREST}")
-    return found.withColumn("nearest", F.sort_array("nearest"))
+    return points.mapInArrow(search, f"{points.schema.toDDL()}, {_NEAREST}")
 
 
 def _search_cells(routed: DataFrame, layer: DataFrame, count: int, groups_per_cell: int) -> DataFrame:
-    def search(searchers: pa.Table, members: pa.Table) -> pa.Table:
-        searchers = searchers.sort_by("id")
-        return pa.table({"id": searchers["id"], "nearest": _nearest(searchers["vector"], members.sort_by("id"), count)})
+    """Each point's own cell is searched first. Its other cells then report only what improves on that result."""
+    own_cell = F.col("cells")[0].alias("cell")
+    own_group = F.pmod(F.xxhash64("id"), F.lit(groups_per_cell)).cast("int").alias("group")
+    every_group = F.explode(F.sequence(F.lit(0), F.lit(groups_per_cell - 1))).alias("group")
+    members = layer.select("id", "vector", own_cell, every_group)
+
+    at_home = routed.select("id", "vector", "cells", own_cell, own_group, F.lit(math.inf).alias("reach"))
+    at_home = materialize(_search_groups(at_home, members, count), "own-cells")
+    reach = F.coalesce(F.get("nearest.distance", count - 1), F.lit(math.inf)).alias("reach")
+    other_cell = F.explode(F.slice("cells", 2, F.size("cells"))).alias("cell")
+    nearby = _search_groups(at_home.select("id", "vector", other_cell, "group", reach), members, count)
+
+    found = at_home.select("id", "nearest").unionByName(nearby.select("id", "nearest"))
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, count)
+    return found.repartition("id").groupBy("id").agg(nearest.alias("nearest"))
+
 
-    def grouped(rows: DataFrame):
+def _search_groups(searchers: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """The searchers that have a member of their ``cell`` within ``reach``, with the ``nearest`` of those members."""
+    schema = f"{searchers.schema.toDDL()}, {_NEAREST}"
+
+    def search(asking: pa.Table, targets: pa.Table) -> pa.Table:
+        if not len(asking) or not len(targets):
+            return pa.table({})
+        asking, targets = asking.sort_by("id"), targets.sort_by("id")
+        vectors, reach = as_matrix(asking["vector"]), asking["reach"].to_numpy()
+        is_close = closest(vectors, as_matrix(targets["vector"]), 1)[1][:, 0] <= reach
+        nearest = _nearest(vectors[is_close], targets, count, reach[is_close, None])
+        return asking.filter(is_close).append_column("nearest", nearest)
+
+    def grouped(rows: DataFrame) -> GroupedData:
         return rows.repartition(shuffle_partitions(rows.sparkSession), "cell", "group").groupBy("cell", "group")
 
-    own_group = F.pmod(F.xxhash64("id"), F.lit(groups_per_cell)).cast("int")
-    every_group = F.explode(F.sequence(F.lit(0), F.lit(groups_per_cell - 1)))
-    columns = "id", "vector", "cell", "group"
-    searchers = routed.select("id", "vector", F.explode("cells"), own_group).toDF(*columns)
-    members = layer.select("id", "vector", F.col("cells")[0], every_group).toDF(*columns)
-    per_cell = grouped(searchers).cogroup(grouped(members)).applyInArrow(search, f"id string, {_NEAREST}")
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, count)
-    return per_cell.repartition("id").groupBy("id").agg(nearest.alias("nearest"))
+    return grouped(searchers).cogroup(grouped(members)).applyInArrow(search, schema)
 
 
 def _surplus_copies(points: DataFrame, searched: DataFrame, kept: int) -> DataFrame:
@@ -102,12 +130,12 @@ def _surplus_copies(points: DataFrame, searched: DataFrame, kept: int) -> DataFr
     return surplus.select("id", "nearest")
 
 
-def _nearest(vectors: pa.Array, targets: pa.Table, count: int) -> pa.Array:
-    """For each vector, a list of the (distance, id) of its closest targets."""
-    if len(vectors) and len(targets):
-        indexes, distances = closest(as_matrix(vectors), as_matrix(targets["vector"]), count)
-    else:
-        indexes, distances = np.empty((len(vectors), 0), np.int64), np.empty(0)
-    ids = targets["id"].combine_chunks().take(indexes.ravel())
-    offsets = pa.array(np.arange(len(vectors) + 1) * indexes.shape[1], pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([distances.ravel(), ids], ["distance", "id"]))
+def _nearest(vectors: np.ndarray, targets: pa.Table, count: int, reach: np.ndarray | float = math.inf) -> pa.Array:
+    """For each vector, the sorted list of the (distance, id) of its closest targets, which are in id order."""
+    indexes, distances = closest(vectors, as_matrix(targets["vector"]), count)
+    order = np.lexsort((indexes, distances))
+    indexes, distances = (np.take_along_axis(values, order, axis=1) for values in (indexes, distances))
+    is_kept = distances <= reach
+    ids = targets["id"].combine_chunks().take(indexes[is_kept])
+    offsets = pa.array(np.insert(is_kept.sum(axis=1).cumsum(), 0, 0), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([distances[is_kept], ids], ["distance", "id"]))

@@ -26,11 +26,13 @@ def closest(points: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.nda
     that matters are ranked again by plain differences, and the returned distances always come from differences.
     """
     count = min(count, len(targets))
-    norms = np.einsum("ij,ij->i", targets, targets)
+    # With a 1 added to each point, one product gives the squared distances but for the points' own lengths.
+    lifted = np.insert(points, 0, 1, axis=1)
+    factors = np.insert(-2 * targets.T, 0, np.einsum("ij,ij->i", targets, targets), axis=0)
     indexes = np.empty((len(points), count), np.int64)
     step = max(1, _BLOCK_ENTRIES // len(targets))
     for start in range(0, len(points), step):
-        indexes[start : start + step] = _smallest(norms - 2 * points[start : start + step] @ targets.T, count)
+        indexes[start : start + step] = _smallest(lifted[start : start + step] @ factors, count)
     distances = np.linalg.norm(points[:, None] - targets[indexes], axis=2)
 
     farthest = distances.max(axis=1)

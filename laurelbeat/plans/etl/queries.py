@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelbeat.operators.reshape import figures_table, union_all
-from laurelbeat.plans.etl import cleaning, ingest, layouts, merging, source_database
+from laurelbeat.plans.etl import ingest, layouts, merging, source_database
 from laurelbeat.plans.etl.batch import BatchLoad
 from laurelbeat.plans.etl.views import read_clean_awards, read_clean_tracks, read_merged
 from laurelbeat.plans.warehouse import loading, star

@@ -76,7 +76,8 @@ def popularity_histogram(tracks_raw: DataFrame, bins: int = 50) -> DataFrame:
 
 def popularity_box(tracks_raw: DataFrame) -> DataFrame:
     """One row of box-plot figures for popularity, also when there are no values."""
-    box = box_summary(tracks_raw.withColumn("all", F.lit(True)), "all", "popularity").drop("all")
+    values = tracks_raw.unpivot([], "popularity", "column_name", "value")
+    box = box_summary(values, "column_name", "value").drop("column_name")
     return box.agg(*(F.max(name).alias(name) for name in box.columns)).fillna({"value_count": 0, "outliers": 0})
 
 

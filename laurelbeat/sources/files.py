@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -81,9 +84,18 @@ class Journal:
     folder: str
 
     def latest(self) -> tuple[int, dict[str, Any]]:
-        """The number and content of the newest entry; 0 and nothing if there is none."""
-        file_system, pattern = _locate(self.spark, f"{self.folder}/*.json")
-        number = len(file_system.globStatus(pattern) or ())
+        """The number and content of the newest entry; 0 and nothing if there is none.
+
+        A stream adds an entry per batch, so the end is found by bisection rather than by listing the folder.
+        """
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._path(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        number = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
         return number, json.loads(read_text(self.spark, self._path(number))) if number else {}
 
     def add(self, number: int, entry: dict[str, Any]) -> None:

@@ -1,17 +1,30 @@
-"""The Spark session and the data folders that the tests share."""
+"""The Spark session, the data folders and the job results that the tests share."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from laurelbeat.cli import folder_jobs
 from laurelbeat.session import build_session
 from tests.odd_data import odd_tables
-from tests.support import sample_folder, write_folder
+from tests.support import AS_IF_LARGE, sample_folder, settings, write_folder
+
+
+def pytest_addoption(parser):
+    parser.addoption("--folder", action="append", help="run the jobs on this folder of TEST_DATA_DIR, such as sf0.1")
+
+
+def pytest_generate_tests(metafunc):
+    if "folder" in metafunc.fixturenames:
+        names = metafunc.config.getoption("folder", None) or ["sample", "odd", "empty"]
+        metafunc.parametrize("folder", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    test_settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -19,7 +32,7 @@ def spark(tmp_path_factory):
         # No result may depend on the time zone, so the tests run in one that is far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", test_settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -35,7 +48,25 @@ def folders(tmp_path_factory):
     }
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(scope="session")
 def folder(request, folders):
-    """Each of the data folders in turn."""
-    return folders[request.param]
+    """Each of the data folders in turn, or those that ``--folder`` names."""
+    return folders.get(request.param) or sample_folder(request.param)
+
+
+@pytest.fixture(scope="session")
+def results(request, spark, folders, folder):
+    """The results on a folder of all jobs that the selected tests name. They mostly wait, so several run at a time."""
+    names = dict.fromkeys(marker.args[0] for test in request.session.items for marker in test.iter_markers("job"))
+
+    def run(job):
+        return job(spark, folder).toArrow()
+
+    with settings(spark, AS_IF_LARGE if folder == folders["odd"] else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, folder_jobs()[name]) for name in reversed(names)}
+
+
+@pytest.fixture
+def result(request, results):
+    """The result of the job that the test's ``job`` marker names, as an Arrow table."""
+    return results[request.node.get_closest_marker("job").args[0]].result()

@@ -54,9 +54,14 @@ def run_duckdb(sql: str, folder: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    """The rows of a table, wherever they are."""
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows in a fixed order, with timestamps as microseconds."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
+    table = as_arrow(table)
     columns = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns)
     return sorted(zip(*(column.to_pylist() for column in columns)), key=lambda row: tuple(map(_sort_key, row)))
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from laurelbeat.cli import folder_jobs
-from tests.support import AS_IF_LARGE, assert_same_rows, run_duckdb, settings
+from tests.support import assert_same_rows, run_duckdb
 
 
 def sql_for(job) -> str | None:
@@ -18,22 +17,13 @@ def sql_for(job) -> str | None:
     return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
-CASES = {name: (job, sql_for(job)) for name, job in folder_jobs().items() if sql_for(job)}
+CASES = [
+    pytest.param(sql, marks=pytest.mark.job(name), id=name)
+    for name, job in folder_jobs().items()
+    if (sql := sql_for(job))
+]
 
 
-@pytest.fixture(scope="module", params=[("sample", {}), ("odd", AS_IF_LARGE), ("empty", {})], ids=lambda case: case[0])
-def results(request, spark, folders):
-    """A data folder and every job's result on it. The jobs mostly wait for Spark, so several run at a time."""
-    name, session_settings = request.param
-
-    def run(job):
-        return job(spark, folders[name]).toArrow()
-
-    with settings(spark, session_settings), ThreadPoolExecutor(6) as pool:
-        return folders[name], {job_name: pool.submit(run, job) for job_name, (job, _) in CASES.items()}
-
-
-@pytest.mark.parametrize("name", CASES)
-def test_job_matches_sql(results, name):
-    folder, running = results
-    assert_same_rows(running[name].result(), run_duckdb(CASES[name][1], folder))
+@pytest.mark.parametrize("sql", CASES)
+def test_job_matches_sql(result, folder, sql):
+    assert_same_rows(result, run_duckdb(sql, folder))

@@ -75,15 +75,17 @@ def test_components_converge_on_a_long_chain_and_a_hub(spark):
     assert found == brute_force.components(nodes, edges)
 
 
-def test_fuzzy_artist_match(spark, folder):
+@pytest.mark.job("fuzzy_artist_match")
+def test_fuzzy_artist_match(result, folder):
     known = [key for key in keys_of(CLEAN_TRACKS, folder) if len(key) >= 6]
     entries = run_duckdb(CLEAN_AWARDS, folder)["artist_key"].to_pylist()
     wanted = {key for key in entries if len(key) >= 6} - set(known)
     expected = [(*match, entries.count(match[0])) for match in brute_force.nearest_names(wanted, known)]
-    assert tuples(queries.fuzzy_artist_match(spark, folder)) == expected
+    assert tuples(result) == expected
 
 
-def test_artist_alias_groups(spark, folder):
+@pytest.mark.job("artist_alias_groups")
+def test_artist_alias_groups(result, folder):
     credited = keys_of(f"SELECT {match_key('artist')} AS artist_key FROM awards_raw WHERE artist IS NOT NULL", folder)
     names = {*keys_of(TRACK_ARTIST_BRIDGE, folder), *credited} - {"", "unknown artist"}
     letters = {name: name.translate(dict.fromkeys(b" '\"-")) for name in names}
@@ -92,23 +94,36 @@ def test_artist_alias_groups(spark, folder):
         for a, b in combinations(names, 2)
         if letters[a] == letters[b] or (min(len(a), len(b)) >= 6 and brute_force.within_edits(a, b, 1))
     )
-    assert tuples(queries.artist_alias_groups(spark, folder)) == brute_force.components(names, links)
+    assert tuples(result) == brute_force.components(names, links)
 
 
-def test_collaboration_components(spark, folder):
+@pytest.mark.job("collaboration_components")
+def test_collaboration_components(result, folder):
     links = [pair[:2] for pair in tuples(run_duckdb(COLLABORATION_PAIRS, folder))]
     expected = brute_force.components(keys_of(TRACK_ARTIST_BRIDGE, folder), links)
-    assert tuples(queries.collaboration_components(spark, folder)) == expected
+    assert tuples(result) == expected
 
 
-def test_artist_influence_rank(spark, folder):
+@pytest.mark.job("artist_influence_rank")
+def test_artist_influence_rank(result, folder):
     weights = {(a, b): shared for a, b, shared, _ in tuples(run_duckdb(COLLABORATION_PAIRS, folder))}
     expected = brute_force.page_rank(keys_of(TRACK_ARTIST_BRIDGE, folder), weights, rounds=20)
-    assert tuples(queries.artist_influence_rank(spark, folder)) == [
+    assert tuples(result) == [
         (artist, partners, pytest.approx(score, rel=1e-11, abs=0)) for artist, (partners, score) in expected.items()
     ]
 
 
+@pytest.mark.job("resolve_award_credits")
+def test_links_name_catalogue_artists_and_keep_all_exact_matches(result, folder):
+    artists, links = set(keys_of(TRACK_ARTIST_BRIDGE, folder)), result.to_pandas()
+    assert set(links.artist_key) <= artists
+    assert not links.duplicated(["award_src_row", "artist_key"]).any()
+    assert links.confidence.between(0, 1, inclusive="right").all()
+    credits = tuples(run_duckdb(f"SELECT src_row, artist_key FROM ({CLEAN_AWARDS})", folder))
+    certain = links[links.confidence == 1]
+    assert set(zip(certain.award_src_row, certain.artist_key)) == {link for link in credits if link[1] in artists}
+
+
 def resolved(spark, tmp_path, catalogue: list[str], credits: list[str | None]) -> list:
     tracks = [{"src_row": row, "track_id": f"t{row}", "artists": name} for row, name in enumerate(catalogue)]
     awards = [{"src_row": row, "artist": credit, "title": str(row)} for row, credit in enumerate(credits)]

@@ -6,11 +6,10 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from laurelbeat.plans.etl.duckdb_sql import filled_listings
-from laurelbeat.plans.profiling import queries as profiling
 from laurelbeat.plans.profiling.estimates import MEASURES, frequent_artists
-from laurelbeat.plans.reports import queries as reports
 from laurelbeat.plans.reports.popularity import plot_sample
 from laurelbeat.sources.tables import read_table
 from tests.support import run_duckdb, tuples
@@ -25,9 +24,10 @@ def assert_frequent(found: list[tuple], counts: Counter) -> None:
         assert abs(estimate - counts[key]) <= 0.0005 * total
 
 
-def test_approx_frequent_artists(spark, folder):
+@pytest.mark.job("approx_frequent_artists")
+def test_approx_frequent_artists(result, folder):
     counts = Counter(run_duckdb(filled_listings("FROM tracks_raw"), folder)["artist_key"].to_pylist())
-    assert_frequent(tuples(profiling.approx_frequent_artists(spark, folder)), counts)
+    assert_frequent(tuples(result), counts)
 
 
 def test_frequent_artists_among_far_more_artists_than_counters(spark):
@@ -36,27 +36,29 @@ def test_frequent_artists_among_far_more_artists_than_counters(spark):
     assert_frequent(tuples(frequent_artists(listings)), Counter(listings.toArrow()["artists"].to_pylist()))
 
 
-def test_approx_kpis_by_genre(spark, folder):
+@pytest.mark.job("approx_kpis_by_genre")
+def test_approx_kpis_by_genre(result, folder):
     exact = """
     SELECT grouping(g) = 1, coalesce(g, 'all'), count(*), count(DISTINCT track_id), count(DISTINCT artist_id),
            count(DISTINCT artist_id) FILTER (is_winner)
     FROM (SELECT *, coalesce(genre, 'unknown') AS g FROM wh_fact JOIN wh_track USING (track_id))
     GROUP BY ROLLUP (g) HAVING count(*) > 0
     """
-    found = tuples(reports.approx_kpis_by_genre(spark, folder))
+    found = tuples(result)
     for row, expected in zip(found, tuples(run_duckdb(exact, folder)), strict=True):
         assert row[:3] == expected[:3]
         for estimate, count in zip(row[3:], expected[3:]):
             assert abs(estimate - count) <= (max(2, 0.05 * count) if count else 0)
 
 
-def test_approx_feature_quartiles(spark, folder):
+@pytest.mark.job("approx_feature_quartiles")
+def test_approx_feature_quartiles(result, folder):
     cells = f"UNPIVOT (SELECT track_genre, COLUMNS({list(MEASURES)})::DOUBLE FROM tracks_raw) ON {', '.join(MEASURES)}"
     exact = f"""
     SELECT track_genre, name, list(value ORDER BY value) FROM ({cells})
     WHERE track_genre IS NOT NULL AND isfinite(value) GROUP BY ALL
     """
-    found = tuples(profiling.approx_feature_quartiles(spark, folder))
+    found = tuples(result)
     for row, (genre, name, values) in zip(found, tuples(run_duckdb(exact, folder)), strict=True):
         count = len(values)
         assert (*row[:4], row[-1]) == (genre, name, count, values[0], values[-1])
@@ -65,12 +67,13 @@ def test_approx_feature_quartiles(spark, folder):
             assert values[low - 1] <= estimate <= values[high - 1]
 
 
-def test_popularity_plot_sample(spark, folder):
+@pytest.mark.job("popularity_plot_sample")
+def test_popularity_plot_sample(result, folder):
     played = """
     SELECT if(is_winner, 'Award Winner', 'No Award') AS status, fact_id, popularity FROM wh_fact WHERE popularity > 0
     """
     facts = run_duckdb(played, folder).to_pandas()
-    sample = reports.popularity_plot_sample(spark, folder).toArrow().to_pandas()
+    sample = result.to_pandas()
     assert len(sample.merge(facts)) == len(sample) == sample.fact_id.nunique()
     for status, whole in facts.groupby("status"):
         drawn = sample[sample.status == status]

@@ -16,7 +16,7 @@ from laurelbeat.plans.models.genres import genre_prediction
 from laurelbeat.schemas import FEATURES
 from laurelbeat.sources.tables import read_table
 from tests import brute_force
-from tests.support import AS_IF_LARGE, run_duckdb, settings, tuples, write_folder
+from tests.support import AS_IF_LARGE, as_arrow, run_duckdb, settings, tuples, write_folder
 
 
 def measured(folder: str) -> pd.DataFrame:
@@ -32,7 +32,7 @@ def standardised(tracks: pd.DataFrame) -> np.ndarray:
 
 
 def by_id(rows, *order: str) -> pd.DataFrame:
-    table = rows.toArrow()
+    table = as_arrow(rows)
     return table.sort_by([(name, "ascending") for name in (table.column_names[0], *order)]).to_pandas()
 
 
@@ -64,15 +64,17 @@ def assert_good_neighbors(found: pd.DataFrame, ids: list[str], vectors: np.ndarr
     assert near_enough >= 0.9 * len(found)
 
 
-def test_similar_tracks(spark, folder):
+@pytest.mark.job("similar_tracks")
+def test_similar_tracks(result, folder):
     tracks = measured(folder)
-    found = by_id(queries.similar_tracks(spark, folder), "position")
+    found = by_id(result, "position")
     assert_good_neighbors(found, list(tracks.track_id), standardised(tracks))
 
 
 @pytest.mark.parametrize("count", [1, 2, 6])
 def test_similar_tracks_among_very_few(spark, tmp_path, count):
-    test_similar_tracks(spark, folder_of(tmp_path, np.random.default_rng(0).random((count, 9))))
+    folder = folder_of(tmp_path, np.random.default_rng(0).random((count, 9)))
+    test_similar_tracks(queries.similar_tracks(spark, folder), folder)
 
 
 def test_neighbors_through_several_layers_with_copies_and_a_dense_spot(spark):
@@ -81,7 +83,8 @@ def test_neighbors_through_several_layers_with_copies_and_a_dense_spot(spark):
     ids = [f"{number:05d}" for number in range(len(vectors))]
     points = spark.createDataFrame(pa.table({"id": ids, "vector": vectors.tolist()}))
     with settings(spark, AS_IF_LARGE):
-        assert_good_neighbors(by_id(nearest_neighbors(points, 5, cell_size=12), "position"), ids, vectors)
+        found = by_id(nearest_neighbors(points, 5, cell_size=12, top_layer_points=120), "position")
+    assert_good_neighbors(found, ids, vectors)
 
 
 def plain_k_means_cost(vectors: np.ndarray, k: int, seed: int) -> float:
@@ -95,8 +98,9 @@ def plain_k_means_cost(vectors: np.ndarray, k: int, seed: int) -> float:
         centres = np.array([vectors[nearest == cluster].mean(axis=0) for cluster in set(nearest)])
 
 
-def test_audio_clusters(spark, folder):
-    tracks, found = measured(folder), by_id(queries.audio_clusters(spark, folder))
+@pytest.mark.job("audio_clusters")
+def test_audio_clusters(result, folder):
+    tracks, found = measured(folder), by_id(result)
     assert list(found.track_id) == list(tracks.track_id)
     if tracks.empty:
         return
@@ -121,7 +125,8 @@ def test_audio_clusters(spark, folder):
     ids=["one track", "three sounds", "few tracks", "six rare sounds"],
 )
 def test_audio_clusters_with_few_distinct_sounds(spark, tmp_path, vectors):
-    test_audio_clusters(spark, folder_of(tmp_path, vectors))
+    folder = folder_of(tmp_path, vectors)
+    test_audio_clusters(queries.audio_clusters(spark, folder), folder)
 
 
 def test_clusters_and_neighbors_do_not_depend_on_partitioning(spark, folders):
@@ -131,8 +136,9 @@ def test_clusters_and_neighbors_do_not_depend_on_partitioning(spark, folders):
     assert tuples(sound.similar_tracks(tracks)) == tuples(sound.similar_tracks(tracks.repartition(7)))
 
 
-def test_audio_principal_components(spark, folder):
-    tracks, found = measured(folder), by_id(queries.audio_principal_components(spark, folder))
+@pytest.mark.job("audio_principal_components")
+def test_audio_principal_components(result, folder):
+    tracks, found = measured(folder), by_id(result)
     assert list(found.track_id) == (list(tracks.track_id) if len(tracks) > 1 else [])
     if len(tracks) > 1:
         vectors = standardised(tracks)
@@ -142,11 +148,13 @@ def test_audio_principal_components(spark, folder):
 
 
 def test_one_track_has_no_components(spark, tmp_path):
-    test_audio_principal_components(spark, folder_of(tmp_path, np.ones((1, 9))))
+    folder = folder_of(tmp_path, np.ones((1, 9)))
+    test_audio_principal_components(queries.audio_principal_components(spark, folder), folder)
 
 
-def test_popularity_regression(spark, folder):
-    tracks, found = measured(folder), by_id(queries.popularity_regression(spark, folder))
+@pytest.mark.job("popularity_regression")
+def test_popularity_regression(result, folder):
+    tracks, found = measured(folder), by_id(result)
     training = (tracks.popularity > 0).to_numpy()
     assert list(zip(found.track_id, found.is_training)) == list(zip(tracks.track_id, training))
     if not training.any():
@@ -163,11 +171,13 @@ def test_regression_with_constant_repeated_and_rescaled_features(spark, tmp_path
     vectors = dice.random((60, 9)) * [1e-150, 1e150, 1, 1, 1, 1, 1, 1, 0] + [0, 0, 0, 0, 0, 0, 0, 0, 0.1]
     vectors[:, 3] = 2 * vectors[:, 2]
     popularity = dice.integers(highest_popularity + 1, size=60).tolist()
-    test_popularity_regression(spark, folder_of(tmp_path, vectors, popularity=popularity))
+    folder = folder_of(tmp_path, vectors, popularity=popularity)
+    test_popularity_regression(queries.popularity_regression(spark, folder), folder)
 
 
-def test_genre_prediction(spark, folder):
-    tracks, found = measured(folder), by_id(queries.genre_prediction(spark, folder))
+@pytest.mark.job("genre_prediction")
+def test_genre_prediction(result, folder):
+    tracks, found = measured(folder), by_id(result)
     assert list(zip(found.track_id, found.track_genre)) == list(zip(tracks.track_id, tracks.track_genre))
     assert list(found.role == "unlabelled") == list(found.track_genre == "unknown")
     assert set(found.predicted_genre) <= (set(found.track_genre[found.role == "train"]) or {None})
@@ -175,7 +185,8 @@ def test_genre_prediction(spark, folder):
 
 @pytest.mark.parametrize("genres", [[None, "unknown"], ["pop"] * 9 + [None]], ids=["no genre", "one genre"])
 def test_genre_prediction_with_little_to_learn(spark, tmp_path, genres):
-    test_genre_prediction(spark, folder_of(tmp_path, np.ones((len(genres), 9)), track_genre=genres))
+    folder = folder_of(tmp_path, np.ones((len(genres), 9)), track_genre=genres)
+    test_genre_prediction(queries.genre_prediction(spark, folder), folder)
 
 
 def test_genre_prediction_beats_guessing_on_held_out_tracks(spark, folders):
@@ -210,25 +221,27 @@ def area_under_roc(scores: pd.Series, has_won: pd.Series) -> float:
     return (scores.rank()[has_won].mean() - (has_won.sum() + 1) / 2) / (~has_won).sum()
 
 
-def test_winner_likelihood(spark, folder):
+@pytest.mark.job("winner_likelihood")
+def test_winner_likelihood(result, folder):
     artists = f"""
     SELECT artist_key, count(*), artist_key IN (SELECT artist_key FROM ({CLEAN_AWARDS}) WHERE winner)
     FROM ({CLEAN_TRACKS}) WHERE track_id IS NOT NULL AND artist_key NOT IN ('', 'unknown artist') GROUP BY artist_key
     """
-    rows, report = winners.winner_likelihood(read_clean_tracks(spark, folder), read_clean_awards(spark, folder))
-    assert tuples(rows.drop("fold", "probability")) == tuples(run_duckdb(artists, folder))
-    found = by_id(rows)
+    assert tuples(result.drop_columns(["fold", "probability"])) == tuples(run_duckdb(artists, folder))
+    found = by_id(result)
     assert found.probability.between(0, 1).all()
     assert np.ptp([(found.fold == fold).sum() for fold in range(1, 6)]) <= 1
     if min(found.has_won.sum(), (~found.has_won).sum()) >= 100:
         area = area_under_roc(found.probability, found.has_won)
         assert area >= area_under_roc(found.tracks, found.has_won) - 0.05
-        assert report["area_under_roc"] == pytest.approx(area, abs=0.002)
 
 
 def test_an_artists_own_awards_do_not_affect_their_likelihood(spark, folders):
     tracks, awards = read_clean_tracks(spark, folders["sample"]), read_clean_awards(spark, folders["sample"])
-    first_fold = winners.winner_likelihood(tracks, awards).rows.where("fold = 1")
+    rows, report = winners.winner_likelihood(tracks, awards)
+    found, first_fold = by_id(rows), rows.where("fold = 1")
+    assert report["area_under_roc"] == pytest.approx(area_under_roc(found.probability, found.has_won), abs=0.002)
+
     without_their_awards = awards.join(first_fold, "artist_key", "anti")
     again = by_id(winners.winner_likelihood(tracks, without_their_awards).rows.where("fold = 1"))
     assert not again.has_won.any()
