@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import re
 from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
@@ -37,6 +38,8 @@ JOB_PACKAGES = (
 )
 SHOWN_ROWS = 100
 
+_STATEMENT_END = re.compile(r";\s*$", re.MULTILINE)
+
 
 def folder_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs that run on a data folder: the public functions of each package's ``queries`` module."""
@@ -53,8 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(argv)
     if options.command is None:
-        for name, job in folder_jobs().items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in folder_jobs().items()))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -95,9 +97,14 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run SQL on the warehouse and show the results."""
-    statements = {str(path): path.read_text(encoding="utf-8") for path in options.files} or standard_statements()
-    for name, result in run_sql(_star(spark, options), statements).items():
+    """Run SQL on the warehouse and show the results. A semicolon at the end of a line ends a statement."""
+    statements = {
+        f"{path}, statement {number}": statement
+        for path in options.files
+        for number, statement in enumerate(_STATEMENT_END.split(path.read_text(encoding="utf-8")), 1)
+        if statement
+    }
+    for name, result in run_sql(_star(spark, options), statements if options.files else standard_statements()).items():
         print(name)
         result.show(SHOWN_ROWS, truncate=False)
 
@@ -161,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     for report in (dashboard, sql):
         report.add_argument("--warehouse", required=True, help="warehouse folder of a load, or a JDBC URL")
     dashboard.add_argument("--out", required=True, help="folder that receives the panels")
-    sql.add_argument("files", nargs="*", type=Path, help="files of one statement each (default: the standard reports)")
+    sql.add_argument("files", nargs="*", type=Path, help="SQL files (default: the standard reports)")
 
     watch = add("watch", _watch)
     watch.add_argument("--tracks", required=True, help="folder in which track CSV files arrive")

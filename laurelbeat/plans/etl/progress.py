@@ -52,7 +52,7 @@ class Progress:
             counts = stage.work() or {}
         for marker in markers:
             files.create_file(self._spark, marker, json.dumps(counts))
-        log.info("Stage %s finished with row counts %s", stage.name, counts)
+        log.info("Stage %s finished%s", stage.name, f" with row counts {counts}" if counts else "")
         return counts
 
     def finish(self) -> None:

@@ -15,11 +15,11 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from laurelbeat.operators.joins import lookup
+from laurelbeat.sources.csv_lines import join_lines
 
 # Quoted line breaks keep Spark's CSV reader from splitting a file. Larger files than this are split by their lines.
 MAX_WHOLE_FILE_BYTES = 1 << 30
@@ -124,45 +124,6 @@ def _file_name(uri: Column) -> Column:
 
 
 def _parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Parse files that were read as lines, in blocks spread over many tasks.
-
-    A record with line breaks has an odd number of quotes in its first and its last line, and in no other. The number
-    of such lines before a line thus tells whether it continues a record, and which. Quotes in the middle of a value
-    never open or close it and are not counted, so a stray inch mark does no harm.
-    """
-    edge_quotes = F.regexp_replace("value", r'(?<=[^,"])"++(?=[^,\r])|[^"]++', "")
-    marked = lines.withColumn("_odd", F.length(edge_quotes) % 2)
-    in_file = Window.partitionBy("_path").orderBy("_block")
-    earlier_blocks = (
-        marked.groupBy("_path", "_block")
-        .agg(F.sum("_odd").alias("_odd"))
-        .select("_path", "_block", (F.sum("_odd").over(in_file) - F.col("_odd")).alias("_odd_in_earlier_blocks"))
-    )
-    in_block = Window.partitionBy("_path", "_block").orderBy("_row")
-    counted = marked.withColumns(
-        {
-            "_odd_in_block": F.sum("_odd").over(in_block) - F.col("_odd"),
-            "_is_header": (F.col("_block") == 0) & (F.row_number().over(in_block) == 1),
-        }
-    )
-    placed = lookup(counted, earlier_blocks, ["_path", "_block"], "inner")
-    odd_before = F.col("_odd_in_earlier_blocks") + F.col("_odd_in_block")
-    is_whole = (odd_before % 2 == 0) & (F.col("_odd") == 0)
-
-    pieces = F.col("_pieces")
-    rejoined = (
-        placed.where(~is_whole)
-        .groupBy("_path", F.shiftright(odd_before, 1))
-        .agg(F.array_sort(F.collect_list(F.struct("_block", "_row", "_is_header", "value"))).alias("_pieces"))
-        .select(
-            "_path",
-            *(pieces[0][name].alias(name) for name in ("_block", "_row", "_is_header")),
-            F.array_join(pieces["value"], "\n").alias("value"),
-        )
-    )
-    records = placed.where(is_whole).select(*rejoined.columns).unionByName(rejoined)
     text = F.rtrim("value", F.lit("\r"))
     parsed = F.from_csv(text, _text_schema(fields).toDDL(), {**_DIALECT, **_KEEP_UNEVEN})
-    return records.where(~F.col("_is_header") & (text != "")).select(
-        F.inline(F.array(parsed)), "_path", "_block", "_row"
-    )
+    return join_lines(lines).where(text != "").select(F.inline(F.array(parsed)), "_path", "_block", "_row")

@@ -88,16 +88,16 @@ class Journal:
 
         A stream adds an entry per batch, so the end is found by bisection rather than by listing the folder.
         """
-
-        def is_free(number: int) -> bool:
-            return not exists(self.spark, self._path(number))
-
         free = 1
-        while not is_free(free):
+        while self.is_taken(free):
             free *= 2
-        number = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        number = bisect_left(range(free), True, lo=free // 2 + 1, key=lambda number: not self.is_taken(number)) - 1
         return number, json.loads(read_text(self.spark, self._path(number))) if number else {}
 
+    def is_taken(self, number: int) -> bool:
+        """Whether an entry has been written."""
+        return exists(self.spark, self._path(number))
+
     def add(self, number: int, entry: dict[str, Any]) -> None:
         """Write entry ``number``; fails if another writer has taken that number."""
         create_file(self.spark, self._path(number), json.dumps(entry, indent=1))

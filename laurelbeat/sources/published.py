@@ -70,7 +70,7 @@ class PublishedTables:
 
     def _require_current(self) -> None:
         """After another job's publication, the folder that looks spare from here may be the one that readers use."""
-        if self._journal.latest()[0] != self.version:
+        if self._journal.is_taken(self.version + 1):
             raise FileExistsError(f"Another job has published to {self.folder} since this one opened it.")
 
     def _spare_side(self, name: str) -> str:

@@ -8,6 +8,14 @@ from laurelbeat.sources.published import PublishedTables
 from tests.support import tuples
 from tests.worked_example import write_files
 
+OWN_REPORTS = """
+SELECT concat(count(*), ' tracks') FROM dim_track;
+
+-- The facts' mean popularity.
+SELECT concat_ws(' ', '::numeric', round(avg(popularity)::NUMERIC, 3), avg(popularity)::numeric(4, 1))
+FROM fact_music;
+"""
+
 
 def test_load_then_report(spark, tmp_path, capsys):
     tracks, awards = write_files(tmp_path)
@@ -19,9 +27,10 @@ def test_load_then_report(spark, tmp_path, capsys):
 
     main(["sql", *warehouse])
     assert "51.43" in capsys.readouterr().out
-    (tmp_path / "own.sql").write_text("SELECT concat(count(*), ' tracks') FROM dim_track")
+    (tmp_path / "own.sql").write_text(OWN_REPORTS)
     main(["sql", *warehouse, str(tmp_path / "own.sql")])
-    assert "8 tracks" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "8 tracks" in shown and "::numeric 50.714 50.7" in shown
 
 
 def test_load_and_report_through_databases(spark, tmp_path, capsys):

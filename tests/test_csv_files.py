@@ -64,6 +64,12 @@ def test_a_record_equal_to_the_header_and_a_stray_quote_are_data(read):
     assert read('a,b,c\na,b,c\n1,12" mix,3\n4,5,6\n') == expected
 
 
+def test_a_quote_that_is_never_closed_spoils_only_the_lines_up_to_the_next_quote(read):
+    intact = [(str(number), "two\nlines" if number % 7 == 0 else "x, y", "z", None) for number in range(1000)]
+    lines = ["a,b,c", '1,"cut off', "2,plain,z", '3,"quoted",z', *(f'{a},"{b}",{c}' for a, b, c, _ in intact)]
+    assert read("\n".join(lines))[1:] == intact
+
+
 def test_written_files_are_read_back_without_loss(spark, tmp_path):
     dice = random.Random(1)
     rows = [[odd_text(dice), dice.choice(["N/A", "None", odd_text(dice)]), odd_text(dice)] for _ in range(2000)]

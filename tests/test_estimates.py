@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from laurelbeat.plans.etl.duckdb_sql import filled_listings
-from laurelbeat.plans.profiling.estimates import MEASURES, frequent_artists
+from laurelbeat.plans.profiling.estimates import MEASURES, feature_quartiles, frequent_artists
 from laurelbeat.plans.reports.popularity import plot_sample
 from laurelbeat.sources.tables import read_table
 from tests.support import run_duckdb, tuples
@@ -67,6 +67,13 @@ def test_approx_feature_quartiles(result, folder):
             assert values[low - 1] <= estimate <= values[high - 1]
 
 
+def test_quartiles_of_a_genre_far_larger_than_its_sketch(spark):
+    size = 400_000
+    ranks = spark.range(size, numPartitions=9).selectExpr("'pop' track_genre", *(f"id {name}" for name in MEASURES))
+    found = tuples(feature_quartiles(ranks).select("q1", "median", "q3"))
+    assert found == [pytest.approx((size / 4, size / 2, 3 * size / 4), abs=0.01 * size)] * len(MEASURES)
+
+
 @pytest.mark.job("popularity_plot_sample")
 def test_popularity_plot_sample(result, folder):
     played = """
