@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from laurelbeat.operators.reshape import side_by_side, union_all
 from laurelbeat.operators.statistics import column_overview
 from laurelbeat.plans.profiling import awards, overlap, tracks
+from laurelbeat.session import run_together
 from laurelbeat.sources.published import PublishedTables
-from laurelbeat.sources.scratch import materialize_together
+from laurelbeat.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,13 +27,16 @@ def input_overview(tracks_raw: DataFrame, awards_raw: DataFrame) -> DataFrame:
 
 def publish_profile(tracks_raw: DataFrame, awards_raw: DataFrame, folder: str) -> DataFrame:
     """Replace all profile tables in ``folder`` at once, and return the headline findings."""
-    presence, matrix, repeats = materialize_together(
-        presence=overlap.key_presence(tracks_raw, awards_raw),
-        correlations=tracks.correlation_matrix(tracks_raw),
-        repeats=tracks.repeat_findings(tracks_raw),
+    # The costly passes come first, so that the tables can share them.
+    summary, presence, matrix, repeats = run_together(
+        tracks_raw.sparkSession,
+        lambda: tracks.numeric_summary(tracks_raw),
+        lambda: materialize(overlap.key_presence(tracks_raw, awards_raw), "artist-keys"),
+        lambda: materialize(tracks.correlation_matrix(tracks_raw), "correlations"),
+        lambda: materialize(tracks.repeat_findings(tracks_raw), "repeats"),
     )
     profiles = {
-        "numeric_summary": lambda: tracks.numeric_summary(tracks_raw),
+        "numeric_summary": lambda: summary,
         "popularity_box": lambda: tracks.popularity_box(tracks_raw),
         "popularity_histogram": lambda: tracks.popularity_histogram(tracks_raw),
         "findings": lambda: side_by_side(
