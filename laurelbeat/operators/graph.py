@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from laurelbeat.operators.joins import lookup
 from laurelbeat.operators.reshape import count_rows
 from laurelbeat.session import ship_with_tasks
-from laurelbeat.sources.scratch import materialize
+from laurelbeat.sources.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -29,7 +29,16 @@ ROUNDS_PER_CHECKPOINT = 5
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
-    """Each ``node`` with the lowest node of its ``component`` and the component's ``size``.
+    """Each ``node`` with the lowest node of its ``component`` and the component's ``size``."""
+    roots = component_leaders(edges, batches_at_once)
+    components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return nodes.join(lookup(roots, components, "leader"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
+    )
+
+
+def component_leaders(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
+    """Each ``node`` that has an edge, with a ``leader`` that it shares with exactly the nodes it is connected to.
 
     The graph is contracted until no edge is left: every node merges into the node of lowest hash that it is known to
     be connected to. With a fresh hash per round, the graph shrinks by a constant factor on average even if it is one
@@ -41,18 +50,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, batches_at_once: in
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, len(merges), batches_at_once), "leaders")
         merges.append(leaders)
+        superseded = edges
         for end in "ab":
             edges = lookup(edges, leaders.toDF(end, "leader"), end, "inner").drop(end).withColumnRenamed("leader", end)
         edges = _stored_without_repeats(edges)
+        release(superseded)
 
-    roots = merges.pop() if merges else nodes.select("node", F.col("node").alias("leader"))
+    roots = merges.pop() if merges else edges.toDF("node", "leader")
     for earlier in reversed(merges):
-        followed = lookup(earlier, roots.toDF("leader", "root"), "leader")
+        later, followed = roots, lookup(earlier, roots.toDF("leader", "root"), "leader")
         roots = materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")), "roots")
-    components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return nodes.join(lookup(roots, components, "leader"), "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
-    )
+        release(earlier, later)
+    return roots
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -> DataFrame:
@@ -68,18 +77,21 @@ def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -
     degrees = materialize(degrees.withColumn("id", F.monotonically_increasing_id()), "degrees")
     sourced = lookup(arcs, degrees, "node", "inner").withColumn("share", F.col("weight") / F.col("strength"))
     numbered = lookup(sourced, degrees.select("node", "id").toDF("target", "target_id"), "target", "inner")
-    arcs = materialize(numbered.select("id", "target_id", "share"), "arcs")
+    named, arcs = arcs, materialize(numbered.select("id", "target_id", "share"), "arcs")
+    release(named)
 
     counts = count_rows({"all": nodes, "linked": degrees})
     node_count, unlinked = max(counts["all"], 1), counts["all"] - counts["linked"]
     base_score = 1 / node_count
-    scores = degrees.select("id", F.lit(base_score).alias("score"))
+    scores = stored = degrees.select("id", F.lit(base_score).alias("score"))
     for round_no in range(1, rounds + 1):
         base_score = (1 - damping + damping * unlinked * base_score) / node_count
         score = base_score + damping * F.sum(F.col("share") * F.col("score"))
         scores = lookup(arcs, scores, "id", "inner").groupBy("target_id").agg(score).toDF("id", "score")
         if round_no % ROUNDS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "scores")
+            release(stored)
+            stored = scores
     linked = degrees.join(scores, "id").select("node", "partners", "score")
     return nodes.join(linked, "node", "left").fillna({"partners": 0, "score": base_score})
 
@@ -107,13 +119,14 @@ def _propose_leaders(batches_at_once: int, batches: Iterator[pa.RecordBatch]) ->
         hashes[indexes] = np.concatenate([batch[f"{end}_hash"].to_numpy() for end in "ab" for batch in chunk])
         by_hash = np.argsort(hashes)
         rank = np.argsort(by_hash)
-        leader = by_hash[_lowest_connected(*np.split(rank[indexes], 2), len(rank))[rank]]
+        leader = by_hash[lowest_connected(*np.split(rank[indexes], 2), len(rank))[rank]]
         yield pa.record_batch(
             {"node": ends.dictionary, "leader": ends.dictionary.take(leader), "leader_hash": hashes[leader]}
         )
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from 0 and edges that one task holds: the lowest node that each is connected to."""
     root = np.arange(node_count)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

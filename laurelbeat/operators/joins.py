@@ -48,7 +48,7 @@ def fan_out_join(
     should differ between the rows of a key. Salts are hashes of them, so a retried task sends its rows the same way.
     """
     keys = list(on)
-    if _fits_broadcast(right):
+    if fits_broadcast(right):
         return left.join(right, keys, how)
 
     grids = F.broadcast(_hot_key_grids(left, right, keys, left_id))
@@ -67,7 +67,8 @@ def fan_out_join(
     return whole.drop("_left_strip", "_right_strip", "_left_strips", "_right_strips", "_paired")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 

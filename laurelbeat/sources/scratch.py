@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laurelbeat.session import map_together
 from laurelbeat.sources import files
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, files.TemporaryFolder] = {}
+_table_names: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,12 +24,16 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir``. What is written there lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> files.TemporaryFolder:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        _application_folders[application] = files.make_temporary_folder(spark, _shared_folder(spark), "laurelbeat")
-    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex[:12]}"
+        _application_folders.setdefault(application, files.TemporaryFolder(spark, _shared_folder(spark), "laurelbeat"))
+    return _application_folders[application]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path under ``spark.checkpoint.dir``. What is written there lasts until the application ends."""
+    return f"{_application_folder(spark).path}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
@@ -39,7 +45,16 @@ def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_names[table] = path.rpartition("/")[2]
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned and nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if name := _table_names.pop(table, None):
+            _application_folder(table.sparkSession).discard(name)
 
 
 def materialize_together(**tables: DataFrame) -> list[DataFrame]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from unittest.mock import Mock
 
+from types import SimpleNamespace
+
 import pytest
 
 from laurelbeat.sources import scratch
@@ -19,7 +21,7 @@ def cluster_session(checkpoint_dir: str | None) -> Mock:
 
 
 def test_scratch_space_lies_in_the_clusters_shared_folder(monkeypatch):
-    monkeypatch.setattr(scratch.files, "make_temporary_folder", lambda spark, parent, prefix: f"{parent}/{prefix}")
+    monkeypatch.setattr(scratch.files, "TemporaryFolder", lambda _, *parts: SimpleNamespace(path="/".join(parts)))
     folder = scratch.scratch_folder(cluster_session("hdfs:///shared/"), "edges")
     assert folder.startswith("hdfs:///shared/laurelbeat/edges-")
 
@@ -37,3 +39,13 @@ def test_a_journal_finds_its_newest_entry_and_never_replaces_one(spark, tmp_path
         assert journal.latest() == (number, {"entry": number})
     with pytest.raises(FileExistsError):
         journal.add(18, {})
+
+
+def test_release_frees_only_scratch_tables(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    spent, needed = scratch.materialize(given), scratch.materialize(given)
+    spent_files = spent.inputFiles()
+    scratch.release(given, spent, needed.select("id"))
+    assert not any(scratch.files.exists(spark, path) for path in spent_files)
+    assert given.count() == needed.count() == 3
