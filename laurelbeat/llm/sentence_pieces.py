@@ -12,6 +12,7 @@ import heapq
 import re
 import sys
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -142,7 +143,13 @@ class PieceModel:
         # Encoding put a space before the text; it is found in the first piece that shows anything.
         first_shown = np.searchsorted(surfaces.offsets, bounds[:-1], "right") - 1
         starts = bounds[:-1] + np.append(self._opens_with_space[ids.values], False)[first_shown]
-        return [_characters(surfaces.values[start:end].tobytes()) for start, end in zip(starts, bounds[1:])]
+        # A piece that shows nothing still ends a run of bytes, so no character forms across it.
+        breaks = surfaces.offsets[:-1][surfaces.lengths == 0]
+        inner = map(slice, np.searchsorted(breaks, starts, "right"), np.searchsorted(breaks, bounds[1:]))
+        return [
+            "".join(_characters(surfaces.values[a:b].tobytes()) for a, b in pairwise([start, *breaks[within], end]))
+            for start, within, end in zip(starts, inner, bounds[1:])
+        ]
 
     def _encode_words(self, words: Ragged) -> Ragged:
         symbols = self._first_symbols(words)
