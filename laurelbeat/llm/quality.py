@@ -58,7 +58,8 @@ class Rules:
 
     Distances are Jensen-Shannon distances in bits, from 0 to 1. Chance alone keeps a histogram of ``n`` things about
     ``1 / sqrt(n)`` from its source, so each limit is widened by its noise over that root, and a histogram is not
-    judged at all below its minimum length.
+    judged at all below its minimum length. The two limits are the half-axes of an ellipse: a text that comes close to
+    both is as suspect as one that exceeds either.
     """
 
     min_words: int = 20
@@ -111,7 +112,7 @@ def assess_quality(docs: DataFrame, references: Sequence[Reference], rules: Rule
     Words are separated by ASCII white space, and a null text has none. ``word_chars`` counts their characters,
     ``n_symbols`` those of :data:`SYMBOLS`, ``n_dup_lines`` the lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words within runs of eight that the text holds twice or more. ``base_failed`` marks texts
-    that are too short or too repetitive. The others are kept if both distances to some language are within their
+    that are too short or too repetitive. The others are kept if their distances to some language are within the
     limits, whatever their own ``lang`` says. ``nearest_lang`` is the language that comes closest to that, the first
     on a tie. Without references it is null, like the distances, and only ``base_failed`` decides. Rows are judged one
     by one, whatever their ids.
@@ -256,7 +257,7 @@ def _assess(
         by_class = jensen_shannon(counts.classes, reference.class_shares)
         by_word = jensen_shannon(counts.word_histograms(reference.common_words), reference.word_shares)
         # The small last term chooses among languages for texts that are too short to be judged.
-        excess = np.maximum(by_class / class_limit, by_word / word_limit) + 1e-9 * by_word
+        excess = np.hypot(by_class / class_limit, by_word / word_limit) + 1e-9 * by_word
         closer = excess < least_excess
         nearest[closer], least_excess[closer] = reference.lang, excess[closer]
         class_distance[closer], word_distance[closer] = by_class[closer], by_word[closer]
@@ -267,7 +268,7 @@ def _assess(
         "n_dup_lines": counts.repeated_lines(),
         "n_repeat_words": counts.n_repeat_words,
         "base_failed": base_failed,
-        "kept": ~(base_failed | (class_distance > class_limit) | (word_distance > word_limit)),
+        "kept": ~(base_failed | (np.isfinite(least_excess) & (least_excess > 1))),
         "nearest_lang": nearest,
         "class_distance": pa.array(class_distance, from_pandas=True),
         "word_distance": pa.array(word_distance, from_pandas=True),
