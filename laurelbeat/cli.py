@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laurelbeat.plans.etl.batch import BatchLoad
 from laurelbeat.plans.etl.ingest import ingest_tracks
-from laurelbeat.plans.etl.layouts import read_inferred, track_layout
+from laurelbeat.plans.etl.layouts import read_inferred
 from laurelbeat.plans.profiling.publishing import publish_profile
 from laurelbeat.plans.reports.dashboard import refresh_dashboard
 from laurelbeat.plans.reports.sql_reports import run_sql, standard_statements
@@ -71,13 +71,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         options.stop_after,
         by_header=not options.declared_layout,
         award_database=_database(spark, options.source_db, options) if options.source_db else None,
+        skip_refused_files=options.skip_refused_files,
     )
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the profile tables of delivered CSV files and show the findings."""
     staging = Staging.at(spark, None)
-    tracks_raw = ingest_tracks(options.tracks, staging, track_layout(spark, options.tracks))
+    tracks_raw = ingest_tracks(options.tracks, staging, by_header=True)
     awards_raw = staging.write("awards_raw", read_inferred(spark, options.awards))
     publish_profile(tracks_raw, awards_raw, options.out).show(vertical=True)
 
@@ -88,7 +89,8 @@ def _share(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.catalog:
         warehouse.register(options.catalog)
     else:
-        copy_to_database(warehouse.star(), _database(spark, options.database, options))
+        staging = Staging(spark, f"{options.warehouse}/database_copy")
+        copy_to_database(warehouse.star(), _database(spark, options.database, options), staging)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,14 +99,18 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run SQL on the warehouse and show the results. A semicolon at the end of a line ends a statement."""
+    """Run SQL on the warehouse and show or store the results. A semicolon at the end of a line ends a statement."""
     statements = {
         f"{path}, statement {number}": statement
         for path in options.files
         for number, statement in enumerate(_STATEMENT_END.split(path.read_text(encoding="utf-8")), 1)
         if statement
     }
-    for name, result in run_sql(_star(spark, options), statements if options.files else standard_statements()).items():
+    results = run_sql(_star(spark, options), statements if options.files else standard_statements())
+    for number, (name, result) in enumerate(results.items(), 1):
+        if options.out and result.columns:
+            Staging(spark, options.out).replace(f"statement_{number}" if options.files else name, result)
+            continue
         print(name)
         result.show(SHOWN_ROWS, truncate=False)
 
@@ -154,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--out", required=True, help="folder that receives staging, merged_csv and warehouse")
     load.add_argument("--source-db", metavar="URL", help="JDBC database through which the award list passes")
     load.add_argument("--declared-layout", action="store_true", help="read fields by position, whatever headers say")
+    load.add_argument("--skip-refused-files", action="store_true", help="go on without files that lack a needed field")
     load.add_argument("--no-export", action="store_true", help="leave out the merged CSV files")
     load.add_argument("--stop-after", metavar="STAGE", help="end early after this stage")
     profile.add_argument("--out", required=True, help="folder that receives the profile tables")
@@ -168,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     for report in (dashboard, sql):
         report.add_argument("--warehouse", required=True, help="warehouse folder of a load, or a JDBC URL")
     dashboard.add_argument("--out", required=True, help="folder that receives the panels")
+    sql.add_argument("--out", help=f"folder that receives each whole result (default: show {SHOWN_ROWS} rows)")
     sql.add_argument("files", nargs="*", type=Path, help="SQL files (default: the standard reports)")
 
     watch = add("watch", _watch)

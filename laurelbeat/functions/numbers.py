@@ -25,6 +25,15 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def mean_of(value: Column, weight: Column | None = None) -> Column:
+    """Aggregate: the mean of doubles, also where their sum is too large for a double."""
+
+    def mean(values: Column) -> Column:
+        return F.avg(values) if weight is None else F.sum(values * weight) / F.sum(weight)
+
+    return F.coalesce(finite(mean(value)), mean(value / 2.0**64) * 2.0**64)
+
+
 def rounded_ratio(part: Column, whole: Column, places: int) -> Column:
     """The quotient of two whole numbers, rounded half away from zero; null if ``whole`` is 0.
 

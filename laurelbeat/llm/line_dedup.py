@@ -113,7 +113,8 @@ def _later_matches(rows: DataFrame, lines: DataFrame, threshold: Fraction) -> Da
     token_count = lines.agg(F.sum("size")).first()[0] or 1
     crowd = max(_CROWDED_SHARE * token_count / shuffle_partitions(lines.sparkSession), 2)
     postings = _with_possible_partner(_postings(lines, token_count, threshold), crowd, threshold)
-    postings = store(postings.join(lines.select("line", "place"), "line"), "postings")
+    # An inner join would put a filter on one side of the self-join, whose sides could then not share their shuffle.
+    postings = store(postings.join(lines.select("line", "place"), "line", "left"), "postings")
     words = store(_words_at(rows, postings), "words")
     earlier = (F.col("other.place") < F.col("own.place")) & _passes_filters("own.", "other.", threshold)
     posting, shape = F.struct("place", "line", "size", "reach", *_BITMAPS), ["token", "size", "reach"]

@@ -6,8 +6,9 @@ equal windows have equal anchors, and neighbouring windows mostly share theirs.
 *pieces*, each a run of windows with one anchor, and the pieces are dealt to shards by anchor.
 
 Only pieces whose anchor occurs twice are moved, and equal pieces move once, with their number of copies. An anchor
-with too many different pieces for a shard has them cut again by longer anchors, until equal anchors mean equal windows.
-Hashes decide where bytes meet, never whether they match.
+with too many different pieces for a shard is salted over several. Each of those hands on just one of every distinct
+window, and these are cut again by longer anchors, until equal anchors mean equal windows. Hashes decide where bytes
+meet, never whether they match.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from laurelbeat.llm.arrays import (
     Ragged,
     list_offsets,
     merge_spans,
+    offsets_of,
     opens_run,
     owners,
     owners_at,
@@ -54,6 +56,7 @@ _PIECE_WINDOWS = 1 << 10
 _MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 _SPANS = "array<struct<start: int, end: int>>"
+_FINDINGS = "piece binary, start bigint, end bigint, data binary, copies bigint"
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -90,25 +93,24 @@ def _repeats(texts: DataFrame, min_bytes: int, slack: int, shard_bytes: int) ->
     """
     uses = _pieces_with_shared_anchors(texts, min_bytes, slack)
     pieces = uses.groupBy("anchor", "piece", "data").agg(F.sum("copies").alias("copies"))
-    pieces = store(pieces.withColumns({"size": F.length("data")}).withColumnRenamed("piece", "key"), "pieces")
-    sizes = pieces.groupBy("anchor").agg(F.sum("size").alias("size"))
-    total, largest = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
-
-    def sorted_in_shards(rows: DataFrame) -> DataFrame:
-        shard = F.pmod(F.xxhash64("anchor"), max(total // shard_bytes + 1, 4 * shuffle_partitions(texts.sparkSession)))
-        shards = rows.select("key", "data", "copies", shard.alias("shard")).groupBy("shard")
-        return shards.applyInArrow(lambda table: _shard_repeats(min_bytes, table), "key binary, start long, end long")
-
-    if slack and largest > shard_bytes // 4:
-        crowded = store(sizes.where(F.col("size") > shard_bytes // 4).select("anchor"), "crowded")
-        recut = _repeats(lookup(pieces, crowded, "anchor", "semi"), min_bytes, slack // 16, shard_bytes)
-        found, spent = sorted_in_shards(lookup(pieces, crowded, "anchor", "anti")).union(recut), [crowded, recut]
-    else:
-        found, spent = sorted_in_shards(pieces), []
-
-    placed = lookup(uses.select("key", "offset", "piece"), found.withColumnRenamed("key", "piece"), "piece", "inner")
+    pieces = store(pieces.withColumn("size", F.length("data")), "pieces")
+    parts = pieces.groupBy("anchor").agg(F.ceil(4 * F.sum("size") / shard_bytes).alias("parts"))
+    crowded = store(parts.where((F.col("parts") > 1) & F.lit(slack > 0)), "crowded")
+    total = pieces.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    shard_count = max(total // shard_bytes + 1, 4 * shuffle_partitions(texts.sparkSession))
+    shard = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("piece"), "parts")), shard_count).alias("shard")
+    shards = lookup(pieces, crowded, "anchor").select("piece", "data", "copies", "parts", shard).groupBy("shard")
+    findings = store(shards.applyInArrow(lambda table: _sort_shard(min_bytes, table), _FINDINGS), "findings")
+    release(pieces, crowded)
+
+    found, spent = findings.where("data IS NULL").select("piece", "start", "end"), [uses, findings]
+    handed_on = findings.where("data IS NOT NULL").select(F.struct("piece", "start").alias("key"), "data", "copies")
+    if not handed_on.isEmpty():
+        spent.append(_repeats(handed_on, min_bytes, slack // 16, shard_bytes))
+        found = found.union(spent[-1].selectExpr("key.piece", "key.start + start", "key.start + end"))
+    placed = lookup(uses.select("key", "offset", "piece"), found, "piece", "inner")
     spans = store(placed.selectExpr("key", "offset + start AS start", "offset + end AS end"), "repeats")
-    release(uses, pieces, *spent)
+    release(*spent)
     return spans
 
 
@@ -175,24 +177,34 @@ def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left ^ left >> 32) * _MIXERS[1] + right
 
 
-def _shard_repeats(min_bytes: int, shard: pa.Table) -> pa.Table:
-    """The spans of each piece that repeated windows cover. Equal windows are neighbours in the suffix array."""
+def _sort_shard(min_bytes: int, shard: pa.Table) -> pa.Table:
+    """The spans of each piece that repeated windows cover, and with ``data`` the windows that salted anchors hand on.
+
+    Equal windows are neighbours in the suffix array, and form a group.
+    """
     pieces = Ragged.of_bytes(shard["data"].combine_chunks())
     order = suffix_array(pieces.values, min_bytes)
-    groups = np.cumsum(common_prefixes(pieces.values, order, min_bytes) < min_bytes)
+    groups = np.empty_like(order)
+    groups[order] = np.cumsum(common_prefixes(pieces.values, order, min_bytes) < min_bytes)
 
     # A suffix counts as often as its piece occurs, and not at all if its window would run beyond the piece.
     rows = owners(pieces.offsets)
     whole = np.arange(len(rows)) + min_bytes <= pieces.offsets[1:][rows]
-    occurrences = np.bincount(groups, (shard["copies"].to_numpy()[rows] * whole)[order])
-    repeated = np.zeros(len(rows), bool)
-    repeated[order[occurrences[groups] > 1]] = True
-
-    starts, ends = true_runs(repeated & whole)
-    origins = pieces.offsets[rows[starts]]
-    return pa.table(
-        {"key": shard["key"].take(rows[starts]), "start": starts - origins, "end": ends - 1 + min_bytes - origins}
-    )
+    repeated = whole & (np.bincount(groups, shard["copies"].to_numpy()[rows] * whole) > 1)[groups]
+    salted = np.flatnonzero(whole & shard["parts"].is_valid().to_numpy()[rows])
+    first_of_group = np.zeros(len(rows), bool)
+    first_of_group[salted[np.unique(groups[salted], return_index=True)[1]]] = True
+
+    def runs(windows: np.ndarray, copies: int | None = None) -> pa.Table:
+        starts, ends = true_runs(windows)
+        sizes, places = ends - 1 - starts + min_bytes, starts - pieces.offsets[rows[starts]]
+        data = pa.nulls(len(starts), pa.binary())
+        if copies:
+            data = Ragged(pieces.values[ranges(starts, sizes)], offsets_of(sizes)).to_bytes().cast(pa.binary())
+        columns = {"piece": shard["piece"].take(rows[starts]), "start": places, "end": places + sizes, "data": data}
+        return pa.table({**columns, "copies": np.full(len(starts), copies or 0)})
+
+    return pa.concat_tables([runs(repeated), runs(first_of_group & repeated, 2), runs(first_of_group & ~repeated, 1)])
 
 
 def _merged(chunk: pa.RecordBatch) -> Columns:

@@ -1,32 +1,28 @@
-"""Repeatable k-means that needs only a few passes over the data.
+"""Repeatable k-means in which many starts compete, all on all points and in the same passes over them.
 
-Many starts compete on a small weighted sample, and the best centres are then refined on all points. MLlib's k-means
-tries one start per fit, picks it by how the rows are partitioned, and may leave clusters empty.
+MLlib's k-means tries one start per fit, picks it by how the rows are partitioned, and may leave clusters empty.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurelbeat.functions.numbers import uniform_draw
-from laurelbeat.operators.vectors import as_matrix, closest
+from laurelbeat.operators.vectors import NotSettled, as_matrix, closest, summed
 from laurelbeat.session import ship_with_tasks
 
-log = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
-SAMPLE_SIZE = 4000
 STARTS = 24
 MAX_ROUNDS = 100
 
-# Refining ends once no more than this share of the points has a centre nearer than its own.
+# A start has settled once no more than this share of the points has a centre nearer than its own.
 UNSETTLED_SHARE = 0.02
 
 
@@ -38,107 +34,93 @@ class Clustering(NamedTuple):
     sizes: list[int]
 
 
-def k_means(points: DataFrame, k: int) -> Clustering:
-    """Cluster a stored table of (``id``, ``vector``) with a mean near 0. Only too few distinct points give fewer."""
-    centres = _best_start(points, k)
-    if not len(centres):
-        return Clustering(_assign(points, centres, centres).select("id", "cluster", "distance"), centres, [])
-
-    def means_of(summaries: list[Row]) -> np.ndarray:
-        return np.array([summary.mean for summary in summaries])
-
-    clusters = _summarise(points, centres, centres)
-    for _ in range(MAX_ROUNDS):
-        used = centres[[summary.cluster for summary in clusters]]
-        outlying = sorted((summary.farthest for summary in clusters if summary.varies), reverse=True)
-        if len(used) < k and outlying:
-            centres = np.vstack([used, *(point.vector for point in outlying[: k - len(used)])])
-            clusters = _summarise(points, centres, centres)
-            continue
-        following = _summarise(points, means_of(clusters), used)
-        if sum(summary.moved for summary in following) <= UNSETTLED_SHARE * sum(summary.size for summary in clusters):
-            break
-        centres, clusters = means_of(clusters), following
-    else:
-        log.warning("k-means did not settle in %d rounds", MAX_ROUNDS)
+class _Round(NamedTuple):
+    """The clusters of the points nearest to some ``centres``, and the sum of their squared distances to the ``means``."""
 
-    members = _assign(points, centres[[summary.cluster for summary in clusters]], means_of(clusters))
-    members = members.select("id", "cluster", F.col("other_distance").alias("distance"))
-    return Clustering(members, means_of(clusters), [summary.size for summary in clusters])
+    centres: np.ndarray
+    means: np.ndarray
+    sizes: np.ndarray
+    cost: float
 
 
-def _assign(points: DataFrame, centres: np.ndarray, others: np.ndarray) -> DataFrame:
-    """Assign points to ``centres`` and compare that with ``others``, a second position for each of the centres."""
+def k_means(points: DataFrame, k: int) -> Clustering:
+    """Cluster a stored table of (``id``, ``vector``) with a mean near 0. Only too few distinct points give fewer."""
+    if points.isEmpty():
+        members = points.select("id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+        return Clustering(members, np.empty((0, 0)), [])
+    # The last digits of a cost depend on the order of summing, and must not choose between equally good starts.
+    best = min(_settled(points, _seeds(points, k)), key=lambda found: (-len(found.sizes), float(f"{found.cost:.8e}")))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = as_matrix(batch["vector"])
-            cluster, distance = (values[:, 0] for values in closest(vectors, centres, 1))
-            yield pa.record_batch(
-                {
-                    "id": batch["id"],
-                    "vector": batch["vector"],
-                    "cluster": cluster.astype(np.int32),
-                    "distance": distance,
-                    "other_distance": np.linalg.norm(vectors - others[cluster], axis=1),
-                    "moved": closest(vectors, others, 1)[0][:, 0] != cluster,
-                }
-            )
-
-    added = "cluster int, distance double, other_distance double, moved boolean"
-    return points.mapInArrow(assign, f"id string, vector array<double>, {added}")
-
-
-def _summarise(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> list[Row]:
-    """One pass over all points, giving a row for each centre that is nearest to any."""
-    coordinates = [F.col("vector")[axis] for axis in range(centres.shape[1])]
-    summaries = _assign(points, centres, previous).groupBy("cluster").agg(
-        F.count("*").alias("size"),
-        F.count_if("moved").alias("moved"),
-        F.array(*map(F.avg, coordinates)).alias("mean"),
-        F.max(F.struct("distance", "vector")).alias("farthest"),
-        (F.min(F.xxhash64("vector")) != F.max(F.xxhash64("vector"))).alias("varies"),
-    )
-    return sorted(summaries.collect())
-
-
-def _best_start(points: DataFrame, k: int) -> np.ndarray:
-    """The best of several k-means runs, one per task, on a sample of about ``SAMPLE_SIZE`` points.
-
-    Points far from the mean are drawn more often and weigh less, so small remote groups are not overlooked (Bachem,
-    Lucic and Krause, "Scalable k-means clustering via lightweight coresets", 2018).
-    """
+            cluster = closest(vectors, best.centres, 1)[0][:, 0]
+            distance = np.linalg.norm(vectors - best.means[cluster], axis=1)
+            yield pa.record_batch({"id": batch["id"], "cluster": cluster.astype(np.int32), "distance": distance})
 
-    def run(key: tuple[pa.Scalar], sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("id")
-        cost, centres = _fit(as_matrix(sample["vector"]), 1 / sample["chance"].to_numpy(), k, key[0].as_py())
-        return pa.table({"cost": [cost], "centres": [centres.tolist()]})
-
-    remoteness = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
-    size, spread = points.agg(F.count("*"), F.sum(remoteness)).first()
-    if not size:
-        return np.empty((0, 0))
-    chance = F.least(F.lit(1.0), SAMPLE_SIZE / 2 * (1 / size + remoteness / (spread or 1)))
-    sample = points.withColumn("chance", chance).where(uniform_draw("id", "start") < F.col("chance"))
-    starts = sample.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(STARTS)))).repartition(STARTS, "seed")
-    fits = starts.groupBy("seed").applyInArrow(run, "cost double, centres array<array<double>>")
-    return np.array(min(fits.collect()).centres)
-
-
-def _fit(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    """Weighted k-means++ seeding and Lloyd's rounds on a sample; returns the cost and the centres."""
-    random = np.random.default_rng(seed)
-    centres, odds = np.empty((0, points.shape[1])), weights
-    while len(centres) < k and odds.any():
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * closest(points, centres, 1)[1][:, 0] ** 2
-
-    cost = np.inf
-    for _ in range(MAX_ROUNDS):
-        cluster, distance = closest(points, centres, 1)
-        earlier_cost, cost = cost, float(weights @ distance[:, 0] ** 2)
-        if cost >= earlier_cost * (1 - 1e-4):
+    members = points.mapInArrow(assign, "id string, cluster int, distance double")
+    return Clustering(members, best.means, best.sizes.astype(int).tolist())
+
+
+def _seeds(points: DataFrame, k: int) -> list[np.ndarray]:
+    """For each start, up to ``k`` points chosen by k-means++, with one pass for the next point of all starts.
+
+    Every point draws an exponential waiting time, shortened by its squared distance to the points chosen so far, and
+    the earliest wins. The draws are hashes of the ids.
+    """
+    chosen: list[list] = [[] for _ in range(STARTS)]
+    for step in range(k):
+        drawn = points.select("vector", F.xxhash64(F.lit(step), "id").alias("draw"))
+        entries = drawn.mapInArrow(partial(_earliest, chosen), "start bigint, wait double, vector array<double>")
+        winners = entries.groupBy("start").agg(F.min_by("vector", "wait")).collect()
+        if not winners:
             break
-        membership = (cluster == np.unique(cluster)) * weights[:, None]
-        centres = membership.T @ points / membership.sum(axis=0)[:, None]
-    return cost, centres
+        for start, vector in winners:
+            chosen[start].append(vector)
+    return list(map(np.array, chosen))
+
+
+def _earliest(chosen: Sequence[list], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    odd_factors = np.random.SeedSequence(0).generate_state(len(chosen), np.uint64) | np.uint64(1)
+    for batch in batches:
+        vectors, draws = as_matrix(batch["vector"]), batch["draw"].to_numpy().view(np.uint64)
+        entries = []
+        for start, centres in enumerate(chosen):
+            odds = closest(vectors, np.array(centres), 1)[1][:, 0] ** 2 if centres else np.ones(len(vectors))
+            if len(rows := np.flatnonzero(odds)):
+                waits = -np.log1p(-((draws[rows] * odd_factors[start] >> 11) / 2.0**53)) / odds[rows]
+                entries.append({"start": start, "wait": waits.min(), "vector": vectors[rows[waits.argmin()]]})
+        if entries:
+            yield pa.RecordBatch.from_pylist(entries)
+
+
+def _settled(points: DataFrame, seeds: Sequence[np.ndarray]) -> Iterator[_Round]:
+    """Lloyd's rounds for all starts together. A start leaves as soon as its latest round has moved few points."""
+    running = [_Round(centres, centres, np.empty(0), np.inf) for centres in seeds]
+    most, width = max(map(len, seeds)), seeds[0].shape[1]
+    for _ in range(MAX_ROUNDS):
+        sums = summed(points.select("vector"), partial(_cluster_sums, running, most), (len(running), most, width + 3))
+        earlier, running = running, []
+        for last, clusters in zip(earlier, sums):
+            used = np.flatnonzero(clusters[:, 0])
+            (sizes, moved, squares), shifts = clusters[used, :3].T, clusters[used, 3:] / clusters[used, :1]
+            if len(last.sizes) and moved.sum() <= UNSETTLED_SHARE * sizes.sum():
+                yield last
+            else:
+                cost = squares.sum() - sizes @ (shifts**2).sum(axis=1)
+                running.append(_Round(last.means[used], last.means[used] + shifts, sizes, cost))
+        if not running:
+            return
+    raise NotSettled(f"k-means did not settle in {MAX_ROUNDS} rounds.")
+
+
+def _cluster_sums(rounds: Sequence[_Round], most: int, batch: pa.RecordBatch) -> np.ndarray:
+    """Per start and mean: the points nearest to it, those that are new there, their squared distances and offsets."""
+    vectors = as_matrix(batch["vector"])
+    sums = np.zeros((len(rounds), most, vectors.shape[1] + 3))
+    for start, last in enumerate(rounds):
+        cluster, distance = (values[:, 0] for values in closest(vectors, last.means, 1))
+        moved = cluster != closest(vectors, last.centres, 1)[0][:, 0]
+        for column, weights in enumerate([None, moved, distance**2, *(vectors - last.means[cluster]).T]):
+            sums[start, :, column] = np.bincount(cluster, weights, most)
+    return sums

@@ -1,7 +1,8 @@
 """Exact quantiles, box plots, histograms and densities.
 
 All of them start from the count of each distinct value, which tasks combine before the shuffle. Spark's own exact
-``percentile`` would gather every distinct value of a group in one task.
+``percentile`` would gather every distinct value of a group in one task. Where rows have been counted already,
+``times`` names the column that says how many each stands for.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laurelbeat.functions.numbers import finite, total
+from laurelbeat.functions.numbers import finite, mean_of, total
 from laurelbeat.operators.joins import lookup
 from laurelbeat.operators.numbering import running_total
 from laurelbeat.operators.reshape import figures_table
@@ -28,12 +29,15 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     value, count = F.col("value"), F.col("count")
     cells = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns))).alias("column_no", "value")
     ranked = _ranked_values(rows.select(cells).withColumn("value", finite(value)), "column_no", "value")
-    mean = (F.sum(value * count) / F.sum(count)).alias("mean")
-    centred = lookup(ranked, ranked.groupBy("column_no").agg(mean), "column_no", "inner")
+    # Deviations are squared in units of a power of two near the column's largest magnitude, and so cannot overflow.
+    unit = F.pow(2.0, F.zeroifnull(F.floor(F.log2(F.max(F.abs(value))))) - 1).alias("unit")
+    centres = ranked.groupBy("column_no").agg(mean_of(value, count).alias("mean"), unit)
+    centred = lookup(ranked, centres, "column_no", "inner")
+    squares = F.sum(count * (value / F.col("unit") - F.col("mean") / F.col("unit")) ** 2)
     figures = centred.groupBy("column_no").agg(
         F.sum(count).alias("value_count"),
         F.max("mean").alias("mean"),
-        F.sqrt(F.try_divide(F.sum(count * (value - F.col("mean")) ** 2), F.sum(count) - 1)).alias("std"),
+        (F.sqrt(F.try_divide(squares, F.sum(count) - 1)) * F.max("unit")).alias("std"),
         F.min(value).alias("min_value"),
         *_quartiles(),
         F.max(value).alias("max_value"),
@@ -42,15 +46,15 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(figures, "column_no", "left").drop("column_no").fillna({"value_count": 0})
 
 
-def box_summary(rows: DataFrame, group: str, column: str) -> DataFrame:
+def box_summary(rows: DataFrame, group: str, column: str, times: str | None = None) -> DataFrame:
     """Per group: quartiles, the whiskers' ends, and the number of outliers beyond them."""
-    ranked = _ranked_values(rows, group, column)
+    ranked = _ranked_values(rows, group, column, times)
     boxes = ranked.groupBy(group).agg(F.max("whole").alias("value_count"), *_quartiles())
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     value = F.col("value")
     is_inside = value.between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        lookup(_value_counts(rows, group, column), boxes, group, "inner", match_null=True)
+        lookup(_value_counts(rows, group, column, times), boxes, group, "inner", match_null=True)
         .groupBy(*boxes.columns)
         .agg(
             F.min(F.when(is_inside, value)).alias("whisker_low"),
@@ -60,13 +64,14 @@ def box_summary(rows: DataFrame, group: str, column: str) -> DataFrame:
     )
 
 
-def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
+def histogram(rows: DataFrame, column: str, bins: int, times: str | None = None) -> DataFrame:
     """Counts of a whole-number column in equal bins over its range. The last bin is closed; empty bins are kept.
 
     Bins are assigned in integer arithmetic, so a value on an edge always lands in the bin that starts there. A
     constant column gets a range of width 1 around its value.
     """
-    counts = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("bigint").alias("value")).count()
+    present = rows.where(F.col(column).isNotNull())
+    counts = present.groupBy(F.col(column).cast("bigint").alias("value")).agg(_count(times))
     extent = counts.agg(F.struct(F.min("value").alias("low"), F.max("value").alias("high"))).scalar()
     low, high = F.col("extent.low"), F.col("extent.high")
     scaled = F.call_function("div", (F.col("value") - low) * bins, high - low)
@@ -102,12 +107,16 @@ def kernel_density(rows: DataFrame, group: str, column: str, grid: range, bandwi
     )
 
 
-def _value_counts(rows: DataFrame, group: str, column: str) -> DataFrame:
-    return rows.where(F.col(column).isNotNull()).groupBy(group, F.col(column).alias("value")).count()
+def _count(times: str | None) -> Column:
+    return (F.sum(times) if times else F.count("*")).alias("count")
 
 
-def _ranked_values(rows: DataFrame, group: str, column: str) -> DataFrame:
-    return running_total(_value_counts(rows, group, column), group, "value", "count")
+def _value_counts(rows: DataFrame, group: str, column: str, times: str | None = None) -> DataFrame:
+    return rows.where(F.col(column).isNotNull()).groupBy(group, F.col(column).alias("value")).agg(_count(times))
+
+
+def _ranked_values(rows: DataFrame, group: str, column: str, times: str | None = None) -> DataFrame:
+    return running_total(_value_counts(rows, group, column, times), group, "value", "count")
 
 
 def _quartiles() -> list[Column]:

@@ -6,8 +6,6 @@ hundred passes each.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laurelbeat.operators.vectors import as_matrix
+from laurelbeat.operators.vectors import NotSettled, as_matrix, summed
 from laurelbeat.session import ship_with_tasks
 
-log = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
 MAX_PASSES = 30
@@ -36,15 +33,11 @@ def held_out_probability(examples: DataFrame, width: int, folds: int, penalty: f
     ``examples`` has ``width`` finite ``inputs``, a boolean ``outcome`` and a ``fold`` from 1, and should be stored.
     ``penalty`` weighs the squared weights against the loss, in units of one example.
     """
+    examples = examples.select("inputs", "outcome", "fold")
     penalties = np.array([INTERCEPT_PENALTY, *[penalty] * width])
     weights, unsettled = np.zeros((folds, width + 1)), np.ones(folds, bool)
     for _ in range(MAX_PASSES):
-        sums = np.zeros((folds, width + 1, width + 2))
-        terms = examples.select("inputs", "outcome", "fold").mapInArrow(
-            partial(_derivatives, weights), "cell bigint, term double"
-        )
-        for cell, total in terms.groupBy("cell").sum("term").collect():
-            sums.flat[cell] = total
+        sums = summed(examples, partial(_derivatives, weights), (folds, width + 1, width + 2))
         gradients, curvatures = sums[:, :, 0] - penalties * weights, sums[:, :, 1:] + np.diag(penalties)
         steps = np.linalg.solve(curvatures, gradients[:, :, None])[:, :, 0]
         weights = weights + steps * unsettled[:, None]
@@ -52,23 +45,22 @@ def held_out_probability(examples: DataFrame, width: int, folds: int, penalty: f
         if not unsettled.any():
             break
     else:
-        log.warning("The logistic regression did not settle in %d passes", MAX_PASSES)
+        raise NotSettled(f"The logistic regression did not settle in {MAX_PASSES} passes.")
 
     own = F.element_at(F.from_json(F.lit(str(weights.tolist())), "array<array<double>>"), F.col("fold"))
     products = F.zip_with(F.array_prepend("inputs", 1.0), own, lambda value, weight: value * weight)
     return 1 / (1 + F.exp(-F.aggregate(products, F.lit(0.0), lambda total, product: total + product)))
 
 
-def _derivatives(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's part of every fold's gradient (first column) and curvature (other columns), as numbered cells."""
+def _derivatives(weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """One batch's part of every fold's gradient (first column) and curvature (other columns)."""
     sums = np.zeros((*weights.shape, weights.shape[1] + 1))
-    for batch in batches:
-        inputs = np.insert(as_matrix(batch["inputs"]), 0, 1, axis=1)
-        outcomes, folds = batch["outcome"].to_numpy(zero_copy_only=False), batch["fold"].to_numpy()
-        for index, own in enumerate(weights):
-            is_training = folds != index + 1
-            rows = inputs[is_training]
-            chances = (1 + np.tanh(rows @ own / 2)) / 2
-            sums[index, :, 0] += (outcomes[is_training] - chances) @ rows
-            sums[index, :, 1:] += (rows.T * chances * (1 - chances)) @ rows
-    yield pa.record_batch({"cell": np.arange(sums.size), "term": sums.ravel()})
+    inputs = np.insert(as_matrix(batch["inputs"]), 0, 1, axis=1)
+    outcomes, folds = batch["outcome"].to_numpy(zero_copy_only=False), batch["fold"].to_numpy()
+    for index, own in enumerate(weights):
+        is_training = folds != index + 1
+        rows = inputs[is_training]
+        chances = (1 + np.tanh(rows @ own / 2)) / 2
+        sums[index, :, 0] = (outcomes[is_training] - chances) @ rows
+        sums[index, :, 1:] = (rows.T * chances * (1 - chances)) @ rows
+    return sums

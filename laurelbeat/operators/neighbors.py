@@ -2,17 +2,19 @@
 
 Points form layers, each a hash sample of the one below. A point belongs to the cell of its nearest point in the layer
 above, so dense regions get as many cells as they need and a cell holds about ``cell_size`` points whatever the
-distribution. Every point descends through the layers, each time searching only the few cells nearest to it.
+distribution. Every point descends through the layers, each time searching only the few cells nearest to it. Every
+run measures its own recall against an exact search for some of the points.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from laurelbeat.functions.numbers import uniform_draw
@@ -20,16 +22,17 @@ from laurelbeat.operators.joins import lookup
 from laurelbeat.operators.ranking import top_per_key
 from laurelbeat.operators.vectors import as_matrix, closest
 from laurelbeat.session import ship_with_tasks, shuffle_partitions
-from laurelbeat.sources.scratch import materialize
+from laurelbeat.sources.scratch import materialize, release
 
+log = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
 # The top layer travels with the tasks. Layers are added until it has at most this many points on average.
 TOP_LAYER_POINTS = 4000
 
-# The more cells there are, the more of them border on each. In nine dimensions that levels off, and this many probes
-# find 95% of the nearest points even if they are spread evenly, which is the hardest case.
-MAX_PROBES = 24
+# The exact neighbours of so many points are sought among all points. The search is widened until it finds this share.
+AUDITED_POINTS = 500
+MIN_RECALL = 0.94
 
 # The points that search one cell are split into groups of about this size.
 SEARCHERS_PER_GROUP = 20_000
@@ -46,7 +49,7 @@ def nearest_neighbors(
     """
     # Of points with equal vectors, only the first count + 1 can be anyone's neighbours. The rest are answered directly.
     searched = materialize(top_per_key(points, ["vector"], ["id"], count + 1, "copy_no"), "points")
-    found = _descend(searched, count + 1, cell_size, top_layer_points)
+    found = _audited_search(searched, count + 1, cell_size, top_layer_points)
     found = found.unionByName(_surplus_copies(points, searched, count + 1))
     others = F.slice(F.filter("nearest", lambda neighbor: neighbor["id"] != F.col("id")), 1, count)
     return found.select("id", F.posexplode(others)).select(
@@ -54,23 +57,52 @@ def nearest_neighbors(
     )
 
 
-def _descend(points: DataFrame, count: int, cell_size: int, top_layer_points: int) -> DataFrame:
+def _audited_search(points: DataFrame, count: int, cell_size: int, top_layer_points: int) -> DataFrame:
+    """The ``nearest`` points of each, itself among them, with twice the probes for as long as too many are missed."""
     draw = F.when(F.col("copy_no") == 1, uniform_draw("id", "layer"))
     distinct, lowest_draw = points.agg(F.count(draw), F.coalesce(F.min(draw), F.lit(0.0))).first()
     top = 1
     while distinct / cell_size**top > top_layer_points:
         top += 1
-    # No cell is empty, so `count` probes always find enough points.
-    probes = max(count, min(math.ceil(1.25 * math.log2(1 + distinct / cell_size)), MAX_PROBES))
+    layers = [F.lit(True), *(draw <= max(cell_size**-level, lowest_draw) for level in range(1, top + 1))]
+
+    # The more cells there are, the more border on each. No cell is empty, so `count` probes always find enough points.
+    probes, reaches = max(count, math.ceil(1.25 * math.log2(1 + distinct / cell_size))), _true_reaches(points, count)
+    others = F.slice("nearest.distance", 2, count)
+    is_right = F.explode(F.transform(others, lambda distance: distance <= F.col("reach") * (1 + 1e-9))).alias("is_right")
+    while True:
+        found = materialize(_descend(points, layers, count, probes, cell_size), "neighbors")
+        recall = found.join(reaches, "id").select(is_right).agg(F.avg(F.col("is_right").cast("int"))).first()[0]
+        if recall is None or recall >= MIN_RECALL or probes >= distinct:
+            log.info("With %d probes, the share of audited neighbours that are right is %s", probes, recall)
+            return found
+        release(found)
+        probes *= 2
+
+
+def _true_reaches(points: DataFrame, count: int) -> DataFrame:
+    """For each audited ``id``, the exact ``reach`` within which its ``count`` nearest points lie."""
+    audited = points.orderBy(uniform_draw("id", "audit")).limit(AUDITED_POINTS).toArrow()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = np.empty((len(audited), 0))
+        for batch in batches:
+            found = closest(as_matrix(audited["vector"]), as_matrix(batch["vector"]), count)[1]
+            least = np.sort(np.hstack([least, found]))[:, :count]
+        ids = audited["id"].combine_chunks().take(np.arange(len(audited)).repeat(least.shape[1]))
+        yield pa.record_batch({"id": ids, "distance": least.ravel()})
+
+    nearest = top_per_key(points.mapInArrow(search, "id string, distance double"), ["id"], ["distance"], count)
+    return materialize(nearest.groupBy("id").agg(F.max("distance").alias("reach")), "reaches")
 
-    def layer(rows: DataFrame, level: int) -> DataFrame:
-        return rows.where(draw <= max(cell_size**-level, lowest_draw)) if level else rows
 
-    routed = _search_top_layer(points, layer(points, top), probes)
-    for level in reversed(range(top)):
+def _descend(points: DataFrame, layers: Sequence[Column], count: int, probes: int, cell_size: int) -> DataFrame:
+    """Search from the top layer down. ``layers`` says of each, from the lowest, whether a point belongs to it."""
+    routed = _search_top_layer(points, points.where(layers[-1]), probes)
+    for level in reversed(range(len(layers) - 1)):
         routed = materialize(routed.withColumn("cells", F.col("nearest.id")).drop("nearest"), "routes")
         groups_per_cell = math.ceil(probes * cell_size ** (level + 1) / SEARCHERS_PER_GROUP)
-        found = _search_cells(routed, layer(routed, level), probes if level else count, groups_per_cell)
+        found = _search_cells(routed, routed.where(layers[level]), probes if level else count, groups_per_cell)
         routed = points.join(found, "id") if level else found
     return routed
 

@@ -15,17 +15,24 @@ from laurelbeat.sources.scratch import materialize
 _ROW_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, takes: str | None = None
+) -> DataFrame:
     """Put a column ``name`` first that numbers the rows from ``start`` in ``order``, without gaps.
 
     The rows are sorted in ranges, and a row's number is its place in its range plus the size of all earlier ranges.
     Spark samples the range bounds anew for every action, so the sorted rows are stored before they are counted. The
     numbers are repeatable if ``order`` has no ties.
+
+    If a column ``takes`` is named, each row takes that many successive numbers, one at least, and is given the first.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ranges.withColumn("_place", F.monotonically_increasing_id()), "sorted")
+    # The further numbers of a row are only counted off within its task; they are neither shuffled nor stored.
+    counted = ranges.withColumn("_taken", F.explode(F.sequence(F.lit(1), takes)) if takes else F.lit(1))
+    placed = counted.withColumn("_place", F.monotonically_increasing_id()).where(F.col("_taken") == 1)
+    placed = materialize(placed.drop("_taken"), "sorted")
     range_no = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(range_no).count().collect())
+    sizes = dict(placed.groupBy(range_no).agg(F.sum(takes or F.lit(1))).collect())
 
     first_numbers = [start]
     for earlier in range(max(sizes, default=0)):

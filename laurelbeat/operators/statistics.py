@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laurelbeat.functions.numbers import finite, nan_to_null
+from laurelbeat.functions.numbers import mean_of, nan_to_null
 from laurelbeat.operators.reshape import figures_table
+from laurelbeat.operators.vectors import as_matrix
+from laurelbeat.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def column_overview(rows: DataFrame) -> DataFrame:
@@ -36,24 +42,16 @@ def column_overview(rows: DataFrame) -> DataFrame:
 def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """The Pearson ``correlation`` of each pair (``col_a``, ``col_b``) over the rows in which both values are finite.
 
-    It is null if either column is constant over those rows. Ranges decide that, as rounding can leave a constant
-    column with a tiny variance.
+    It is null if either column is constant over those rows. Each task sends one summary per pair, of means and spreads
+    rather than sums of squares, so neither a large mean nor a huge value costs accuracy.
     """
-    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    indexes = F.from_json(F.lit(str([[columns.index(name) for name in pair] for pair in pairs])), "array<array<int>>")
-    x, y = F.col("x"), F.col("y")
-    points = (
-        rows.select(F.array(*(finite(F.col(name).cast("double")) for name in columns)).alias("values"))
-        .select("values", F.posexplode(indexes).alias("pair_no", "pair"))
-        .select("pair_no", F.get("values", F.col("pair")[0]).alias("x"), F.get("values", F.col("pair")[1]).alias("y"))
-        .where(x.isNotNull() & y.isNotNull())
-    )
-    coefficient = finite(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    found = points.groupBy("pair_no").agg(F.when(both_vary, coefficient).alias("r"))
+    columns = dict.fromkeys(name for pair in pairs for name in pair)
+    values = rows.select(*(F.col(name).cast("double") for name in columns))
+    summaries = values.mapInArrow(partial(_summarise_pairs, pairs), "pair_no bigint, summary array<double>")
+    found = summaries.groupBy("pair_no").applyInArrow(lambda parts: _coefficient(parts), "pair_no bigint, r double")
 
     numbered = ((number, *pair) for number, pair in enumerate(pairs))
-    wanted = figures_table(rows.sparkSession, numbered, "pair_no int, col_a string, col_b string")
+    wanted = figures_table(rows.sparkSession, numbered, "pair_no bigint, col_a string, col_b string")
     r = F.col("r")
     is_perfect = (F.abs(r) > 1) | (F.col("col_a") == F.col("col_b"))
     correlation = F.when(is_perfect, F.signum(r)).otherwise(r)
@@ -62,16 +60,12 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
 
 @dataclass(frozen=True)
 class Moments:
-    """The row count, means and sample covariance matrix of a few columns."""
+    """The row count, means and sample deviations of a few columns, and their covariances at a deviation of 1."""
 
     count: int
     mean: np.ndarray
-    covariance: np.ndarray
-
-    @property
-    def deviation(self) -> np.ndarray:
-        """The sample standard deviations."""
-        return np.sqrt(np.diag(self.covariance))
+    deviation: np.ndarray
+    standardised_covariance: np.ndarray
 
     @property
     def scale(self) -> np.ndarray:
@@ -79,24 +73,69 @@ class Moments:
         return np.divide(1, self.deviation, out=np.zeros_like(self.mean), where=self.deviation > 0)
 
     @property
-    def standardised_covariance(self) -> np.ndarray:
-        """The covariance matrix after scaling."""
-        return self.covariance * np.outer(self.scale, self.scale)
+    def covariance(self) -> np.ndarray:
+        """The sample covariance matrix."""
+        return self.standardised_covariance * np.outer(self.deviation, self.deviation)
 
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of columns without missing values. A constant column has a covariance of exactly 0.
 
-    Means come first and products of deviations second, which stays accurate however large the means are.
+    Means come first and products of deviations second, which stays accurate however large the means are. Deviations
+    are taken in units of the column's largest magnitude, so that their squares cannot overflow.
     """
-    extents = (f"array(avg({name}), min({name}), max({name}))" for name in columns)
-    count, *figures = rows.selectExpr("count(*)", *extents).first()
-    mean, covariance = np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
+    count, *figures = rows.agg(F.count("*"), *(F.array(mean_of(F.col(c)), F.min(c), F.max(c)) for c in columns)).first()
+    mean, units, products = np.zeros(len(columns)), np.ones(len(columns)), np.zeros((len(columns), len(columns)))
     if count > 0:
         mean[:] = [low if low == high else average for average, low, high in figures]
+        units = _unit(np.abs(figures).max(axis=1))
     if count > 1:
-        centred = rows.select(*((F.col(name) - float(centre)).alias(name) for name, centre in zip(columns, mean)))
+        terms = zip(columns, units.tolist(), (mean / units).tolist())
+        centred = rows.select(*((F.col(name) / unit - centre).alias(name) for name, unit, centre in terms))
         upper = np.triu_indices(len(columns))
-        products = centred.selectExpr(*(f"sum({columns[a]} * {columns[b]})" for a, b in zip(*upper))).first()
-        covariance[upper] = covariance.T[upper] = np.array(products) / (count - 1)
-    return Moments(count, mean, covariance)
+        sums = centred.selectExpr(*(f"sum({columns[a]} * {columns[b]})" for a, b in zip(*upper))).first()
+        products[upper] = products.T[upper] = np.array(sums) / (count - 1)
+    spreads = np.sqrt(np.diag(products))
+    divisors = np.where(spreads > 0, spreads, 1)
+    return Moments(count, mean, spreads * units, products / np.outer(divisors, divisors))
+
+
+def _unit(magnitudes: np.ndarray) -> np.ndarray:
+    """A power of two near each magnitude; dividing by it loses no digit."""
+    return np.ldexp(0.5, np.frexp(magnitudes)[1])
+
+
+def _pooled(summaries: np.ndarray) -> np.ndarray:
+    """One summary of points from several, given as columns: count, two means, two spreads, and correlation."""
+    counts, means, spreads, coefficients = summaries[0], summaries[1:3], summaries[3:5], summaries[5]
+    units = _unit(np.maximum(np.abs(means), spreads).max(axis=1, keepdims=True))
+    shares, means, spreads = counts / counts.sum(), means / units, spreads / units
+    # Measured from its first value, a constant column has a spread of exactly 0.
+    offsets = means - means[:, :1]
+    shift = (offsets * shares).sum(axis=1)
+    offsets -= shift[:, None]
+    spread = np.sqrt(((spreads**2 + offsets**2) * shares).sum(axis=1))
+    covariance = ((coefficients * spreads.prod(axis=0) + offsets.prod(axis=0)) * shares).sum()
+    coefficient = covariance / spread.prod() if spread.all() else 0
+    return np.array([counts.sum(), *(means[:, 0] + shift) * units[:, 0], *spread * units[:, 0], coefficient])
+
+
+def _summarise_pairs(pairs: Sequence[tuple[str, str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    summaries: dict[int, np.ndarray] = {}
+    for batch in batches:
+        values = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
+        for number, (a, b) in enumerate(pairs):
+            usable = np.flatnonzero(np.isfinite(values[a]) & np.isfinite(values[b]))
+            if len(usable):
+                points = np.zeros((6, len(usable)))
+                points[0], points[1], points[2] = 1, values[a][usable], values[b][usable]
+                part = _pooled(points)
+                summaries[number] = _pooled(np.stack([summaries[number], part], 1)) if number in summaries else part
+    if summaries:
+        yield pa.record_batch({"pair_no": list(summaries), "summary": list(summaries.values())})
+
+
+def _coefficient(parts: pa.Table) -> pa.Table:
+    *_, spread_a, spread_b, coefficient = _pooled(as_matrix(parts["summary"]).T)
+    r = pa.array([coefficient if spread_a and spread_b else None], pa.float64())
+    return pa.table({"pair_no": parts["pair_no"][:1], "r": r})

@@ -1,9 +1,12 @@
-"""NumPy helpers for the vectors that one task holds."""
+"""NumPy helpers for the vectors that one task holds, and for adding up what all tasks make of theirs."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from laurelbeat.session import ship_with_tasks
 
@@ -13,6 +16,23 @@ ship_with_tasks(__name__)
 _BLOCK_ENTRIES = 1 << 17
 
 
+class NotSettled(ArithmeticError):
+    """An iterative fit has used up its passes without converging."""
+
+
+def summed(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of an array ``term`` over all batches of rows. Each task sends one array into the shuffle."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = sum(map(term, batches), np.zeros(shape))
+        yield pa.record_batch({"cell": np.arange(part.size), "term": part.ravel()})
+
+    cells = rows.mapInArrow(add_up, "cell bigint, term double").groupBy("cell").sum("term").toArrow()
+    sums = np.zeros(shape)
+    sums.flat[cells[0].to_numpy()] = cells[1].to_numpy()
+    return sums
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix with one row each."""
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors

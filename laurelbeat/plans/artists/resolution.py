@@ -1,8 +1,8 @@
 """Resolving the free text of award credits to catalogue artists.
 
-A credit is cut at words such as ``&`` and ``featuring``. Those also occur inside names, so every short run of pieces,
-and the whole credit, is a *mention* that may name an artist. Each mention is looked up exactly, then as a variant
-spelling, then allowing for typing errors. Where matched mentions overlap, the longer one wins.
+A credit is cut at words such as ``&`` and ``featuring``. Those also occur inside names, so every run of pieces that
+is not too long for the catalogue's longest name is a *mention* that may name an artist. Each mention is looked up
+exactly, then as a variant spelling, then allowing for typing errors. Where matched mentions overlap, the longer wins.
 """
 
 from __future__ import annotations
@@ -14,20 +14,18 @@ from laurelbeat.functions.text import normalize_key, squeezed_key, without_accen
 from laurelbeat.operators.edit_distance import nearest_names
 from laurelbeat.operators.joins import lookup
 from laurelbeat.schemas import PLACEHOLDER_KEYS
-from laurelbeat.sources.scratch import materialize, materialize_together
+from laurelbeat.sources.scratch import materialize
 
 # What stands between two artists in a normalised credit. A comma before "jr." and the like belongs to the name.
 JOINERS = r" ?[;/] ?|,? (?:&|\+|and|with|featuring|feat\.?|ft\.?|vs\.?|x) |, (?!(?:jr|sr|ii|iii)\b)"
 
-# The most pieces that one name inside a longer credit may span, as in "earth, moss & rain".
-MAX_NAME_PIECES = 3
-
 # Confidence by how a mention was matched. A typo's is reduced further by the share of its characters that differ.
 CONFIDENCE = {"exact": 1.0, "variant": 0.9, "typo": 0.85}
 PART_OF_CREDIT_FACTOR = 0.95
 
-# A name needs this many characters for each typing error that is forgiven.
+# A name needs this many characters for each typing error that is forgiven, up to the most that are sought.
 CHARACTERS_PER_TYPO = 6
+MAX_TYPOS = 2
 
 
 def resolve_credits(awards: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -39,9 +37,9 @@ def resolve_credits(awards: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     credits = awards.select("src_row", F.col("artist").alias("credit"), F.col("artist_key").alias("credit_key"))
     named = credits.select("credit_key").where(~F.col("credit_key").isin(*PLACEHOLDER_KEYS)).distinct()
-    mentions, catalogue = materialize_together(
-        mentions=_mentions(named), catalogue=catalogue.withColumn("name", _plain_spelling("artist_key"))
-    )
+    catalogue = materialize(catalogue.withColumn("name", _plain_spelling("artist_key")), "catalogue")
+    longest_name = catalogue.agg(F.max(F.length("name"))).first()[0] or 0
+    mentions = materialize(_mentions(named, longest_name + MAX_TYPOS), "mentions")
     matched = lookup(mentions, _match(mentions.select("mention").distinct(), catalogue), "mention", "inner")
     confidence = F.col("confidence") * F.when(F.col("is_whole"), 1.0).otherwise(PART_OF_CREDIT_FACTOR)
     links = _without_overlaps(matched.withColumn("confidence", F.round(confidence, 4)))
@@ -50,25 +48,30 @@ def resolve_credits(awards: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _plain_spelling(key: str) -> Column:
+def _plain_spelling(key: Column | str) -> Column:
     """A key without a leading article, accents, spaces and punctuation, and with 'and' written as '&'."""
     words = F.replace(F.regexp_replace(key, "^the ", ""), F.lit(" and "), F.lit("&"))
     return F.translate(squeezed_key(without_accents(words)), ".,!()[]’“”", "")
 
 
-def _mentions(credits: DataFrame) -> DataFrame:
-    """Each ``mention`` of each credit, covering its pieces from ``start`` up to ``end``."""
+def _mentions(credits: DataFrame, longest: int) -> DataFrame:
+    """Each ``mention`` of each credit, covering its pieces from ``start`` up to ``end``.
+
+    Runs whose pieces alone have a plain spelling of over ``longest`` characters can match nothing and are left out.
+    """
     text = normalize_key(F.translate("credit_key", "()[]", "    "))
     start, end, size = F.col("start"), F.col("end"), F.size("pieces")
     is_whole = end - start == size
     leading = F.array_join(F.slice("joined_pieces", start + 1, end - start - 1), "")
     mention = F.when(is_whole, F.col("credit_key")).otherwise(F.concat(leading, F.element_at("pieces", end)))
-    short_ends = F.sequence(start + 1, F.least(start + MAX_NAME_PIECES, size))
-    ends = F.when(start == 0, F.array_union(short_ends, F.array(size))).otherwise(short_ends)
+    lengths = F.transform("pieces", lambda piece: F.length(_plain_spelling(piece)))
+    offsets = F.aggregate(lengths, F.lit([0]), lambda sums, length: F.array_append(sums, F.array_max(sums) + length))
+    ends = F.filter(F.sequence(start + 1, size), lambda to: F.col("offsets")[to] - F.col("offsets")[start] <= longest)
     return (
         credits.withColumn("pieces", F.split(text, JOINERS))
         .withColumn("joiners", F.regexp_extract_all(text, F.lit(JOINERS), 0))
         .withColumn("joined_pieces", F.zip_with("pieces", "joiners", lambda piece, joiner: F.concat(piece, joiner)))
+        .withColumn("offsets", offsets)
         .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
         .withColumn("end", F.explode(ends))
         .select("credit_key", "start", "end", is_whole.alias("is_whole"), mention.alias("mention"))
@@ -107,16 +110,16 @@ def _match(mentions: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def _without_overlaps(matched: DataFrame) -> DataFrame:
-    """Drop each link that a better one in the same credit overlaps or repeats. A credit has a few links per word."""
+    """Go through each credit's links from the best, and keep those that no link kept before overlaps or repeats."""
     priority = F.struct(F.col("end") - F.col("start"), "confidence", -F.col("start")).alias("priority")
     link = F.struct(priority, "start", "end", "mention", "artist_key", "method", "confidence")
 
-    def is_beaten(own: Column) -> Column:
-        def beats(other: Column) -> Column:
+    def admit(kept: Column, own: Column) -> Column:
+        def clashes(other: Column) -> Column:
             overlaps = (other["start"] < own["end"]) & (own["start"] < other["end"])
-            return (overlaps | (other["artist_key"] == own["artist_key"])) & (other["priority"] > own["priority"])
+            return overlaps | (other["artist_key"] == own["artist_key"])
 
-        return F.exists("links", beats)
+        return F.when(F.exists(kept, clashes), kept).otherwise(F.concat(kept, F.array(own)))
 
-    per_credit = matched.groupBy("credit_key").agg(F.collect_list(link).alias("links"))
-    return per_credit.select("credit_key", F.inline(F.filter("links", lambda own: ~is_beaten(own))))
+    per_credit = matched.groupBy("credit_key").agg(F.sort_array(F.collect_list(link), asc=False).alias("links"))
+    return per_credit.select("credit_key", F.inline(F.aggregate("links", F.slice("links", 1, 0), admit)))

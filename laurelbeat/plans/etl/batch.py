@@ -8,10 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurelbeat.plans.etl import cleaning, ingest, layouts, merging, source_database
+from laurelbeat.plans.etl import cleaning, ingest, merging, source_database
 from laurelbeat.plans.etl.progress import Progress, RowCounts, Stage
 from laurelbeat.plans.warehouse import loading
-from laurelbeat.schemas import AWARD_FILE_FIELDS, TRACKS_RAW
 from laurelbeat.session import run_together
 from laurelbeat.sources.files import fingerprint
 from laurelbeat.sources.jdbc import Database
@@ -54,21 +53,28 @@ class BatchLoad:
         stop_after: str | None = None,
         by_header: bool = False,
         award_database: Database | None = None,
+        skip_refused_files: bool = False,
     ) -> RowCounts:
         """Run on two folders of delivered CSV files.
 
-        With ``by_header``, the files' own headers replace the declared layouts, and unknown track fields pass through
-        to the export. With an ``award_database``, the award list is stored there and then extracted from it.
+        With ``by_header``, each file's own header replaces the declared layout, and unknown track fields pass through
+        to the export. A file that lacks a required field then stops the run, unless ``skip_refused_files`` is set.
+        With an ``award_database``, the award list is stored there and then extracted from it.
         """
         spark, staging = self.spark, self.staging
 
+        def require_none_refused(table: str) -> None:
+            if by_header and not skip_refused_files and (message := ingest.refusals(staging, table)):
+                raise ValueError(message)
+
         def extract_tracks() -> DataFrame:
-            layout = layouts.track_layout(spark, track_folder) if by_header else TRACKS_RAW
-            return ingest.ingest_tracks(track_folder, staging, layout)
+            tracks_raw = ingest.ingest_tracks(track_folder, staging, by_header)
+            require_none_refused(ingest.REFUSED_TRACK_FILES)
+            return tracks_raw
 
         def extract_awards() -> DataFrame:
-            fields = layouts.award_fields(spark, award_folder) if by_header else AWARD_FILE_FIELDS
-            awards_raw = ingest.ingest_awards(award_folder, staging, fields)
+            awards_raw = ingest.ingest_awards(award_folder, staging, by_header)
+            require_none_refused(ingest.REFUSED_AWARD_FILES)
             if award_database is None:
                 return awards_raw
             source_database.load_award_table(awards_raw, award_database)
@@ -79,7 +85,8 @@ class BatchLoad:
             self._stage("awards_extracted", ingest.AWARDS_RAW, extract_awards),
         ]
         later = self._steps(lambda: ingest.staged_tracks(staging), lambda: staging.read(ingest.AWARDS_RAW))
-        inputs = f"{fingerprint(spark, track_folder, award_folder)}:{by_header}:{award_database is not None}"
+        choices = by_header, award_database is not None, skip_refused_files
+        inputs = f"{fingerprint(spark, track_folder, award_folder)}:{choices}"
         return self._run([extract, *later], inputs, stop_after)
 
     def run_from_tables(self, tracks_path: str, awards_path: str, stop_after: str | None = None) -> RowCounts:

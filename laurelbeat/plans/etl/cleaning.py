@@ -35,6 +35,11 @@ def entry_year() -> Column:
     return parse_integer(F.col("year").cast("string"))
 
 
+def entry_digest() -> Column:
+    """The SHA-256 of an unfilled award entry, which can stand for the entry however long that is."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*schemas.AWARD_ENTRY)), 256))
+
+
 def first_listings(tracks_raw: DataFrame) -> DataFrame:
     """Each track's first listing in file order, unchanged. All null ids count as one track."""
     return first_per_key(tracks_raw, ["track_id"], [F.asc_nulls_last("src_row")])

@@ -10,25 +10,47 @@ from laurelbeat.functions.duckdb_sql import (
     without_nan,
 )
 from laurelbeat.functions.parsing import MISSING_TOKENS
-from laurelbeat.schemas import FEATURES
+from laurelbeat.schemas import AWARD_ENTRY, AWARD_FILE_FIELDS, FEATURES, REQUIRED_TRACK_FIELDS, TRACK_FILE_FIELDS
 
 STORABLE = "coalesce(length(track_id) <= 100, false)"
 
+_FIELDS = """list_transform(
+    regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+    lambda v: CASE WHEN v[1] = '"' THEN replace(v[2:-2], '""', '"') ELSE v END)"""
+_VALUES = f"list_transform(fields, lambda v: CASE WHEN v <> '' AND v NOT IN {MISSING_TOKENS} THEN v END)"
 
-def _accepted_records(table: str, field_count: int) -> str:
+
+def accepted_records(table: str, field_count: int) -> str:
     return rf"""
-    SELECT file_name, line_id,
-           list_transform(fields, lambda v: CASE WHEN v <> '' AND v NOT IN {MISSING_TOKENS} THEN v END) AS f
-    FROM (
-        SELECT *, list_transform(
-                      regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-                      lambda v: CASE WHEN v[1] = '"' THEN replace(v[2:-2], '""', '"') ELSE v END) AS fields
-        FROM {table}
-        QUALIFY line_id > min(line_id) OVER (PARTITION BY file_name))
+    SELECT file_name, line_id, {_VALUES} AS f
+    FROM (SELECT *, {_FIELDS} AS fields FROM {table} QUALIFY line_id > min(line_id) OVER (PARTITION BY file_name))
     WHERE len(fields) <= {field_count} AND NOT regexp_full_match(line, '[ \t]*')
     """
 
 
+def _records_by_header(table: str, known: tuple[str, ...], required: tuple[str, ...]) -> str:
+    return rf"""
+    WITH filled AS (
+        SELECT file_name, line_id, {_FIELDS} AS fields
+        FROM (SELECT * REPLACE (CASE WHEN line_id = min(line_id) OVER (PARTITION BY file_name)
+                                     THEN ltrim(line, chr(65279)) ELSE line END AS line) FROM {table})
+        WHERE NOT regexp_full_match(line, '[ \t]*')),
+    headers AS (
+        SELECT file_name, line_id AS header_id,
+               list_transform(fields, lambda name, place: concat_ws(
+                   '.', name, nullif(len(list_filter(fields[:place], lambda v: v = name)) - 1, 0))) AS names,
+               fields AS given_names
+        FROM filled QUALIFY line_id = min(line_id) OVER (PARTITION BY file_name))
+    SELECT row_number() OVER (ORDER BY file_name, line_id) AS src_row,
+           list_transform({list(known)}, lambda name: cells[list_position(names, name)]) AS f,
+           (SELECT string_agg(name || '=' || cell, '|' ORDER BY name)
+            FROM (SELECT unnest(names) AS name, unnest(given_names) AS given, unnest(cells) AS cell)
+            WHERE given <> '' AND name NOT IN {known}) AS extra_fields
+    FROM (SELECT *, {_VALUES} AS cells FROM filled) JOIN headers USING (file_name)
+    WHERE line_id > header_id AND len(fields) <= len(names) AND list_has_all(names, {list(required)})
+    """
+
+
 def filled_listings(listings: str) -> str:
     """Listings with placeholders, without NaN, and with their lead artist."""
     features = ", ".join(f"{without_nan(name)} AS {name}" for name in FEATURES)
@@ -70,28 +92,33 @@ def with_awards(tracks: str, awards: str) -> str:
     """
 
 
+_LISTING = f"""
+f[2] AS track_id, f[3] AS artists, f[4] AS album_name, f[5] AS track_name,
+{whole_number("f[6]")} AS popularity, {whole_number("f[7]")} AS duration_ms, f[8] AS explicit,
+{", ".join(f"{decimal_number(f'f[{place}]')} AS {name}" for place, name in enumerate(FEATURES, 9))},
+{whole_number("f[18]")} AS time_signature, f[19] AS track_genre
+"""
+
+_ENTRY = f"""
+f[1] AS year, f[2] AS title, f[4] AS category, f[5] AS nominee, f[6] AS artist, f[7] AS workers, f[8] AS img,
+{flag("f[9]")} AS winner
+"""
+
 TRACK_RECORDS = f"""
-SELECT file_name, {whole_number("f[1]", "BIGINT")} AS src_row,
-       f[2] AS track_id, f[3] AS artists, f[4] AS album_name, f[5] AS track_name,
-       {whole_number("f[6]")} AS popularity, {whole_number("f[7]")} AS duration_ms, f[8] AS explicit,
-       {", ".join(f"{decimal_number(f'f[{place}]')} AS {name}" for place, name in enumerate(FEATURES, 9))},
-       {whole_number("f[18]")} AS time_signature, f[19] AS track_genre
-FROM ({_accepted_records("track_csv", 19)})
+SELECT file_name, {whole_number("f[1]", "BIGINT")} AS src_row, {_LISTING} FROM ({accepted_records("track_csv", 19)})
 """
 
 INGEST_TRACK_FILES = f"SELECT * EXCLUDE (file_name) FROM ({TRACK_RECORDS})"
 
 INGEST_AWARD_FILES = f"""
-SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS record_no,
-       f[1] AS year, f[2] AS title, f[4] AS category, f[5] AS nominee, f[6] AS artist, f[7] AS workers, f[8] AS img,
-       {flag("f[9]")} AS winner
-FROM ({_accepted_records("award_csv", 9)})
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS record_no, {_ENTRY}
+FROM ({accepted_records("award_csv", 9)})
 """
 
 INFER_CSV_COLUMN_TYPES = rf"""
 WITH records AS (
-    SELECT 'tracks' AS source, f FROM ({_accepted_records("track_csv", 19)})
-    UNION ALL SELECT 'awards', f FROM ({_accepted_records("award_csv", 9)})),
+    SELECT 'tracks' AS source, f FROM ({accepted_records("track_csv", 19)})
+    UNION ALL SELECT 'awards', f FROM ({accepted_records("award_csv", 9)})),
 positions AS (
     SELECT 'tracks' AS source, unnest(range(1, 20))::INTEGER AS position
     UNION ALL SELECT 'awards', unnest(range(1, 10))::INTEGER),
@@ -136,6 +163,33 @@ SELECT * EXCLUDE (src_row, award_src_row)
 FROM ({MERGE_TRACKS_AWARDS})
 """
 
+_MIXED_TRACKS = _records_by_header("track_csv_mixed", TRACK_FILE_FIELDS, REQUIRED_TRACK_FIELDS)
+_MIXED_AWARDS = _records_by_header("award_csv_mixed", AWARD_FILE_FIELDS, AWARD_ENTRY)
+
+INGEST_BY_HEADER = f"""
+WITH tracks AS ({_clean_tracks(f"SELECT src_row, {_LISTING}, extra_fields FROM ({_MIXED_TRACKS})")}),
+awards AS ({_clean_awards(f"SELECT src_row, {_ENTRY} FROM ({_MIXED_AWARDS})")})
+SELECT * EXCLUDE (src_row, award_src_row, extra_fields)
+         REPLACE ({", ".join(f"nullif({name}, '') AS {name}" for name in _EXPORTED_TEXT)}), extra_fields
+FROM ({with_awards("FROM tracks", "FROM awards")})
+"""
+
+RECONCILE_SOURCE_ROWS = f"""
+WITH merged AS ({MERGE_TRACKS_AWARDS}),
+raw AS (
+    SELECT 'tracks' AS source, src_row, min(src_row) OVER (PARTITION BY track_id) AS kept_src_row FROM tracks_raw
+    UNION ALL
+    SELECT 'awards', src_row, min(src_row) OVER (PARTITION BY {", ".join(AWARD_ENTRY)}) FROM ({_AWARD_ENTRIES})),
+made AS (
+    SELECT 'tracks' AS source, src_row, {STORABLE} AS is_fact FROM merged
+    UNION ALL SELECT 'awards', award_src_row, {STORABLE} FROM merged)
+SELECT source, src_row, kept_src_row,
+       CASE WHEN src_row <> kept_src_row THEN 'duplicate' WHEN count(is_fact) = 0 THEN 'unmatched'
+            WHEN NOT bool_or(is_fact) THEN 'quarantined' ELSE 'loaded' END AS outcome,
+       count(is_fact) AS merged_rows, count(*) FILTER (is_fact) AS fact_rows
+FROM raw LEFT JOIN made USING (source, src_row) GROUP BY source, src_row, kept_src_row
+"""
+
 ETL_FULL_RUN = f"""
 WITH tracks_extracted AS ({INGEST_TRACK_FILES}),
 awards_extracted AS (

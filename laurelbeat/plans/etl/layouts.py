@@ -1,8 +1,4 @@
-"""Learning the layout of delivered CSV files: field names from their header, and types from all their values.
-
-The declared layouts suit deliveries that never change. Going by the header also accepts fields in another order and
-fields that no job knows. The files of one delivery must share their layout.
-"""
+"""Learning the layout of delivered CSV files: field names from their headers, and types from all their values."""
 
 from __future__ import annotations
 
@@ -10,11 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from laurelbeat.functions.parsing import parse_field, value_kind
-from laurelbeat.schemas import AWARD_ENTRY, REQUIRED_TRACK_FIELDS, TRACKS_RAW
-from laurelbeat.sources.csv_files import header_fields, read_records
+from laurelbeat.sources.csv_files import HeadedFiles, column_names
 
 VALUE_KINDS = ("missing", "integer", "decimal", "boolean", "text")
 
@@ -41,36 +36,14 @@ def infer_column_types(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Any folder of headed CSV files as a typed table, without the records that have surplus fields."""
-    fields = header_fields(spark, folder)
-    if not fields:
-        return spark.createDataFrame([], StructType())
-    records = read_records(spark, folder, fields).where(F.col("refused_record").isNull())
-    types = _inferred_types(records, fields)
-    return records.select(*(parse_field(F.col(name), types[name]).alias(name) for name in fields))
-
-
-def track_layout(spark: SparkSession, folder: str) -> StructType:
-    """The fields of a delivery of track files. Known ones keep their declared types, so dirt cannot make them text."""
-    fields = _header_with(spark, folder, REQUIRED_TRACK_FIELDS)
-    types = {field.name: field.dataType for field in TRACKS_RAW}
-    types |= _inferred_types(read_records(spark, folder, fields), [name for name in fields if name not in types])
-    return StructType([StructField(name, types[name]) for name in fields])
-
+    """Any folder of headed CSV files as a typed table, without the records that have surplus fields.
 
-def award_fields(spark: SparkSession, folder: str) -> list[str]:
-    """The fields of a delivery of award files."""
-    return _header_with(spark, folder, AWARD_ENTRY)
-
-
-def _header_with(spark: SparkSession, folder: str, required: Sequence[str]) -> list[str]:
-    fields = header_fields(spark, folder)
-    missing = [name for name in required if name not in fields]
-    if missing:
-        raise ValueError(f"The files in {folder} lack the fields {missing}")
-    return fields
-
-
-def _inferred_types(records: DataFrame, fields: Sequence[str]) -> dict[str, DataType]:
-    found = infer_column_types(records, fields).collect() if fields else []
-    return {fields[column.position - 1]: DataType.fromDDL(column.inferred_type) for column in found}
+    Each file is read by its own header. The table has the fields of all files, null where a file lacks one.
+    """
+    delivery = HeadedFiles(spark, folder)
+    if not delivery.fields:
+        return spark.createDataFrame([], StructType())
+    columns = column_names(delivery.fields)
+    records, names = delivery.records(columns).where(F.col("refused_record").isNull()), list(columns.values())
+    types = (DataType.fromDDL(found.inferred_type) for found in sorted(infer_column_types(records, names).collect()))
+    return records.select(*(parse_field(F.col(name), data_type).alias(name) for name, data_type in zip(names, types)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurelbeat.operators.joins import fan_out_join
-from laurelbeat.schemas import PLACEHOLDER_KEYS
+from laurelbeat.schemas import PLACEHOLDER_KEYS, TRACK_FILE_FIELDS
 from laurelbeat.sources.csv_files import write_csv
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,7 @@ MERGED_AWARD_COLUMNS = {
     "nominee": "nominee_name",
     "winner": "winner",
 }
+MERGED_COLUMNS = (*TRACK_FILE_FIELDS, "artist_primary", "artist_key", *MERGED_AWARD_COLUMNS.values())
 ROW_LABELS = ("src_row", "award_src_row")
 
 

@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelbeat.operators.reshape import figures_table, union_all
-from laurelbeat.plans.etl import ingest, layouts, merging, source_database
+from laurelbeat.plans.etl import cleaning, ingest, layouts, merging, reconciliation, source_database
 from laurelbeat.plans.etl.batch import BatchLoad
 from laurelbeat.plans.etl.views import read_clean_awards, read_clean_tracks, read_merged
 from laurelbeat.plans.warehouse import loading, star
 from laurelbeat.schemas import AWARD_FILE_FIELDS, TRACK_FILE_FIELDS
-from laurelbeat.session import map_together
-from laurelbeat.sources.csv_files import read_csv, read_records
+from laurelbeat.session import map_together, run_together
+from laurelbeat.sources.csv_files import field_name, read_csv, read_records
 from laurelbeat.sources.deliveries import restore_delivery
 from laurelbeat.sources.jdbc import Database
 from laurelbeat.sources.scratch import scratch_folder
 from laurelbeat.sources.staging import Staging
-from laurelbeat.sources.tables import read_table, table_path
+from laurelbeat.sources.tables import read_table, read_tables, table_path
 
 
 def ingest_track_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,10 +85,36 @@ def merge_tracks_awards(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def export_merged_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the merged rows as CSV files, and return what those files hold."""
+    return _exported(read_merged(spark, data_dir), out_dir or scratch_folder(spark, "export"))
+
+
+def ingest_by_header(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load files whose headers differ, each by its own, and return their merged export with its unknown track fields.
+
+    The export has a column for each such field. The result gathers them in ``extra_fields``, as ``name=value`` in name
+    order with ``|`` between, so that its columns do not depend on the delivery.
+    """
     out_dir = out_dir or scratch_folder(spark, "export")
-    merged = read_merged(spark, data_dir)
-    merging.export_merged(merged, out_dir)
-    return read_csv(spark, merging.export_path(out_dir), merged.drop(*merging.ROW_LABELS).schema)
+    staging = Staging(spark, f"{out_dir}/staging")
+
+    def delivery(table: str) -> str:
+        return restore_delivery(read_table(spark, data_dir, table), by_header=True)
+
+    tracks_raw, awards_raw = run_together(
+        spark,
+        lambda: ingest.ingest_tracks(delivery("track_csv_mixed"), staging, by_header=True),
+        lambda: ingest.ingest_awards(delivery("award_csv_mixed"), staging, by_header=True),
+    )
+    merged = merging.merge_tracks_awards(cleaning.clean_tracks(tracks_raw), cleaning.clean_awards(awards_raw))
+    exported = _exported(merged, out_dir)
+    further = sorted(set(exported.columns) - set(merging.MERGED_COLUMNS), key=field_name)
+    entries = F.concat_ws("|", *(F.concat(F.lit(f"{field_name(name)}="), name) for name in further))
+    return exported.select(*exported.drop(*further).columns, F.nullif(entries, F.lit("")).alias("extra_fields"))
+
+
+def reconcile_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every raw listing and award entry: whether a full load stores it, in how many facts, and why not."""
+    return reconciliation.reconcile(*read_tables(spark, data_dir, "tracks_raw", "awards_raw"))
 
 
 def etl_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,6 +135,11 @@ def etl_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | Non
     return star.described_facts(restarted.warehouse().star())
 
 
+def _exported(merged: DataFrame, out_dir: str) -> DataFrame:
+    merging.export_merged(merged, out_dir)
+    return read_csv(merged.sparkSession, merging.export_path(out_dir), merged.drop(*merging.ROW_LABELS).schema)
+
+
 def _restore_deliveries(spark: SparkSession, data_dir: str) -> list[str]:
     def restore(table: str) -> str:
         return restore_delivery(read_table(spark, data_dir, table))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laurelbeat.functions.numbers import uniform_draw
+from laurelbeat.functions.numbers import mean_of, uniform_draw
 from laurelbeat.operators.statistics import Moments, moments
 from laurelbeat.operators.vectors import as_matrix
 from laurelbeat.plans.models.sound import Fit, reported
@@ -61,7 +61,7 @@ def genre_prediction(tracks: DataFrame, genres_per_pass: int = GENRES_PER_PASS)
 
 def _guesses(training: DataFrame, genres_per_pass: int) -> Iterator[Column]:
     """For each page of genres, an expression for the likeliest of them and its score."""
-    per_genre = training.groupBy("track_genre").agg(F.count("*"), F.array(*map(F.avg, FEATURES)))
+    per_genre = training.groupBy("track_genre").agg(F.count("*"), F.array(*(mean_of(F.col(name)) for name in FEATURES)))
     overall, genres = run_together(
         training.sparkSession,
         lambda: moments(training, FEATURES),

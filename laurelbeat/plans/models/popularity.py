@@ -20,17 +20,16 @@ def popularity_regression(tracks: DataFrame) -> Fit:
     is_training = F.coalesce(F.col("popularity") > 0, F.lit(False))
     training = moments(tracks.where(is_training), [*FEATURES, "popularity"])
     feature_means, mean_popularity = training.mean[:-1], float(training.mean[-1])
-    scale, with_popularity = training.scale[:-1], training.covariance[-1, :-1]
-    solution = np.linalg.lstsq(training.standardised_covariance[:-1, :-1], with_popularity * scale, rcond=1e-12)[0]
-    coefficients = solution * scale
+    among_features, with_popularity = np.hsplit(training.standardised_covariance[:-1], [-1])
+    solution = np.linalg.lstsq(among_features, with_popularity[:, 0], rcond=1e-12)[0]
+    coefficients = solution * training.scale[:-1] * training.deviation[-1]
 
     predicted = F.when(F.lit(training.count > 0), mean_popularity + weighted_sum(coefficients, feature_means))
-    variance = training.covariance[-1, -1]
     return reported(
         "Popularity regression",
         tracks.select("track_id", "popularity", is_training.alias("is_training"), predicted.alias("predicted")),
         training_tracks=training.count,
         intercept=mean_popularity - float(coefficients @ feature_means),
         coefficients=by_feature(coefficients),
-        variance_explained=float(coefficients @ with_popularity / variance) if variance else None,
+        variance_explained=float(solution @ with_popularity[:, 0]) if training.deviation[-1] else None,
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from laurelbeat.functions.numbers import finite
 from laurelbeat.operators.logistic import held_out_probability
-from laurelbeat.operators.numbering import number_rows
+from laurelbeat.operators.numbering import number_rows, running_total
 from laurelbeat.plans.models.sound import Fit, reported
 from laurelbeat.schemas import FEATURES, PLACEHOLDER_KEYS
 
@@ -19,9 +19,6 @@ USUAL_RANGES = {"popularity": (0, 100), **dict.fromkeys(FEATURES, (0, 1)), "loud
 # The penalty on the weights, in units of one artist's loss. With few winners it keeps the model to strong signals.
 PENALTY = 10.0
 
-# The area under the ROC curve is computed from probabilities rounded to this many places.
-_ROC_PLACES = 4
-
 
 def winner_likelihood(tracks: DataFrame, awards: DataFrame) -> Fit:
     """Each lead artist's ``probability`` of having won, from clean tracks and awards; reports the area under the ROC.
@@ -58,11 +55,10 @@ def _catalogue_inputs() -> list[Column]:
 
 def _area_under_roc(rows: DataFrame) -> float | None:
     """The chance that a winner scores above another artist, ties counting half; None without both kinds."""
-    score = F.round("probability", _ROC_PLACES)
-    levels = rows.groupBy(score).agg(F.count_if("has_won"), F.count_if(~F.col("has_won"))).collect()
-    area = all_winners = others_below = 0
-    for _, winners, others in sorted(levels):
-        area += winners * (others_below + others / 2)
-        all_winners += winners
-        others_below += others
-    return area / (all_winners * others_below) if all_winners and others_below else None
+    levels = rows.groupBy("probability").agg(
+        F.count_if("has_won").alias("winners"), F.count_if(~F.col("has_won")).alias("others")
+    )
+    ranked = running_total(levels.withColumn("curve", F.lit("all")), "curve", "probability", "others")
+    winners = F.col("winners").cast("double")
+    area = F.try_divide(F.sum(winners * (F.col("before") + F.col("others") / 2)), F.sum(winners * F.col("whole")))
+    return ranked.agg(area).first()[0]

@@ -28,23 +28,24 @@ def input_overview(tracks_raw: DataFrame, awards_raw: DataFrame) -> DataFrame:
 def publish_profile(tracks_raw: DataFrame, awards_raw: DataFrame, folder: str) -> DataFrame:
     """Replace all profile tables in ``folder`` at once, and return the headline findings."""
     # The costly passes come first, so that the tables can share them.
-    summary, presence, matrix, repeats = run_together(
+    summary, presence, matrix, repeats, kinds = run_together(
         tracks_raw.sparkSession,
         lambda: tracks.numeric_summary(tracks_raw),
         lambda: materialize(overlap.key_presence(tracks_raw, awards_raw), "artist-keys"),
         lambda: materialize(tracks.correlation_matrix(tracks_raw), "correlations"),
         lambda: materialize(tracks.repeat_findings(tracks_raw), "repeats"),
+        lambda: materialize(tracks.counted_kinds(tracks_raw), "kinds"),
     )
     profiles = {
         "numeric_summary": lambda: summary,
-        "popularity_box": lambda: tracks.popularity_box(tracks_raw),
-        "popularity_histogram": lambda: tracks.popularity_histogram(tracks_raw),
+        "popularity_box": lambda: tracks.popularity_box(kinds),
+        "popularity_histogram": lambda: tracks.popularity_histogram(kinds),
         "findings": lambda: side_by_side(
-            repeats.drop("first_repeated_id"), tracks.listing_findings(tracks_raw), awards.award_findings(awards_raw)
+            repeats.drop("first_repeated_id"), tracks.listing_findings(kinds), awards.award_findings(awards_raw)
         ),
         "column_overview": lambda: input_overview(tracks_raw, awards_raw),
-        "top_genres": lambda: tracks.top_genres(tracks_raw),
-        "genre_popularity": lambda: tracks.genre_popularity(tracks_raw),
+        "top_genres": lambda: tracks.top_genres(kinds),
+        "genre_popularity": lambda: tracks.genre_popularity(kinds),
         "correlation_matrix": lambda: matrix,
         "correlation_ranking": lambda: tracks.correlation_ranking(matrix),
         "duplicate_example": lambda: tracks.first_repeated_track(tracks_raw, repeats),

@@ -36,12 +36,12 @@ def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the catalogue nobody plays."""
-    return tracks.listing_findings(_tracks(spark, data_dir)).select("zero_popularity_rows", "zero_popularity_share")
+    return tracks.listing_findings(_kinds(spark, data_dir)).select("zero_popularity_rows", "zero_popularity_share")
 
 
 def collaboration_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the catalogue credits several artists."""
-    return tracks.listing_findings(_tracks(spark, data_dir)).select("collaboration_rows", "collaboration_share")
+    return tracks.listing_findings(_kinds(spark, data_dir)).select("collaboration_rows", "collaboration_share")
 
 
 def duplicate_track_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,22 +62,22 @@ def collaboration_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the listings in fifty popularity bins."""
-    return tracks.popularity_histogram(_tracks(spark, data_dir))
+    return tracks.popularity_histogram(_kinds(spark, data_dir))
 
 
 def popularity_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot figures of the listings' popularity."""
-    return tracks.popularity_box(_tracks(spark, data_dir))
+    return tracks.popularity_box(_kinds(spark, data_dir))
 
 
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fifteen genres with the most listings."""
-    return tracks.top_genres(_tracks(spark, data_dir))
+    return tracks.top_genres(_kinds(spark, data_dir))
 
 
 def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fifteen genres with the highest mean popularity."""
-    return tracks.genre_popularity(_tracks(spark, data_dir))
+    return tracks.genre_popularity(_kinds(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +149,10 @@ def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tracks_raw")
 
 
+def _kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracks.listing_kinds(_tracks(spark, data_dir))
+
+
 def _awards(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "awards_raw")
 

@@ -12,7 +12,7 @@ from laurelbeat.functions.numbers import round_measure, total
 from laurelbeat.functions.text import CREDIT_SEPARATOR
 from laurelbeat.operators.distributions import box_summary, describe, histogram
 from laurelbeat.operators.joins import lookup
-from laurelbeat.operators.ranking import most_frequent, value_counts
+from laurelbeat.operators.ranking import value_counts
 from laurelbeat.operators.statistics import correlations
 from laurelbeat.schemas import FEATURES
 
@@ -32,15 +32,27 @@ def repeat_findings(tracks_raw: DataFrame) -> DataFrame:
     )
 
 
-def listing_findings(tracks_raw: DataFrame) -> DataFrame:
+def listing_kinds(tracks_raw: DataFrame) -> DataFrame:
+    """What the profiles of genres and popularity need of a listing, and the number of ``listings`` a row stands for."""
+    flag = _is_collaboration().alias("is_collaboration")
+    return tracks_raw.select("track_genre", "popularity", flag, F.lit(1).alias("listings"))
+
+
+def counted_kinds(tracks_raw: DataFrame) -> DataFrame:
+    """The :func:`listing_kinds` with one row per kind: a small table that can feed all those profiles."""
+    kinds = listing_kinds(tracks_raw)
+    return kinds.groupBy(*kinds.columns[:-1]).agg(F.sum("listings").alias("listings"))
+
+
+def listing_findings(kinds: DataFrame) -> DataFrame:
     """One row on the number of genres, and on how many listings are unplayed or collaborations."""
-    unplayed, collaborations = F.count_if(F.col("popularity") == 0), F.count_if(_is_collaboration())
-    return tracks_raw.agg(
+    unplayed, collaborations = _listings_if(F.col("popularity") == 0), _listings_if(F.col("is_collaboration"))
+    return kinds.agg(
         F.count_distinct("track_genre").alias("distinct_genres"),
         unplayed.alias("zero_popularity_rows"),
-        F.try_divide(unplayed, F.count("*")).alias("zero_popularity_share"),
+        F.try_divide(unplayed, total("listings")).alias("zero_popularity_share"),
         collaborations.alias("collaboration_rows"),
-        F.try_divide(collaborations, F.count("*")).alias("collaboration_share"),
+        F.try_divide(collaborations, total("listings")).alias("collaboration_share"),
     )
 
 
@@ -69,30 +81,33 @@ def first_collaborations(tracks_raw: DataFrame, limit: int = 5) -> DataFrame:
     return collaborations.orderBy("src_row").limit(limit)
 
 
-def popularity_histogram(tracks_raw: DataFrame, bins: int = 50) -> DataFrame:
+def popularity_histogram(kinds: DataFrame, bins: int = 50) -> DataFrame:
     """Listings per equal-width popularity bin."""
-    return histogram(tracks_raw, "popularity", bins)
+    return histogram(kinds, "popularity", bins, times="listings")
 
 
-def popularity_box(tracks_raw: DataFrame) -> DataFrame:
+def popularity_box(kinds: DataFrame) -> DataFrame:
     """One row of box-plot figures for popularity, also when there are no values."""
-    values = tracks_raw.unpivot([], "popularity", "column_name", "value")
-    box = box_summary(values, "column_name", "value").drop("column_name")
+    values = kinds.unpivot("listings", "popularity", "column_name", "value")
+    box = box_summary(values, "column_name", "value", times="listings").drop("column_name")
     return box.agg(*(F.max(name).alias(name) for name in box.columns)).fillna({"value_count": 0, "outliers": 0})
 
 
-def top_genres(tracks_raw: DataFrame, limit: int = 15) -> DataFrame:
+def top_genres(kinds: DataFrame, limit: int = 15) -> DataFrame:
     """The genres with the most listings, and the number of all genres."""
-    genre_count = value_counts(tracks_raw, "track_genre").agg(F.count("*")).scalar()
-    return most_frequent(tracks_raw, "track_genre", limit).withColumn("distinct_genres", genre_count)
+    genres = kinds.dropna(subset="track_genre").groupBy("track_genre").agg(F.sum("listings").alias("row_count"))
+    leaders = genres.orderBy(F.desc("row_count"), "track_genre").limit(limit)
+    return leaders.withColumn("distinct_genres", genres.agg(F.count("*")).scalar())
 
 
-def genre_popularity(tracks_raw: DataFrame, limit: int = 15) -> DataFrame:
+def genre_popularity(kinds: DataFrame, limit: int = 15) -> DataFrame:
     """The genres with the highest mean popularity."""
+    popularity = F.col("popularity").cast("double")
+    mean = F.try_divide(F.sum(popularity * F.col("listings")), _listings_if(popularity.isNotNull()))
     return (
-        tracks_raw.where(F.col("track_genre").isNotNull())
+        kinds.where(F.col("track_genre").isNotNull())
         .groupBy("track_genre")
-        .agg(F.avg("popularity").alias("avg_popularity"))
+        .agg(mean.alias("avg_popularity"))
         .orderBy(F.desc_nulls_last("avg_popularity"), "track_genre")
         .limit(limit)
     )
@@ -119,5 +134,9 @@ def correlation_ranking(matrix: DataFrame) -> DataFrame:
     return ranked.select("col.feature", "col.correlation", (F.col("pos") + 1).alias("position"))
 
 
+def _listings_if(condition: Column) -> Column:
+    return total(F.when(condition, F.col("listings")))
+
+
 def _is_collaboration() -> Column:
     return F.col("artists").contains(CREDIT_SEPARATOR)

@@ -139,19 +139,25 @@ def audio_profile(star: Star) -> DataFrame:
 
 
 def genre_decade_totals(star: Star) -> DataFrame:
-    """Facts, wins, tracks and awards by genre and decade. A null genre or decade marks a subtotal."""
+    """Facts, wins, tracks and awards by genre and decade. A null genre or decade marks a subtotal.
+
+    The facts are first reduced to a row per track and a row per award of each genre and decade. Only those are copied
+    into the subtotals.
+    """
     dated = lookup(star.fact_music, star.dim_time.where(F.col("year") > 0), "time_id", "inner")
-    decade = F.col("year") - F.col("year") % 10
+    cell, member = ["genre", "decade"], ["track_id", "award_id"]
+    # Every fact here has a track, so the rows per track are those with a track id, and they hold each fact once.
+    totals = [F.sum(F.when(F.col("track_id").isNotNull(), F.col(name))).alias(name) for name in ("facts", "wins")]
     return (
         with_genre(dated, star)
-        .withColumn("decade", decade)
-        .cube("genre", "decade")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.count_if("is_winner").alias("winning_rows"),
-            F.count_distinct("track_id").alias("tracks"),
-            F.count_distinct("award_id").alias("awards"),
-        )
+        .withColumn("decade", F.col("year") - F.col("year") % 10)
+        .groupingSets([[*cell, column] for column in member], *cell, *member)
+        .agg(F.count("*").alias("facts"), F.count_if("is_winner").alias("wins"))
+        .groupingSets([[*part, *member] for part in (cell, cell[:1], cell[1:], [])], *cell, *member)
+        .agg(F.sum("facts").alias("facts"), F.sum("wins").alias("wins"))
+        .groupBy(*cell)
+        .agg(*totals, *map(F.count, member))
+        .toDF(*cell, "fact_rows", "winning_rows", "tracks", "awards")
     )
 
 

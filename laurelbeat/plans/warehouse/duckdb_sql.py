@@ -1,8 +1,17 @@
 """What the warehouse jobs must return, as DuckDB SQL over a data folder's tables."""
 
 from laurelbeat.functions.duckdb_sql import match_key, without_nan
-from laurelbeat.plans.etl.duckdb_sql import CLEAN_AWARDS, CLEAN_TRACKS, MERGE_TRACKS_AWARDS, STORABLE, filled_listings
+from laurelbeat.plans.etl.duckdb_sql import (
+    CLEAN_AWARDS,
+    CLEAN_TRACKS,
+    MERGE_TRACKS_AWARDS,
+    STORABLE,
+    filled_listings,
+    with_awards,
+)
+from laurelbeat.plans.reports.duckdb_sql import SQL_REPORT_PACK
 from laurelbeat.schemas import DIM_TRACK, FEATURES
+from laurelbeat.sources.tables import WAREHOUSE_COPIES
 
 _STORABLE_ROWS = f"FROM ({MERGE_TRACKS_AWARDS}) WHERE {STORABLE}"
 _ARTIST_NAME = "coalesce(nullif(artist_primary, ''), 'Unknown Artist')"
@@ -154,3 +163,42 @@ SELECT fact_id, artist_id, track_id, popularity, year, {_AWARD_KEY}, is_winner,
 FROM wh_fact f LEFT JOIN wh_time USING (time_id) LEFT JOIN wh_award USING (award_id)
 WHERE f.award_id IS NOT NULL OR NOT EXISTS (FROM added a WHERE a.artist_id = f.artist_id AND a.track_id = f.track_id)
 """
+
+INCREMENTAL_STAR_LOAD = f"""
+WITH taken AS (FROM ({filled_listings(_LATEST_UPDATES)}) WHERE {STORABLE})
+SELECT NULL::BIGINT AS old_fact_id, track_id, {_ARTIST_NAME} AS artist_name, track_genre AS genre,
+       CASE WHEN award_year > 0 THEN award_year END AS year, award_category AS category, ceremony_title, nominee_name,
+       popularity, winner AS is_winner, award_src_row IS NOT NULL AS is_nominated
+FROM ({with_awards("FROM taken", CLEAN_AWARDS)})
+UNION ALL
+SELECT fact_id, track_id, artist_name, genre, year, {_AWARD_KEY}, popularity, is_winner, is_nominated
+FROM (FROM wh_fact ANTI JOIN taken USING (track_id))
+LEFT JOIN wh_artist USING (artist_id) LEFT JOIN wh_track USING (track_id)
+LEFT JOIN wh_time USING (time_id) LEFT JOIN wh_award USING (award_id)
+"""
+
+
+def _sound_rows(table: str) -> str:
+    """A table's rows that keep its rules. The references of the facts are to the sound rows of the dimensions."""
+    broken = " OR ".join(
+        f"({_BROKEN_WHEN[rule].format(table=f'all_{table}', column=column, dimension='wh_' + column[:-3])})"
+        for rule, columns in _RULED_COLUMNS.items()
+        for ruled_table, column in (name.split(".") for name in columns.split())
+        if ruled_table == table
+    )
+    return f"all_{table} AS (FROM {table}), {table} AS (FROM all_{table} WHERE ({broken}) IS NOT TRUE)"
+
+
+_ROW_COUNTS = "".join(
+    f"""
+    UNION ALL SELECT 'row_counts', {position}, '{name}', 'stored', count(*) FROM {table}
+    UNION ALL SELECT 'row_counts', {position}, '{name}', 'quarantined', (SELECT count(*) FROM all_{table}) - count(*)
+              FROM {table}
+    """
+    for position, (name, table) in enumerate(WAREHOUSE_COPIES.items(), 1)
+)
+
+WAREHOUSE_DATABASE_COPY = f"""
+WITH {", ".join(map(_sound_rows, WAREHOUSE_COPIES.values()))}
+FROM ({SQL_REPORT_PACK}) {_ROW_COUNTS}
+"""

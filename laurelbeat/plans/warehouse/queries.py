@@ -8,9 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurelbeat.operators.reshape import figures_table
+from laurelbeat.operators.reshape import count_rows, figures_table
 from laurelbeat.plans.etl.views import read_clean_awards, read_clean_tracks
+from laurelbeat.plans.reports.sql_reports import STANDARD_REPORTS, report_pack, run_sql, standard_statements
 from laurelbeat.plans.warehouse import constraints, loading, star, upkeep
+from laurelbeat.plans.warehouse.database import copy_to_database, read_from_database
+from laurelbeat.sources.jdbc import Database
+from laurelbeat.sources.staging import Staging
 from laurelbeat.sources.tables import WAREHOUSE_COPIES, read_star, read_table
 from laurelbeat.sources.warehouse import Warehouse
 
@@ -87,6 +91,32 @@ def backfill_award_facts(spark: SparkSession, data_dir: str, out_dir: str | None
     return upkeep.backfill_awards(warehouse, read_clean_awards(spark, data_dir))
 
 
+def incremental_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the whole warehouse up to date from the feed of readings, and return all facts afterwards."""
+    warehouse = _working_copy(spark, data_dir, out_dir, *WAREHOUSE_COPIES)
+    updates = read_table(spark, data_dir, "track_updates")
+    return upkeep.apply_feed(warehouse, updates, read_clean_awards(spark, data_dir))
+
+
+def warehouse_database_copy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """Refill a database's warehouse tables, and return the standard reports on them with the rows stored and refused.
+
+    The default database is in-process. Rows that break a rule are quarantined in ``out_dir``.
+    """
+    database = database or Database.in_process(spark, "warehouse")
+    quarantined = copy_to_database(read_star(spark, data_dir), database, Staging.at(spark, out_dir))
+    stored = read_from_database(database)
+    counts = (
+        ("row_counts", position, name, metric, float(rows[name]))
+        for metric, rows in {"stored": count_rows(stored.tables), "quarantined": quarantined}.items()
+        for position, name in enumerate(stored.tables, 1)
+    )
+    reports = report_pack(run_sql(stored, standard_statements()), STANDARD_REPORTS)
+    return reports.union(figures_table(spark, counts, reports.schema.toDDL()))
+
+
 def _matched_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.matched_awards(read_clean_tracks(spark, data_dir), read_clean_awards(spark, data_dir))
 

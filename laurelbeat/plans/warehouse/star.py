@@ -14,7 +14,7 @@ from laurelbeat import schemas
 from laurelbeat.functions.parsing import parse_flag
 from laurelbeat.functions.text import normalize_key
 from laurelbeat.operators.joins import fan_out_join, lookup
-from laurelbeat.operators.numbering import number_rows
+from laurelbeat.operators.numbering import number_rows, running_total
 from laurelbeat.plans.etl.merging import award_side, merge_tracks_awards
 from laurelbeat.schemas import AWARD_KEY
 from laurelbeat.session import run_together
@@ -89,20 +89,35 @@ def with_award_ids(award_rows: DataFrame, times: DataFrame, awards: DataFrame) -
 
 
 def fact_music(
-    tracks: DataFrame, awards: DataFrame, artist_ids: DataFrame, time_ids: DataFrame, award_ids: DataFrame
+    tracks: DataFrame,
+    awards: DataFrame,
+    artist_ids: DataFrame,
+    time_ids: DataFrame,
+    award_ids: DataFrame,
+    first_id: int = 1,
 ) -> DataFrame:
     """One fact per storable track and award of its artist, numbered in file order, with ids from the three dimensions.
 
-    All references depend only on the artist and the award. They are looked up once per such pair, so the tracks go
-    through a single join.
+    Everything is settled before tracks are multiplied by awards, so the facts are neither shuffled nor sorted. A
+    fact's id is the first id of its track plus the rank of its award among the artist's. All its references depend
+    only on the artist and the award, and are looked up once per such pair.
     """
-    pairs = merge_tracks_awards(_lead_spellings(artist_ids), awards, track_row="artist_id")
-    references = with_award_ids(pairs, time_ids, award_ids).select("artist_primary", "award_src_row", *_REFERENCES)
-    storable = tracks.where(has_storable_id()).select(*_TRACK_PART)
-    facts = fan_out_join(storable, materialize(references, "ids"), ["artist_primary"], "track_id", "award_src_row")
-    # Indexes read from files may be missing or repeated; the track id keeps the order total.
-    order = [F.asc_nulls_last("src_row"), "track_id", "award_src_row"]
-    return number_rows(facts.drop("artist_primary"), order, "fact_id").select(*schemas.FACT_MUSIC.names)
+
+    def numbered_tracks() -> DataFrame:
+        storable = tracks.where(has_storable_id()).select("artist_key", *_TRACK_PART)
+        sized = lookup(storable, awards.groupBy("artist_key").count(), "artist_key").fillna({"count": 1})
+        # Indexes read from files may be missing or repeated; the track id keeps the order total.
+        order = [F.asc_nulls_last("src_row"), "track_id"]
+        return number_rows(sized.drop("artist_key"), order, "first_fact_id", first_id, takes="count")
+
+    def references() -> DataFrame:
+        pairs = merge_tracks_awards(_lead_spellings(artist_ids), _ranked_per_artist(awards), track_row="artist_id")
+        rank = F.zeroifnull("award_src_row").alias("rank")
+        return materialize(with_award_ids(pairs, time_ids, award_ids).select("artist_primary", rank, *_REFERENCES), "ids")
+
+    sides = run_together(tracks.sparkSession, numbered_tracks, references)
+    facts = fan_out_join(*sides, ["artist_primary"], "track_id", "rank")
+    return facts.withColumn("fact_id", F.col("first_fact_id") + F.col("rank")).select(*schemas.FACT_MUSIC.names)
 
 
 def facts_with_new_dimensions(tracks: DataFrame, awards: DataFrame) -> DataFrame:
@@ -129,6 +144,12 @@ def described_facts(star: Star) -> DataFrame:
     )
 
 
+def _ranked_per_artist(awards: DataFrame) -> DataFrame:
+    """The clean awards with ``src_row`` counting from 0 for each artist, however many awards one artist has."""
+    ranked = running_total(awards.withColumn("entries", F.lit(1)), "artist_key", "src_row", "entries")
+    return ranked.withColumn("src_row", F.col("before"))
+
+
 def _lead_spellings(artist_ids: DataFrame) -> DataFrame:
     """Undo :func:`artist_name`. The placeholder also stands for the empty name, which has a match key of its own."""
     name = F.col("artist_name")

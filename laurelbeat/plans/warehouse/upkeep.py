@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from laurelbeat.functions.numbers import nan_to_null
 from laurelbeat.functions.text import normalize_key
@@ -14,9 +17,9 @@ from laurelbeat.operators.reshape import union_all
 from laurelbeat.plans.etl.cleaning import fill_listings
 from laurelbeat.plans.etl.merging import award_side
 from laurelbeat.plans.warehouse import star
-from laurelbeat.schemas import AWARD_KEY, DIM_TRACK, FACT_MUSIC, FEATURES, STAR_SCHEMAS
+from laurelbeat.schemas import AWARD_KEY, DIM_TRACK, FACT_MUSIC, FEATURES, STAR_DEFAULTS, STAR_SCHEMAS
 from laurelbeat.session import run_together
-from laurelbeat.sources.scratch import materialize
+from laurelbeat.sources.scratch import materialize, materialize_together
 from laurelbeat.sources.warehouse import Warehouse
 
 QUARANTINED_UPDATES = "quarantined_updates"
@@ -27,12 +30,6 @@ def track_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     ``changed_columns`` names the differing columns of a changed track. Null and NaN count as the same missing value.
     """
-
-    def value(side: str, column: str) -> Column:
-        return nan_to_null(f"{side}.{column}") if column in FEATURES else F.col(f"{side}.{column}")
-
-    attributes = sorted(DIM_TRACK.names[1:])
-    differing = F.concat_ws(",", *(F.when(~value("old", c).eqNullSafe(value("new", c)), c) for c in attributes))
     old_id, new_id = F.col("old.track_id"), F.col("new.track_id")
     change = F.when(old_id.isNull(), "added").when(new_id.isNull(), "removed").otherwise("changed")
     return (
@@ -41,7 +38,7 @@ def track_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .select(
             F.coalesce(old_id, new_id).alias("track_id"),
             change.alias("change"),
-            F.when(old_id == new_id, differing).alias("changed_columns"),
+            F.when(old_id == new_id, _changed_columns()).alias("changed_columns"),
         )
         .where(~F.col("changed_columns").eqNullSafe(""))
     )
@@ -52,28 +49,46 @@ def upsert_tracks(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
     Returns the stored dimension, with the ``action`` that each row met: 'inserted', 'updated' or 'unchanged'.
     """
-    spark, stored = warehouse.spark, warehouse.read("dim_track")
-    latest = first_per_key(updates, ["track_id"], [F.desc_nulls_last("observed_at"), F.desc("update_id")])
-    readings = materialize(star.dim_track(fill_listings(latest)), "readings")
-    action = F.when(F.col("change") == "added", "inserted").otherwise("updated")
-    actions = track_changes(stored.join(readings, "track_id", "semi"), readings).select(
-        "track_id", action.alias("action")
-    )
-    tables = {
-        "dim_track": stored.join(readings, "track_id", "anti").unionByName(readings),
-        QUARANTINED_UPDATES: updates.where(~star.has_storable_id()),
-    }
-    actions, _ = run_together(spark, lambda: materialize(actions, "actions"), lambda: warehouse.replace(tables))
+    revision = _Revision(warehouse)
+    actions = _merge_readings(revision, _latest_listings(updates), updates)
+    revision.publish()
     return warehouse.read("dim_track").join(actions, "track_id", "left").fillna({"action": "unchanged"})
 
 
+def apply_feed(warehouse: Warehouse, updates: DataFrame, awards: DataFrame) -> DataFrame:
+    """Bring all five tables up to date from a feed of readings, in one publication.
+
+    Each track's latest reading is merged as by :func:`upsert_tracks`, and the track's facts are made anew from it and
+    the clean ``awards``. Missing artists, years and awards are appended. Returns all stored facts with the values they
+    refer to; ``old_fact_id`` is null for the new ones.
+    """
+    revision, spark = _Revision(warehouse), warehouse.spark
+    tracks, awards = materialize_together(tracks=_latest_listings(updates), awards=awards)
+    names, matched = star.artist_names(tracks), star.matched_awards(tracks, awards)
+    _, artists, times, dim_award, last_fact_id = run_together(
+        spark,
+        lambda: _merge_readings(revision, tracks, updates),
+        lambda: _extended(revision, "dim_artist", names),
+        lambda: _extended(revision, "dim_time", star.award_years(matched)),
+        lambda: _extended(revision, "dim_award", star.award_keys(matched)),
+        lambda: _last_id(warehouse, "fact_id"),
+    )
+    listed = tracks.withColumnRenamed("update_id", "src_row")
+    added = star.fact_music(listed, awards, artists.join(names, "artist_name"), times, dim_award, last_fact_id + 1)
+    facts = lookup(warehouse.read("fact_music"), tracks.select("track_id", "update_id"), "track_id")
+    revision.change("fact_music", added, facts, F.col("update_id").isNotNull())
+    revision.publish()
+    described = star.described_facts(warehouse.star())
+    return described.select(_old_fact_id(last_fact_id), *described.columns[1:])
+
+
 def extend_dimension(warehouse: Warehouse, name: str, members: DataFrame) -> DataFrame:
-    """Append the distinct ``members`` that a dimension lacks, numbered in sort order after every id in use.
+    """Append the distinct ``members`` that a dimension lacks, numbered in sort order after its greatest id.
 
     Returns the stored dimension, with ``is_new`` true for the appended rows.
     """
     id_column = STAR_SCHEMAS[name].names[0]
-    last_id = _last_id(warehouse, id_column)
+    last_id = _last_id(warehouse, id_column, [name])
     warehouse.append(name, _absent_members(warehouse, name, members, last_id))
     return warehouse.read(name).withColumn("is_new", F.col(id_column) > last_id)
 
@@ -85,40 +100,111 @@ def backfill_awards(warehouse: Warehouse, awards: DataFrame) -> DataFrame:
     award in the dimension counts as applied. Returns all stored facts with the values they refer to; ``old_fact_id``
     is null for the added ones.
     """
-    spark, facts = warehouse.spark, warehouse.read("fact_music")
     known = warehouse.read("dim_award").select(*AWARD_KEY).distinct().withColumnRenamed("category", "award_category")
     new_awards = materialize(lookup(award_side(awards), known, known.columns, "anti"), "new-awards")
     gainers = materialize(_loaded_tracks(warehouse, new_awards.select("artist_key").distinct()), "gaining-tracks")
-    applied = lookup(new_awards, gainers.select("artist_key").distinct(), "artist_key", "semi")
+    last_fact_id = _last_id(warehouse, "fact_id")
+    if not gainers.isEmpty():
+        _add_award_facts(warehouse, new_awards, gainers, last_fact_id + 1)
+    return star.with_award_values(*map(warehouse.read, ("fact_music", "dim_time", "dim_award"))).select(
+        _old_fact_id(last_fact_id), "artist_id", "track_id", "popularity", "year", *AWARD_KEY, *STAR_DEFAULTS
+    )
 
-    times, dim_award, last_fact_id = run_together(
-        spark,
-        lambda: _draft_extended(warehouse, "dim_time", star.award_years(applied)),
-        lambda: _draft_extended(warehouse, "dim_award", star.award_keys(applied)),
-        lambda: _last_id(warehouse, "fact_id"),
+
+class _Revision:
+    """Changes to several tables, each written as cheaply as it allows, and then published in one step."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.warehouse = warehouse
+        self._drafts: dict[str, StructType] = {}
+        self._appended: list[str] = []
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Write a table anew."""
+        self._drafts[name] = self.warehouse.write_draft(name, rows).schema
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Write only the new rows, if there are any."""
+        if not rows.isEmpty():
+            self.warehouse.write_addition(name, rows)
+            self._appended.append(name)
+
+    def change(self, name: str, added: DataFrame, stored: DataFrame, is_superseded: Column) -> None:
+        """Add rows and drop superseded ones. The table is rewritten only if it has such rows."""
+        if stored.where(is_superseded).isEmpty():
+            self.append(name, added)
+        else:
+            self.replace(name, stored.where(~is_superseded).select(*added.columns).union(added))
+
+    def publish(self) -> None:
+        """Show readers all the changes, if there are any."""
+        if self._drafts or self._appended:
+            self.warehouse.publish(self._drafts, self._appended)
+
+
+def _latest_listings(updates: DataFrame) -> DataFrame:
+    order = [F.desc_nulls_last("observed_at"), F.desc("update_id")]
+    return fill_listings(first_per_key(updates.where(star.has_storable_id()), ["track_id"], order))
+
+
+def _merge_readings(revision: _Revision, tracks: DataFrame, updates: DataFrame) -> DataFrame:
+    """Write the track dimension and the quarantine, and return the ``action`` of each track that differs.
+
+    One join compares the readings with the dimension. All else meets only the differences, which are mostly few.
+    """
+    stored = revision.warehouse.read("dim_track")
+    old, new = F.struct("old.*"), F.struct("new.*")
+    compared = star.dim_track(tracks).alias("new").join(stored.alias("old"), old["track_id"] == new["track_id"], "left")
+    action = F.when(old["track_id"].isNull(), "inserted").when(_changed_columns() != "", "updated")
+    differences, _ = run_together(
+        tracks.sparkSession,
+        lambda: materialize(compared.where(old != new).select("new.*", action.alias("action")), "differences"),
+        lambda: revision.replace(QUARANTINED_UPDATES, updates.where(~star.has_storable_id())),
     )
-    entries = star.with_award_ids(applied, _one_id_per_key(times), _one_id_per_key(dim_award))
-    entries = materialize(entries.drop(*AWARD_KEY), "award-ids")
+    rows = differences.drop("action")
+    if differences.where(~F.col("action").eqNullSafe("inserted")).isEmpty():
+        revision.append("dim_track", rows)
+    else:
+        revision.replace("dim_track", stored.join(rows, "track_id", "anti").unionByName(rows))
+    return differences.select("track_id", "action")
+
+
+def _changed_columns() -> Column:
+    """The names of the columns in which the tracks ``old`` and ``new`` differ, NaN being equal to null."""
+
+    def value(side: str, column: str) -> Column:
+        return nan_to_null(f"{side}.{column}") if column in FEATURES else F.col(f"{side}.{column}")
+
+    attributes = sorted(DIM_TRACK.names[1:])
+    return F.concat_ws(",", *(F.when(~value("old", name).eqNullSafe(value("new", name)), name) for name in attributes))
+
+
+def _add_award_facts(warehouse: Warehouse, new_awards: DataFrame, gainers: DataFrame, first_id: int) -> None:
+    revision = _Revision(warehouse)
+    applied = lookup(new_awards, gainers.select("artist_key").distinct(), "artist_key", "semi")
+    times, dim_award = run_together(
+        warehouse.spark,
+        lambda: _extended(revision, "dim_time", star.award_years(applied)),
+        lambda: _extended(revision, "dim_award", star.award_keys(applied)),
+    )
+    entries = materialize(star.with_award_ids(applied, times, dim_award).drop(*AWARD_KEY), "award-ids")
     added = fan_out_join(gainers, entries, ["artist_key"], "track_id", "award_src_row")
     added = added.select("award_src_row", *FACT_MUSIC.names[1:])
-    numbered = number_rows(added, ["artist_id", "track_id", "award_src_row"], "fact_id", last_fact_id + 1)
+    numbered = number_rows(added, ["artist_id", "track_id", "award_src_row"], "fact_id", first_id)
 
     gaining_artists = gainers.select("artist_id", F.lit(True).alias("gains")).distinct()
+    facts = lookup(warehouse.read("fact_music"), gaining_artists, "artist_id")
     is_superseded = F.col("gains").isNotNull() & F.col("track_id").isNotNull() & F.col("award_id").isNull()
-    kept = lookup(facts, gaining_artists, "artist_id").where(~is_superseded).drop("gains")
-    warehouse.write_draft("fact_music", kept.unionByName(numbered.drop("award_src_row")))
-    warehouse.publish({name: STAR_SCHEMAS[name] for name in ("dim_time", "dim_award", "fact_music")})
+    revision.change("fact_music", numbered.drop("award_src_row"), facts, is_superseded)
+    revision.publish()
 
-    old_fact_id = F.when(F.col("fact_id") <= last_fact_id, F.col("fact_id")).alias("old_fact_id")
-    return star.with_award_values(*map(warehouse.read, ("fact_music", "dim_time", "dim_award"))).select(
-        old_fact_id, "artist_id", "track_id", "popularity", "year", *AWARD_KEY, "is_winner", "is_nominated"
-    )
+
+def _old_fact_id(last_fact_id: int) -> Column:
+    return F.when(F.col("fact_id") <= last_fact_id, F.col("fact_id")).alias("old_fact_id")
 
 
-def _last_id(warehouse: Warehouse, id_column: str) -> int:
-    """The greatest id that is held or referred to, so that a new row never revives a dangling reference."""
-    holders = (name for name in warehouse.names if name in STAR_SCHEMAS and id_column in STAR_SCHEMAS[name].names)
-    ids = union_all(warehouse.read(name).select(id_column) for name in holders)
+def _last_id(warehouse: Warehouse, id_column: str, tables: Sequence[str] = ("fact_music",)) -> int:
+    ids = union_all(warehouse.read(name).select(id_column) for name in tables)
     return ids.agg(F.coalesce(F.max(id_column), F.lit(0))).first()[0]
 
 
@@ -128,10 +214,15 @@ def _absent_members(warehouse: Warehouse, name: str, members: DataFrame, last_id
     return number_rows(absent, key, id_column, last_id + 1)
 
 
-def _draft_extended(warehouse: Warehouse, name: str, members: DataFrame) -> DataFrame:
-    stored = warehouse.read(name)
-    added = _absent_members(warehouse, name, members, _last_id(warehouse, stored.columns[0]))
-    return warehouse.write_draft(name, stored.unionByName(added))
+def _extended(revision: _Revision, name: str, members: DataFrame) -> DataFrame:
+    """Append a dimension's absent members, and return the lowest id of every member, old or new.
+
+    New ids also exceed those that the facts refer to, so that a new row never revives a dangling reference.
+    """
+    warehouse, id_column = revision.warehouse, STAR_SCHEMAS[name].names[0]
+    added = _absent_members(warehouse, name, members, _last_id(warehouse, id_column, [name, "fact_music"]))
+    revision.append(name, added)
+    return _one_id_per_key(warehouse.read(name).unionByName(added))
 
 
 def _one_id_per_key(dimension: DataFrame) -> DataFrame:

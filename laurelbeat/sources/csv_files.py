@@ -3,8 +3,8 @@
 The readers return *records*: every field as text, plus
 
 - ``file_name``, the file that held the record;
-- ``refused_record``, the record's text if it has more fields than declared, else null;
-- ``file_order`` (batch reads only), which sorts the records of a file as they stood in it.
+- ``refused_record``, the record's text if it has more fields than its file should, else null;
+- ``file_order``, which sorts the records of a file as they stood in it.
 
 Headers and blank records are skipped, and short records are padded with nulls. A file may also be delivered as a
 folder ``file_name=<name>`` of headed parts, which count as one file in the order of their paths.
@@ -13,65 +13,113 @@ folder ``file_name=<name>`` of headed parts, which count as one file in the orde
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import count
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from laurelbeat.sources.csv_lines import join_lines
+from laurelbeat.operators.joins import lookup
+from laurelbeat.operators.ranking import first_per_key
+from laurelbeat.sources.csv_lines import VALUE, join_lines, read_lines
+from laurelbeat.sources.scratch import materialize
 
-# Quoted line breaks keep Spark's CSV reader from splitting a file. Larger files than this are split by their lines.
-MAX_WHOLE_FILE_BYTES = 1 << 30
 RECORDS_PER_FILE = 1_000_000
 
+# Files whose headers name more fields than this between them are taken to have no headers.
+MAX_FIELDS = 10_000
+
+# The name given to a first field that has none, or the name that pandas makes up for it.
+INDEX_FIELD = "src_row"
+_UNNAMED_INDEX = "Unnamed: 0"
+
 _DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
-_WHOLE_FILES = {**_DIALECT, "header": "true", "multiLine": "true", "recursiveFileLookup": "true"}
 
-# Spark puts the text of every record with too few or too many fields in this column.
-_UNEVEN = "_uneven_record"
-_KEEP_UNEVEN = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNEVEN}
 
-# What a first field without a name is called by Spark, and in files that pandas has read and written again.
-_UNNAMED_INDEX = ("_c0", "Unnamed: 0")
+def read_records(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
+    """The records of all files in a folder, with declared ``fields``. A file's first record is skipped, blank or not."""
+    return records_of_lines(read_lines(spark.read, folder), fields)
+
+
+def records_of_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """:func:`read_records` for the lines of whole files, such as one batch of a stream."""
+    texts = join_lines(lines).where(~F.col("is_first") & is_filled(F.col("text")))
+    values = (F.col("values")[place].alias(name) for place, name in enumerate(fields))
+    return _as_records(_with_values(texts, len(fields)), values, F.lit(len(fields)))
 
 
-def header_fields(spark: SparkSession, folder: str) -> list[str]:
-    """The field names in the header of one of a folder's files; none if it has no files.
+class HeadedFiles:
+    """The files of a folder, each read by its own header, which is its first record that is not blank.
 
-    An unnamed first field is the row index ``src_row``. Dots and backticks, which Spark reads as syntax, become ``_``.
+    ``fields`` lists the names in all headers, roughly in their order there. Names compare exactly. A name's second
+    and third use in a header are ``name.1`` and ``name.2``. An unnamed first field is the row index
+    :data:`INDEX_FIELD`; other unnamed fields cannot be read.
     """
-    if spark.read.text(folder, recursiveFileLookup=True).isEmpty():
-        return []
-    names = spark.read.options(**_WHOLE_FILES).csv(folder).columns
-    return ["src_row" if name in _UNNAMED_INDEX else re.sub("[.`]", "_", name) for name in names]
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._texts = materialize(join_lines(read_lines(spark.read, folder)).where(is_filled(F.col("text"))), "records")
+        headers = materialize(first_per_key(self._texts, ["path"], ["file_order"]), "headers")
+        self._widest = headers.agg(F.max(_field_count())).first()[0] or 1
+        self._headers = _with_values(headers, self._widest).select(
+            "path", F.col("file_order").alias("header_order"), _field_count().alias("width"), _names().alias("names")
+        )
+        uses = self._headers.select(F.posexplode("names").alias("place", "name")).dropna()
+        names = uses.groupBy("name").agg(F.avg("place").alias("place")).orderBy("place", "name").take(MAX_FIELDS + 1)
+        if len(names) > MAX_FIELDS:
+            raise ValueError(f"The first records of the files in {folder} hold over {MAX_FIELDS} different names.")
+        self.fields = [name for name, _ in names]
+
+    def lacking(self, required: Sequence[str]) -> DataFrame:
+        """The ``file_name`` and the ``missing_fields`` of every file that lacks a required field."""
+        files = self._headers.select(_file_name(), _missing(required).alias("missing_fields"))
+        return files.where(F.size("missing_fields") > 0).distinct()
+
+    def records(self, columns: Mapping[str, str], required: Sequence[str] = ()) -> DataFrame:
+        """The records of the files that have all ``required`` fields. ``columns`` names a column for each wanted field.
+
+        A field that a file lacks is null.
+        """
+        places = F.array(*(F.nullif(F.array_position("names", field), F.lit(0)) for field in columns)).cast("array<int>")
+        layouts = self._headers.where(F.size(_missing(required)) == 0).withColumn("places", places).drop("names")
+        texts = lookup(self._texts, layouts, "path", "inner").where(F.col("file_order") != F.col("header_order"))
+        values = (
+            F.element_at("values", F.col("places")[number]).alias(name) for number, name in enumerate(columns.values())
+        )
+        return _as_records(_with_values(texts, self._widest), values, F.col("width"))
+
+
+def column_names(fields: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
+    """A name that Spark can work with for each field; :func:`write_csv` turns it back into the field's name.
+
+    Dots and backticks, which Spark reads as syntax, are percent-encoded. A name that another one equals but for case
+    is numbered like a repeat.
+    """
+    names, used = {}, {name.lower() for name in ("file_name", "refused_record", "file_order", *taken)}
+    for field in fields:
+        variants = (f"{field}.{number}" if number else field for number in count())
+        encoded = (re.sub(r"[%.`*]|^_", lambda sign: f"%{ord(sign[0]):X}", variant) for variant in variants)
+        names[field] = next(name for name in encoded if name.lower() not in used)
+        used.add(names[field].lower())
+    return names
 
-def read_records(
-    spark: SparkSession, folder: str, fields: Sequence[str], max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The records of all files in a folder."""
-    is_large = F.col("_metadata.file_size") > max_whole_file_bytes
-    whole_files = spark.read.schema(_text_schema(fields)).options(**_WHOLE_FILES, **_KEEP_UNEVEN).csv(folder)
-    parsed = whole_files.where(~is_large).select("*", *_position())
 
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    if not lines.isEmpty():
-        parsed = parsed.unionByName(_parse_lines(lines.select("value", *_position()), fields))
-    return _as_records(parsed, fields, F.struct("_path", "_block", "_row").alias("file_order"))
+def field_name(column: str) -> str:
+    """The name under which a column is written."""
+    return unquote(column)
 
 
-def stream_records(spark: SparkSession, folder: str, fields: Sequence[str], max_batch_bytes: int) -> DataFrame:
-    """The records of the files that arrive in a folder, as a stream. Large files should arrive in parts."""
-    reader = spark.readStream.schema(_text_schema(fields)).option("maxBytesPerTrigger", max_batch_bytes)
-    parsed = reader.options(**_WHOLE_FILES, **_KEEP_UNEVEN, maxFileAge="36500d").csv(folder)
-    return _as_records(parsed.withColumn("_path", F.col("_metadata.file_path")), fields)
+def is_filled(text: Column) -> Column:
+    """Whether a record holds more than spaces and tabs."""
+    return text.rlike(r"[^ \t]")
 
 
 def write_csv(rows: DataFrame, folder: str) -> int:
     """Replace a folder of CSV files and return the row count. Null and empty text are both written as nothing."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").options(
+    named = rows.observe(written, F.count("*").alias("rows")).toDF(*map(field_name, rows.columns))
+    named.write.mode("overwrite").options(
         **_DIALECT,
         header=True,
         lineSep="\n",
@@ -85,45 +133,51 @@ def write_csv(rows: DataFrame, folder: str) -> int:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote. Only empty values are null, and a damaged record is an error."""
-    return spark.read.schema(schema).options(**_WHOLE_FILES, mode="FAILFAST").csv(folder)
+    reader = spark.read.schema(schema).options(**_DIALECT, header=True, multiLine=True, recursiveFileLookup=True)
+    return reader.csv(folder, mode="FAILFAST")
+
+
+def _with_values(texts: DataFrame, width: int) -> DataFrame:
+    """Add the first ``width`` fields of each record as the array ``values``. A generator keeps it to one parse."""
+    places = [f"_{place}" for place in range(width)]
+    parsed = F.from_csv("text", ", ".join(f"{place} string" for place in places), _DIALECT)
+    return texts.select("*", F.inline(F.array(parsed))).withColumn("values", F.array(*places)).drop(*places)
 
 
-def _text_schema(fields: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*fields, _UNEVEN)])
+def _field_count() -> Column:
+    return F.length(F.regexp_replace("text", rf'{VALUE}|(?s)".*', "")) + 1
 
 
-def _position() -> list[Column]:
-    return [
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-    ]
+def _names() -> Column:
+    """The names that a header's ``values`` give to its fields."""
 
+    def name(value: Column, place: Column) -> Column:
+        earlier = F.size(F.filter(F.slice("values", 1, place), lambda other: other == value))
+        is_index = (place == 0) & (value.isNull() | (value == _UNNAMED_INDEX))
+        return F.when(is_index, INDEX_FIELD).when(earlier > 0, F.concat(value, F.lit("."), earlier)).otherwise(value)
 
-def _as_records(parsed: DataFrame, fields: Sequence[str], *extra: Column) -> DataFrame:
-    uneven = F.col(_UNEVEN)
-    separators = F.length(F.regexp_replace(uneven, r'"(?:[^"]++|"")*+"[^,]*+|[^,]++', ""))
-    refused = F.when(separators >= len(fields), F.btrim(uneven, F.lit("\r\n")))
-    # Spark refuses a scan of the uneven text alone, as counting the records would be, so a field is looked at too.
-    is_filled = uneven.isNull() | F.concat_ws("", uneven, fields[0]).rlike(r"[^ \t\r\n]")
-    return parsed.where(is_filled).select(
-        _file_name(F.col("_path")).alias("file_name"), *fields, refused.alias("refused_record"), *extra
-    )
+    return F.transform("values", name)
 
 
-def _file_name(uri: Column) -> Column:
+def _missing(required: Sequence[str]) -> Column:
+    return F.array_except(F.lit(list(required)).cast("array<string>"), "names")
+
+
+def _as_records(parsed: DataFrame, values: Iterable[Column], width: Column) -> DataFrame:
+    text = F.col("text")
+    may_have_surplus = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) >= width
+    refused = F.when(may_have_surplus & (_field_count() > width), text)
+    return parsed.select(_file_name(), *values, refused.alias("refused_record"), "file_order")
+
+
+def _file_name() -> Column:
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
+    uri = F.col("path")
     parts_folder = F.substring_index(F.substring_index(uri, "/file_name=", -1), "/", 1)
     return (
         F.when(~uri.contains("/file_name="), unescape(F.substring_index(uri, "/", -1)))
         .when(parts_folder == "__HIVE_DEFAULT_PARTITION__", "")
         .otherwise(unescape(unescape(parts_folder)))
-    )
-
-
-def _parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    text = F.rtrim("value", F.lit("\r"))
-    parsed = F.from_csv(text, _text_schema(fields).toDDL(), {**_DIALECT, **_KEEP_UNEVEN})
-    return join_lines(lines).where(text != "").select(F.inline(F.array(parsed)), "_path", "_block", "_row")
+    ).alias("file_name")

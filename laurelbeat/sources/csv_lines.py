@@ -1,52 +1,83 @@
-"""Finding the records of CSV files that were read as lines, in blocks spread over many tasks.
+"""From the lines of CSV files to their records. Files of every size, read at once or as a stream, go this one way.
 
-A line starts a record unless a quoted value is open before it. That depends on all earlier lines, but no task has to
-see them all: a line, and likewise a whole block, is summed up by two flags. ``_opens`` says whether a value is open
-after it if none was before, and ``_stays_open`` says the same if one was.
+Spark's CSV reader cannot split a file that has quoted line breaks, and guesses the line ending from the first line. So
+files are read as lines, in blocks spread over many tasks, and a window joins the lines that belong to one record.
+
+A record ends at a line feed, a carriage return or both, unless a quoted value is open. That depends on all earlier
+lines, but no task has to see them all: a line, and likewise a whole block, is summed up by two flags. ``_opens`` says
+whether a value is open after it if none was before, and ``_stays_open`` says the same if one was.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from laurelbeat.operators.joins import lookup
 
 # Only a quote at the start of a value opens it, and text after the closing quote still belongs to the value. A stray
 # inch mark thus does no harm, and a quote that was never closed is ended by the next one.
-_REST_OF_QUOTED = r'(?:[^"]++|"")*+"[^,]*+'
-_VALUE = rf'(?:"{_REST_OF_QUOTED}|(?!")[^,]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_REST_OF_QUOTED = rf'{_QUOTED_TEXT}"[^,\r]*+'
+VALUE = rf'(?:"{_REST_OF_QUOTED}|(?!")[^,\r]*+)'
+_FURTHER_VALUES = rf"(?:[,\r]{VALUE})*+\z"
+_LAST_VALUE = rf'(?:{VALUE}|"{_QUOTED_TEXT})'
+_RECORD = rf"(?!\z)((?:{VALUE},)*+{_LAST_VALUE})\r?"
 
 _BLOCK = ("_path", "_block")
 
 
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of all files in a folder, with their files and blocks. A file's byte-order mark is left out."""
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        "value",
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_size").alias("_file_size"),
+    )
+
+
 def join_lines(lines: DataFrame) -> DataFrame:
-    """Turn (``_path``, ``_block``, ``_row``, ``value``) lines into records like them, without each file's first."""
+    """Each record's ``text``, its file's ``path``, its ``file_order`` within the file, and whether it ``is_first``."""
     value, in_block = F.col("value"), Window.partitionBy(*_BLOCK).orderBy("_row")
-    has_quote = value.contains('"')
     flagged = lines.withColumns(
         {
-            "_opens": has_quote & ~value.rlike(rf"\A{_VALUE}(?:,{_VALUE})*+\z"),
-            "_stays_open": ~has_quote | ~value.rlike(rf"\A{_REST_OF_QUOTED}(?:,{_VALUE})*+\z"),
+            "_row": F.monotonically_increasing_id(),
+            "_opens": value.contains('"') & ~value.rlike(rf"\A{VALUE}{_FURTHER_VALUES}"),
+            "_stays_open": ~value.contains('"') | ~value.rlike(rf"\A{_REST_OF_QUOTED}{_FURTHER_VALUES}"),
         }
     )
     since_block_start = _accumulate(flagged, in_block)
-    before_line = {
-        "_opened": F.lag("_opens", 1, False).over(in_block),
-        "_stayed_open": F.lag("_stays_open", 1, True).over(in_block),
-        "_is_header": (F.col("_block") == 0) & (F.row_number().over(in_block) == 1),
-    }
-    placed = lookup(since_block_start.withColumns(before_line), _block_starts(since_block_start), _BLOCK, "inner")
-    pieces = placed.selectExpr(
-        *lines.columns,
-        "_is_header",
-        "NOT if(_starts_open, _stayed_open, _opened) AS _starts",
-        "NOT if(_starts_open, _stays_open, _opens) AS _ends",
+    placed = since_block_start.withColumns(
+        {
+            "_opened": F.lag("_opens", 1, False).over(in_block),
+            "_stayed_open": F.lag("_stays_open", 1, True).over(in_block),
+            "_is_first": (F.col("_block") == 0) & (F.row_number().over(in_block) == 1),
+        }
+    )
+    if _may_be_split(lines):
+        joined = _join_within_blocks(lookup(placed, _block_starts(since_block_start), _BLOCK, "inner"))
+        # A block leaves at most two pieces to be joined within the file.
+        is_whole = F.col("_starts") & F.col("_ends")
+        joined = joined.where(is_whole).unionByName(_join_pieces(joined.where(~is_whole), "_path"))
+    else:
+        joined = _join_within_blocks(placed.withColumn("_starts_open", F.lit(False)))
+
+    texts = F.when(value.contains("\r"), F.regexp_extract_all(value, F.lit(_RECORD))).otherwise(F.array(value))
+    return joined.select("*", F.posexplode(texts).alias("_part", "text")).select(
+        "text",
+        F.col("_path").alias("path"),
+        F.struct("_path", "_block", "_row", "_part").alias("file_order"),
+        (F.col("_is_first") & (F.col("_part") == 0)).alias("is_first"),
     )
-    # Pieces are joined within their block first, which leaves at most two per block to be joined within the file.
-    is_whole = F.col("_starts") & F.col("_ends")
-    rejoined = _join_pieces(_join_pieces(pieces.where(~is_whole), F.col("_block")), F.when(is_whole, F.col("_block")))
-    return pieces.where(is_whole).unionByName(rejoined).where(~F.col("_is_header")).select(*lines.columns)
+
+
+def _may_be_split(lines: DataFrame) -> bool:
+    """Whether any file is large enough for Spark to read it in several blocks. If not, nothing crosses a block's end."""
+    settings = lines.sparkSession._jsparkSession.sessionState().conf()
+    smallest_block = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+    return not lines.where(F.col("_file_size") > smallest_block).isEmpty()
 
 
 def _accumulate(flagged: DataFrame, order: WindowSpec) -> DataFrame:
@@ -70,18 +101,32 @@ def _block_starts(since_block_start: DataFrame) -> DataFrame:
     return blocks.select(*_BLOCK, F.lag("_opens", 1, False).over(in_file).alias("_starts_open"))
 
 
-def _join_pieces(pieces: DataFrame, stretch: Column) -> DataFrame:
+def _join_within_blocks(placed: DataFrame) -> DataFrame:
+    pieces = placed.selectExpr(
+        "*",
+        "NOT if(_starts_open, _stayed_open, _opened) AS _starts",
+        "NOT if(_starts_open, _stays_open, _opens) AS _ends",
+    )
+    return _join_pieces(pieces, *_BLOCK)
+
+
+def _join_pieces(pieces: DataFrame, *stretch: str) -> DataFrame:
     """Join the consecutive pieces of a record that lie in the same ``stretch`` of their file."""
-    in_stretch = Window.partitionBy("_path", "_stretch").orderBy("_block", "_row")
-    in_order = F.sort_array(F.collect_list(F.struct("_block", "_row", "value")))
+    so_far = Window.partitionBy(*stretch).orderBy(*(name for name in ("_block", "_row") if name not in stretch))
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flags = ("_is_first", "_starts", "_ends")
     return (
-        pieces.withColumn("_stretch", stretch)
-        .withColumn("_record_no", F.count_if("_starts").over(in_stretch))
-        .groupBy("_path", "_stretch", "_record_no")
+        pieces.withColumn("_record_no", F.count_if("_starts").over(so_far))
+        .groupBy(*stretch, "_record_no")
         .agg(
-            *(in_order[0][name].alias(name) for name in ("_block", "_row")),
-            F.array_join(in_order["value"], "\n").alias("value"),
-            *(F.bool_or(flag).alias(flag) for flag in ("_is_header", "_starts", "_ends")),
+            F.sort_array(F.collect_list(F.struct("_block", "_row", "value"))).alias("_pieces"),
+            *(F.bool_or(flag).alias(flag) for flag in flags),
+        )
+        .selectExpr(
+            "_path",
+            "_pieces[0]._block AS _block",
+            "_pieces[0]._row AS _row",
+            r"array_join(_pieces.value, '\n') AS value",
+            *flags,
         )
-        .select(*pieces.columns)
     )

@@ -7,26 +7,30 @@ from pyspark.sql import functions as F
 
 from laurelbeat.operators.joins import lookup
 from laurelbeat.session import shuffle_partitions
-from laurelbeat.sources.csv_files import RECORDS_PER_FILE
+from laurelbeat.sources.csv_files import RECORDS_PER_FILE, is_filled
 from laurelbeat.sources.scratch import materialize, scratch_folder
 
 # Parts smaller than this would cost more to open than to read.
 MIN_PART_RECORDS = 10_000
 
 
-def restore_delivery(records: DataFrame, folder: str | None = None, part_records: int | None = None) -> str:
+def restore_delivery(
+    records: DataFrame, folder: str | None = None, part_records: int | None = None, by_header: bool = False
+) -> str:
     """Write (``line_id``, ``file_name``, ``line``) rows as CSV files into a new folder, and return the folder.
 
     Each file lies under ``file_name=<name>``, where the CSV readers find its name. A file of more than
     ``part_records`` records, by default one task's share, is cut into parts that repeat its header, so that no single
-    task writes or reads it.
+    task writes or reads it. The header is the first record or, for files to be read ``by_header``, the first one that
+    is not blank.
     """
     spark = records.sparkSession
     folder = folder or scratch_folder(spark, "delivery")
     sizes = records.groupBy("file_name").count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
     part_records = part_records or min(max(total // shuffle_partitions(spark), MIN_PART_RECORDS), RECORDS_PER_FILE)
-    parts = _in_parts(records, part_records) if largest > part_records else records.withColumn("part", F.lit(0))
+    is_cut = largest > part_records
+    parts = _in_parts(records, part_records, by_header) if is_cut else records.withColumn("part", F.lit(0))
     (
         parts.withColumn("part", F.lpad(F.col("part").cast("string"), 19, "0"))
         .repartition("file_name", "part")
@@ -39,18 +43,19 @@ def restore_delivery(records: DataFrame, folder: str | None = None, part_records
     return folder
 
 
-def _in_parts(records: DataFrame, part_records: int) -> DataFrame:
+def _in_parts(records: DataFrame, part_records: int, by_header: bool) -> DataFrame:
     """The records with their ``part``, a stretch of ``part_records`` line ids, and a header for each later part."""
+    may_be_header = is_filled(F.btrim("line", F.lit("\ufeff\r"))) if by_header else F.lit(True)
     large_files = (
         records.groupBy("file_name")
-        .agg(F.min(F.struct("line_id", "line")).alias("header"), F.count("*").alias("records"))
+        .agg(F.min(F.when(may_be_header, F.struct("line_id", "line"))).alias("header"), F.count("*").alias("records"))
         .where(F.col("records") > part_records)
     )
 
     def stretch(line_id: str) -> Column:
         return F.call_function("div", F.col(line_id), F.lit(part_records))
 
-    part_no = F.coalesce(stretch("line_id") - stretch("header.line_id"), F.lit(0))
+    part_no = F.greatest(stretch("line_id") - stretch("header.line_id"), F.lit(0))
     placed = lookup(records, materialize(large_files, "large-files"), "file_name").withColumn("part", part_no)
     repeated_headers = placed.where(part_no > 0).select("file_name", "part", "header.*").distinct()
     return placed.select(*repeated_headers.columns).unionByName(repeated_headers)

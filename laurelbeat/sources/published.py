@@ -3,11 +3,12 @@
 Overwriting tables one by one would let a reader, or a crash, pair new dimensions with old facts. Each table therefore
 has two folders. Writers fill the one that is not in use, then add one journal entry that names the folders to read.
 A reader keeps a consistent view during the following publication; storage never exceeds two copies.
+Rows to be appended are written to a hidden subfolder of the one in use, which the next entry names likewise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,7 +44,12 @@ class PublishedTables:
 
     def read(self, name: str) -> DataFrame:
         """A published table."""
-        return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(self.path(name))
+        reader = self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"]))
+        return reader.parquet(self.path(name), *(self._addition_path(name, no) for no in range(self.additions(name))))
+
+    def additions(self, name: str) -> int:
+        """How often rows have been appended to a table since it was last replaced."""
+        return self._tables[name].get("additions", 0)
 
     def write_draft(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the next content of a table, unseen by readers, and return it as stored."""
@@ -51,12 +57,19 @@ class PublishedTables:
         rows.write.mode("overwrite").parquet(self.draft_path(name))
         return self.spark.read.schema(rows.schema).parquet(self.draft_path(name))
 
-    def publish(self, drafts: Mapping[str, StructType], keep_others: bool = True) -> None:
-        """Switch readers to the drafts of the named tables, all in one step."""
-        switched = {
-            name: {"side": self._spare_side(name), "schema": schema.jsonValue()} for name, schema in drafts.items()
-        }
-        tables = {**self._tables, **switched} if keep_others else switched
+    def write_addition(self, name: str, rows: DataFrame) -> None:
+        """Write the next rows to be appended to a published table, unseen by readers."""
+        self._require_current()
+        rows.write.mode("overwrite").parquet(self._addition_path(name, self.additions(name)))
+
+    def publish(
+        self, drafts: Mapping[str, StructType], appended: Iterable[str] = (), withdrawn: Collection[str] = ()
+    ) -> None:
+        """In one step, show readers some tables' drafts and the additions to others, and no longer the withdrawn."""
+        tables = {name: entry for name, entry in self._tables.items() if name not in withdrawn}
+        tables |= {name: {**tables[name], "additions": self.additions(name) + 1} for name in appended}
+        for name, schema in drafts.items():
+            tables[name] = {"side": self._spare_side(name), "schema": schema.jsonValue()}
         self._journal.add(self.version + 1, tables)
         self.version, self._tables = self.version + 1, tables
 
@@ -73,5 +86,8 @@ class PublishedTables:
         if self._journal.is_taken(self.version + 1):
             raise FileExistsError(f"Another job has published to {self.folder} since this one opened it.")
 
+    def _addition_path(self, name: str, number: int) -> str:
+        return f"{self.path(name)}/_added-{number}"
+
     def _spare_side(self, name: str) -> str:
         return "green" if self._tables.get(name, {}).get("side") == "blue" else "blue"

@@ -12,6 +12,8 @@ TABLE_SCHEMAS = {
     "awards_raw": schemas.AWARDS_RAW,
     "track_csv": schemas.CSV_RECORDS,
     "award_csv": schemas.CSV_RECORDS,
+    "track_csv_mixed": schemas.CSV_RECORDS,
+    "award_csv_mixed": schemas.CSV_RECORDS,
     "track_updates": schemas.TRACK_UPDATES,
     "wh_artist": schemas.DIM_ARTIST,
     "wh_track": schemas.DIM_TRACK,

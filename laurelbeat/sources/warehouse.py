@@ -71,14 +71,23 @@ class Warehouse(PublishedTables):
         """Write the next content of a table; rows for the five tables must fit their schemas."""
         return super().write_draft(name, conform(rows, STAR_SCHEMAS[name]) if name in STAR_SCHEMAS else rows)
 
+    def write_addition(self, name: str, rows: DataFrame) -> None:
+        """Write the next rows of one of the five tables, by column name."""
+        super().write_addition(name, conform(rows, STAR_SCHEMAS[name]))
+
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a published table by column name. Without rows, nothing is written."""
+        """Add rows to a published table, all in one step. Without rows, nothing is written."""
         if not rows.isEmpty():
-            self._require_current()
-            conform(rows, STAR_SCHEMAS[name]).write.mode("append").parquet(self.path(name))
+            self.write_addition(name, rows)
+            self.publish({}, appended=[name])
 
     def register(self, database: str) -> None:
-        """Declare the five tables in the session's catalog, or point them at the current content, for SQL clients."""
+        """Declare the five tables in the session's catalog, or point them at the current content, for SQL clients.
+
+        The catalog knows one folder per table, so tables that have been appended to are first written as one.
+        """
+        if scattered := [name for name in STAR_SCHEMAS if self.additions(name)]:
+            self.rebuild(scattered, self.read)
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         for name, schema in STAR_SCHEMAS.items():
             columns = ", ".join(map(_column_definition, schema))

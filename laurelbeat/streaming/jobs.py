@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from laurelbeat.functions.numbers import MICROS_PER_DAY, rounded_mean, utc_day_number
 from laurelbeat.plans.etl import cleaning, ingest
 from laurelbeat.plans.etl.merging import merge_tracks_awards
-from laurelbeat.schemas import AWARD_ENTRY, TRACK_FILE_FIELDS, UNKNOWN_GENRE
-from laurelbeat.sources.csv_files import stream_records
+from laurelbeat.schemas import TRACK_FILE_FIELDS, UNKNOWN_GENRE
+from laurelbeat.sources.csv_files import records_of_lines
+from laurelbeat.sources.csv_lines import read_lines
 from laurelbeat.sources.scratch import materialize
 from laurelbeat.streaming.repeats import drop_repeats
-from laurelbeat.streaming.running import MAX_BATCH_BYTES, StreamingJob
+from laurelbeat.streaming.running import MAX_BATCH_BYTES, StreamingJob, arriving_files
 from laurelbeat.streaming.sinks import append_batches, append_stream, upsert_stream
 
 
@@ -24,8 +25,12 @@ def ingest_track_files(
     spark: SparkSession, folder: str, out_dir: str, interval: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> StreamingJob:
     """Append the records of each track file that arrives in ``folder`` exactly once, quarantining surplus fields."""
-    records = ingest.typed_track_records(stream_records(spark, folder, TRACK_FILE_FIELDS, max_batch_bytes))
-    landing = append_stream(records, f"{out_dir}/{ingest.TRACK_LANDING}", interval, "verdict")
+
+    def typed(batch: DataFrame) -> DataFrame:
+        return ingest.typed_track_records(records_of_lines(batch, TRACK_FILE_FIELDS)).drop("file_order")
+
+    lines = read_lines(arriving_files(spark, max_batch_bytes), folder)
+    landing = append_batches(lines, typed, f"{out_dir}/{ingest.TRACK_LANDING}", interval, has_state=False)
     return StreamingJob(landing.queries, lambda: ingest.accepted(landing.table()))
 
 
@@ -89,8 +94,7 @@ def award_tally(awards_raw: DataFrame, out_dir: str, interval: str | None = None
 
     Entries can be long, so the state remembers each by its SHA-256 digest.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*AWARD_ENTRY)), 256))
-    entries = cleaning.fill_entries(cleaning.award_entries(awards_raw).withColumn("digest", digest))
+    entries = cleaning.fill_entries(cleaning.award_entries(awards_raw).withColumn("digest", cleaning.entry_digest()))
     known_year = F.when(F.col("year") > 0, F.col("year"))
     tally = (
         drop_repeats(entries.select("digest", "artist_key", "year", "winner"), "digest")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 # The most input that one batch takes. It also bounds how many copies of one row a task can meet in a batch.
@@ -21,13 +21,18 @@ STATE_SETTINGS = {
 }
 
 
+def arriving_files(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes whole files in batches of bounded size. No file is ignored for having an old timestamp."""
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive at ``path``. No file is ignored for having an old timestamp."""
+    """The rows of the Parquet files that arrive at ``path``."""
     # Spark streams a single file only through a pattern, so the path's last part is written as one.
     parent, separator, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
+    reader = arriving_files(spark, max_batch_bytes).schema(schema)
     return reader.parquet(f"{parent}{separator}{{{name}}}", recursiveFileLookup=True)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from laurelbeat.operators.joins import lookup
 from laurelbeat.operators.ranking import first_per_key
-from laurelbeat.operators.reshape import figures_table, union_all
+from laurelbeat.operators.reshape import count_rows, figures_table, union_all
 from laurelbeat.sources import files
 from laurelbeat.sources.published import PublishedTables
 from laurelbeat.streaming.running import StreamingJob, start
@@ -23,8 +23,9 @@ _BASE = "base"
 class UpsertTable:
     """A table with one row per key, in which later rows replace earlier ones.
 
-    A batch writes only its own rows, which readers lay over the base table. After ``max_pending`` batches they are
-    folded into the base, so neither the cost of a batch nor that of a read grows with the number of batches.
+    A batch writes only its own rows, which readers lay over the base table. After ``max_pending`` batches these changes
+    are merged with each other, so the cost of a read does not grow with the number of batches. The base is rewritten
+    only once they amount to ``fold_share`` of its rows.
     """
 
     spark: SparkSession
@@ -32,26 +33,37 @@ class UpsertTable:
     schema: StructType
     keys: Sequence[str]
     max_pending: int = 16
+    fold_share: float = 0.2
 
     def upsert(self, rows: DataFrame) -> None:
         """Update or insert rows, of which no two share a key."""
         parts = PublishedTables(self.spark, self.folder)
         name = f"changes_{len(parts.names)}" if parts.names else _BASE
         parts.publish({name: parts.write_draft(name, rows).schema})
-        if len(parts.names) > self.max_pending:
-            parts.publish({_BASE: parts.write_draft(_BASE, self.read()).schema}, keep_others=False)
+        if len(parts.names) <= self.max_pending:
+            return
+        _, oldest, *later = parts.names
+        parts.publish({oldest: parts.write_draft(oldest, self._changes(parts)).schema}, withdrawn=later)
+        sizes = count_rows({name: parts.read(name) for name in parts.names})
+        if sizes[oldest] > self.fold_share * sizes[_BASE]:
+            parts.publish({_BASE: parts.write_draft(_BASE, self.read()).schema}, withdrawn=[oldest])
 
     def read(self) -> DataFrame:
         """The current rows."""
         parts = PublishedTables(self.spark, self.folder)
         if not parts.names:
             return figures_table(self.spark, [], self.schema.toDDL())
-        base, *pending = map(parts.read, parts.names)
-        if not pending:
-            return base
-        numbered = union_all(rows.withColumn("_change_no", F.lit(number)) for number, rows in enumerate(pending))
-        changes = first_per_key(numbered, self.keys, [F.desc("_change_no")]).drop("_change_no")
-        return lookup(base, changes.select(*self.keys), self.keys, "anti", match_null=True).unionByName(changes)
+        if len(parts.names) == 1:
+            return parts.read(_BASE)
+        changes = self._changes(parts)
+        unchanged = lookup(parts.read(_BASE), changes.select(*self.keys), self.keys, "anti", match_null=True)
+        return unchanged.unionByName(changes)
+
+    def _changes(self, parts: PublishedTables) -> DataFrame:
+        """The latest row of each key that has changed since the base was written."""
+        pending = enumerate(map(parts.read, parts.names[1:]))
+        numbered = union_all(rows.withColumn("_change_no", F.lit(number)) for number, rows in pending)
+        return first_per_key(numbered, self.keys, [F.desc("_change_no")]).drop("_change_no")
 
 
 def upsert_stream(rows: DataFrame, folder: str, keys: Sequence[str], interval: str | None) -> StreamingJob:
@@ -61,26 +73,29 @@ def upsert_stream(rows: DataFrame, folder: str, keys: Sequence[str], interval: s
     return StreamingJob([start(rows.sparkSession, writer, folder, interval)], table.read)
 
 
-def append_stream(rows: DataFrame, folder: str, interval: str | None, *partition_by: str) -> StreamingJob:
+def append_stream(rows: DataFrame, folder: str, interval: str | None) -> StreamingJob:
     """Append a stream to a table. Spark's file sink logs the files of finished batches, and readers see only those."""
     spark = rows.sparkSession
-    writer = rows.writeStream.format("parquet").option("path", folder)
-    query = start(spark, writer.partitionBy(*partition_by) if partition_by else writer, folder, interval)
+    query = start(spark, rows.writeStream.format("parquet").option("path", folder), folder, interval)
     return StreamingJob([query], lambda: spark.read.schema(rows.schema).parquet(folder))
 
 
 def append_batches(
-    rows: DataFrame, transform: Callable[[DataFrame], DataFrame], folder: str, interval: str | None
+    rows: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    folder: str,
+    interval: str | None,
+    has_state: bool = True,
 ) -> StreamingJob:
     """Append a batch ``transform`` of a stream to a table. Each batch owns a subfolder, which a replay overwrites."""
     spark = rows.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         try:
             # The optimizer may drop an input that cannot affect the result, but the stream's state must be advanced.
-            batch.count()
-            transform(batch).write.mode("overwrite").parquet(f"{folder}/batch-{batch_id}")
+            if has_state:
+                batch.persist().count()
+            transform(batch).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
         finally:
             batch.unpersist()
 

@@ -36,11 +36,12 @@ NUMBER_TEXTS = [
     *("high", "3:41", "1e999", "Infinity", "0x10", "1f"),
 ]
 TRACK_IDS = [*(f"t{number}" for number in range(120)), *["t0"] * 40, "", " t1", "T1", "x" * 100, "x" * 101, "😀" * 100]
+UNKNOWN_FIELDS = ["", "", "key", "key", "Release Date", "cat.no", "a, b", "`%2E`", "text", "values", "_0", "*", "count"]
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
-    """Rows for all ten input tables. They keep what the tables guarantee about keys, and nothing else."""
+    """Rows for all input tables. They keep what the tables guarantee about keys, and nothing else."""
     dice = random.Random(seed)
 
     def pick(values):
@@ -89,23 +90,39 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         times = {"received_at": observed_at + delay, "observed_at": pick([observed_at])}
         return {"update_id": update_id, **times, **listing(), "popularity": pick([1, 1, 2, 0])}
 
-    def delivery(fields, make_row):
-        def field(name, value):
-            if dice.random() < 0.1 and name != "src_row":
-                value = dice.choice(NUMBER_TEXTS + list(MISSING_TOKENS))
-            text = "" if value is None else str(value)
-            needs_quotes = any(character in text for character in ',"\r\n') or dice.random() < 0.1
-            return '"' + text.replace('"', '""') + '"' if needs_quotes else text
-
-        def record(number):
-            row = {"src_row": number, **make_row()}
-            values = [field(name, row[name]) for name in fields]
-            return ",".join(dice.choice([values] * 12 + [values[:-2], values + [""], values + ["", "x"], [], [" \t"]]))
+    def quoted(text):
+        needs_quotes = any(character in text for character in ',"\r\n') or dice.random() < 0.1
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+    def field(name, value):
+        if dice.random() < 0.1 and name != "src_row":
+            value = dice.choice(NUMBER_TEXTS + list(MISSING_TOKENS))
+        return quoted("" if value is None else str(value))
 
+    def record(fields, row):
+        values = [field(name, row.pop(name) if name in row else dice.choice(TITLES)) for name in fields]
+        return ",".join(dice.choice([values] * 12 + [values[:-2], values + [""], values + ["", "x"], [], [" \t"]]))
+
+    def numbered(lines):
+        return [{"line_id": 3 * place - 9, "file_name": name, "line": line} for place, (name, line) in enumerate(lines)]
+
+    def delivery(fields, make_row):
         file_names = ["a.csv", "B 2+2%20.csv", "_hidden.csv", "sub/ü=?.csv", ""]
         lines = [(name, ",".join(fields)) for name in [*file_names, "only header.csv"]]
-        lines += [(dice.choice(file_names), record(number)) for number in ids(150)]
-        return [{"line_id": 3 * place - 9, "file_name": name, "line": line} for place, (name, line) in enumerate(lines)]
+        lines += [(dice.choice(file_names), record(fields, {"src_row": row, **make_row()})) for row in ids(150)]
+        return numbered(lines)
+
+    def mixed_delivery(known, make_row):
+        lines = [("blank.csv", " ")]
+        for number in range(9):
+            fields = [name for name in known if name != {1: "time_signature", 2: known[-1]}.get(number)]
+            fields += dice.sample([*UNKNOWN_FIELDS, known[2], known[2]], 7)
+            dice.shuffle(fields)
+            texts = [*["", " \t"][: number % 3], ",".join(map(quoted, fields))]
+            texts[0] = "\ufeff" * (number % 2) + texts[0]
+            texts += [record(fields, dict(make_row())) for _ in range(4 * number)]
+            lines += [(f"{9 - number} ü.csv", text) for text in texts]
+        return numbered(lines)
 
     artist_ids, time_ids, award_ids = ids(40), ids(8), ids(25)
     stored_tracks = dice.sample(sorted(set(TRACK_IDS)), 90)
@@ -148,4 +165,6 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         dice.shuffle(rows)
+    tables["track_csv_mixed"] = mixed_delivery(TRACK_FILE_FIELDS[1:], listing)[::-1]
+    tables["award_csv_mixed"] = mixed_delivery(AWARD_FILE_FIELDS, lambda: dice.choice(entries))[::-1]
     return tables

@@ -156,6 +156,19 @@ def test_credits_resolve_to_the_artists_they_name(spark, tmp_path):
     assert by_confidence == sorted(by_confidence, key=["exact", "variant", "typo"].index)
 
 
+def test_long_names_chained_overlaps_and_long_credits_resolve_in_full(spark, tmp_path):
+    crowd = [f"{first} {last}" for first in ("ida", "jon", "kim", "lev", "max") for last in "abcdefgh"]
+    catalogue = ["ash, birch, cedar & dale", "eve park", "birch", "ada lane & bo reed", "bo reed & cy moss", "cy moss"]
+    expected = {
+        "Ash, Birch, Cedar & Dale Featuring Eve Park": {"ash, birch, cedar & dale", "eve park"},
+        "Ada Lane & Bo Reed & Cy Moss": {"ada lane & bo reed", "cy moss"},
+        ", ".join(crowd): set(crowd),
+    }
+    links = resolved(spark, tmp_path, catalogue + crowd, list(expected))
+    for row, artists in enumerate(expected.values()):
+        assert {link.artist_key for link in links if link.award_src_row == row} == artists
+
+
 def test_credit_resolution_is_accurate_on_disguised_credits(spark, tmp_path):
     dice = random.Random(4)
 

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import csv
 import random
+from functools import partial
 
 import pyarrow as pa
 import pytest
 
 from laurelbeat.plans.etl import ingest
 from laurelbeat.schemas import TRACK_FILE_FIELDS
-from laurelbeat.sources.csv_files import read_csv, read_records, write_csv
+from laurelbeat.sources.csv_files import read_csv, read_records, records_of_lines, write_csv
+from laurelbeat.sources.csv_lines import read_lines
 from laurelbeat.sources.deliveries import restore_delivery
 from laurelbeat.sources.staging import Staging
 from laurelbeat.sources.tables import read_table
+from laurelbeat.streaming.sinks import append_batches
 from tests.support import assert_same_rows, settings, tuples
 
 FIELDS = ("a", "b", "c")
@@ -24,17 +27,25 @@ def odd_text(dice: random.Random) -> str:
     return "".join(dice.choices(CHARACTERS, k=3000 if dice.random() < 0.002 else dice.choice([0, 0, 1, 2, 3, 8])))
 
 
-def records_in_order(spark, folder, max_whole_file_bytes: int) -> list[tuple]:
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"}):
-        records = read_records(spark, str(folder), FIELDS, max_whole_file_bytes)
-        return [tuple(row) for row in records.orderBy("file_order").select(*FIELDS, "refused_record").collect()]
-
-
-@pytest.fixture(params=[1 << 30, 0], ids=["whole files", "split files"])
+@pytest.fixture(params=["whole", "split", "streamed"])
 def read(request, spark, tmp_path):
-    def records_of(text: str) -> list[tuple]:
-        (tmp_path / "file.csv").write_bytes(text.encode())
-        return records_in_order(spark, tmp_path, request.param)
+    """Reads a file in one block, in many blocks, or in many blocks as a stream."""
+
+    def records(folder: str):
+        if request.param != "streamed":
+            return read_records(spark, folder, FIELDS)
+        lines, parse = read_lines(spark.readStream, folder), partial(records_of_lines, fields=FIELDS)
+        return append_batches(lines, parse, str(tmp_path / "out"), None, has_state=False).result()
+
+    def records_of(*texts: str) -> list[tuple]:
+        (tmp_path / "in").mkdir()
+        for number, text in enumerate(texts):
+            (tmp_path / "in" / f"{number}.csv").write_bytes(text.encode())
+        block_bytes = max(len(texts[0]) // 20, 7)
+        blocks = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": 1}
+        with settings(spark, {} if request.param == "whole" else blocks):
+            ordered = records(str(tmp_path / "in")).orderBy("file_order")
+            return [tuple(row) for row in ordered.select(*FIELDS, "refused_record").collect()]
 
     return records_of
 
@@ -59,6 +70,11 @@ def test_windows_line_ends_and_a_missing_last_one(read):
     assert read('﻿a,b,c\r\n1,2,3\r\n\r\n4,5,"6"\r\n7,8,9') == [(*digits, None) for digits in ("123", "456", "789")]
 
 
+def test_any_mix_of_line_ends_and_a_blank_first_record(read):
+    files = ['a,b,c\r1,2,3\r"4",5,6\r', "a,b,c\r\n1,2,3\n4,5,6\n", "a,b,c\n1,2,3\r\n4,5,6\n", "\n1,2,3\n4,5,6\n"]
+    assert read(*files) == [(*digits, None) for digits in ("123", "456")] * len(files)
+
+
 def test_a_record_equal_to_the_header_and_a_stray_quote_are_data(read):
     expected = [("a", "b", "c", None), ("1", '12" mix', "3", None), ("4", "5", "6", None)]
     assert read('a,b,c\na,b,c\n1,12" mix,3\n4,5,6\n') == expected
@@ -88,11 +104,12 @@ def test_written_files_are_read_back_without_loss(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(folder), table.schema), table.replace("", None))
 
 
-def test_a_file_restored_in_parts_reads_like_the_whole_file(spark, folders, tmp_path):
-    records = read_table(spark, folders["odd"], "award_csv")
-    whole, parts = restore_delivery(records), restore_delivery(records, str(tmp_path / "parts"), part_records=25)
+@pytest.mark.parametrize("table, by_header, size", [("award_csv", False, 25), ("award_csv_mixed", True, 8)])
+def test_a_file_restored_in_parts_reads_like_the_whole_file(spark, folders, tmp_path, table, by_header, size):
+    records = read_table(spark, folders["odd"], table)
+    whole, parts = restore_delivery(records), restore_delivery(records, str(tmp_path / "parts"), size, by_header)
     assert len(list((tmp_path / "parts").glob("*/*/part-*"))) > 30
-    assert_same_rows(*(ingest.ingest_awards(folder, Staging.at(spark, None)) for folder in (parts, whole)))
+    assert_same_rows(*(ingest.ingest_awards(folder, Staging.at(spark, None), by_header) for folder in (parts, whole)))
 
 
 def test_surplus_fields_are_quarantined_with_their_file_name(spark, tmp_path):

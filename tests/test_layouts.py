@@ -7,10 +7,12 @@ import csv
 import pandas as pd
 import pytest
 
-from laurelbeat.plans.etl import duckdb_sql, layouts, queries
+from laurelbeat.functions.duckdb_sql import decimal_number
+from laurelbeat.plans.etl import duckdb_sql, ingest, layouts, queries
 from laurelbeat.plans.etl.batch import BatchLoad
 from laurelbeat.schemas import AWARD_ENTRY, AWARD_FILE_FIELDS, REQUIRED_TRACK_FIELDS, TRACK_FILE_FIELDS
-from tests.support import run_duckdb, tuples
+from laurelbeat.sources.staging import Staging
+from tests.support import assert_same_rows, run_duckdb, tuples
 from tests.worked_example import AWARDS, STAR_COUNTS, TRACKS, write_file
 
 
@@ -47,6 +49,20 @@ def test_inferred_types_lose_no_value(spark, folders, name, job, source, fields)
     ]
     assert found == tuples(run_duckdb(columns, folders[name]))
 
+    values = (
+        f"{decimal_number(f'f[{position}]') if data_type == 'double' else f'f[{position}]::{data_type}'} AS {field}"
+        for position, (field, data_type) in enumerate(table.dtypes, 1)
+    )
+    records = duckdb_sql.accepted_records(f"{source[:-1]}_csv", len(fields))
+    assert_same_rows(table, run_duckdb(f"SELECT {', '.join(values)} FROM ({records})", folders[name]))
+
+
+def test_every_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("year,artist,category\n2001,Ada,Pop\n")
+    (tmp_path / "b.csv").write_text("\nyear,category,note,artist,note\n2002,Jazz,x,Bo,y\n2003,a,b,c,d,surplus\n")
+    table = layouts.read_inferred(spark, str(tmp_path)).select("year", "artist", "category", "note", "note%2E1")
+    assert tuples(table) == [(2001, "Ada", "Pop", None, None), (2002, "Bo", "Jazz", "x", "y")]
+
 
 def test_a_load_by_header_takes_other_orders_extra_fields_and_no_index(spark, tmp_path):
     tracks = [{**track, "key": track["src_row"], "label.name": "Moss, Inc."} for track in TRACKS]
@@ -54,18 +70,22 @@ def test_a_load_by_header_takes_other_orders_extra_fields_and_no_index(spark, tm
     award_file = write_file(tmp_path / "awards.csv", ["updated_at", *AWARD_ENTRY[::-1]], AWARDS)
     load = BatchLoad(spark, str(tmp_path / "out"))
     assert STAR_COUNTS.items() <= load.run_from_files(track_file, award_file, by_header=True).items()
-    assert dict(load.staging.read("merged").dtypes)["key"] == "bigint"
+    assert dict(load.staging.read("merged").dtypes)["key"] == "string"
 
     parts = (tmp_path / "out" / "merged_csv").glob("*.csv")
     exported = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-    first_listing = {(row["track_genre"], row["key"], row["label_name"]) for row in exported if row["track_id"] == "t1"}
+    first_listing = {(row["track_genre"], row["key"], row["label.name"]) for row in exported if row["track_id"] == "t1"}
     assert first_listing == {("pop", "0", "Moss, Inc.")}
     assert not {"file_name", "src_row"} & set(exported[0])
 
 
-def test_a_missing_field_is_named(spark, tmp_path):
-    path = write_file(tmp_path / "a.csv", [name for name in AWARD_ENTRY if name != "img"], AWARDS)
-    with pytest.raises(ValueError, match=r"\['img'\]"):
-        layouts.award_fields(spark, path)
-    with pytest.raises(ValueError, match="track_id"):
-        layouts.track_layout(spark, path)
+def test_a_file_that_lacks_a_field_is_named_and_stops_a_load(spark, tmp_path):
+    write_file(tmp_path / "awards" / "whole.csv", AWARD_ENTRY, AWARDS)
+    write_file(tmp_path / "awards" / "short.csv", [name for name in AWARD_ENTRY if name != "img"], AWARDS)
+    staging, awards = Staging.at(spark, None), str(tmp_path / "awards")
+    assert ingest.ingest_awards(awards, staging, by_header=True).count() == len(AWARDS)
+    assert tuples(staging.read(ingest.REFUSED_AWARD_FILES)) == [("short.csv", ["img"])]
+
+    tracks = write_file(tmp_path / "tracks.csv", [*REQUIRED_TRACK_FIELDS, "Winner", "KEY", "key"], TRACKS)
+    with pytest.raises(ValueError, match=r"'short.csv' lacks \['img'\]"):
+        BatchLoad(spark, str(tmp_path / "out")).run_from_files(tracks, awards, by_header=True)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
+from laurelbeat.operators import clustering, logistic
 from laurelbeat.operators.logistic import INTERCEPT_PENALTY, held_out_probability
 from laurelbeat.operators.neighbors import nearest_neighbors
+from laurelbeat.operators.vectors import NotSettled
 from laurelbeat.plans.etl.duckdb_sql import CLEAN_AWARDS, CLEAN_TRACKS
 from laurelbeat.plans.etl.views import read_clean_awards, read_clean_tracks
 from laurelbeat.plans.models import queries, sound, winners
@@ -87,6 +91,35 @@ def test_neighbors_through_several_layers_with_copies_and_a_dense_spot(spark):
     assert_good_neighbors(found, ids, vectors)
 
 
+def test_a_layered_search_in_nine_dimensions_widens_until_it_finds_enough(spark, caplog):
+    vectors = np.random.default_rng(5).normal(size=(4000, 9))
+    ids = [f"{number:05d}" for number in range(len(vectors))]
+    points = spark.createDataFrame(pa.table({"id": ids, "vector": vectors.tolist()}))
+    with caplog.at_level(logging.INFO, nearest_neighbors.__module__):
+        found = by_id(nearest_neighbors(points, 5, cell_size=6, top_layer_points=150), "position")
+    assert caplog.text.count("audited") > 1
+    assert_good_neighbors(found, ids, vectors)
+
+
+@pytest.mark.parametrize(
+    "module, limit, job",
+    [(clustering, "MAX_ROUNDS", queries.audio_clusters), (logistic, "MAX_PASSES", queries.winner_likelihood)],
+)
+def test_a_fit_that_has_not_settled_is_an_error(spark, folders, monkeypatch, module, limit, job):
+    monkeypatch.setattr(module, limit, 1)
+    with pytest.raises(NotSettled):
+        job(spark, folders["odd"])
+
+
+@pytest.mark.parametrize("name", ["audio_principal_components", "popularity_regression", "similar_tracks"])
+def test_a_huge_feature_gives_the_results_of_a_rescaled_one(spark, tmp_path, name):
+    vectors = np.random.default_rng(6).random((40, 9))
+    vectors[0, -1] = 1e200
+    huge = folder_of(tmp_path / "huge", vectors, popularity=range(1, 41))
+    rescaled = folder_of(tmp_path / "rescaled", vectors / vectors.max(axis=0), popularity=range(1, 41))
+    globals()[f"test_{name}"](getattr(queries, name)(spark, huge), rescaled)
+
+
 def plain_k_means_cost(vectors: np.ndarray, k: int, seed: int) -> float:
     distinct = np.unique(vectors, axis=0)
     centres, cost = np.random.default_rng(seed).choice(distinct, min(k, len(distinct)), replace=False), np.inf
@@ -240,7 +273,7 @@ def test_an_artists_own_awards_do_not_affect_their_likelihood(spark, folders):
     tracks, awards = read_clean_tracks(spark, folders["sample"]), read_clean_awards(spark, folders["sample"])
     rows, report = winners.winner_likelihood(tracks, awards)
     found, first_fold = by_id(rows), rows.where("fold = 1")
-    assert report["area_under_roc"] == pytest.approx(area_under_roc(found.probability, found.has_won), abs=0.002)
+    assert report["area_under_roc"] == pytest.approx(area_under_roc(found.probability, found.has_won), abs=1e-12)
 
     without_their_awards = awards.join(first_fold, "artist_key", "anti")
     again = by_id(winners.winner_likelihood(tracks, without_their_awards).rows.where("fold = 1"))

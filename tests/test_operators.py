@@ -82,6 +82,14 @@ def test_moments_match_numpy(table):
     assert not found.covariance[2].any() and found.scale[2] == 0
 
 
+def test_a_huge_value_overflows_no_statistic(table):
+    columns = {"a": [1e200, 0.0, 1.0, 3.0], "b": [4.0, 0.0, 0.0, 0.0], "c": [None, 0.0, 2.0, 6.0]}
+    found = tuples(correlations(table(**columns), [("a", "b"), ("a", "c")]))
+    assert [row[2] for row in found] == pytest.approx([1, 1])
+    assert describe(table(**columns), ["a"]).first()["std"] == pytest.approx(5e199)
+    assert moments(table(**columns), ["a", "b"]).standardised_covariance == pytest.approx(np.ones((2, 2)))
+
+
 def test_all_pairs_of_long_and_of_repeated_sets_count(table):
     sets = [list(range(100)), *[[3, 1]] * 50, [1, 2, 3], [5], [], None]
     expected = Counter(pair for members in sets for pair in combinations(sorted(members or []), 2))

@@ -67,3 +67,32 @@ def test_cleaning_on_the_fly_reads_only_the_columns_in_use(plan):
 def test_a_large_merge_broadcasts_only_its_list_of_hot_keys(plan):
     broadcast = re.findall(r"BroadcastExchange.*\n\W*(\w+)", plan(read_merged))
     assert set(broadcast) == {"LocalTableScan"}
+
+
+def test_facts_are_neither_shuffled_nor_sorted_after_the_fan_out(plan):
+    after_join, join, _ = plan(folder_jobs()["build_fact_music"]).partition("Join [artist_primary")
+    assert join and not re.search(r"Exchange|Sort |Window", after_join)
+
+
+def test_correlations_multiply_no_rows(plan):
+    text = plan(folder_jobs()["correlation_ranking"])
+    assert "Generate" not in text[text.index("MapInArrow") :]
+
+
+def test_subtotals_are_made_from_reduced_facts(plan):
+    steps = re.findall(r"Expand \[.*|Exchange", plan(folder_jobs()["genre_decade_totals"]))
+    copies = [step.count("[") - 2 if step != "Exchange" else step for step in steps]
+    assert copies[:5] == ["Exchange", "Exchange", 4, "Exchange", 2]
+
+
+def test_the_profile_shares_its_passes_over_the_listings(spark, folders, monkeypatch):
+    writer, readers = type(spark.range(0).write), []
+    write = writer.parquet
+
+    def note_inputs(self, *arguments, **options):
+        readers.append(any("tracks_raw" in path for path in self._df.inputFiles()))
+        write(self, *arguments, **options)
+
+    monkeypatch.setattr(writer, "parquet", note_inputs)
+    folder_jobs()["profile_raw_inputs"](spark, folders["odd"])
+    assert 0 < sum(readers) <= 8

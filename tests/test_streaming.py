@@ -121,3 +121,14 @@ def test_upserts_survive_folding(spark, tmp_path):
         expected |= {batch % 4: batch, None: batch}
         assert sorted(tuples(table.read()), key=str) == sorted(expected.items(), key=str)
     assert {path.name for path in tmp_path.iterdir()} == {"_published", "base", "changes_1", "changes_2"}
+
+
+def test_tiny_batches_leave_a_large_base_untouched(spark, tmp_path):
+    base = spark.range(1000).selectExpr("id AS key", "0L AS value")
+    table = UpsertTable(spark, str(tmp_path), base.schema, ["key"], max_pending=6)
+    table.upsert(base)
+    written = set((tmp_path / "base").rglob("part-*"))
+    for batch in range(20):
+        table.upsert(spark.sql(f"SELECT {batch % 9}L AS key, {batch}L AS value"))
+    assert set((tmp_path / "base").rglob("part-*")) == written
+    assert dict(tuples(table.read())) == dict.fromkeys(range(1000), 0) | {batch % 9: batch for batch in range(20)}

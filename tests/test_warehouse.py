@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from laurelbeat.plans.profiling.queries import profile_raw_inputs
 from laurelbeat.plans.reports.queries import dashboard_refresh, popularity_density
 from laurelbeat.plans.warehouse import duckdb_sql, loading, queries, upkeep
 from laurelbeat.plans.warehouse.constraints import ConstraintViolation, check_constraints
+from laurelbeat.schemas import STAR_SCHEMAS
+from laurelbeat.sources.files import Journal
 from laurelbeat.sources.published import PublishedTables
 from laurelbeat.sources.tables import read_star
 from laurelbeat.sources.warehouse import Warehouse
@@ -85,11 +89,42 @@ def test_strict_reload_replaces_the_tables_if_all_ids_are_usable(spark, tmp_path
 @pytest.mark.parametrize(
     "job", [queries.upsert_dim_track, queries.extend_dim_artist, queries.append_dim_award, queries.backfill_award_facts]
 )
-def test_a_second_run_of_an_upkeep_job_changes_nothing(spark, folders, tmp_path, job):
+def test_a_second_run_of_an_upkeep_job_changes_and_writes_nothing(spark, folders, tmp_path, job):
+    def state() -> tuple:
+        return content(spark, tmp_path), {file for name in STAR_SCHEMAS for file in (tmp_path / name).rglob("part-*")}
+
     job(spark, folders["odd"], str(tmp_path))
-    once = content(spark, tmp_path)
+    once = state()
     job(spark, folders["odd"], str(tmp_path))
-    assert content(spark, tmp_path) == once
+    assert state() == once
+
+
+def test_a_feed_applied_twice_gives_the_same_facts_and_keeps_the_rules(spark, folders, warehouse):
+    load(warehouse)
+    artists = set(tuples(warehouse.read("dim_artist")))
+    once, twice = (tuples(queries.incremental_star_load(spark, folders["odd"], warehouse.folder)) for _ in range(2))
+    updated = Warehouse(spark, warehouse.folder)
+    assert once == twice
+    assert artists < set(tuples(updated.read("dim_artist")))
+    assert not any(finding.violations for finding in check_constraints(updated.star()).collect())
+
+
+def test_new_members_follow_the_greatest_stored_id_whatever_facts_refer_to(spark, warehouse):
+    artists, facts = [{"artist_id": 1, "artist_name": "A"}], [{"fact_id": 1, "artist_id": 99}]
+    warehouse.replace({"dim_artist": frame(spark, "wh_artist", artists), "fact_music": frame(spark, "wh_fact", facts)})
+    extended = upkeep.extend_dimension(warehouse, "dim_artist", spark.sql("SELECT 'B' AS artist_name"))
+    assert tuples(extended) == [(1, "A", False), (2, "B", True)]
+
+
+def test_an_append_that_fails_shows_nothing(spark, warehouse):
+    warehouse.create_tables()
+    years = spark.range(3).selectExpr("id AS time_id", "int(2000 + id) AS year")
+    with patch.object(Journal, "add", side_effect=OSError("made-up failure")), pytest.raises(OSError):
+        warehouse.append("dim_time", years)
+    assert content(spark, warehouse.folder)["dim_time"] == "[]"
+    warehouse.append("dim_time", years)
+    warehouse.register("appended")
+    assert_same_rows(spark.table("appended.dim_time"), years)
 
 
 def test_upsert_quarantines_unusable_updates(spark, folders, tmp_path):
