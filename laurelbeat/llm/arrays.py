@@ -35,6 +35,12 @@ class Ragged:
         """The numbers of Python sequences."""
         return cls.of_lists(pa.array(rows, pa.list_(pa.from_numpy_dtype(dtype))))
 
+    @classmethod
+    def chained(cls, parts: Sequence[Ragged]) -> Ragged:
+        """The rows of one or more parts, one part after another."""
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
     @property
     def lengths(self) -> np.ndarray:
         """The length of each row."""

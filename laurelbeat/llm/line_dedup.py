@@ -1,251 +1,158 @@
 """Removing lines that repeat an earlier line of the corpus exactly or nearly, by an exact set-similarity join.
 
-Everything here is a built-in Spark function. The join follows PPJoin (Xiao, Wang, Lin and Yu, 2008):
-
 1. Equal lines are reduced to their first occurrence, so a line repeated any number of times is one row.
-2. A line's tokens are ordered from rare to common. Similar lines must share a token among their first few, and only
-   that *prefix* is posted.
-3. Postings meet on their token if the lines' *lengths*, the token's *positions* and the lines' parity bitmaps (Sandes,
-   Teodoro and Melo, 2020) all still allow enough overlap.
-4. The surviving pairs are verified on their words.
+2. Prefix, positional and length filters leave the postings that may have a partner
+   (:mod:`~laurelbeat.llm.line_prefixes`).
+3. Their lines are paired with earlier ones, and the pairs are verified on their words.
+4. Every text is put together again from the lines that have no earlier match.
 
-Tokens are hashes of words. A collision can only add a candidate, which the verification then rejects.
+With the default ``search``, all of it is built-in Spark functions.
 """
 
 from __future__ import annotations
 
-import math
-import operator
+from collections.abc import Callable
 from fractions import Fraction
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laurelbeat.llm.documents import let, restore, set_aside, store
+from laurelbeat.llm.line_prefixes import (
+    Candidates,
+    distinct_words,
+    extra_postings,
+    floor_times,
+    passes_filters,
+    search_in_sql,
+)
 from laurelbeat.operators.joins import fan_out_join, lookup
-from laurelbeat.session import shuffle_partitions
 from laurelbeat.sources.scratch import release
 
-MIN_JACCARD = 0.8
-
-# All tokens are counted in a table of at most this many hashed cells, which every task gets at one byte per cell.
-# Tokens that share a cell seem more common than they are, which affects the work but never the result.
-RARITY_CELLS = 1 << 21
-
-# A prefix grows by one token per so many tokens of its line, and partners must share as many more postings (Wang, Li
-# and Feng, 2012). Very long lines always have some rare word in common, but not several.
-_TOKENS_PER_EXTRA_POSTING = 64
+Search = Callable[[DataFrame, Fraction], Candidates]
 
-# One 64-bit bitmap no longer tells lines of more tokens apart, so they carry further ones.
-_WIDE_LINE_TOKENS = 80
-_BITMAPS = ("bitmap", "bitmap_1", "bitmap_2", "bitmap_3")
+MIN_JACCARD = 0.8
 
-# A token is crowded if the lines that hold it outnumber this share of the tokens that one task counts.
-_CROWDED_SHARE = 1 / 16
+# More lines than this with the same two rare tokens are taken for a group of near copies.
+_SMALL_GROUP = 8
 
 
-def deduplicate_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD, search: Search = search_in_sql) -> DataFrame:
     """Every row's ``doc_id``, its ``n_lines``, the number ``n_removed`` of them, and its ``text`` without those.
 
     Lines end at line feeds. A line is the set of its lower-cased words, which ASCII white space separates. It is
     removed if any earlier line, removed or not, has a Jaccard similarity of ``min_jaccard`` or more with it. Lines are
-    ordered by ``doc_id`` (null first) and then by their place in the text. Lines without a word always stay.
+    ordered by ``doc_id`` (null first) and then by their place in the text. Lines without a word always stay, and lines
+    of any length are compared whole.
 
     A null text has no lines and stays null. Different texts under one id are ordered by their hash; rows that are equal
     in id and text count as one document, and all get its result.
     """
-    return _deduplicated(docs, min_jaccard).select("doc_key.doc_id", "n_lines", "n_removed", "text")
+    return _deduplicated(docs, min_jaccard, search).select("doc_key.doc_id", "n_lines", "n_removed", "text")
 
 
-def drop_repeated_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD, search: Search = search_in_sql) -> DataFrame:
     """The documents with the texts of :func:`deduplicate_lines`. Those that lose all their words are dropped."""
     edited = F.col("n_removed") > 0
-    return restore(_deduplicated(docs, min_jaccard).where(~F.col("emptied")), docs, edited)
+    return restore(_deduplicated(docs, min_jaccard, search).where(F.col("staying").isNotNull() | ~edited), docs, edited)
 
 
-def _deduplicated(docs: DataFrame, min_jaccard: float) -> DataFrame:
+def _deduplicated(docs: DataFrame, min_jaccard: float, search: Search) -> DataFrame:
+    """The shortened documents. ``staying`` numbers their remaining lines with a word, and is null if there are none."""
     if not 0.1 <= min_jaccard <= 1:
         raise ValueError("min_jaccard must lie between 0.1 and 1.")
-    rows = set_aside(docs)
-    lines = store(_first_occurrences(rows), "lines")
-    matched = _later_matches(rows, lines, Fraction(min_jaccard).limit_denominator(10_000))
-    staying = lines.join(matched, "line", "anti").groupBy("place.doc_key")
-    staying = staying.agg(F.sort_array(F.collect_list("place.number")).alias("staying"), F.max("size").alias("widest"))
-    staying = store(staying, "staying")
-    release(lines, matched)
-
-    numbers = F.coalesce("staying", F.array().cast("array<int>"))
-    split = rows.join(staying, "doc_key", "left").withColumn("all_lines", _split_lines())
-    n_lines = F.coalesce(F.array_size("all_lines"), F.lit(0)).cast("bigint")
-    rest = let(F.col("all_lines"), lambda all_lines: F.transform(numbers, lambda number: all_lines[number]))
-    return split.select(
-        "doc_key",
-        "others",
-        n_lines.alias("n_lines"),
-        (n_lines - F.size(numbers)).alias("n_removed"),
-        F.when(F.col("text").isNotNull(), F.array_join(rest, "\n")).alias("text"),
-        ((F.zeroifnull("widest") == 0) & _has_word(F.col("text")).eqNullSafe(True)).alias("emptied"),
-    )
+    rows, threshold = set_aside(docs), Fraction(min_jaccard).limit_denominator(10_000)
+    candidates = search(_first_occurrences(rows), threshold)
+    matched = _later_matches(rows, candidates, threshold)
+    staying = candidates.lines.join(matched.hint("shuffle_hash"), "line", "anti").groupBy("place.doc_key")
+    staying = store(staying.agg(F.collect_list("place.number").alias("staying")), "staying")
+    release(candidates.lines, matched)
 
+    def shortened(all_lines: Column) -> Column:
+        blank = F.array_compact(F.transform(all_lines, lambda line, number: F.when(~_has_word(line), number)))
+        numbers = F.sort_array(F.coalesce(F.concat("staying", blank), blank))
+        text = F.array_join(F.transform(numbers, lambda number: all_lines[number]), "\n")
+        n_lines, n_staying = (F.zeroifnull(F.array_size(array)).cast("bigint") for array in (all_lines, numbers))
+        return F.struct(n_lines.alias("n_lines"), (n_lines - n_staying).alias("n_removed"), text.alias("text"))
 
-def _first_occurrences(rows: DataFrame) -> DataFrame:
-    """A number for each distinct ``line``, its first ``place``, its ``tokens`` and their ``size``.
+    joined = lookup(rows, staying.hint("shuffle_hash"), "doc_key")
+    return joined.select("doc_key", "others", "staying", F.inline(F.transform(F.array(_split_lines()), shortened)))
 
-    Lines without a word have no tokens and count as distinct from each other, so that they all stay.
-    """
+
+def _first_occurrences(rows: DataFrame) -> DataFrame:
+    """The ``content`` of each distinct line with a word, its first ``place``, and its number of ``copies``."""
     lines = rows.select("doc_key", F.posexplode(_split_lines()).alias("number", "content"))
-    lines = lines.select("content", F.struct("doc_key", "number").alias("place"))
-    own_group = F.when(~_has_word(F.col("content")), F.col("place"))
-    firsts = lines.groupBy("content", own_group).agg(F.min("place").alias("place"))
-    tokens = F.transform(_words(F.col("content")), lambda word: F.hash(word))
-    numbered = firsts.select(F.monotonically_increasing_id().alias("line"), "place", tokens.alias("tokens"))
-    return numbered.withColumn("size", F.size("tokens").cast("bigint"))
+    equal = lines.where(_has_word(F.col("content"))).groupBy("content")
+    return equal.agg(F.min(F.struct("doc_key", "number")).alias("place"), F.count("*").alias("copies"))
 
 
-def _later_matches(rows: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
+def _later_matches(rows: DataFrame, candidates: Candidates, threshold: Fraction) -> DataFrame:
     """The distinct lines that are similar to an earlier one.
 
-    One earlier match settles a line, so a large group of near copies needs no more than a pair per member. Postings
-    that are alike in token, length and position first try the earliest among them. Only the lines that this leaves
-    unsettled are joined to all earlier postings.
+    One earlier match settles a line, so a large group of near copies needs only a few pairs per member: those with its
+    leaders. The lines that these leave unsettled are joined to all earlier postings.
     """
-    token_count = lines.agg(F.sum("size")).first()[0] or 1
-    crowd = max(_CROWDED_SHARE * token_count / shuffle_partitions(lines.sparkSession), 2)
-    postings = _with_possible_partner(_postings(lines, token_count, threshold), crowd, threshold)
+    places = candidates.lines.select("line", "place", "copies").hint("shuffle_hash")
     # An inner join would put a filter on one side of the self-join, whose sides could then not share their shuffle.
-    postings = store(postings.join(lines.select("line", "place"), "line", "left"), "postings")
-    words = store(_words_at(rows, postings), "words")
-    earlier = (F.col("other.place") < F.col("own.place")) & _passes_filters("own.", "other.", threshold)
-    posting, shape = F.struct("place", "line", "size", "reach", *_BITMAPS), ["token", "size", "reach"]
-    pair = [F.col("own.line").alias("line"), F.col("other.line").alias("partner")]
-
-    leaders = postings.groupBy(*shape).agg(F.min(posting).alias("other"), F.count("*").alias("alike"))
-    led = lookup(postings.withColumn("own", posting), leaders.where("alike > 2"), shape, "inner").where(earlier)
-    settled = store(_verified(led.select(*pair).distinct(), words, threshold), "settled")
-
-    unsettled = postings.join(settled, "line", "anti").select("token", "line", posting.alias("own"))
-    others = postings.select("token", F.col("line").alias("partner"), posting.alias("other"))
-    met = fan_out_join(unsettled, others, ["token"], "line", "partner").where(earlier)
-    needed = 1 + _extra_postings(F.least("own.size", "other.size"))
-    pairs = met.groupBy(*pair, needed.alias("needed")).count().where("count >= needed")
-    matched = store(settled.union(_verified(pairs, words, threshold)), "matched")
-    release(postings, words, settled)
+    placed = candidates.postings.join(places, "line", "left")
+    following = F.lead("token").over(Window.partitionBy("line").orderBy("token"))
+    postings = store(placed.withColumn("following", following), "postings")
+    contents = store(_contents_at(rows, postings), "contents")
+
+    settled = store(_verified(_pairs_with_leaders(postings), contents, threshold), "settled")
+    pairs = _pairs_with_earlier(postings.join(settled, "line", "anti"), postings, threshold)
+    matched = store(settled.union(_verified(pairs, contents, threshold)), "matched")
+    release(postings, contents, settled)
     return matched
 
 
-def _postings(lines: DataFrame, token_count: int, threshold: Fraction) -> DataFrame:
-    """One row per ``token`` of each line's prefix. ``reach`` is the most overlap that its position still allows.
-
-    A posted token has its frequency level above its 32 bits of hash, so that tokens sort by rarity.
-    """
-    cells = min(RARITY_CELLS, 1 << (token_count // 8).bit_length())
-
-    def with_level(token: Column) -> Column:
-        return F.shiftleft(F.col("levels")[token.bitwiseAND(cells - 1)].cast("bigint"), 32) + token
-
-    size, extra = F.col("size"), _extra_postings(F.col("size"))
-    may_lack = F.expr(f"size * {threshold.denominator - threshold.numerator} div {threshold.denominator}")
-    prefix = F.slice(F.sort_array(F.transform("tokens", with_level)), 1, (may_lack + 1 + extra).cast("int"))
-    ordered = lines.where(size > 0).withColumn("levels", _frequency_levels(lines, cells))
-    prefixes = ordered.select("line", "size", *_bitmaps(), prefix.alias("prefix"))
-    # The outer form keeps Spark from computing every prefix a second time, to see that it is not empty.
-    posted = prefixes.select("*", F.posexplode_outer("prefix").alias("position", "token"))
-    reach = F.least(size, size - F.col("position") + extra)
-    return posted.select("token", "line", "size", reach.alias("reach"), *_BITMAPS)
-
-
-def _frequency_levels(lines: DataFrame, cells: int) -> Column:
-    """An array that gives, for each cell of token hashes, twice the binary logarithm of its count."""
-    tokens = lines.select(F.explode("tokens").alias("token"))
-    every_cell = lines.sparkSession.range(cells).select(F.col("id").cast("int"))
-    counts = tokens.select(F.col("token").bitwiseAND(cells - 1).alias("cell")).union(every_cell).groupBy("cell").count()
-    entry = F.shiftleft("cell", 8) + (2 * F.log2("count")).cast("int")
-    table = F.transform(F.sort_array(F.collect_list(entry)), lambda packed: packed.bitwiseAND(255).cast("tinyint"))
-    return store(counts.agg(table.alias("levels")), "rarity").scalar()
-
+def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
+    """Each ``line`` of a large group with a ``partner``: the group's earliest line, and that with the most copies."""
+    group = ["token", "following"]
+    leaders = F.array(F.min_by("line", "place.doc_key.doc_id"), F.max_by("line", "copies"))
+    large = postings.groupBy(*group).agg(leaders.alias("leaders"), F.count("*").alias("members"))
+    led = lookup(postings, large.where(F.col("members") > _SMALL_GROUP), group, "inner", match_null=True)
+    return led.select("line", F.explode("leaders").alias("partner")).distinct()
 
-def _bitmaps() -> list[Column]:
-    """Every token flips one bit of the first bitmap; three in four also flip it in one of the others."""
 
-    def parity(part: int) -> Column:
-        def flip(bitmap: Column, token: Column) -> Column:
-            belongs = F.shiftrightunsigned(token, 30) == part if part else F.lit(True)
-            return bitmap.bitwiseXOR(F.call_function("shiftleft", belongs.cast("bigint"), token))
+def _pairs_with_earlier(unsettled: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each unsettled ``line`` with every earlier ``partner`` that passes the filters on enough tokens."""
+    others = postings.withColumnsRenamed({name: f"other_{name}" for name in postings.columns if name != "token"})
+    met = fan_out_join(unsettled, others, ["token"], "line", "other_line")
+    met = met.where(passes_filters("", "other_", threshold) & (F.col("other_place") < F.col("place")))
+    needed = 1 + extra_postings(F.least("size", "other_size"))
+    pairs = met.groupBy("line", F.col("other_line").alias("partner"), needed.alias("needed")).count()
+    return pairs.where("count >= needed")
 
-        flipped = F.aggregate("tokens", F.lit(0).cast("bigint"), flip)
-        return F.when(F.col("size") > _WIDE_LINE_TOKENS, flipped) if part else flipped
 
-    return [parity(part).alias(name) for part, name in enumerate(_BITMAPS)]
-
-
-def _with_possible_partner(postings: DataFrame, crowd: float, threshold: Fraction) -> DataFrame:
-    """Thin the postings out to those that pass the filters with one of another line, without listing any pair.
-
-    The postings of a token that is in more than ``crowd`` lines would gather in one task. They are spread by their
-    lines instead, and all stay.
-    """
-
-    def crowded(side: str) -> Column:
-        return F.col(f"{side}.token") > int(2 * math.log2(crowd)) << 32
-
-    def meeting(side: str) -> Column:
-        return F.when(crowded(side), F.xxhash64(f"{side}.token", f"{side}.line")).otherwise(F.col(f"{side}.token"))
-
-    counts = (F.col("own.line") != F.col("other.line")) | crowded("own")
-    possible = (meeting("own") == meeting("other")) & _passes_filters("own.", "other.", threshold) & counts
-    return postings.alias("own").join(postings.alias("other").hint("merge"), possible, "semi")
-
-
-def _passes_filters(own: str, other: str, threshold: Fraction) -> Column:
-    """Whether lengths, positions and bitmaps allow a match between two postings, given their columns' prefixes."""
-    sizes = F.col(f"{own}size") + F.col(f"{other}size")
-    by_length = F.least(f"{own}size", f"{other}size")
-    by_position = F.least(f"{own}reach", f"{other}reach")
-
-    # Each bit in which the bitmaps differ stands for a token that only one of the lines has.
-    whole, *parts = (F.col(own + name).bitwiseXOR(F.col(other + name)) for name in _BITMAPS)
-    in_parts = sum(map(F.bit_count, [*parts, reduce(lambda rest, part: rest.bitwiseXOR(part), parts, whole)]))
-    unshared = F.coalesce(in_parts, F.bit_count(whole))
-    by_bitmap = F.shiftright(sizes - unshared, 1)
-    return reduce(operator.and_, (_similar(most, sizes, threshold) for most in (by_length, by_position, by_bitmap)))
-
-
-def _words_at(rows: DataFrame, postings: DataFrame) -> DataFrame:
-    """The ``words`` of each ``line`` that has a posting."""
-    wanted = postings.groupBy("place.doc_key").agg(F.collect_set(F.struct("line", "place.number")).alias("wanted"))
+def _contents_at(rows: DataFrame, postings: DataFrame) -> DataFrame:
+    """The ``place`` and ``content`` of each ``line`` that has a posting."""
+    wanted = postings.where("following IS NULL").groupBy("place.doc_key")
+    wanted = wanted.agg(F.collect_list(F.struct("line", "place")).alias("wanted"))
 
     def pick(all_lines: Column) -> Column:
-        return F.transform("wanted", lambda at: F.struct(at["line"], _words(all_lines[at["number"]])))
+        return F.transform("wanted", lambda line: line.withField("content", all_lines[line["place"]["number"]]))
 
-    picked = lookup(rows, wanted, "doc_key", "inner").select(F.inline(let(_split_lines(), pick)))
-    return picked.toDF("line", "words").dropDuplicates(["line"])
+    holders = lookup(rows, wanted.hint("shuffle_hash"), "doc_key", "inner")
+    return holders.select(F.inline(let(_split_lines(), pick))).dropDuplicates(["line"])
 
 
-def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``line`` whose words are similar enough to those of a ``partner``."""
-    both = lookup(lookup(pairs, words, "line", "inner"), words.toDF("partner", "partner_words"), "partner", "inner")
-    overlap = F.size(F.array_intersect("words", "partner_words")).cast("bigint")
-    sizes = F.size("words").cast("bigint") + F.size("partner_words")
-    return both.where(_similar(overlap, sizes, threshold)).select("line")
+def _verified(pairs: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``line`` whose words are similar enough to those of an earlier ``partner``."""
+    partners = contents.toDF("partner", "partner_place", "partner_content")
+    both = lookup(lookup(pairs, contents, "line", "inner"), partners, "partner", "inner").where("partner_place < place")
 
+    def similar(words: Column) -> Column:
+        overlap, sizes = F.size(F.array_intersect(words[0], words[1])), F.size(words[0]) + F.size(words[1])
+        return floor_times(overlap, 1 + 1 / threshold) >= sizes
 
-def _similar(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
-    """``overlap / (sizes - overlap) >= threshold`` in integers, where ``sizes`` is the sum of the two set sizes."""
-    return overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
-
-
-def _extra_postings(size: Column) -> Column:
-    return F.floor(size / _TOKENS_PER_EXTRA_POSTING)
+    return both.where(let(F.transform(F.array("content", "partner_content"), distinct_words), similar)).select("line")
 
 
 def _split_lines() -> Column:
     return F.split("text", "\n")
 
 
-def _has_word(text: Column) -> Column:
-    return text.rlike(r"\S")
-
-
-def _words(line: Column) -> Column:
-    return F.array_except(F.split(F.lower(line), r"\s"), F.array(F.lit("")))
+def _has_word(line: Column) -> Column:
+    """Most lines begin with a word, and the comparison spares them the pattern."""
+    return (line >= "!") | line.rlike(r"\S")

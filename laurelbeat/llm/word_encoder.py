@@ -9,21 +9,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from laurelbeat.llm.arrays import Ragged
+from laurelbeat.llm.arrays import Ragged, offsets_of
 from laurelbeat.llm.texts import LINE_FEED, SPACE, Words, text_bytes
 
 # A worker remembers about this many bytes of words and their ids.
 MEMORY_BYTES = 64 << 20
 
 # Tokenizers that keep white space, or that look across it, encode this text and its words differently.
-_TEST_TEXT = " It's  New York's\n\n'last' 1 000 ΟΔΟΣ ,\n ́e - of the end. "
+_TEST_TEXT = " It's  New York's\n\n'last' 1 000 ΟΔΟΣ ,\n ́e - of the end, and so on. "
+
+# So many plain words are handed to the library as one text.
+_WORDS_TOGETHER = 256
 
 
 class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens.
 
-    Where the tokenizer ends its tokens at spaces and line feeds and drops those, a text's ids are those of its words,
-    and a word is encoded only once. Any other tokenizer is handed the whole texts.
+    Where the tokenizer ends its tokens at spaces and line feeds and drops those, and also ends them before a word's
+    closing comma or full stop, a text's ids are those of its words, and a word is encoded only once. Any other
+    tokenizer is handed the whole texts.
     """
 
     def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
@@ -32,23 +36,31 @@ class WordEncoder:
         self._tokenizer, self._memory_bytes = Tokenizer.from_str(definition), memory_bytes
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.large_binary()), self._encode([])
+        self._words, self._ids = pa.array([], pa.large_string()), self._encode([])
+
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self.by_word = all(
-            np.array_equal(self._encode([text]).values, self._encode(text.split()).values)
-            for text in (_TEST_TEXT, *added)
-        )
+        probes = [_TEST_TEXT, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())]
+        self.by_word = np.array_equal(self._encode(probes).values, self._encode_by_word(pa.array(probes)).values)
 
     def encode(self, column: pa.Array) -> Ragged:
         """The ids of each text. The texts must be valid UTF-8 and not null."""
-        if not self.by_word:
-            return self._encode(column.to_pylist())
+        return self._encode_by_word(column) if self.by_word else self._encode(column.to_pylist())
+
+    def _encode_by_word(self, column: pa.Array) -> Ragged:
         texts = text_bytes(column)
         words = Words.of(texts, (texts.values != SPACE) & (texts.values != LINE_FEED))
-        codes, spellings = words.spellings.distinct()
-        rows = self._remember(spellings.to_bytes())
-        return self._ids.take(rows).take(codes).joined(words.offsets)
+        data, ends = words.spellings.values, words.spellings.offsets[1:]
+        last, before_last = data[ends - 1], data[ends - 2]
+        after_letter = (words.spellings.lengths > 1) & (before_last >= ord("a")) & (before_last <= ord("z"))
+        closed = after_letter & ((last == ord(",")) | (last == ord(".")))
+        parts = Ragged(data, np.insert(words.spellings.offsets, np.flatnonzero(closed) + 1, ends[closed] - 1))
+
+        codes, spellings = parts.distinct()
+        rows = self._remember(spellings.to_bytes().view(pa.large_string()))
+        return self._ids.take(rows).take(codes).joined(offsets_of(1 + closed)[words.offsets])
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """The rows of distinct words in the memory, to which the new ones are added."""
@@ -60,14 +72,23 @@ class WordEncoder:
         asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         rows, known = np.full(len(words), -1), np.flatnonzero(asked_as >= 0)
         rows[asked_as[known]] = known
-        new_words = words.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new_words))
 
-        old, new = self._ids, self._encode(new_words.view(pa.large_string()).to_pylist())
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = Ragged(np.append(old.values, new.values), np.append(old.offsets, len(old.values) + new.offsets[1:]))
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero((rows < 0) & is_plain), np.flatnonzero((rows < 0) & ~is_plain)
+        new = np.append(plain, others)
+        spelt = words.take(new).to_numpy(zero_copy_only=False)
+        *groups, rest = np.split(spelt, [*range(_WORDS_TOGETHER, len(plain), _WORDS_TOGETHER), len(plain)])
+        rows[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = Ragged.chained([self._ids, *map(self._encode_together, groups), self._encode(rest.tolist())])
         return rows
 
+    def _encode_together(self, words: np.ndarray) -> Ragged:
+        """The ids of words of letters from one call, if the tokenizer marks exactly one end for each of them."""
+        ids = self._encode([" ".join(words)]).values
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return Ragged(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode(words.tolist())
+
     def _encode(self, texts: list[str]) -> Ragged:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return Ragged.of_rows([encoding.ids for encoding in encodings], np.uint32)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from laurelbeat.llm import line_dedup, queries
+from laurelbeat.llm import line_dedup, line_prefixes, queries
 from tests.llm.brute_force import WORD, staying_lines
 from tests.llm.corpora import bag, documents
 
@@ -24,8 +24,7 @@ def test_lines_match_brute_force(rows, corpus):
     assert bag(rows) == expected
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.5])
-def test_no_filter_loses_a_pair_near_the_threshold(spark, monkeypatch, threshold):
+def lines_near(threshold):
     draw, lines = random.Random(3), []
     for size in [*range(1, 30), 63, 64, 65, 79, 80, 81, 100, 128, 200, 400]:
         base = draw.sample(range(600), size)
@@ -34,20 +33,46 @@ def test_no_filter_loses_a_pair_near_the_threshold(spark, monkeypatch, threshold
             added = max(round(shared / threshold) - size + draw.randint(-1, 1), 0)
             lines.append(" ".join(map(str, draw.sample(base, shared) + draw.sample(range(600, 1500), added))))
     draw.shuffle(lines)
+    return lines
 
-    plans, store = [], line_dedup.store
+
+def removals(lines, threshold):
+    staying = staying_lines(enumerate(lines), threshold)
+    return Counter((doc_id, 1 - len(rest)) for (doc_id, _), rest in staying.items())
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_no_filter_loses_a_pair_near_the_threshold(spark, monkeypatch, threshold):
+    lines, plans, store = lines_near(threshold), [], line_dedup.store
 
     def note_plan(rows, purpose):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
         return store(rows, purpose)
 
     monkeypatch.setattr(line_dedup, "store", note_plan)
+    monkeypatch.setattr(line_prefixes, "store", note_plan)
     result = line_dedup.deduplicate_lines(documents(spark, lines), threshold)
-    staying = staying_lines(enumerate(lines), threshold)
-    assert bag(result, "doc_id", "n_removed") == Counter((doc_id, 1 - len(rest)) for (doc_id, _), rest in staying.items())
+    assert bag(result, "doc_id", "n_removed") == removals(lines, threshold)
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", "".join(plans))
 
 
+def test_a_large_group_of_near_copies_needs_few_pairs_and_loses_none(spark, monkeypatch):
+    # The last line adds as many rare words as it may, so it meets the others only at the end of its prefix.
+    common = [f"word{number}" for number in range(20)]
+    lines = [" ".join(common), *(" ".join([*common, f"page{number}"]) for number in range(400))]
+    lines += [" ".join([*common, *"abcde"]), " ".join([*common, *"uvwxyz"])]
+    verified, pair_counts = line_dedup._verified, []
+
+    def count_pairs(pairs, *others):
+        pair_counts.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", count_pairs)
+    staying = line_dedup.drop_repeated_lines(documents(spark, lines))
+    assert sorted(bag(staying, "doc_id")) == [(0,), (len(lines) - 1,)]
+    assert sum(pair_counts) <= 3 * len(lines)
+
+
 def test_emptied_documents_go_and_other_columns_stay(spark, odd):
     staying, expected = staying_lines(odd.texts), []
     for doc in odd.docs:

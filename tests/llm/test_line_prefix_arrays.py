@@ -1,0 +1,19 @@
+"""Line dedup with its search in NumPy, against the comparison of every line with all earlier ones."""
+
+from __future__ import annotations
+
+import pytest
+
+from laurelbeat.llm.line_dedup import deduplicate_lines
+from laurelbeat.llm.line_prefix_arrays import search_in_arrays
+from tests.llm.corpora import bag, documents
+from tests.llm.test_line_dedup import lines_near, removals
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_no_pair_is_lost_near_the_threshold_or_among_crowded_tokens(spark, threshold):
+    common = " ".join(f"word{number}" for number in range(20))
+    crowd = [common, *(f"{common} page{number}" for number in range(600)), f"{common} a b c d e"]
+    lines = lines_near(threshold) + crowd
+    result = deduplicate_lines(documents(spark, lines), threshold, search_in_arrays)
+    assert bag(result, "doc_id", "n_removed") == removals(lines, threshold)
