@@ -6,7 +6,8 @@
 3. Their lines are paired with earlier ones, and the pairs are verified on their words.
 4. Every text is put together again from the lines that have no earlier match.
 
-With the default ``search``, all of it is built-in Spark functions.
+With the default ``search``, all of it is built-in Spark functions. Where executors can run Python, the search of
+:mod:`~laurelbeat.llm.line_prefix_arrays` gives the same result for less processor time.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from laurelbeat.llm.documents import let, restore, set_aside, store
 from laurelbeat.llm.line_prefixes import (
+    PAIR_COLUMNS,
     Candidates,
     distinct_words,
     extra_postings,
@@ -64,8 +66,8 @@ def _deduplicated(docs: DataFrame, min_jaccard: float, search: Search) -> DataFr
     rows, threshold = set_aside(docs), Fraction(min_jaccard).limit_denominator(10_000)
     candidates = search(_first_occurrences(rows), threshold)
     matched = _later_matches(rows, candidates, threshold)
-    staying = candidates.lines.join(matched.hint("shuffle_hash"), "line", "anti").groupBy("place.doc_key")
-    staying = store(staying.agg(F.collect_list("place.number").alias("staying")), "staying")
+    unmatched = candidates.lines.join(matched.hint("shuffle_hash"), "line", "anti")
+    staying = store(_per_document(unmatched, F.col("place.number"), "staying"), "staying")
     release(candidates.lines, matched)
 
     def shortened(all_lines: Column) -> Column:
@@ -92,17 +94,20 @@ def _later_matches(rows: DataFrame, candidates: Candidates, threshold: Fraction)
     One earlier match settles a line, so a large group of near copies needs only a few pairs per member: those with its
     leaders. The lines that these leave unsettled are joined to all earlier postings.
     """
-    places = candidates.lines.select("line", "place", "copies").hint("shuffle_hash")
-    # An inner join would put a filter on one side of the self-join, whose sides could then not share their shuffle.
-    placed = candidates.postings.join(places, "line", "left")
-    following = F.lead("token").over(Window.partitionBy("line").orderBy("token"))
-    postings = store(placed.withColumn("following", following), "postings")
-    contents = store(_contents_at(rows, postings), "contents")
+    found = store(candidates.postings, "candidates")
+    involved = found.select(F.explode(F.array_compact(F.array("line", "other_line"))).alias("line")).distinct()
+    suspects = candidates.lines.join(involved.hint("shuffle_hash"), "line", "semi")
+    contents = store(_with_contents(suspects, rows), "contents")
 
+    unpaired = found.where("other_line IS NULL").drop(*PAIR_COLUMNS).join(contents.drop("content"), "line")
+    following = F.lead("token").over(Window.partitionBy("line").orderBy("token"))
+    postings = store(unpaired.withColumn("following", following), "postings")
     settled = store(_verified(_pairs_with_leaders(postings), contents, threshold), "settled")
-    pairs = _pairs_with_earlier(postings.join(settled, "line", "anti"), postings, threshold)
+
+    earlier = _meetings_with_earlier(postings.join(settled, "line", "anti"), postings, threshold)
+    pairs = _met_often_enough(earlier.union(found.where("other_line IS NOT NULL").select(*earlier.columns)))
     matched = store(settled.union(_verified(pairs, contents, threshold)), "matched")
-    release(postings, contents, settled)
+    release(found, contents, postings, settled)
     return matched
 
 
@@ -112,23 +117,27 @@ def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
     leaders = F.array(F.min_by("line", "place.doc_key.doc_id"), F.max_by("line", "copies"))
     large = postings.groupBy(*group).agg(leaders.alias("leaders"), F.count("*").alias("members"))
     led = lookup(postings, large.where(F.col("members") > _SMALL_GROUP), group, "inner", match_null=True)
-    return led.select("line", F.explode("leaders").alias("partner")).distinct()
+    return led.select("line", F.explode("leaders").alias("partner")).where("line != partner").distinct()
 
 
-def _pairs_with_earlier(unsettled: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each unsettled ``line`` with every earlier ``partner`` that passes the filters on enough tokens."""
+def _meetings_with_earlier(unsettled: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each unsettled ``line`` with an earlier ``other_line``, once per token on which the two pass the filters."""
     others = postings.withColumnsRenamed({name: f"other_{name}" for name in postings.columns if name != "token"})
     met = fan_out_join(unsettled, others, ["token"], "line", "other_line")
     met = met.where(passes_filters("", "other_", threshold) & (F.col("other_place") < F.col("place")))
+    return met.select("line", "size", *PAIR_COLUMNS)
+
+
+def _met_often_enough(meetings: DataFrame) -> DataFrame:
+    """Each ``line`` and ``partner`` that met, in either order, on as many tokens as lines of their sizes must."""
+    ends = F.least("line", "other_line").alias("line"), F.greatest("line", "other_line").alias("partner")
     needed = 1 + extra_postings(F.least("size", "other_size"))
-    pairs = met.groupBy("line", F.col("other_line").alias("partner"), needed.alias("needed")).count()
-    return pairs.where("count >= needed")
+    return meetings.groupBy(*ends, needed.alias("needed")).count().where("count >= needed")
 
 
-def _contents_at(rows: DataFrame, postings: DataFrame) -> DataFrame:
-    """The ``place`` and ``content`` of each ``line`` that has a posting."""
-    wanted = postings.where("following IS NULL").groupBy("place.doc_key")
-    wanted = wanted.agg(F.collect_list(F.struct("line", "place")).alias("wanted"))
+def _with_contents(lines: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``place``, ``copies`` and ``content`` of each given ``line``, taken from the document that holds it."""
+    wanted = _per_document(lines, F.struct("line", "place", "copies"), "wanted")
 
     def pick(all_lines: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("content", all_lines[line["place"]["number"]]))
@@ -138,15 +147,22 @@ def _contents_at(rows: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``line`` whose words are similar enough to those of an earlier ``partner``."""
-    partners = contents.toDF("partner", "partner_place", "partner_content")
-    both = lookup(lookup(pairs, contents, "line", "inner"), partners, "partner", "inner").where("partner_place < place")
+    """The later ``line`` of each pair whose words are similar enough."""
+    partners = contents.select("line", "place", "content").toDF("partner", "partner_place", "partner_content")
+    both = lookup(lookup(pairs, contents, "line", "inner"), partners, "partner", "inner")
 
     def similar(words: Column) -> Column:
         overlap, sizes = F.size(F.array_intersect(words[0], words[1])), F.size(words[0]) + F.size(words[1])
         return floor_times(overlap, 1 + 1 / threshold) >= sizes
 
-    return both.where(let(F.transform(F.array("content", "partner_content"), distinct_words), similar)).select("line")
+    matches = both.where(let(F.transform(F.array("content", "partner_content"), distinct_words), similar))
+    return matches.selectExpr("if(partner_place < place, line, partner) AS line").distinct()
+
+
+def _per_document(lines: DataFrame, value: Column, name: str) -> DataFrame:
+    """Each ``doc_key`` with a list of a value of its lines. Spark sorts much faster by the id than by a struct."""
+    documents = lines.groupBy("place.doc_key.doc_id", "place.doc_key")
+    return documents.agg(F.collect_list(value).alias(name)).drop("doc_id")
 
 
 def _split_lines() -> Column:

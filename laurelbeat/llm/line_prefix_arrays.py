@@ -7,7 +7,7 @@ travel in parcels, one per chunk of lines and bucket of tokens, and meet only th
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,23 +27,31 @@ from laurelbeat.session import shuffle_partitions
 _BUCKET_TOKENS = 1 << 19
 _PAIRS_AT_ONCE = 1 << 18
 
-_POSTING = np.dtype([(name, "<i8") for name in ("token", "line", "size", "largest", "bitmap")] + [("quarters", "<i8", 4)])
-_POSTINGS = "token bigint, line bigint, size bigint, largest bigint, bitmap bigint, quarters array<bigint>"
+# The remaining postings of a token are paired on the spot if there are at most so many.
+_FEW_POSTINGS = 8
+
+# A narrow line has its one bitmap in the first quarter, and zeros in the others.
+_POSTING = np.dtype([("token", "<i8"), ("line", "<i8"), ("size", "<i4"), ("largest", "<i4"), ("quarters", "<i8", 4)])
+_CANDIDATES = """
+    token bigint, line bigint, size bigint, largest bigint, bitmap bigint, quarters array<bigint>,
+    other_line bigint, other_size bigint
+"""
 
 
 def search_in_arrays(distinct_lines: DataFrame, threshold: Fraction) -> Candidates:
     """The candidates among lines with a ``content``, whose other columns are kept."""
     numbered = distinct_lines.withColumns({"line": F.monotonically_increasing_id(), "content": F.lower("content")})
-    lines = store(map_chunks(numbered, _tokens, "tokens binary, size bigint", numbered.drop("content").columns), "lines")
+    tokenized = map_chunks(numbered, _tokens, "tokens binary, size bigint", numbered.drop("content").columns)
+    lines = store(tokenized, "lines")
     census = Census.of(lines)
     counts = summed(lines.select("tokens").coalesce(census.tasks), partial(_count, census.cells), (census.cells,))
     levels = (2 * np.log2(counts + 1)).astype(np.uint8)
 
     buckets = max(census.tokens // _BUCKET_TOKENS, 4 * shuffle_partitions(lines.sparkSession))
     post = partial(_post, levels, census.crowded_above_level, buckets, threshold)
-    thin = partial(_with_possible_partner, census.crowded_above_level, threshold)
+    thin = partial(_candidates, census.crowded_above_level, threshold)
     parcels = map_chunks(lines.select("line", "tokens"), post, "bucket bigint, postings binary")
-    return Candidates(lines, parcels.groupBy("bucket").applyInArrow(lambda bucket: thin(bucket), _POSTINGS))
+    return Candidates(lines, parcels.groupBy("bucket").applyInArrow(lambda bucket: thin(bucket), _CANDIDATES))
 
 
 def _tokens(chunk: pa.RecordBatch) -> Columns:
@@ -67,7 +75,8 @@ def _post(levels: np.ndarray, crowded_above: int, buckets: int, threshold: Fract
     tokens, offsets = stored.values.view("<u4").astype(np.int64), stored.offsets // 4
     rows, sizes = owners(offsets), np.diff(offsets)
     quarters = np.zeros((len(chunk), 4), np.int64)
-    np.bitwise_xor.at(quarters.ravel(), 4 * rows + (tokens >> 30), 1 << (tokens & 63))
+    quarter = (tokens >> 30) * np.repeat(sizes > WIDE_LINE_TOKENS, sizes)
+    np.bitwise_xor.at(quarters.ravel(), 4 * rows + quarter, 1 << (tokens & 63))
     by_rarity = np.sort(rows << 40 | levels[tokens & len(levels) - 1].astype(np.int64) << 32 | tokens)
 
     extra = sizes // TOKENS_PER_EXTRA_POSTING
@@ -76,8 +85,7 @@ def _post(levels: np.ndarray, crowded_above: int, buckets: int, threshold: Fract
     most_overlap = sizes[rows] - np.maximum(places - offsets[rows] - extra[rows], 0)
     postings["token"], postings["line"] = by_rarity[places] & (1 << 40) - 1, chunk["line"].to_numpy()[rows]
     postings["size"], postings["largest"] = sizes[rows], _floor_times(most_overlap, 1 + 1 / threshold) - sizes[rows]
-    postings["bitmap"] = np.bitwise_xor.reduce(quarters, axis=1)[rows]
-    postings["quarters"] = (quarters * (sizes > WIDE_LINE_TOKENS)[:, None])[rows]
+    postings["quarters"] = quarters[rows]
 
     targets = (postings["token"] + (postings["token"] >> 32 > crowded_above) * postings["line"]) % buckets
     order = stable_order(targets)
@@ -86,35 +94,77 @@ def _post(levels: np.ndarray, crowded_above: int, buckets: int, threshold: Fract
     return {"bucket": targets[order[starts]], "postings": parcels.to_bytes()}
 
 
-def _with_possible_partner(crowded_above: int, threshold: Fraction, bucket: pa.Table) -> pa.Table:
-    """The crowded postings and those that pass the filters with another. Each stops looking at its first partner."""
-    postings = Ragged.of_bytes(bucket["postings"].combine_chunks()).values.view(_POSTING)
-    keys = postings["token"] << 32 | postings["size"]
-    order = np.argsort(keys)
-    postings, keys = postings.take(order), keys[order]
-    sizes, largest, bitmaps = (postings[name].copy() for name in ("size", "largest", "bitmap"))
-    starts = np.searchsorted(keys, keys - _floor_times(sizes, 1 - threshold))
-    ends = np.searchsorted(keys, keys - sizes + largest, "right")
-
-    may_differ = (1 - threshold) / (1 + threshold)
-    most_unshared = _floor_times(sizes + largest, may_differ)
-    stays, looking = postings["token"] >> 32 > crowded_above, np.arange(len(postings))
-    while len(looking := looking[~stays[looking] & (starts[looking] < ends[looking])]):
-        counts = np.minimum(ends[looking] - starts[looking], _PAIRS_AT_ONCE // len(looking) + 1)
-        own, other = np.repeat(looking, counts), ranges(starts[looking], counts)
-        near = np.flatnonzero(_ones(bitmaps[own] ^ bitmaps[other]) <= most_unshared[own])
+def _candidates(crowded_above: int, threshold: Fraction, parcels: pa.Table) -> pa.Table:
+    """The crowded postings and those that have a possible partner; of a token with few of those, the pairs instead."""
+    bucket = _Bucket(Ragged.of_bytes(parcels["postings"].combine_chunks()).values.view(_POSTING), threshold)
+    crowded = bucket.tokens >> 32 > crowded_above
+    found = bucket.with_partner(np.flatnonzero(~crowded))
+
+    bounds = np.append(np.flatnonzero(opens_run(bucket.tokens[found])), len(found))
+    runs = owners(bounds)
+    few = np.diff(bounds)[runs] <= _FEW_POSTINGS
+    after = np.flatnonzero(few) + 1
+    counts = bounds[runs[few] + 1] - after
+    own, other = bucket.passing(np.repeat(found[few], counts), found[ranges(after, counts)])
+
+    unpaired = bucket.rows(np.append(found[~few], np.flatnonzero(crowded)))
+    paired = bucket.rows(own) | {"other_line": bucket.lines[other], "other_size": bucket.sizes[other]}
+    return pa.concat_tables([pa.table(paired), pa.table(unpaired)], promote_options="default")
+
+
+class _Bucket:
+    """The postings of some tokens, in the order of their tokens and then of their lines' sizes."""
+
+    def __init__(self, postings: np.ndarray, threshold: Fraction):
+        # No two tokens differ in their levels alone, so these can give way to the sizes.
+        keys = postings["token"] << 32 | postings["size"]
+        order = np.argsort(keys)
+        postings, self._keys, self._threshold = postings.take(order), keys[order], threshold
+        self.tokens, self.lines, self._quarters = postings["token"], postings["line"], postings["quarters"]
+        self.sizes, self._largest = postings["size"].astype(np.int64), postings["largest"].astype(np.int64)
+        self._bitmaps = reduce(np.bitwise_xor, self._quarters.T)
+        self._may_differ = (1 - threshold) / (1 + threshold)
+        self._most_unshared = _floor_times(self.sizes + self._largest, self._may_differ)
+
+    def with_partner(self, looking: np.ndarray) -> np.ndarray:
+        """Those of some postings that pass the filters with another. Each stops looking at its first partner."""
+        starts = np.searchsorted(self._keys, self._keys - _floor_times(self.sizes, 1 - self._threshold))
+        ends = np.searchsorted(self._keys, self._keys - self.sizes + self._largest, "right")
+        found = np.zeros(len(starts), bool)
+        while len(looking := looking[~found[looking] & (starts[looking] < ends[looking])]):
+            counts = np.minimum(ends[looking] - starts[looking], _PAIRS_AT_ONCE // len(looking) + 1)
+            own, _ = self.passing(np.repeat(looking, counts), ranges(starts[looking], counts))
+            found[own] = True
+            starts[looking] += counts
+        return np.flatnonzero(found)
+
+    def passing(self, own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those pairs of two postings of a token whose lengths, positions and bitmaps allow a match."""
+        may_pass = _ones(self._bitmaps[own] ^ self._bitmaps[other]) <= self._most_unshared[own]
+        near = np.flatnonzero(may_pass & (own != other))
         own, other = own[near], other[near]
-        both_wide = np.minimum(sizes[own], sizes[other]) > WIDE_LINE_TOKENS
-        in_quarters = _ones(postings["quarters"][own] ^ postings["quarters"][other]).sum(1)
-        unshared = np.where(both_wide, in_quarters, _ones(bitmaps[own] ^ bitmaps[other]))
-        passes = (unshared <= _floor_times(sizes[own] + sizes[other], may_differ)) & (sizes[own] <= largest[other])
-        stays[own[passes & (own != other)]] = True
-        starts[looking] += counts
-
-    found = postings[stays]
-    offsets, narrow = pa.array(4 * np.arange(len(found) + 1)), pa.array(found["size"] <= WIDE_LINE_TOKENS)
-    quarters = pa.ListArray.from_arrays(offsets, found["quarters"].ravel(), mask=narrow)
-    return pa.table({name: quarters if name == "quarters" else found[name] for name in _POSTING.names})
+        own_sizes, other_sizes = self.sizes[own], self.sizes[other]
+        unshared = np.where(
+            np.minimum(own_sizes, other_sizes) > WIDE_LINE_TOKENS,
+            _ones(self._quarters[own] ^ self._quarters[other]).sum(1, dtype=np.int64),
+            _ones(self._bitmaps[own] ^ self._bitmaps[other]),
+        )
+        fitting = (own_sizes <= self._largest[other]) & (other_sizes <= self._largest[own])
+        alike = unshared <= _floor_times(own_sizes + other_sizes, self._may_differ)
+        passes = fitting & alike & (self.lines[own] != self.lines[other])
+        return own[passes], other[passes]
+
+    def rows(self, chosen: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+        """Some postings as the columns of candidates."""
+        offsets, narrow = pa.array(4 * np.arange(len(chosen) + 1)), pa.array(self.sizes[chosen] <= WIDE_LINE_TOKENS)
+        return {
+            "token": self.tokens[chosen],
+            "line": self.lines[chosen],
+            "size": self.sizes[chosen],
+            "largest": self._largest[chosen],
+            "bitmap": self._bitmaps[chosen],
+            "quarters": pa.ListArray.from_arrays(offsets, self._quarters[chosen].ravel(), mask=narrow),
+        }
 
 
 def _floor_times(counts: np.ndarray, factor: Fraction) -> np.ndarray:

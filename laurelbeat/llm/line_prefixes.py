@@ -43,12 +43,15 @@ TOKENS_PER_EXTRA_POSTING = 64
 WIDE_LINE_TOKENS = 80
 _QUARTER_STARTS = [-(1 << 30), 0, 1 << 30]
 
+PAIR_COLUMNS = ("other_line", "other_size")
+
 
 class Candidates(NamedTuple):
     """The stored ``lines``, each numbered by ``line``, and those of their ``postings`` that may have a partner.
 
     A posting has a ``token``, its ``line``, that line's ``size``, ``bitmap`` and ``quarters``, and the ``largest`` size
-    of a partner that length and position allow.
+    of a partner that length and position allow. A search may itself pair the postings of tokens that have only a few.
+    Each such pair is one row, with the ``other_line`` and its ``other_size``; in all other rows these are null.
     """
 
     lines: DataFrame
@@ -78,7 +81,8 @@ def search_in_sql(distinct_lines: DataFrame, threshold: Fraction) -> Candidates:
     """The candidates among lines with a ``content``, whose other columns are kept."""
     lines = store(_with_bitmaps(_tokenized(distinct_lines)), "lines")
     census = Census.of(lines)
-    return Candidates(lines, _with_possible_partner(_postings(lines, census, threshold), census, threshold))
+    postings = _with_possible_partner(_postings(lines, census, threshold), census, threshold)
+    return Candidates(lines, postings.withColumns(dict.fromkeys(PAIR_COLUMNS, F.lit(None).cast("bigint"))))
 
 
 def passes_filters(own: str, other: str, threshold: Fraction) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from laurelbeat.llm.decontamination import find_leaks
 from laurelbeat.llm.language_id import fit_language_model, identify_languages
 from laurelbeat.llm.line_dedup import deduplicate_lines
+from laurelbeat.llm.line_prefix_arrays import search_in_arrays
 from laurelbeat.llm.passages import remove_repeated_passages
 from laurelbeat.llm.quality import assess_quality, fit_references
 from laurelbeat.llm.sentence_pieces import encode_and_decode
@@ -58,7 +59,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every text without the lines that repeat an earlier line of the corpus, exactly or nearly."""
-    return deduplicate_lines(read_documents(spark, data_dir))
+    return deduplicate_lines(read_documents(spark, data_dir), search=search_in_arrays)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
