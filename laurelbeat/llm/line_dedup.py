@@ -6,13 +6,11 @@
 3. Their lines are paired with earlier ones, and the pairs are verified on their words.
 4. Every text is put together again from the lines that have no earlier match.
 
-With the default ``search``, all of it is built-in Spark functions. Where executors can run Python, the search of
-:mod:`~laurelbeat.llm.line_prefix_arrays` gives the same result for less processor time.
+All of it is built-in Spark functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,26 +18,23 @@ from pyspark.sql import functions as F
 
 from laurelbeat.llm.documents import let, restore, set_aside, store
 from laurelbeat.llm.line_prefixes import (
-    PAIR_COLUMNS,
-    Candidates,
-    distinct_words,
+    Posting,
+    candidate_postings,
     extra_postings,
     floor_times,
-    passes_filters,
-    search_in_sql,
+    split_words,
+    tokenized,
 )
 from laurelbeat.operators.joins import fan_out_join, lookup
 from laurelbeat.sources.scratch import release
 
-Search = Callable[[DataFrame, Fraction], Candidates]
-
 MIN_JACCARD = 0.8
 
 # More lines than this with the same two rare tokens are taken for a group of near copies.
 _SMALL_GROUP = 8
 
 
-def deduplicate_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD, search: Search = search_in_sql) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
     """Every row's ``doc_id``, its ``n_lines``, the number ``n_removed`` of them, and its ``text`` without those.
 
     Lines end at line feeds. A line is the set of its lower-cased words, which ASCII white space separates. It is
@@ -50,25 +45,25 @@ def deduplicate_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD, search:
     A null text has no lines and stays null. Different texts under one id are ordered by their hash; rows that are equal
     in id and text count as one document, and all get its result.
     """
-    return _deduplicated(docs, min_jaccard, search).select("doc_key.doc_id", "n_lines", "n_removed", "text")
+    return _deduplicated(docs, min_jaccard).select("doc_key.doc_id", "n_lines", "n_removed", "text")
 
 
-def drop_repeated_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD, search: Search = search_in_sql) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
     """The documents with the texts of :func:`deduplicate_lines`. Those that lose all their words are dropped."""
     edited = F.col("n_removed") > 0
-    return restore(_deduplicated(docs, min_jaccard, search).where(F.col("staying").isNotNull() | ~edited), docs, edited)
+    return restore(_deduplicated(docs, min_jaccard).where(F.col("staying").isNotNull() | ~edited), docs, edited)
 
 
-def _deduplicated(docs: DataFrame, min_jaccard: float, search: Search) -> DataFrame:
+def _deduplicated(docs: DataFrame, min_jaccard: float) -> DataFrame:
     """The shortened documents. ``staying`` numbers their remaining lines with a word, and is null if there are none."""
     if not 0.1 <= min_jaccard <= 1:
         raise ValueError("min_jaccard must lie between 0.1 and 1.")
     rows, threshold = set_aside(docs), Fraction(min_jaccard).limit_denominator(10_000)
-    candidates = search(_first_occurrences(rows), threshold)
-    matched = _later_matches(rows, candidates, threshold)
-    unmatched = candidates.lines.join(matched.hint("shuffle_hash"), "line", "anti")
+    lines = store(tokenized(_first_occurrences(rows)), "lines")
+    matched = _later_matches(rows, lines, threshold)
+    unmatched = lines.join(matched.hint("shuffle_hash"), "line", "anti")
     staying = store(_per_document(unmatched, F.col("place.number"), "staying"), "staying")
-    release(candidates.lines, matched)
+    release(lines, matched)
 
     def shortened(all_lines: Column) -> Column:
         blank = F.array_compact(F.transform(all_lines, lambda line, number: F.when(~_has_word(line), number)))
@@ -88,56 +83,50 @@ def _first_occurrences(rows: DataFrame) -> DataFrame:
     return equal.agg(F.min(F.struct("doc_key", "number")).alias("place"), F.count("*").alias("copies"))
 
 
-def _later_matches(rows: DataFrame, candidates: Candidates, threshold: Fraction) -> DataFrame:
+def _later_matches(rows: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The distinct lines that are similar to an earlier one.
 
     One earlier match settles a line, so a large group of near copies needs only a few pairs per member: those with its
     leaders. The lines that these leave unsettled are joined to all earlier postings.
     """
-    found = store(candidates.postings, "candidates")
-    involved = found.select(F.explode(F.array_compact(F.array("line", "other_line"))).alias("line")).distinct()
-    suspects = candidates.lines.join(involved.hint("shuffle_hash"), "line", "semi")
-    contents = store(_with_contents(suspects, rows), "contents")
-
-    unpaired = found.where("other_line IS NULL").drop(*PAIR_COLUMNS).join(contents.drop("content"), "line")
+    places = lines.select("line", "place", "copies").hint("shuffle_hash")
+    # An inner join would put a filter on one side of the self-join, whose sides could then not share their shuffle.
+    placed = candidate_postings(lines, threshold).join(places, "line", "left")
     following = F.lead("token").over(Window.partitionBy("line").orderBy("token"))
-    postings = store(unpaired.withColumn("following", following), "postings")
-    settled = store(_verified(_pairs_with_leaders(postings), contents, threshold), "settled")
+    doc_order = F.coalesce(F.col("place.doc_key.doc_id").cast("bigint"), F.lit(-(1 << 63)))
+    postings = store(placed.withColumns({"following": following, "doc_order": doc_order}), "postings")
+    contents = store(_contents_at(rows, postings), "contents")
 
-    earlier = _meetings_with_earlier(postings.join(settled, "line", "anti"), postings, threshold)
-    pairs = _met_often_enough(earlier.union(found.where("other_line IS NOT NULL").select(*earlier.columns)))
+    settled = store(_verified(_pairs_with_leaders(postings), contents, threshold), "settled")
+    pairs = _pairs_with_earlier(postings.join(settled, "line", "anti"), postings, threshold)
     matched = store(settled.union(_verified(pairs, contents, threshold)), "matched")
-    release(found, contents, postings, settled)
+    release(postings, contents, settled)
     return matched
 
 
 def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
     """Each ``line`` of a large group with a ``partner``: the group's earliest line, and that with the most copies."""
     group = ["token", "following"]
-    leaders = F.array(F.min_by("line", "place.doc_key.doc_id"), F.max_by("line", "copies"))
+    most_copied = F.when(F.max("copies") > 1, F.max_by("line", "copies"))
+    leaders = F.array_compact(F.array(F.min_by("line", "doc_order"), most_copied))
     large = postings.groupBy(*group).agg(leaders.alias("leaders"), F.count("*").alias("members"))
     led = lookup(postings, large.where(F.col("members") > _SMALL_GROUP), group, "inner", match_null=True)
-    return led.select("line", F.explode("leaders").alias("partner")).where("line != partner").distinct()
+    return led.select("line", F.explode("leaders").alias("partner")).distinct()
 
 
-def _meetings_with_earlier(unsettled: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each unsettled ``line`` with an earlier ``other_line``, once per token on which the two pass the filters."""
+def _pairs_with_earlier(unsettled: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each unsettled ``line`` with every ``partner``, in no later document, that passes on enough tokens."""
     others = postings.withColumnsRenamed({name: f"other_{name}" for name in postings.columns if name != "token"})
     met = fan_out_join(unsettled, others, ["token"], "line", "other_line")
-    met = met.where(passes_filters("", "other_", threshold) & (F.col("other_place") < F.col("place")))
-    return met.select("line", "size", *PAIR_COLUMNS)
-
-
-def _met_often_enough(meetings: DataFrame) -> DataFrame:
-    """Each ``line`` and ``partner`` that met, in either order, on as many tokens as lines of their sizes must."""
-    ends = F.least("line", "other_line").alias("line"), F.greatest("line", "other_line").alias("partner")
+    met = met.where("other_doc_order <= doc_order").where(Posting.named().may_match(Posting.named("other_"), threshold))
     needed = 1 + extra_postings(F.least("size", "other_size"))
-    return meetings.groupBy(*ends, needed.alias("needed")).count().where("count >= needed")
+    pairs = met.groupBy("line", F.col("other_line").alias("partner"), needed.alias("needed")).count()
+    return pairs.where("count >= needed")
 
 
-def _with_contents(lines: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``place``, ``copies`` and ``content`` of each given ``line``, taken from the document that holds it."""
-    wanted = _per_document(lines, F.struct("line", "place", "copies"), "wanted")
+def _contents_at(rows: DataFrame, postings: DataFrame) -> DataFrame:
+    """The ``place`` and ``content`` of each ``line`` that has a posting."""
+    wanted = _per_document(postings.where("following IS NULL"), F.struct("line", "place"), "wanted")
 
     def pick(all_lines: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("content", all_lines[line["place"]["number"]]))
@@ -147,16 +136,18 @@ def _with_contents(lines: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
-    """The later ``line`` of each pair whose words are similar enough."""
-    partners = contents.select("line", "place", "content").toDF("partner", "partner_place", "partner_content")
-    both = lookup(lookup(pairs, contents, "line", "inner"), partners, "partner", "inner")
+    """Each ``line`` whose words are similar enough to those of an earlier ``partner``."""
+    partners = contents.toDF("partner", "partner_place", "partner_content")
+    both = lookup(lookup(pairs, contents, "line", "inner"), partners, "partner", "inner").where("partner_place < place")
+
+    def distinct_words(content: Column) -> Column:
+        return F.array_except(split_words(content), F.array(F.lit("")))
 
     def similar(words: Column) -> Column:
         overlap, sizes = F.size(F.array_intersect(words[0], words[1])), F.size(words[0]) + F.size(words[1])
         return floor_times(overlap, 1 + 1 / threshold) >= sizes
 
-    matches = both.where(let(F.transform(F.array("content", "partner_content"), distinct_words), similar))
-    return matches.selectExpr("if(partner_place < place, line, partner) AS line").distinct()
+    return both.where(let(F.transform(F.array("content", "partner_content"), distinct_words), similar)).select("line")
 
 
 def _per_document(lines: DataFrame, value: Column, name: str) -> DataFrame:

@@ -4,8 +4,9 @@ A line's tokens are ordered from rare to common. Similar lines must share a toke
 *prefix* is posted. Postings meet on their token if the lines' *lengths*, the token's *positions* and the lines' parity
 bitmaps (Sandes, Teodoro and Melo, 2020) all still allow enough overlap.
 
-Tokens are hashes of a line's distinct words, so a collision can add a candidate but never lose one. Everything here is
-a built-in Spark function.
+Tokens are 32-bit hashes of words. A collision between lines can only add a candidate. One within a line hides a word,
+so all filters allow for one hidden word per line and one more per 1,024 tokens. A line of fifty words hides more with a
+probability under 1e-13.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
-from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,82 +30,115 @@ RARITY_CELLS = 1 << 21
 _LEAST_CELLS = 1 << 15
 
 # The table has a cell for so many tokens. A task counts so many for each cell, as it sends a row per cell.
-_TOKENS_PER_CELL = 512
-_TOKENS_PER_CELL_AND_TASK = 64
+_TOKENS_PER_CELL = 2048
+_TOKENS_PER_CELL_AND_TASK = 256
 
 # A token is crowded if the lines that hold it outnumber this share of one task's tokens.
 _CROWDED_SHARE = 1 / 16
 
 # A prefix grows by one token per so many tokens of its line, and partners must share as many more postings (Wang, Li
 # and Feng, 2012). Very long lines always have some rare word in common, but not several.
-TOKENS_PER_EXTRA_POSTING = 64
+_TOKENS_PER_EXTRA_POSTING = 128
 
-# One 64-bit bitmap no longer tells lines of more tokens apart, so they also carry one for each quarter of the hashes.
-WIDE_LINE_TOKENS = 80
-_QUARTER_STARTS = [-(1 << 30), 0, 1 << 30]
+# One 64-bit bitmap no longer tells lines of more tokens apart, so they also carry one of their negative tokens alone.
+_WIDE_LINE_TOKENS = 80
 
-PAIR_COLUMNS = ("other_line", "other_size")
+# Postings travel with sizes of so many bits. Larger sizes count as the largest, which only lets more postings pass.
+_SIZE_BITS = 15
+_LARGEST_SIZE = (1 << _SIZE_BITS) - 1
 
+# The bitmaps never filter by a higher similarity than this, at which they pass all lines of the largest size.
+_STRICTEST_FOR_BITMAPS = Fraction(99, 100)
 
-class Candidates(NamedTuple):
-    """The stored ``lines``, each numbered by ``line``, and those of their ``postings`` that may have a partner.
 
-    A posting has a ``token``, its ``line``, that line's ``size``, ``bitmap`` and ``quarters``, and the ``largest`` size
-    of a partner that length and position allow. A search may itself pair the postings of tokens that have only a few.
-    Each such pair is one row, with the ``other_line`` and its ``other_size``; in all other rows these are null.
-    """
+class Posting(NamedTuple):
+    """A ``token`` in the prefix of a ``line``, and the ``largest`` size of a partner that length and position allow."""
+
+    token: Column
+    line: Column
+    size: Column
+    largest: Column
+    bitmap: Column
+    half_bitmap: Column
+
+    @classmethod
+    def named(cls, prefix: str = "") -> Posting:
+        """The posting in the columns whose names have this prefix."""
+        return cls(*(F.col(prefix + name) for name in cls._fields))
+
+    def may_match(self, other: Posting, threshold: Fraction) -> Column:
+        """Whether lengths, positions and bitmaps allow a match with a posting of another line.
+
+        Each bit in which two bitmaps differ stands for a token that only one of the lines has.
+        """
+        lenient = min(threshold, _STRICTEST_FOR_BITMAPS)
+        may_differ = (1 - lenient) / (1 + lenient)
 
-    lines: DataFrame
-    postings: DataFrame
+        def slack(*differences: Column) -> Column:
+            unshared = sum(map(F.bit_count, differences))
+            return (self.size + other.size) * may_differ.numerator - unshared * may_differ.denominator
+
+        whole, half = self.bitmap.bitwiseXOR(other.bitmap), self.half_bitmap.bitwiseXOR(other.half_bitmap)
+        none_negative = (self.largest - other.size).bitwiseOR(other.largest - self.size).bitwiseOR(slack(whole)) >= 0
+        by_halves = F.coalesce(slack(half, whole.bitwiseXOR(half)) >= 0, F.lit(True))
+        return none_negative & (self.line != other.line) & by_halves
 
 
 @dataclass(frozen=True)
-class Census:
+class _Census:
     """How the tokens of some lines are counted. A cell's *level* is twice the binary logarithm of its count."""
 
-    tokens: int
     cells: int
     tasks: int
     crowded_above_level: int
 
     @classmethod
-    def of(cls, lines: DataFrame) -> Census:
-        """The sizes that suit a table of lines."""
-        spark, tokens = lines.sparkSession, lines.agg(F.sum("size")).first()[0] or 1
+    def of(cls, lines: DataFrame) -> _Census:
+        spark, tokens = lines.sparkSession, lines.agg(F.sum("n_tokens")).first()[0] or 1
         cells = min(max(1 << (tokens // _TOKENS_PER_CELL).bit_length(), _LEAST_CELLS), RARITY_CELLS)
         tasks = max(tokens // (cells * _TOKENS_PER_CELL_AND_TASK), spark.sparkContext.defaultParallelism)
         crowd = max(_CROWDED_SHARE * tokens / shuffle_partitions(spark), 2)
-        return cls(tokens, cells, tasks, int(2 * math.log2(crowd)))
+        return cls(cells, tasks, int(2 * math.log2(crowd)))
+
 
+def tokenized(lines: DataFrame) -> DataFrame:
+    """Number each ``line``, and replace its ``content`` by its distinct ``tokens`` and their bitmaps."""
+    hashes = F.transform(split_words(F.col("content")), lambda word: F.hash(word))
+    hashed = lines.withColumn("tokens", F.array_except(hashes, F.array(F.hash(F.lit(""))))).drop("content")
+    half_bitmap = _parity_bitmap(F.filter("tokens", lambda token: token < 0))
+    return hashed.withColumns(
+        {
+            "line": F.monotonically_increasing_id(),
+            "n_tokens": F.size("tokens").cast("bigint"),
+            "bitmap": _parity_bitmap(F.col("tokens")),
+            "half_bitmap": F.when(F.size("tokens") > _WIDE_LINE_TOKENS, half_bitmap),
+        }
+    )
 
-def search_in_sql(distinct_lines: DataFrame, threshold: Fraction) -> Candidates:
-    """The candidates among lines with a ``content``, whose other columns are kept."""
-    lines = store(_with_bitmaps(_tokenized(distinct_lines)), "lines")
-    census = Census.of(lines)
-    postings = _with_possible_partner(_postings(lines, census, threshold), census, threshold)
-    return Candidates(lines, postings.withColumns(dict.fromkeys(PAIR_COLUMNS, F.lit(None).cast("bigint"))))
 
+def candidate_postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """Those postings of stored :func:`tokenized` lines that pass the filters with another. No pair is listed.
 
-def passes_filters(own: str, other: str, threshold: Fraction) -> Column:
-    """Whether lengths, positions and bitmaps allow a match between two postings, given their columns' prefixes."""
-    own_size, other_size = F.col(f"{own}size"), F.col(f"{other}size")
+    The postings of a crowded token would gather in one task. They are spread by their lines instead, where each meets
+    itself, and all stay.
+    """
+    packed = _packed_postings(lines, _Census.of(lines), threshold)
+    (own, own_crowded), (other, other_crowded) = _unpacked("own"), _unpacked("other")
 
-    def bitmap_slack(own_bitmaps: list[Column], other_bitmaps: list[Column]) -> Column:
-        """Each bit in which the bitmaps differ stands for a token that only one of the lines has."""
-        unshared = sum(F.bit_count(mine.bitwiseXOR(theirs)) for mine, theirs in zip(own_bitmaps, other_bitmaps))
-        allowed = (1 - threshold) / (1 + threshold)
-        return (own_size + other_size) * allowed.numerator - unshared * allowed.denominator
+    def meeting(posting: Posting, crowded: Column) -> Column:
+        salted = F.shiftrightunsigned(F.xxhash64(posting.token, posting.line), 32)
+        return F.when(crowded, salted).otherwise(posting.token)
 
-    by_size = (F.col(f"{own}largest") - other_size).bitwiseOR(F.col(f"{other}largest") - own_size)
-    none_negative = by_size.bitwiseOR(bitmap_slack([F.col(f"{own}bitmap")], [F.col(f"{other}bitmap")])) >= 0
-    return none_negative & F.coalesce(bitmap_slack(_quarters(own), _quarters(other)) >= 0, F.lit(True))
+    meet = meeting(own, own_crowded) == meeting(other, other_crowded)
+    possible = meet & (own.may_match(other, threshold) | own_crowded)
+    candidates = packed.alias("own").join(packed.alias("other").hint("merge"), possible, "semi")
+    return candidates.select(*own).toDF(*Posting._fields)
 
 
-def distinct_words(line: Column) -> Column:
-    """A line's lower-cased words. Java splits at a plain space much faster than at a class of characters."""
-    has_other_space = reduce(lambda left, right: left | right, map(line.contains, "\t\v\f\r"))
-    words = F.split(F.lower(line), F.when(has_other_space, r"\s").otherwise(" "))
-    return F.array_except(words, F.array(F.lit("")))
+def split_words(line: Column) -> Column:
+    """A line's lower-cased words, and empty strings. Java splits at a space much faster than at a character class."""
+    has_other_space = reduce(or_, map(line.contains, "\t\v\f\r"))
+    return F.split(F.lower(line), F.when(has_other_space, r"\s").otherwise(" "))
 
 
 def floor_times(count: Column, factor: Fraction) -> Column:
@@ -114,34 +148,14 @@ def floor_times(count: Column, factor: Fraction) -> Column:
 
 def extra_postings(size: Column) -> Column:
     """How much longer than the shortest possible prefix that of a line is."""
-    return floor_times(size, Fraction(1, TOKENS_PER_EXTRA_POSTING))
-
+    return floor_times(size, Fraction(1, _TOKENS_PER_EXTRA_POSTING))
 
-def _tokenized(lines: DataFrame) -> DataFrame:
-    """Number each ``line``, and replace its content by its ``tokens``, both whole and in four ``parts`` by hash."""
-    hashed = lines.withColumn("tokens", F.transform(distinct_words(F.col("content")), lambda word: F.hash(word)))
-    # Sorted in among the tokens, the starts show where to cut. They flip the same bits in all lines, so do no harm.
-    marked = hashed.withColumn("marked", F.sort_array(F.concat("tokens", F.lit(_QUARTER_STARTS))))
-    inner_cuts = (F.array_position("marked", start).cast("int") for start in _QUARTER_STARTS)
-    cuts = pairwise([F.lit(1), *inner_cuts, F.size("marked") + 1])
-    parts = F.array(*(F.slice("marked", start, end - start) for start, end in cuts))
-    added = {"line": F.monotonically_increasing_id(), "size": F.size("tokens").cast("bigint"), "parts": parts}
-    return marked.withColumns(added).drop("content", "marked")
 
+def _parity_bitmap(tokens: Column) -> Column:
+    return F.aggregate(tokens, F.lit(0).cast("bigint"), lambda bitmap, token: bitmap.bitwiseXOR(_bit(token)))
 
-def _with_bitmaps(lines: DataFrame) -> DataFrame:
-    """Every token flips one bit of its line's ``bitmap``. A wide line also keeps the bitmaps of its four parts."""
 
-    def flip(bitmap: Column, token: Column) -> Column:
-        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), token))
-
-    quarters = F.transform("parts", lambda part: F.aggregate(part, F.lit(0).cast("bigint"), flip))
-    whole = reduce(lambda left, right: left.bitwiseXOR(right), _quarters(""))
-    wide = F.when(F.col("size") > WIDE_LINE_TOKENS, F.col("quarters"))
-    return lines.withColumn("quarters", quarters).withColumns({"bitmap": whole, "quarters": wide}).drop("parts")
-
-
-def _frequency_levels(lines: DataFrame, census: Census) -> Column:
+def _frequency_levels(lines: DataFrame, census: _Census) -> Column:
     """An array with the level of each cell, shifted above the 32 bits of a token."""
     tokens = lines.select("tokens").coalesce(census.tasks).select(F.explode("tokens").alias("token"))
     every_cell = lines.sparkSession.range(census.cells, numPartitions=1).select(F.col("id").cast("int"))
@@ -151,41 +165,58 @@ def _frequency_levels(lines: DataFrame, census: Census) -> Column:
     return store(cells.groupBy("cell").count().agg(levels.alias("levels")), "rarity").scalar()
 
 
-def _postings(lines: DataFrame, census: Census, threshold: Fraction) -> DataFrame:
-    """One row per token of each line's prefix. A posted token has its level added, so that tokens sort by rarity."""
+def _prefixes(lines: DataFrame, census: _Census, threshold: Fraction) -> DataFrame:
+    """Add each line's ``size`` and ``prefix``, whose tokens have their levels added so that they sort by rarity."""
 
     def with_level(token: Column) -> Column:
         # Spark sorts an array much faster if it is known to hold no null.
         return F.coalesce(F.col("levels")[token.bitwiseAND(census.cells - 1)] + token, F.lit(0))
 
-    size, extra = F.col("size"), extra_postings(F.col("size"))
-    may_lack = floor_times(size, 1 - threshold)
-    prefix = F.slice(F.sort_array(F.transform("tokens", with_level)), 1, (may_lack + 1 + extra).cast("int"))
-    carried = ["line", "size", "bitmap", "quarters"]
-    prefixes = lines.withColumn("levels", _frequency_levels(lines, census)).select(*carried, prefix.alias("prefix"))
-    # The outer form keeps Spark from computing every prefix a second time, to see that it is not empty.
-    posted = prefixes.select(*carried, F.posexplode_outer("prefix").alias("position", "token"))
-    most_overlap = F.least(size, size - F.col("position") + extra)
-    return posted.select("token", *carried, (floor_times(most_overlap, 1 + 1 / threshold) - size).alias("largest"))
+    size = _with_hidden_words(F.col("n_tokens"))
+    length = floor_times(size, 1 - threshold) + 1 + extra_postings(size)
+    prefix = F.slice(F.sort_array(F.transform("tokens", with_level)), 1, length.cast("int"))
+    return lines.withColumn("levels", _frequency_levels(lines, census)).withColumns({"size": size, "prefix": prefix})
 
 
-def _with_possible_partner(postings: DataFrame, census: Census, threshold: Fraction) -> DataFrame:
-    """Thin the postings out to those that pass the filters with one of another line, without listing any pair.
+def _packed_postings(lines: DataFrame, census: _Census, threshold: Fraction) -> DataFrame:
+    """One row per token of each line's prefix, with the token and the sizes in a single ``entry``.
 
-    The postings of a crowded token would gather in one task. They are spread by their lines instead, where each meets
-    itself, and all stay.
+    Part of the length filter is in the key. A token is posted once for each *scale*, or binary logarithm, that the
+    overlap with a partner may have, and has that scale added. Lines of very different lengths thus never meet.
     """
+    size, n_tokens, token = F.col("size"), F.col("n_tokens"), F.col("token")
+    scales = F.sequence(_scale(n_tokens - floor_times(n_tokens, 1 - threshold)), _scale(size))
+    # The outer forms keep Spark from computing every array a second time, to see that it is not empty.
+    scaled = _prefixes(lines, census, threshold).withColumn("scale", F.explode_outer(scales))
+    posted = scaled.select("*", F.posexplode_outer("prefix").alias("position", "token"))
+
+    most_overlap = F.least(size, size - F.col("position") + extra_postings(size))
+    largest = _with_hidden_words(floor_times(most_overlap, 1 + 1 / threshold) - size)
+    crowded = token >= (2 * census.crowded_above_level + 1) << 31
+    entry = F.shiftleft(token + F.col("scale"), 32 - 2 * _SIZE_BITS) + crowded.cast("int")
+    for value in (size, largest):
+        entry = F.shiftleft(entry, _SIZE_BITS) + F.least(value, F.lit(_LARGEST_SIZE))
+    within_reach = posted.where(most_overlap >= _bit(F.col("scale")))
+    return within_reach.select(entry.alias("entry"), "line", "bitmap", "half_bitmap")
+
+
+def _unpacked(side: str) -> tuple[Posting, Column]:
+    """The posting in a row of :func:`_packed_postings`, and whether its token is crowded."""
+
+    def field(lowest_bit: int, mask: int) -> Column:
+        return F.shiftrightunsigned(f"{side}.entry", lowest_bit).bitwiseAND(mask)
+
+    sizes = {"size": field(_SIZE_BITS, _LARGEST_SIZE), "largest": field(0, _LARGEST_SIZE)}
+    return Posting.named(f"{side}.")._replace(token=field(32, -1), **sizes), field(2 * _SIZE_BITS, 1) == 1
+
 
-    def crowded(side: str) -> Column:
-        return F.col(f"{side}.token") >= (2 * census.crowded_above_level + 1) << 31
+def _with_hidden_words(n_tokens: Column) -> Column:
+    return n_tokens + 1 + F.shiftright(n_tokens, 10)
 
-    def meeting(side: str) -> Column:
-        return F.when(crowded(side), F.xxhash64(f"{side}.token", f"{side}.line")).otherwise(F.col(f"{side}.token"))
 
-    partners = passes_filters("own.", "other.", threshold) & (F.col("own.line") != F.col("other.line"))
-    possible = (meeting("own") == meeting("other")) & (partners | crowded("own"))
-    return postings.alias("own").join(postings.alias("other").hint("merge"), possible, "semi")
+def _scale(count: Column) -> Column:
+    return F.length(F.bin(count)) - 1
 
 
-def _quarters(side: str) -> list[Column]:
-    return [F.col(f"{side}quarters")[part] for part in range(len(_QUARTER_STARTS) + 1)]
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number)

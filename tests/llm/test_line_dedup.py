@@ -7,10 +7,12 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from laurelbeat.llm import line_dedup, line_prefixes, queries
 from tests.llm.brute_force import WORD, staying_lines
 from tests.llm.corpora import bag, documents
+from tests.support import settings
 
 
 @pytest.mark.query(job=queries.line_dedup)
@@ -56,6 +58,24 @@ def test_no_filter_loses_a_pair_near_the_threshold(spark, monkeypatch, threshold
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", "".join(plans))
 
 
+def test_no_pair_is_lost_among_crowded_tokens_or_very_long_lines(spark):
+    common, long = (" ".join(f"word{number}" for number in range(size)) for size in (20, 40_000))
+    crowd = [common, *(f"{common} page{number}" for number in range(600)), f"{common} a b c d e"]
+    longer = [long + "".join(f" {added}-{number}" for number in range(added)) for added in (10_000, 10_001)]
+    lines = [*lines_near(0.8), *crowd, long, *longer]
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        assert bag(line_dedup.deduplicate_lines(documents(spark, lines)), "doc_id", "n_removed") == removals(lines, 0.8)
+
+
+def test_words_with_equal_hashes_neither_hide_nor_fake_a_match(spark):
+    words = spark.range(500_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    twins = words.groupBy(F.hash("word")).agg(F.collect_list("word").alias("twins")).where("size(twins) = 2")
+    one, other = twins.first().twins
+    lines = [f"{one} {other} a b", f"{one} {other} a b c", f"{one} x y", f"{other} x y"]
+    result = line_dedup.deduplicate_lines(documents(spark, lines))
+    assert sorted(bag(result, "doc_id", "n_removed")) == [(0, 0), (1, 1), (2, 0), (3, 0)]
+
+
 def test_a_large_group_of_near_copies_needs_few_pairs_and_loses_none(spark, monkeypatch):
     # The last line adds as many rare words as it may, so it meets the others only at the end of its prefix.
     common = [f"word{number}" for number in range(20)]
