@@ -61,21 +61,26 @@ def _deduplicated(docs: DataFrame, min_jaccard: float) -> DataFrame:
     rows, threshold = set_aside(docs), Fraction(min_jaccard).limit_denominator(10_000)
     lines = store(tokenized(_first_occurrences(rows)), "lines")
     matched = _later_matches(rows, lines, threshold)
-    unmatched = lines.join(matched.hint("shuffle_hash"), "line", "anti")
-    staying = store(_per_document(unmatched, F.col("place.number"), "staying"), "staying")
+    staying = store(_staying_numbers(lines, matched), "staying")
     release(lines, matched)
 
     def shortened(all_lines: Column) -> Column:
         blank = F.array_compact(F.transform(all_lines, lambda line, number: F.when(~_has_word(line), number)))
-        numbers = F.sort_array(F.coalesce(F.concat("staying", blank), blank))
-        text = F.array_join(F.transform(numbers, lambda number: all_lines[number]), "\n")
-        n_lines, n_staying = (F.zeroifnull(F.array_size(array)).cast("bigint") for array in (all_lines, numbers))
-        return F.struct(n_lines.alias("n_lines"), (n_lines - n_staying).alias("n_removed"), text.alias("text"))
+        numbers = F.sort_array(F.concat(F.coalesce("staying", F.array()), blank))
+        return let(numbers, lambda kept: _with_only(all_lines, kept))
 
     joined = lookup(rows, staying.hint("shuffle_hash"), "doc_key")
     return joined.select("doc_key", "others", "staying", F.inline(F.transform(F.array(_split_lines()), shortened)))
 
 
+def _with_only(all_lines: Column, numbers: Column) -> Column:
+    """A struct of ``n_lines``, ``n_removed``, and the ``text`` of only the lines with these numbers."""
+    n_lines, n_staying = (F.zeroifnull(F.array_size(array)).cast("bigint") for array in (all_lines, numbers))
+    rest = F.array_join(F.transform(numbers, lambda number: all_lines[number]), "\n")
+    text = F.when(n_staying < n_lines, rest).otherwise(F.col("text"))
+    return F.struct(n_lines.alias("n_lines"), (n_lines - n_staying).alias("n_removed"), text.alias("text"))
+
+
 def _first_occurrences(rows: DataFrame) -> DataFrame:
     """The ``content`` of each distinct line with a word, its first ``place``, and its number of ``copies``."""
     lines = rows.select("doc_key", F.posexplode(_split_lines()).alias("number", "content"))
@@ -117,7 +122,8 @@ def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
 def _pairs_with_earlier(unsettled: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
     """Each unsettled ``line`` with every ``partner``, in no later document, that passes on enough tokens."""
     others = postings.withColumnsRenamed({name: f"other_{name}" for name in postings.columns if name != "token"})
-    met = fan_out_join(unsettled, others, ["token"], "line", "other_line")
+    in_crowds = fan_out_join(unsettled.where("crowded"), others.where("other_crowded"), ["token"], "line", "other_line")
+    met = unsettled.where("NOT crowded").join(others.where("NOT other_crowded"), "token").unionByName(in_crowds)
     met = met.where("other_doc_order <= doc_order").where(Posting.named().may_match(Posting.named("other_"), threshold))
     needed = 1 + extra_postings(F.least("size", "other_size"))
     pairs = met.groupBy("line", F.col("other_line").alias("partner"), needed.alias("needed")).count()
@@ -126,7 +132,8 @@ def _pairs_with_earlier(unsettled: DataFrame, postings: DataFrame, threshold: Fr
 
 def _contents_at(rows: DataFrame, postings: DataFrame) -> DataFrame:
     """The ``place`` and ``content`` of each ``line`` that has a posting."""
-    wanted = _per_document(postings.where("following IS NULL"), F.struct("line", "place"), "wanted")
+    places = F.collect_list(F.struct("line", "place")).alias("wanted")
+    wanted = _per_document(postings.where("following IS NULL").select("line", "place"), places)
 
     def pick(all_lines: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("content", all_lines[line["place"]["number"]]))
@@ -136,7 +143,7 @@ def _contents_at(rows: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``line`` whose words are similar enough to those of an earlier ``partner``."""
+    """Each ``line``, with its ``place``, whose words are similar enough to those of an earlier ``partner``."""
     partners = contents.toDF("partner", "partner_place", "partner_content")
     both = lookup(lookup(pairs, contents, "line", "inner"), partners, "partner", "inner").where("partner_place < place")
 
@@ -147,13 +154,22 @@ def _verified(pairs: DataFrame, contents: DataFrame, threshold: Fraction) -> Dat
         overlap, sizes = F.size(F.array_intersect(words[0], words[1])), F.size(words[0]) + F.size(words[1])
         return floor_times(overlap, 1 + 1 / threshold) >= sizes
 
-    return both.where(let(F.transform(F.array("content", "partner_content"), distinct_words), similar)).select("line")
+    matches = both.where(let(F.transform(F.array("content", "partner_content"), distinct_words), similar))
+    return matches.select("line", "place").distinct()
+
+
+def _staying_numbers(lines: DataFrame, matched: DataFrame) -> DataFrame:
+    """Each ``doc_key`` that holds unmatched first occurrences, with their numbers as ``staying``."""
+    marks = lines.select("place", F.lit(False).alias("matched")).union(matched.select("place", F.lit(True)))
+    staying = F.array_except(F.collect_list("number"), F.collect_list(F.when(F.col("matched"), F.col("number"))))
+    return _per_document(marks, staying.alias("staying")).where(F.size("staying") > 0)
 
 
-def _per_document(lines: DataFrame, value: Column, name: str) -> DataFrame:
-    """Each ``doc_key`` with a list of a value of its lines. Spark sorts much faster by the id than by a struct."""
-    documents = lines.groupBy("place.doc_key.doc_id", "place.doc_key")
-    return documents.agg(F.collect_list(value).alias(name)).drop("doc_id")
+def _per_document(lines: DataFrame, lists: Column) -> DataFrame:
+    """Each ``doc_key`` with an aggregate that lists its lines. Spark sorts much faster by numbers than by a struct."""
+    key = ("doc_id", "text_hash")
+    documents = lines.select("*", "place.doc_key.*", "place.number").repartition(*key).groupBy(*key).agg(lists)
+    return documents.withColumn("doc_key", F.struct(*key)).drop(*key)
 
 
 def _split_lines() -> Column:

@@ -119,8 +119,8 @@ def tokenized(lines: DataFrame) -> DataFrame:
 def candidate_postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """Those postings of stored :func:`tokenized` lines that pass the filters with another. No pair is listed.
 
-    The postings of a crowded token would gather in one task. They are spread by their lines instead, where each meets
-    itself, and all stay.
+    The postings of a ``crowded`` token would gather in one task. They are spread by their lines instead, where each
+    meets itself, and all stay.
     """
     packed = _packed_postings(lines, _Census.of(lines), threshold)
     (own, own_crowded), (other, other_crowded) = _unpacked("own"), _unpacked("other")
@@ -132,7 +132,7 @@ def candidate_postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
     meet = meeting(own, own_crowded) == meeting(other, other_crowded)
     possible = meet & (own.may_match(other, threshold) | own_crowded)
     candidates = packed.alias("own").join(packed.alias("other").hint("merge"), possible, "semi")
-    return candidates.select(*own).toDF(*Posting._fields)
+    return candidates.select(*own, own_crowded).toDF(*Posting._fields, "crowded")
 
 
 def split_words(line: Column) -> Column:
