@@ -1,0 +1,122 @@
+"""The search of :mod:`~laurelbeat.llm.line_prefixes` in NumPy, for clusters whose executors can run Python.
+
+Spark interprets its array functions element by element, and sorts every posting as a row of its own. Here postings
+travel in parcels, one per chunk of lines and bucket of tokens, and meet only those of a suitable length.
+"""
+
+from __future__ import annotations
+
+from fractions import Fraction
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
+
+from laurelbeat.llm.arrays import Ragged, opens_run, owners, ranges, stable_order
+from laurelbeat.llm.documents import store
+from laurelbeat.llm.line_prefixes import TOKENS_PER_EXTRA_POSTING, Candidates, Census, Posting
+from laurelbeat.llm.tasks import Columns, map_chunks
+from laurelbeat.llm.texts import Words, is_space, text_bytes
+from laurelbeat.operators.vectors import summed
+from laurelbeat.session import shuffle_partitions
+
+# A bucket holds the postings that so many tokens give, and compares about so many pairs of them at a time.
+_BUCKET_TOKENS = 1 << 19
+_PAIRS_AT_ONCE = 1 << 18
+
+_POSTING = np.dtype([(name, "<i8") for name in Posting._fields])
+_CANDIDATES = ", ".join(f"{name} bigint" for name in Posting._fields) + ", crowded boolean"
+
+
+def search_in_arrays(distinct_lines: DataFrame, threshold: Fraction) -> Candidates:
+    """The candidates among lines with a ``content``, whose other columns are kept."""
+    numbered = distinct_lines.withColumns({"line": F.monotonically_increasing_id(), "content": F.lower("content")})
+    tokenized = map_chunks(numbered, _tokens, "tokens binary, n_tokens bigint", numbered.drop("content").columns)
+    lines = store(tokenized, "lines")
+    census = Census.of(lines)
+    counts = summed(lines.select("tokens").coalesce(census.tasks), partial(_count, census.cells), (census.cells,))
+    levels = (2 * np.log2(counts + 1)).astype(np.uint8)
+
+    buckets = max(census.tokens // _BUCKET_TOKENS, 4 * shuffle_partitions(lines.sparkSession))
+    post = partial(_post, levels, census.crowded_above_level, buckets, threshold)
+    thin = partial(_with_possible_partner, census.crowded_above_level, threshold)
+    parcels = map_chunks(lines.select("line", "tokens"), post, "bucket bigint, postings binary")
+    return Candidates(lines, parcels.groupBy("bucket").applyInArrow(lambda bucket: thin(bucket), _CANDIDATES))
+
+
+def _tokens(chunk: pa.RecordBatch) -> Columns:
+    texts = text_bytes(chunk["content"])
+    words = Words.of(texts, ~is_space(texts.values))
+    codes, spellings = words.spellings.distinct()
+    hashes = np.fromiter(map(xxh32_intdigest, spellings.to_bytes().to_numpy(zero_copy_only=False)), "<u4")
+    uses = np.sort(owners(words.offsets) << 32 | codes)
+    uses = uses[opens_run(uses)]
+    tokens = Ragged(hashes[uses & 0xFFFFFFFF], np.searchsorted(uses, np.arange(len(chunk) + 1) << 32))
+    return {"tokens": tokens.to_bytes(), "n_tokens": tokens.lengths}
+
+
+def _count(cells: int, batch: pa.RecordBatch) -> np.ndarray:
+    return np.bincount(Ragged.of_bytes(batch["tokens"]).values.view("<u4") & cells - 1, minlength=cells)
+
+
+def _post(levels: np.ndarray, crowded_above: int, buckets: int, threshold: Fraction, chunk: pa.RecordBatch) -> Columns:
+    """The prefixes of some lines, in a parcel per bucket. The postings of a crowded token are spread by their lines."""
+    stored = Ragged.of_bytes(chunk["tokens"])
+    tokens, offsets = stored.values.view("<u4").astype(np.int64), stored.offsets // 4
+    rows, sizes = owners(offsets), np.diff(offsets)
+    halves = np.zeros((len(chunk), 2), np.int64)
+    np.bitwise_xor.at(halves.ravel(), 2 * rows + (tokens >> 31), 1 << (tokens & 63))
+    by_rarity = np.sort(rows << 40 | levels[tokens & len(levels) - 1].astype(np.int64) << 32 | tokens)
+
+    extra = sizes // TOKENS_PER_EXTRA_POSTING
+    places = ranges(offsets[:-1], np.minimum(_floor_times(sizes, 1 - threshold) + 1 + extra, sizes))
+    rows, postings = rows[places], np.empty(len(places), _POSTING)
+    most_overlap = sizes[rows] - np.maximum(places - offsets[rows] - extra[rows], 0)
+    postings["token"], postings["line"] = by_rarity[places] & (1 << 40) - 1, chunk["line"].to_numpy()[rows]
+    postings["size"], postings["largest"] = sizes[rows], _floor_times(most_overlap, 1 + 1 / threshold) - sizes[rows]
+    postings["bitmap"], postings["half_bitmap"] = (halves[:, 0] ^ halves[:, 1])[rows], halves[rows, 1]
+
+    targets = (postings["token"] + (postings["token"] >> 32 > crowded_above) * postings["line"]) % buckets
+    order = stable_order(targets)
+    starts = np.flatnonzero(opens_run(targets[order]))
+    parcels = Ragged(postings.take(order).view(np.uint8), np.append(starts, len(order)) * _POSTING.itemsize)
+    return {"bucket": targets[order[starts]], "postings": parcels.to_bytes()}
+
+
+def _with_possible_partner(crowded_above: int, threshold: Fraction, bucket: pa.Table) -> pa.Table:
+    """The crowded postings and those that pass the filters with another. Each stops looking at its first partner."""
+    postings = Ragged.of_bytes(bucket["postings"].combine_chunks()).values.view(_POSTING)
+    keys = postings["token"] << 32 | postings["size"]
+    order = np.argsort(keys)
+    postings, keys = postings.take(order), keys[order]
+    sizes, largest, bitmaps, halves = (postings[name].copy() for name in ("size", "largest", "bitmap", "half_bitmap"))
+    starts = np.searchsorted(keys, keys - _floor_times(sizes, 1 - threshold))
+    ends = np.searchsorted(keys, keys - sizes + largest, "right")
+
+    may_differ = (1 - threshold) / (1 + threshold)
+    most_unshared = _floor_times(sizes + largest, may_differ)
+    crowded = postings["token"] >> 32 > crowded_above
+    stays, looking = crowded.copy(), np.arange(len(postings))
+    while len(looking := looking[~stays[looking] & (starts[looking] < ends[looking])]):
+        counts = np.minimum(ends[looking] - starts[looking], _PAIRS_AT_ONCE // len(looking) + 1)
+        own, other = np.repeat(looking, counts), ranges(starts[looking], counts)
+        near = np.flatnonzero((_ones(bitmaps[own] ^ bitmaps[other]) <= most_unshared[own]) & (own != other))
+        own, other = own[near], other[near]
+        in_half = halves[own] ^ halves[other]
+        unshared = _ones(in_half) + _ones(bitmaps[own] ^ bitmaps[other] ^ in_half)
+        passes = (unshared <= _floor_times(sizes[own] + sizes[other], may_differ)) & (sizes[own] <= largest[other])
+        stays[own[passes]] = True
+        starts[looking] += counts
+
+    return pa.table({name: postings[name][stays] for name in Posting._fields} | {"crowded": crowded[stays]})
+
+
+def _floor_times(counts: np.ndarray, factor: Fraction) -> np.ndarray:
+    return counts * factor.numerator // factor.denominator
+
+
+def _ones(bitmaps: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bitmaps.view(np.uint64))

@@ -38,10 +38,10 @@ _CROWDED_SHARE = 1 / 16
 
 # A prefix grows by one token per so many tokens of its line, and partners must share as many more postings (Wang, Li
 # and Feng, 2012). Very long lines always have some rare word in common, but not several.
-_TOKENS_PER_EXTRA_POSTING = 128
+TOKENS_PER_EXTRA_POSTING = 128
 
 # One 64-bit bitmap no longer tells lines of more tokens apart, so they also carry one of their negative tokens alone.
-_WIDE_LINE_TOKENS = 80
+WIDE_LINE_TOKENS = 80
 
 # Postings travel with sizes of so many bits. Larger sizes count as the largest, which only lets more postings pass.
 _SIZE_BITS = 15
@@ -84,24 +84,58 @@ class Posting(NamedTuple):
         return none_negative & (self.line != other.line) & by_halves
 
 
+class Candidates(NamedTuple):
+    """The stored ``lines``, each numbered by ``line``, and those of their ``postings`` that may have a partner.
+
+    These have the columns of a :class:`Posting`, and say whether their token is ``crowded``.
+    """
+
+    lines: DataFrame
+    postings: DataFrame
+
+
 @dataclass(frozen=True)
-class _Census:
+class Census:
     """How the tokens of some lines are counted. A cell's *level* is twice the binary logarithm of its count."""
 
+    tokens: int
     cells: int
     tasks: int
     crowded_above_level: int
 
     @classmethod
-    def of(cls, lines: DataFrame) -> _Census:
+    def of(cls, lines: DataFrame) -> Census:
+        """The sizes that suit a table of lines."""
         spark, tokens = lines.sparkSession, lines.agg(F.sum("n_tokens")).first()[0] or 1
         cells = min(max(1 << (tokens // _TOKENS_PER_CELL).bit_length(), _LEAST_CELLS), RARITY_CELLS)
         tasks = max(tokens // (cells * _TOKENS_PER_CELL_AND_TASK), spark.sparkContext.defaultParallelism)
         crowd = max(_CROWDED_SHARE * tokens / shuffle_partitions(spark), 2)
-        return cls(cells, tasks, int(2 * math.log2(crowd)))
+        return cls(tokens, cells, tasks, int(2 * math.log2(crowd)))
 
 
-def tokenized(lines: DataFrame) -> DataFrame:
+def search_in_sql(distinct_lines: DataFrame, threshold: Fraction) -> Candidates:
+    """The candidates among lines with a ``content``, whose other columns are kept. Only built-in functions are used."""
+    lines = store(_tokenized(distinct_lines), "lines")
+    return Candidates(lines, _with_possible_partner(lines, threshold))
+
+
+def split_words(line: Column) -> Column:
+    """A line's lower-cased words, and empty strings. Java splits at a space much faster than at a character class."""
+    has_other_space = reduce(or_, map(line.contains, "\t\v\f\r"))
+    return F.split(F.lower(line), F.when(has_other_space, r"\s").otherwise(" "))
+
+
+def floor_times(count: Column, factor: Fraction) -> Column:
+    """The product rounded down, in integers, so that a pair right at the threshold is never lost to rounding."""
+    return F.call_function("div", count.cast("bigint") * factor.numerator, F.lit(factor.denominator))
+
+
+def extra_postings(size: Column) -> Column:
+    """How much longer than the shortest possible prefix that of a line is."""
+    return floor_times(size, Fraction(1, TOKENS_PER_EXTRA_POSTING))
+
+
+def _tokenized(lines: DataFrame) -> DataFrame:
     """Number each ``line``, and replace its ``content`` by its distinct ``tokens`` and their bitmaps."""
     hashes = F.transform(split_words(F.col("content")), lambda word: F.hash(word))
     hashed = lines.withColumn("tokens", F.array_except(hashes, F.array(F.hash(F.lit(""))))).drop("content")
@@ -111,18 +145,18 @@ def tokenized(lines: DataFrame) -> DataFrame:
             "line": F.monotonically_increasing_id(),
             "n_tokens": F.size("tokens").cast("bigint"),
             "bitmap": _parity_bitmap(F.col("tokens")),
-            "half_bitmap": F.when(F.size("tokens") > _WIDE_LINE_TOKENS, half_bitmap),
+            "half_bitmap": F.when(F.size("tokens") > WIDE_LINE_TOKENS, half_bitmap),
         }
     )
 
 
-def candidate_postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """Those postings of stored :func:`tokenized` lines that pass the filters with another. No pair is listed.
+def _with_possible_partner(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """Those postings of stored lines that pass the filters with another. No pair is listed.
 
     The postings of a ``crowded`` token would gather in one task. They are spread by their lines instead, where each
     meets itself, and all stay.
     """
-    packed = _packed_postings(lines, _Census.of(lines), threshold)
+    packed = _packed_postings(lines, Census.of(lines), threshold)
     (own, own_crowded), (other, other_crowded) = _unpacked("own"), _unpacked("other")
 
     def meeting(posting: Posting, crowded: Column) -> Column:
@@ -135,27 +169,11 @@ def candidate_postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
     return candidates.select(*own, own_crowded).toDF(*Posting._fields, "crowded")
 
 
-def split_words(line: Column) -> Column:
-    """A line's lower-cased words, and empty strings. Java splits at a space much faster than at a character class."""
-    has_other_space = reduce(or_, map(line.contains, "\t\v\f\r"))
-    return F.split(F.lower(line), F.when(has_other_space, r"\s").otherwise(" "))
-
-
-def floor_times(count: Column, factor: Fraction) -> Column:
-    """The product rounded down, in integers, so that a pair right at the threshold is never lost to rounding."""
-    return F.call_function("div", count.cast("bigint") * factor.numerator, F.lit(factor.denominator))
-
-
-def extra_postings(size: Column) -> Column:
-    """How much longer than the shortest possible prefix that of a line is."""
-    return floor_times(size, Fraction(1, _TOKENS_PER_EXTRA_POSTING))
-
-
 def _parity_bitmap(tokens: Column) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("bigint"), lambda bitmap, token: bitmap.bitwiseXOR(_bit(token)))
 
 
-def _frequency_levels(lines: DataFrame, census: _Census) -> Column:
+def _frequency_levels(lines: DataFrame, census: Census) -> Column:
     """An array with the level of each cell, shifted above the 32 bits of a token."""
     tokens = lines.select("tokens").coalesce(census.tasks).select(F.explode("tokens").alias("token"))
     every_cell = lines.sparkSession.range(census.cells, numPartitions=1).select(F.col("id").cast("int"))
@@ -165,7 +183,7 @@ def _frequency_levels(lines: DataFrame, census: _Census) -> Column:
     return store(cells.groupBy("cell").count().agg(levels.alias("levels")), "rarity").scalar()
 
 
-def _prefixes(lines: DataFrame, census: _Census, threshold: Fraction) -> DataFrame:
+def _prefixes(lines: DataFrame, census: Census, threshold: Fraction) -> DataFrame:
     """Add each line's ``size`` and ``prefix``, whose tokens have their levels added so that they sort by rarity."""
 
     def with_level(token: Column) -> Column:
@@ -178,7 +196,7 @@ def _prefixes(lines: DataFrame, census: _Census, threshold: Fraction) -> DataFra
     return lines.withColumn("levels", _frequency_levels(lines, census)).withColumns({"size": size, "prefix": prefix})
 
 
-def _packed_postings(lines: DataFrame, census: _Census, threshold: Fraction) -> DataFrame:
+def _packed_postings(lines: DataFrame, census: Census, threshold: Fraction) -> DataFrame:
     """One row per token of each line's prefix, with the token and the sizes in a single ``entry``.
 
     Part of the length filter is in the key. A token is posted once for each *scale*, or binary logarithm, that the
