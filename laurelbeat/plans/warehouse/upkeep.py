@@ -153,9 +153,10 @@ def _merge_readings(revision: _Revision, tracks: DataFrame, updates: DataFrame)
     One join compares the readings with the dimension. All else meets only the differences, which are mostly few.
     """
     stored = revision.warehouse.read("dim_track")
-    old, new = F.struct("old.*"), F.struct("new.*")
-    compared = star.dim_track(tracks).alias("new").join(stored.alias("old"), old["track_id"] == new["track_id"], "left")
-    action = F.when(old["track_id"].isNull(), "inserted").when(_changed_columns() != "", "updated")
+    old, new = (F.struct(*(f"{side}.{name}" for name in DIM_TRACK.names)) for side in ("old", "new"))
+    old_id, new_id = F.col("old.track_id"), F.col("new.track_id")
+    compared = star.dim_track(tracks).alias("new").join(stored.alias("old"), old_id == new_id, "left")
+    action = F.when(old_id.isNull(), "inserted").when(_changed_columns() != "", "updated")
     differences, _ = run_together(
         tracks.sparkSession,
         lambda: materialize(compared.where(old != new).select("new.*", action.alias("action")), "differences"),
