@@ -104,7 +104,7 @@ def odd_corpus(folder: Path) -> Corpus:
         "\n".join(prose(draw, 50) for _ in range(400)),
     ]
     docs = [
-        {"doc_id": number - 3, "text": text, "lang": lang, "source": lang, "n_chars": None if text is None else len(text)}
+        dict(doc_id=number - 3, text=text, lang=lang, source=lang, n_chars=None if text is None else len(text))
         for number, (text, lang) in enumerate(labelled + [(text, None) for text in texts] + [(None, "aa")])
     ]
     docs += [docs[5], docs[5], {**docs[6], "text": prose(draw, 40)}, {"text": prose(draw, 40)}, {}, {}]
