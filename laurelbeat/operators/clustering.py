@@ -35,7 +35,7 @@ class Clustering(NamedTuple):
 
 
 class _Round(NamedTuple):
-    """The clusters of the points nearest to some ``centres``, and the sum of their squared distances to the ``means``."""
+    """The clusters of the points nearest to some ``centres``, and their summed squared distances to the ``means``."""
 
     centres: np.ndarray
     means: np.ndarray

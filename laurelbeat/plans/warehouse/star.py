@@ -113,7 +113,8 @@ def fact_music(
     def references() -> DataFrame:
         pairs = merge_tracks_awards(_lead_spellings(artist_ids), _ranked_per_artist(awards), track_row="artist_id")
         rank = F.zeroifnull("award_src_row").alias("rank")
-        return materialize(with_award_ids(pairs, time_ids, award_ids).select("artist_primary", rank, *_REFERENCES), "ids")
+        ids = with_award_ids(pairs, time_ids, award_ids)
+        return materialize(ids.select("artist_primary", rank, *_REFERENCES), "ids")
 
     sides = run_together(tracks.sparkSession, numbered_tracks, references)
     facts = fan_out_join(*sides, ["artist_primary"], "track_id", "rank")
