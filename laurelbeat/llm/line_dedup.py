@@ -79,10 +79,14 @@ def _with_only(all_lines: Column, numbers: Column) -> Column:
 
 
 def _first_occurrences(rows: DataFrame) -> DataFrame:
-    """The ``content`` of each distinct line with a word, its first ``place``, and its number of ``copies``."""
-    lines = rows.select("doc_key", F.posexplode(_split_lines()).alias("number", "content"))
-    equal = lines.where(_has_word(F.col("content"))).groupBy("content")
-    return equal.agg(F.min(F.struct("doc_key", "number")).alias("place"), F.count("*").alias("copies"))
+    """The ``content`` of each distinct line with a word, its first ``place``, and its number of ``copies``.
+
+    The lines are grouped by sorting. With a hash in front, the sort seldom has to look at the lines themselves.
+    """
+    lines = rows.select("doc_key.*", F.posexplode(_split_lines()).alias("number", "content"))
+    equal = lines.where(_has_word(F.col("content"))).groupBy(F.xxhash64("content").alias("hash"), "content")
+    place = F.min(F.struct("doc_id", "text_hash", "number"))
+    return equal.agg(place.alias("place"), F.count("*").alias("copies")).drop("hash")
 
 
 def _later_matches(rows: DataFrame, candidates: Candidates, threshold: Fraction) -> DataFrame:
@@ -95,7 +99,7 @@ def _later_matches(rows: DataFrame, candidates: Candidates, threshold: Fraction)
     # An inner join would put a filter on one side of the self-join, whose sides could then not share their shuffle.
     placed = candidates.postings.join(places, "line", "left")
     following = F.lead("token").over(Window.partitionBy("line").orderBy("token"))
-    doc_order = F.coalesce(F.col("place.doc_key.doc_id").cast("bigint"), F.lit(-(1 << 63)))
+    doc_order = F.coalesce(F.col("place.doc_id").cast("bigint"), F.lit(-(1 << 63)))
     postings = store(placed.withColumns({"following": following, "doc_order": doc_order}), "postings")
     contents = store(_contents_at(rows, postings), "contents")
 
@@ -165,7 +169,7 @@ def _staying_numbers(lines: DataFrame, matched: DataFrame) -> DataFrame:
 def _per_document(lines: DataFrame, lists: Column) -> DataFrame:
     """Each ``doc_key`` with an aggregate that lists its lines. Spark sorts much faster by numbers than by a struct."""
     key = ("doc_id", "text_hash")
-    documents = lines.select("*", "place.doc_key.*", "place.number").repartition(*key).groupBy(*key).agg(lists)
+    documents = lines.select("*", "place.*").repartition(*key).groupBy(*key).agg(lists)
     return documents.withColumn("doc_key", F.struct(*key)).drop(*key)
 
 

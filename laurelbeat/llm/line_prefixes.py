@@ -50,6 +50,9 @@ _LARGEST_SIZE = (1 << _SIZE_BITS) - 1
 # The bitmaps never filter by a higher similarity than this, at which they pass all lines of the largest size.
 _STRICTEST_FOR_BITMAPS = Fraction(99, 100)
 
+# Added to a share in floating point, so that rounding never rules out a pair right at the threshold.
+_ROUNDING_MARGIN = 1e-9
+
 
 class Posting(NamedTuple):
     """A ``token`` in the prefix of a ``line``, and the ``largest`` size of a partner that length and position allow."""
@@ -69,19 +72,15 @@ class Posting(NamedTuple):
     def may_match(self, other: Posting, threshold: Fraction) -> Column:
         """Whether lengths, positions and bitmaps allow a match with a posting of another line.
 
-        Each bit in which two bitmaps differ stands for a token that only one of the lines has.
+        Each bit in which two bitmaps differ stands for a token that only one of the lines has. That rules out nearly
+        every pair, so it comes first, and in floating point, which Spark need not guard against overflow.
         """
         lenient = min(threshold, _STRICTEST_FOR_BITMAPS)
-        may_differ = (1 - lenient) / (1 + lenient)
-
-        def slack(*differences: Column) -> Column:
-            unshared = sum(map(F.bit_count, differences))
-            return (self.size + other.size) * may_differ.numerator - unshared * may_differ.denominator
-
+        may_differ = (self.size.cast("double") + other.size) * (float((1 - lenient) / (1 + lenient)) + _ROUNDING_MARGIN)
         whole, half = self.bitmap.bitwiseXOR(other.bitmap), self.half_bitmap.bitwiseXOR(other.half_bitmap)
-        none_negative = (self.largest - other.size).bitwiseOR(other.largest - self.size).bitwiseOR(slack(whole)) >= 0
-        by_halves = F.coalesce(slack(half, whole.bitwiseXOR(half)) >= 0, F.lit(True))
-        return none_negative & (self.line != other.line) & by_halves
+        by_sizes = (self.largest >= other.size) & (other.largest >= self.size)
+        by_halves = F.coalesce(F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half)) <= may_differ, F.lit(True))
+        return (F.bit_count(whole) <= may_differ) & by_sizes & (self.line != other.line) & by_halves
 
 
 class Candidates(NamedTuple):
@@ -176,11 +175,13 @@ def _parity_bitmap(tokens: Column) -> Column:
 def _frequency_levels(lines: DataFrame, census: Census) -> Column:
     """An array with the level of each cell, shifted above the 32 bits of a token."""
     tokens = lines.select("tokens").coalesce(census.tasks).select(F.explode("tokens").alias("token"))
-    every_cell = lines.sparkSession.range(census.cells, numPartitions=1).select(F.col("id").cast("int"))
-    cells = tokens.select(F.col("token").bitwiseAND(census.cells - 1).alias("cell")).union(every_cell)
+    # A union before the count would end the generated code, and every token would become a row of its own.
+    counted = tokens.groupBy(F.col("token").bitwiseAND(census.cells - 1).alias("cell")).count()
+    every_cell = lines.sparkSession.range(census.cells, numPartitions=1).select(F.col("id").cast("int"), F.lit(1))
+    cells = counted.union(every_cell).groupBy("cell").agg(F.sum("count").alias("count"))
     entries = F.sort_array(F.collect_list(F.shiftleft("cell", 8) + (2 * F.log2("count")).cast("bigint")))
     levels = F.transform(entries, lambda entry: F.shiftleft(entry.bitwiseAND(255), 32))
-    return store(cells.groupBy("cell").count().agg(levels.alias("levels")), "rarity").scalar()
+    return store(cells.agg(levels.alias("levels")), "rarity").scalar()
 
 
 def _prefixes(lines: DataFrame, census: Census, threshold: Fraction) -> DataFrame:
