@@ -6,32 +6,28 @@
 3. Their lines are paired with earlier ones, and the pairs are verified on their words.
 4. Every text is put together again from the lines that have no earlier match.
 
-With the default ``search``, all of it is built-in Spark functions. Where executors can run Python, the search of
-:mod:`~laurelbeat.llm.line_prefix_arrays` gives the same result for less processor time.
+All of it is built-in Spark functions, so the executors run no Python.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laurelbeat.llm.documents import let, restore, set_aside, store
-from laurelbeat.llm.line_prefixes import Candidates, Posting, extra_postings, floor_times, search_in_sql, split_words
+from laurelbeat.llm.line_prefixes import Candidates, Posting, extra_postings, find_candidates, floor_times, split_words
 from laurelbeat.operators.joins import fan_out_join, lookup
 from laurelbeat.sources.scratch import release
 
-Search = Callable[[DataFrame, Fraction], Candidates]
-
 MIN_JACCARD = 0.8
 
 # More lines than this with the same two rare tokens are taken for a group of near copies.
 _SMALL_GROUP = 8
 
 
-def deduplicate_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD, search: Search = search_in_sql) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
     """Every row's ``doc_id``, its ``n_lines``, the number ``n_removed`` of them, and its ``text`` without those.
 
     Lines end at line feeds. A line is the set of its lower-cased words, which ASCII white space separates. It is
@@ -42,21 +38,21 @@ def deduplicate_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD, search:
     A null text has no lines and stays null. Different texts under one id are ordered by their hash; rows that are equal
     in id and text count as one document, and all get its result.
     """
-    return _deduplicated(docs, min_jaccard, search).select("doc_key.doc_id", "n_lines", "n_removed", "text")
+    return _deduplicated(docs, min_jaccard).select("doc_key.doc_id", "n_lines", "n_removed", "text")
 
 
-def drop_repeated_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD, search: Search = search_in_sql) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
     """The documents with the texts of :func:`deduplicate_lines`. Those that lose all their words are dropped."""
     edited = F.col("n_removed") > 0
-    return restore(_deduplicated(docs, min_jaccard, search).where(F.col("staying").isNotNull() | ~edited), docs, edited)
+    return restore(_deduplicated(docs, min_jaccard).where(F.col("staying").isNotNull() | ~edited), docs, edited)
 
 
-def _deduplicated(docs: DataFrame, min_jaccard: float, search: Search) -> DataFrame:
+def _deduplicated(docs: DataFrame, min_jaccard: float) -> DataFrame:
     """The shortened documents. ``staying`` numbers their remaining lines with a word, and is null if there are none."""
     if not 0.1 <= min_jaccard <= 1:
         raise ValueError("min_jaccard must lie between 0.1 and 1.")
     rows, threshold = set_aside(docs), Fraction(min_jaccard).limit_denominator(10_000)
-    candidates = search(_first_occurrences(rows), threshold)
+    candidates = find_candidates(_first_occurrences(rows), threshold)
     matched = _later_matches(rows, candidates, threshold)
     staying = store(_staying_numbers(candidates.lines, matched), "staying")
     release(candidates.lines, matched)

@@ -112,8 +112,8 @@ class Census:
         return cls(tokens, cells, tasks, int(2 * math.log2(crowd)))
 
 
-def search_in_sql(distinct_lines: DataFrame, threshold: Fraction) -> Candidates:
-    """The candidates among lines with a ``content``, whose other columns are kept. Only built-in functions are used."""
+def find_candidates(distinct_lines: DataFrame, threshold: Fraction) -> Candidates:
+    """The candidates among lines with a ``content``, whose other columns are kept."""
     lines = store(_tokenized(distinct_lines), "lines")
     return Candidates(lines, _with_possible_partner(lines, threshold))
 

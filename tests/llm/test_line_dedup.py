@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def removals(lines, threshold):
     return Counter((doc_id, 1 - len(rest)) for (doc_id, _), rest in staying.items())
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.5])
+@pytest.mark.parametrize("threshold", [0.8, 0.5, 1])
 def test_no_filter_loses_a_pair_near_the_threshold(spark, monkeypatch, threshold):
     lines, plans, store = lines_near(threshold), [], line_dedup.store
 
@@ -58,6 +59,24 @@ def test_no_filter_loses_a_pair_near_the_threshold(spark, monkeypatch, threshold
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", "".join(plans))
 
 
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(7, 10), Fraction(2, 3), Fraction(24, 25)])
+def test_bitmaps_pass_exactly_the_differences_that_the_threshold_allows(spark, threshold):
+    cases = spark.range(1, 3000).select("id", F.explode(F.sequence(F.lit(1), F.lit(64))).alias("unshared"))
+    none, unlimited, differing = F.lit(0).cast("bigint"), F.lit(1 << 20), F.expr("shiftleft(-1L, 64 - unshared)")
+    one = line_prefixes.Posting(none, F.lit(1), F.expr("id div 2"), unlimited, none, none)
+    other = line_prefixes.Posting(none, F.lit(2), F.expr("id - id div 2"), unlimited, differing, none)
+    share = (1 - threshold) / (1 + threshold)
+    allowed = F.col("unshared") * share.denominator <= F.col("id") * share.numerator
+    assert cases.where(~one.may_match(other, threshold).eqNullSafe(allowed)).isEmpty()
+
+
+def test_both_sides_of_the_posting_join_share_one_shuffle(spark):
+    lines = documents(spark, lines_near(0.8)).select(F.col("text").alias("content"))
+    postings = line_prefixes.find_candidates(lines, Fraction(4, 5)).postings
+    postings.collect()
+    assert "ReusedExchange" in postings._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_pair_is_lost_among_crowded_tokens_or_very_long_lines(spark):
     common, long = (" ".join(f"word{number}" for number in range(size)) for size in (20, 40_000))
     crowd = [common, *(f"{common} page{number}" for number in range(600)), f"{common} a b c d e"]
