@@ -1,9 +1,10 @@
-"""Approximate nearest neighbours of every point, with work that grows as n log n.
+"""Approximate nearest neighbours of every point, with a fixed number of shuffled rows per point.
 
 Points form layers, each a hash sample of the one below. A point belongs to the cell of its nearest point in the layer
 above, so dense regions get as many cells as they need and a cell holds about ``cell_size`` points whatever the
-distribution. Every point descends through the layers, each time searching only the few cells nearest to it. Every
-run measures its own recall against an exact search for some of the points.
+distribution. Cells overlap: a point is sent to its few nearest cells, its probes, and can be found in all of them. It
+searches only its own cell, and does so exactly, so one shuffle gives its whole answer and no partial answers are
+merged. Every run measures its own recall against an exact search for some of the points.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurelbeat.functions.numbers import uniform_draw
 from laurelbeat.operators.joins import lookup
 from laurelbeat.operators.ranking import top_per_key
-from laurelbeat.operators.vectors import as_matrix, closest
+from laurelbeat.operators.vectors import as_matrix, closest, closest_of_many, spatial_order
 from laurelbeat.session import ship_with_tasks, shuffle_partitions
 from laurelbeat.sources.scratch import materialize, release
 
@@ -34,22 +36,25 @@ TOP_LAYER_POINTS = 4000
 AUDITED_POINTS = 500
 MIN_RECALL = 0.94
 
-# The points that search one cell are split into groups of about this size.
-SEARCHERS_PER_GROUP = 20_000
+# In larger cells fewer neighbours lie beyond the overlap, so cells grow with the input instead of the number of probes.
+# They stay small enough to give this many tasks work, and for one cell with its overlap to fit a task's memory.
+PARALLEL_CELLS = 32
+MIN_CELL_SIZE = 1024
+MAX_CELL_SIZE = 32_768
 
 _NEAREST = "nearest array<struct<distance: double, id: string>>"
 
 
 def nearest_neighbors(
-    points: DataFrame, count: int, cell_size: int = 1024, top_layer_points: int = TOP_LAYER_POINTS
+    points: DataFrame, count: int, cell_size: int | None = None, top_layer_points: int = TOP_LAYER_POINTS
 ) -> DataFrame:
     """For each (``id``, ``vector``), ``count`` close other points as (id, position, neighbor_id, distance).
 
-    Distances are exact. ``points`` is read twice and should be stored.
+    Distances are exact. ``points`` is read twice and should be stored. By default, ``cell_size`` suits their number.
     """
     # Of points with equal vectors, only the first count + 1 can be anyone's neighbours. The rest are answered directly.
-    searched = materialize(top_per_key(points, ["vector"], ["id"], count + 1, "copy_no"), "points")
-    found = _audited_search(searched, count + 1, cell_size, top_layer_points)
+    searched = materialize(top_per_key(points, ["vector"], ["id"], count + 1, "copy_no"), "points", compact=True)
+    found = _audited_search(searched.select("id", "vector"), count + 1, cell_size, top_layer_points)
     found = found.unionByName(_surplus_copies(points, searched, count + 1))
     others = F.slice(F.filter("nearest", lambda neighbor: neighbor["id"] != F.col("id")), 1, count)
     return found.select("id", F.posexplode(others)).select(
@@ -57,32 +62,33 @@ def nearest_neighbors(
     )
 
 
-def _audited_search(points: DataFrame, count: int, cell_size: int, top_layer_points: int) -> DataFrame:
+def _audited_search(points: DataFrame, count: int, cell_size: int | None, top_layer_points: int) -> DataFrame:
     """The ``nearest`` points of each, itself among them, with twice the probes for as long as too many are missed."""
-    draw = F.when(F.col("copy_no") == 1, uniform_draw("id", "layer"))
-    distinct, lowest_draw = points.agg(F.count(draw), F.coalesce(F.min(draw), F.lit(0.0))).first()
+    draw = uniform_draw("id", "layer")
+    total, lowest_draw = points.agg(F.count(draw), F.coalesce(F.min(draw), F.lit(0.0))).first()
+    cell_size = cell_size or min(max(total // PARALLEL_CELLS, MIN_CELL_SIZE), MAX_CELL_SIZE)
     top = 1
-    while distinct / cell_size**top > top_layer_points:
+    while total / cell_size**top > top_layer_points:
         top += 1
     layers = [F.lit(True), *(draw <= max(cell_size**-level, lowest_draw) for level in range(1, top + 1))]
 
-    # The more cells there are, the more border on each. No cell is empty, so `count` probes always find enough points.
-    probes, reaches = max(count, math.ceil(1.25 * math.log2(1 + distinct / cell_size))), _true_reaches(points, count)
+    audited = points.orderBy(uniform_draw("id", "audit")).limit(max(AUDITED_POINTS, count)).toArrow()
+    probes, reaches = count, _true_reaches(points, audited, count)
     others = F.slice("nearest.distance", 2, count)
     is_right = F.explode(F.transform(others, lambda distance: distance <= F.col("reach") * (1 + 1e-9))).alias("is_right")
     while True:
-        found = materialize(_descend(points, layers, count, probes, cell_size), "neighbors")
+        found = _descend(points, total, layers, audited, count, probes, cell_size)
+        found = materialize(found, "neighbors", compact=True)
         recall = found.join(reaches, "id").select(is_right).agg(F.avg(F.col("is_right").cast("int"))).first()[0]
         log.info("With %d probes, the share of audited neighbours that are right is %s", probes, recall)
-        if recall is None or recall >= MIN_RECALL or probes >= distinct:
+        if recall is None or recall >= MIN_RECALL or probes >= total:
             return found
         release(found)
         probes *= 2
 
 
-def _true_reaches(points: DataFrame, count: int) -> DataFrame:
+def _true_reaches(points: DataFrame, audited: pa.Table, count: int) -> DataFrame:
     """For each audited ``id``, the exact ``reach`` within which its ``count`` nearest points lie."""
-    audited = points.orderBy(uniform_draw("id", "audit")).limit(AUDITED_POINTS).toArrow()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least = np.empty((len(audited), 0))
@@ -96,78 +102,70 @@ def _true_reaches(points: DataFrame, count: int) -> DataFrame:
     return materialize(nearest.groupBy("id").agg(F.max("distance").alias("reach")), "reaches")
 
 
-def _descend(points: DataFrame, layers: Sequence[Column], count: int, probes: int, cell_size: int) -> DataFrame:
+def _descend(
+    points: DataFrame, total: int, layers: Sequence[Column], spares: pa.Table, count: int, probes: int, cell_size: int
+) -> DataFrame:
     """Search from the top layer down. ``layers`` says of each, from the lowest, whether a point belongs to it."""
-    routed = _search_top_layer(points, points.where(layers[-1]), probes)
-    for level in reversed(range(len(layers) - 1)):
-        routed = materialize(routed.withColumn("cells", F.col("nearest.id")).drop("nearest"), "routes")
-        groups_per_cell = math.ceil(probes * cell_size ** (level + 1) / SEARCHERS_PER_GROUP)
-        found = _search_cells(routed, routed.where(layers[level]), probes if level else count, groups_per_cell)
-        routed = points.join(found, "id") if level else found
-    return routed
-
+    tasks = max(shuffle_partitions(points.sparkSession), PARALLEL_CELLS, total // MAX_CELL_SIZE)
+    top_layer = points.where(layers[-1]).toArrow().sort_by("id")
+    routed = _search_top_layer(points, top_layer, probes)
+    for level in reversed(range(1, len(layers) - 1)):
+        # An upper cell is searched by all points below it, in groups as large as a full cell with its overlap.
+        groups = math.ceil(min(total, cell_size ** (level + 1)) / (probes * MAX_CELL_SIZE))
+        routed = _search_cells(_visits(routed, layers[level], groups), points.columns, top_layer, probes, tasks)
+    return _search_cells(_visits(routed, layers[0], 1), ["id"], spares, count, tasks)
 
-def _search_top_layer(points: DataFrame, layer: DataFrame, count: int) -> DataFrame:
-    targets = layer.select("id", "vector").toArrow().sort_by("id")
 
+def _search_top_layer(points: DataFrame, layer: pa.Table, count: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("nearest", _nearest(as_matrix(batch["vector"]), targets, count))
+            yield batch.append_column("nearest", _nearest(as_matrix(batch["vector"]), layer, count))
 
     return points.mapInArrow(search, f"{points.schema.toDDL()}, {_NEAREST}")
 
 
-def _search_cells(routed: DataFrame, layer: DataFrame, count: int, groups_per_cell: int) -> DataFrame:
-    """Each point's own cell is searched first. Its other cells then report only what improves on that result."""
-    own_cell = F.col("cells")[0].alias("cell")
-    own_group = F.pmod(F.xxhash64("id"), F.lit(groups_per_cell)).cast("int").alias("group")
-    every_group = F.explode(F.sequence(F.lit(0), F.lit(groups_per_cell - 1))).alias("group")
-    members = layer.select("id", "vector", own_cell, every_group)
-
-    at_home = routed.select("id", "vector", "cells", own_cell, own_group, F.lit(math.inf).alias("reach"))
-    at_home = materialize(_search_groups(at_home, members, count), "own-cells")
-    reach = F.coalesce(F.get("nearest.distance", count - 1), F.lit(math.inf)).alias("reach")
-    other_cell = F.explode(F.slice("cells", 2, F.size("cells"))).alias("cell")
-    nearby = _search_groups(at_home.select("id", "vector", other_cell, "group", reach), members, count)
+def _visits(routed: DataFrame, in_layer: Column, groups: int) -> DataFrame:
+    """Each point as a searcher in one group of its own cell, and the layer's as targets in all their nearest cells."""
+    own_group = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
+    visited_groups = F.when(in_layer, F.sequence(F.lit(0), F.lit(groups - 1))).otherwise(F.array(own_group))
+    is_own_cell = F.col("probe") == 0
+    visits = routed.select("id", "vector", F.posexplode("nearest.id").alias("probe", "cell"))
+    visits = visits.where(is_own_cell | in_layer).withColumn("group", F.explode(visited_groups))
+    roles = {"is_searcher": is_own_cell & (F.col("group") == own_group), "is_target": in_layer}
+    return visits.withColumns(roles).drop("probe")
 
-    found = at_home.select("id", "nearest").unionByName(nearby.select("id", "nearest"))
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, count)
-    return found.repartition("id").groupBy("id").agg(nearest.alias("nearest"))
 
+def _search_cells(visits: DataFrame, columns: list[str], spares: pa.Table, count: int, tasks: int) -> DataFrame:
+    """Some ``columns`` of each searcher, and the ``nearest`` targets in its group. ``spares`` make up for too few."""
 
-def _search_groups(searchers: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """The searchers that have a member of their ``cell`` within ``reach``, with the ``nearest`` of those members."""
-    schema = f"{searchers.schema.toDDL()}, {_NEAREST}"
-
-    def search(asking: pa.Table, targets: pa.Table) -> pa.Table:
-        if not len(asking) or not len(targets):
+    def search(group: pa.Table) -> pa.Table:
+        group = group.sort_by("id")
+        asking, targets = group.filter(group["is_searcher"]), group.select(["id", "vector"]).filter(group["is_target"])
+        if not len(asking):
             return pa.table({})
-        asking, targets = asking.sort_by("id"), targets.sort_by("id")
-        vectors, reach = as_matrix(asking["vector"]), asking["reach"].to_numpy()
-        is_close = closest(vectors, as_matrix(targets["vector"]), 1)[1][:, 0] <= reach
-        nearest = _nearest(vectors[is_close], targets, count, reach[is_close, None])
-        return asking.filter(is_close).append_column("nearest", nearest)
-
-    def grouped(rows: DataFrame) -> GroupedData:
-        return rows.repartition(shuffle_partitions(rows.sparkSession), "cell", "group").groupBy("cell", "group")
+        if len(targets) < count:
+            absent = spares.filter(pc.invert(pc.is_in(spares["id"], targets["id"].combine_chunks())))
+            targets = pa.concat_tables([targets, absent.cast(targets.schema)]).sort_by("id")
+        # Close points share neighbours, so their answers take less room when they are stored together.
+        asking = asking.take(spatial_order(as_matrix(asking["vector"])))
+        return asking.select(columns).append_column("nearest", _nearest(as_matrix(asking["vector"]), targets, count))
 
-    return grouped(searchers).cogroup(grouped(members)).applyInArrow(search, schema)
+    schema = f"{visits.select(columns).schema.toDDL()}, {_NEAREST}"
+    return visits.repartition(tasks, "cell", "group").groupBy("cell", "group").applyInArrow(search, schema)
 
 
 def _surplus_copies(points: DataFrame, searched: DataFrame, kept: int) -> DataFrame:
-    crowded = searched.join(searched.where(F.col("copy_no") == kept).select("vector"), "vector", "semi")
+    crowded_vectors = materialize(searched.where(F.col("copy_no") == kept).select("vector"), "crowded")
+    crowded = searched.join(crowded_vectors, "vector", "semi")
     copies = F.sort_array(F.collect_list(F.struct(F.lit(0.0).alias("distance"), "id")))
     first_copies = materialize(crowded.groupBy("vector").agg(copies.alias("nearest")), "copies")
     surplus = lookup(points, first_copies, "vector", "inner").where(~F.array_contains("nearest.id", F.col("id")))
     return surplus.select("id", "nearest")
 
 
-def _nearest(vectors: np.ndarray, targets: pa.Table, count: int, reach: np.ndarray | float = math.inf) -> pa.Array:
+def _nearest(vectors: np.ndarray, targets: pa.Table, count: int) -> pa.Array:
     """For each vector, the sorted list of the (distance, id) of its closest targets, which are in id order."""
-    indexes, distances = closest(vectors, as_matrix(targets["vector"]), count)
-    order = np.lexsort((indexes, distances))
-    indexes, distances = (np.take_along_axis(values, order, axis=1) for values in (indexes, distances))
-    is_kept = distances <= reach
-    ids = targets["id"].combine_chunks().take(indexes[is_kept])
-    offsets = pa.array(np.insert(is_kept.sum(axis=1).cumsum(), 0, 0), pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([distances[is_kept], ids], ["distance", "id"]))
+    indexes, distances = closest_of_many(vectors, as_matrix(targets["vector"]), count)
+    ids = targets["id"].combine_chunks().take(indexes.ravel())
+    offsets = pa.array(np.arange(len(vectors) + 1) * indexes.shape[1], pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([distances.ravel(), ids], ["distance", "id"]))

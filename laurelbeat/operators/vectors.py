@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,23 @@ ship_with_tasks(__name__)
 # Distance matrices are computed in blocks of about this many entries, which fit a processor's cache.
 _BLOCK_ENTRIES = 1 << 17
 
+# A box is halved as long as each half keeps this many targets.
+_BOX_TARGETS = 192
+
 
 class NotSettled(ArithmeticError):
     """An iterative fit has used up its passes without converging."""
 
 
+class _Box(NamedTuple):
+    """The corners of the space that some targets take up, their indexes, and the two boxes that share them, if any."""
+
+    low: np.ndarray
+    high: np.ndarray
+    members: np.ndarray
+    halves: tuple[_Box, ...] = ()
+
+
 def summed(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of an array ``term`` over all batches of rows. Each task sends one array into the shuffle."""
 
@@ -63,5 +76,63 @@ def closest(points: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.nda
     return indexes, distances
 
 
+def closest_of_many(points: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`closest` finds, ordered by distance and index, without comparing every point with every target.
+
+    The targets are halved into ever smaller boxes. A point searches the box it falls into, and then only those that are
+    no farther than the last neighbour it has so far.
+    """
+    count = min(count, len(targets))
+    indexes, distances = np.zeros((len(points), count), np.int64), np.full((len(points), count), np.inf)
+    own_box = np.empty(len(points), np.int64)
+
+    def improve(rows: np.ndarray, members: np.ndarray) -> None:
+        found, lengths = closest(points[rows], targets[members], count)
+        found, lengths = np.hstack([indexes[rows], members[found]]), np.hstack([distances[rows], lengths])
+        order = np.lexsort((found, lengths))[:, :count]
+        indexes[rows], distances[rows] = (np.take_along_axis(values, order, axis=1) for values in (found, lengths))
+
+    def search_own(rows: np.ndarray, members: np.ndarray) -> None:
+        own_box[rows] = members[0]
+        improve(rows, members)
+
+    every_row = np.arange(len(points))
+    pending = [(_boxed(points, targets, every_row, np.arange(len(targets)), count, search_own), every_row)]
+    while pending:
+        box, rows = pending.pop()
+        gaps = points.take(rows, axis=0)
+        gaps -= gaps.clip(box.low, box.high)
+        rows = rows[np.einsum("ij,ij->i", gaps, gaps) <= distances[rows, -1] ** 2]
+        if box.halves and len(rows):
+            pending += [(half, rows) for half in box.halves]
+        elif len(rows := rows[own_box[rows] != box.members[0]]):
+            least = closest(points.take(rows, axis=0), targets[box.members], 1)[1][:, 0]
+            improve(rows[least <= distances[rows, -1]], box.members)
+    return indexes, distances
+
+
+def spatial_order(points: np.ndarray) -> np.ndarray:
+    """The indexes of all points, in an order that keeps close ones mostly together."""
+    every_row, boxes = np.arange(len(points)), []
+    _boxed(points, points, every_row, every_row, 1, lambda rows, _: boxes.append(rows))
+    return np.concatenate(boxes)
+
+
+def _boxed(
+    points: np.ndarray, targets: np.ndarray, rows: np.ndarray, members: np.ndarray, count: int, arrive: Callable
+) -> _Box:
+    """The box of some targets. ``arrive`` gets the rows that fall into each undivided box, and that box's members."""
+    middle = len(members) // 2
+    if middle < max(_BOX_TARGETS, count):
+        arrive(rows, members)
+        return _Box(targets[members].min(axis=0), targets[members].max(axis=0), members)
+    axis = targets[members[:: middle // _BOX_TARGETS]].var(axis=0).argmax()
+    members = members[np.argpartition(targets[members, axis], middle)]
+    is_lower = points[rows, axis] < targets[members[middle], axis]
+    lower = _boxed(points, targets, rows[is_lower], members[:middle], count, arrive)
+    upper = _boxed(points, targets, rows[~is_lower], members[middle:], count, arrive)
+    return _Box(np.minimum(lower.low, upper.low), np.maximum(lower.high, upper.high), members, (lower, upper))
+
+
 def _smallest(scores: np.ndarray, count: int) -> np.ndarray:
     return scores.argmin(axis=1)[:, None] if count == 1 else np.argpartition(scores, count - 1, axis=1)[:, :count]

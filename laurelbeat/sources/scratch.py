@@ -36,15 +36,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark).path}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
+def materialize(rows: DataFrame, purpose: str = "table", compact: bool = False) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage like a checkpoint does. Being Parquet, the table also lets later steps read single columns,
     and tells the optimizer its true size. Dictionaries would cost more to build than the few reads gain from them.
+    A ``compact`` table takes longer to write and less room.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd" if compact else None)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_names[table] = path.rpartition("/")[2]
     return table

@@ -12,7 +12,7 @@ import pytest
 from laurelbeat.operators import clustering, logistic
 from laurelbeat.operators.logistic import INTERCEPT_PENALTY, held_out_probability
 from laurelbeat.operators.neighbors import nearest_neighbors
-from laurelbeat.operators.vectors import NotSettled
+from laurelbeat.operators.vectors import NotSettled, closest_of_many
 from laurelbeat.plans.etl.duckdb_sql import CLEAN_AWARDS, CLEAN_TRACKS
 from laurelbeat.plans.etl.views import read_clean_awards, read_clean_tracks
 from laurelbeat.plans.models import queries, sound, winners
@@ -101,6 +101,42 @@ def test_a_layered_search_in_nine_dimensions_widens_until_it_finds_enough(spark,
     assert_good_neighbors(found, ids, vectors)
 
 
+@pytest.mark.parametrize("total", [500, 5000])
+def test_the_search_shuffles_six_rows_per_point_at_any_size(spark, monkeypatch, total):
+    vectors = np.random.default_rng(7).normal(size=(total, 4))
+    ids = [f"{number:05d}" for number in range(total)]
+    points = spark.createDataFrame(pa.table({"id": ids, "vector": vectors.tolist()}))
+    shuffled, repartition = [], type(points).repartition
+
+    def counted(rows, *keys):
+        shuffled.append(rows.count())
+        return repartition(rows, *keys)
+
+    monkeypatch.setattr(type(points), "repartition", counted)
+    assert_good_neighbors(by_id(nearest_neighbors(points, 5, cell_size=40), "position"), ids, vectors)
+    assert sum(shuffled) == 6 * total
+
+
+def test_points_alone_in_their_cells_get_all_their_neighbors(spark):
+    vectors = np.vstack([np.random.default_rng(8).normal(size=(300, 9)) * [1, 1, *[0] * 7], 1e3 * np.eye(9)])
+    ids = [f"{number:05d}" for number in range(len(vectors))]
+    points = spark.createDataFrame(pa.table({"id": ids, "vector": vectors.tolist()}))
+    assert_good_neighbors(by_id(nearest_neighbors(points, 5, cell_size=2), "position"), ids, vectors)
+
+
+@pytest.mark.parametrize("count", [1, 6, 300])
+def test_skipping_far_boxes_misses_no_close_target(count):
+    dice = np.random.default_rng(9)
+    spread, on_a_grid = dice.normal(size=(3000, 9)), dice.integers(2, size=(1000, 9))
+    targets = np.vstack([spread, on_a_grid, 2 + 1e-9 * dice.normal(size=(1000, 9))])
+    points = np.vstack([targets[::25], 5 * dice.normal(size=(50, 9))])
+    indexes, distances = closest_of_many(points, targets, count)
+    every_distance = np.linalg.norm(points[:, None] - targets, axis=2)
+    assert distances == pytest.approx(np.sort(every_distance)[:, :count], rel=1e-9, abs=0)
+    assert distances == pytest.approx(np.take_along_axis(every_distance, indexes, axis=1), rel=1e-12, abs=0)
+    assert all(len(set(found)) == count for found in indexes)
+
+
 @pytest.mark.parametrize(
     "module, limit, job",
     [(clustering, "MAX_ROUNDS", queries.audio_clusters), (logistic, "MAX_PASSES", queries.winner_likelihood)],
