@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,9 @@ PARALLEL_CELLS = 32
 MIN_CELL_SIZE = 1024
 MAX_CELL_SIZE = 32_768
 
+# A task sorts the rows that it sends to the cells. About this many fit its memory without spilling to disk.
+VISITS_PER_TASK = 2_000_000
+
 _NEAREST = "nearest array<struct<distance: double, id: string>>"
 
 
@@ -108,7 +112,7 @@ def _descend(
     """Search from the top layer down. ``layers`` says of each, from the lowest, whether a point belongs to it."""
     tasks = max(shuffle_partitions(points.sparkSession), PARALLEL_CELLS, total // MAX_CELL_SIZE)
     top_layer = points.where(layers[-1]).toArrow().sort_by("id")
-    routed = _search_top_layer(points, top_layer, probes)
+    routed = _search_top_layer(_sliced(points, total * probes), top_layer, probes)
     for level in reversed(range(1, len(layers) - 1)):
         # An upper cell is searched by all points below it, in groups as large as a full cell with its overlap.
         groups = math.ceil(min(total, cell_size ** (level + 1)) / (probes * MAX_CELL_SIZE))
@@ -116,6 +120,15 @@ def _descend(
     return _search_cells(_visits(routed, layers[0], 1), ["id"], spares, count, tasks)
 
 
+def _sliced(points: DataFrame, visits: int) -> DataFrame:
+    """All stored points, in enough tasks for their ``visits``. Reading them once per slice saves a shuffle."""
+    slices = math.ceil(visits / VISITS_PER_TASK / max(points.rdd.getNumPartitions(), 1))
+    if slices <= 1:
+        return points
+    slice_no = F.pmod(F.xxhash64("id"), F.lit(slices))
+    return reduce(DataFrame.union, (points.where(slice_no == number) for number in range(slices)))
+
+
 def _search_top_layer(points: DataFrame, layer: pa.Table, count: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

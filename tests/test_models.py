@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from laurelbeat.operators import clustering, logistic
+from laurelbeat.operators import clustering, logistic, neighbors
 from laurelbeat.operators.logistic import INTERCEPT_PENALTY, held_out_probability
 from laurelbeat.operators.neighbors import nearest_neighbors
 from laurelbeat.operators.vectors import NotSettled, closest_of_many
@@ -117,6 +117,25 @@ def test_the_search_shuffles_six_rows_per_point_at_any_size(spark, monkeypatch,
     assert sum(shuffled) == 6 * total
 
 
+def test_a_large_partition_is_sent_to_its_cells_by_several_tasks(spark, monkeypatch):
+    vectors = np.random.default_rng(10).normal(size=(2000, 4))
+    ids = [f"{number:05d}" for number in range(len(vectors))]
+    points = spark.createDataFrame(pa.table({"id": ids, "vector": vectors.tolist()}))
+    expected = sorted(tuples(nearest_neighbors(points, 5, cell_size=40)))
+    sent, repartition = [], type(points).repartition
+
+    def counted(rows, *keys):
+        tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sent.extend(size for _, size in tasks.collect())
+        return repartition(rows, *keys)
+
+    monkeypatch.setattr(type(points), "repartition", counted)
+    monkeypatch.setitem(vars(neighbors), "VISITS_PER_TASK", 1000)
+    assert sorted(tuples(nearest_neighbors(points, 5, cell_size=40))) == expected
+    assert sum(sent) == 6 * len(ids)
+    assert max(sent) < 1300
+
+
 def test_points_alone_in_their_cells_get_all_their_neighbors(spark):
     vectors = np.vstack([np.random.default_rng(8).normal(size=(300, 9)) * [1, 1, *[0] * 7], 1e3 * np.eye(9)])
     ids = [f"{number:05d}" for number in range(len(vectors))]
