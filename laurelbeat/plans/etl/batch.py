@@ -6,7 +6,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from laurelbeat.plans.etl import cleaning, ingest, merging, source_database
 from laurelbeat.plans.etl.progress import Progress, RowCounts, Stage
@@ -81,8 +82,8 @@ class BatchLoad:
             return source_database.extract_award_table(award_database, staging)
 
         extract = [
-            self._stage("tracks_extracted", ingest.TRACK_LANDING, extract_tracks),
-            self._stage("awards_extracted", ingest.AWARDS_RAW, extract_awards),
+            self._stage("tracks_extracted", ingest.TRACK_LANDING, lambda: extract_tracks().count()),
+            self._stage("awards_extracted", ingest.AWARDS_RAW, lambda: extract_awards().count()),
         ]
         later = self._steps(lambda: ingest.staged_tracks(staging), lambda: staging.read(ingest.AWARDS_RAW))
         choices = by_header, award_database is not None, skip_refused_files
@@ -115,11 +116,18 @@ class BatchLoad:
         publish = Stage("publish", [], lambda: loading.publish_star(warehouse))
         return [[tracks, awards], [merged, dimensions], [export, facts] if self.export else [facts], [publish]]
 
-    def _stage(self, name: str, table: str, store: Source) -> Stage:
-        return Stage(name, [self.staging.path(table)], lambda: {name: store().count()})
+    def _stage(self, name: str, table: str, store: Callable[[], int]) -> Stage:
+        return Stage(name, [self.staging.path(table)], lambda: {name: store()})
 
     def _table(self, name: str, rows: Source) -> Stage:
-        return self._stage(name, name, lambda: self.staging.write(name, rows()))
+        """A stage that stores rows and counts them as they are written."""
+
+        def store() -> int:
+            written = Observation()
+            self.staging.write(name, rows().observe(written, F.count("*").alias("rows")))
+            return written.get["rows"]
+
+        return self._stage(name, name, store)
 
     def _run(self, steps: list[Step], inputs: str, stop_after: str | None) -> RowCounts:
         names = [stage.name for step in steps for stage in step]

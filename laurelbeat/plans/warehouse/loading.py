@@ -47,9 +47,10 @@ def draft_facts(warehouse: Warehouse, tracks: DataFrame, awards: DataFrame) -> N
 def publish_star(warehouse: Warehouse) -> dict[str, int]:
     """Validate the drafts, replace all tables with them in one step, and return the row counts of the stored tables."""
     spark, drafts = warehouse.spark, Star(*map(warehouse.draft, STAR_SCHEMAS))
-    tables = {QUARANTINE: spark.read.parquet(warehouse.draft_path(QUARANTINE)), **drafts.tables}
-    _, counts = run_together(spark, lambda: require_constraints(drafts), lambda: count_rows(tables))
-    warehouse.publish({name: table.schema for name, table in tables.items()})
+    quarantine = {QUARANTINE: spark.read.parquet(warehouse.draft_path(QUARANTINE))}
+    refused, validated = run_together(spark, lambda: count_rows(quarantine), lambda: require_constraints(drafts))
+    warehouse.publish({name: table.schema for name, table in (quarantine | drafts.tables).items()})
+    counts = refused | validated
     log.info("Loaded the warehouse in %s: %s", warehouse.folder, counts)
     return counts
 

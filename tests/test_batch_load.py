@@ -11,7 +11,8 @@ from laurelbeat.plans.etl.batch import BatchLoad
 from laurelbeat.plans.reports import standard
 from laurelbeat.plans.warehouse import loading
 from laurelbeat.plans.warehouse.star import described_facts
-from tests.support import frame, tuples
+from laurelbeat.sources.tables import table_path
+from tests.support import AS_IF_LARGE, frame, rows_read, settings, tuples, write_folder
 from tests.worked_example import AWARDS, STAR_COUNTS, TRACKS, write_files
 
 STAGE_COUNTS = {"tracks_extracted": 9, "awards_extracted": 8, "tracks_clean": 8, "awards_clean": 7, "merged": 14}
@@ -35,6 +36,10 @@ def facts_of(load: BatchLoad) -> list[tuple]:
     return tuples(described_facts(load.warehouse().star()))
 
 
+def raw_tables(folder: str) -> list[str]:
+    return [table_path(folder, name) for name in ("tracks_raw", "awards_raw")]
+
+
 def test_dimensions_hold_spellings_and_matched_awards_only(star):
     names = ["ADA  LANE", "Ada Lane", "Bo Reed", "Dee-Jay", "Eve Park", "Unknown Artist"]
     assert tuples(star.dim_artist) == list(enumerate(names, 1))
@@ -129,3 +134,20 @@ def test_missing_and_repeated_indexes_still_give_dense_fact_ids(load, tmp_path):
     tracks = [{**track, "src_row": None if track["src_row"] % 2 else 5} for track in TRACKS]
     assert load.run_from_files(*write_files(tmp_path, tracks)) == COUNTS
     assert [fact[0] for fact in facts_of(load)] == list(range(1, 15))
+
+
+def test_a_stage_does_not_read_its_output_to_count_it(spark, load, tmp_path):
+    inputs = raw_tables(write_folder(tmp_path, tracks_raw=TRACKS, awards_raw=AWARDS))
+    read = rows_read(spark, lambda: load.run_from_tables(*inputs, stop_after="tracks_clean"))
+    # The fingerprint of the inputs takes one row per file.
+    assert read == len(TRACKS) + len(AWARDS) + len(inputs)
+
+
+@pytest.mark.parametrize("name", ["odd", "empty"])
+def test_reported_counts_are_those_of_the_stored_tables(spark, load, folders, name):
+    with settings(spark, AS_IF_LARGE):
+        counts = load.run_from_tables(*raw_tables(folders[name]))
+    warehouse = load.warehouse()
+    stored = {table: load.staging.read(table).count() for table in ("tracks_clean", "awards_clean", "merged")}
+    stored |= {table: warehouse.read(table).count() for table in warehouse.names}
+    assert counts == {**stored, "export": stored["merged"]}

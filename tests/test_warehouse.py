@@ -19,7 +19,7 @@ from laurelbeat.sources.files import Journal
 from laurelbeat.sources.published import PublishedTables
 from laurelbeat.sources.tables import read_star
 from laurelbeat.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, run_duckdb, tuples, write_folder
+from tests.support import assert_same_rows, frame, rows_read, run_duckdb, tuples, write_folder
 from tests.worked_example import AWARDS, STAR_COUNTS, TRACKS
 
 
@@ -79,6 +79,20 @@ def test_every_rule_is_really_checked(spark, tmp_path):
     assert_same_rows(queries.check_star_constraints(spark, folder), expected)
 
 
+def test_validation_counts_rows_with_null_and_repeated_keys(spark, tmp_path):
+    artists = [{"artist_id": 1}, {"artist_id": 1}, {}]
+    facts = [{"fact_id": 1, "artist_id": 1, "track_id": "t1", "time_id": 9}] * 3 + [{}]
+    star = read_star(spark, write_folder(tmp_path, wh_artist=artists, wh_track=[{}, {}], wh_fact=facts))
+    findings = check_constraints(star, with_table_rows=True)
+    assert set(tuples(findings.select("table_name", "table_rows"))) == set(count_rows(star.tables).items())
+
+
+def test_publishing_reads_each_draft_once(spark, warehouse):
+    with patch.object(loading, "publish_star"):
+        load(warehouse)
+    assert rows_read(spark, lambda: loading.publish_star(warehouse)) == sum(STAR_COUNTS.values())
+
+
 def test_strict_reload_replaces_the_tables_if_all_ids_are_usable(spark, tmp_path):
     folder = write_folder(tmp_path, tracks_raw=TRACKS, awards_raw=AWARDS, wh_time=[{"time_id": 7, "year": 1999}])
     result = queries.strict_star_reload(spark, folder)
