@@ -7,13 +7,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laurelbeat.operators.joins import lookup
 from laurelbeat.operators.reshape import count_rows, figures_table
-from laurelbeat.plans.etl.merging import merge_tracks_awards
+from laurelbeat.plans.etl.merging import MERGED_AWARD_COLUMNS, merge_tracks_awards
 from laurelbeat.plans.warehouse import star
 from laurelbeat.plans.warehouse.constraints import require_constraints
 from laurelbeat.schemas import MAX_TRACK_ID_LENGTH, STAR_SCHEMAS
 from laurelbeat.session import map_together, run_together
-from laurelbeat.sources.scratch import materialize_together
+from laurelbeat.sources.scratch import materialize, materialize_together, release
 from laurelbeat.sources.warehouse import Star, Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,15 +28,20 @@ def draft_dimensions(warehouse: Warehouse, tracks: DataFrame, awards: DataFrame)
 
     The clean tracks and awards are read several times and should be stored.
     """
-    matched = star.matched_awards(tracks, awards)
+    # Each of these is used twice, and finding it takes a pass over all tracks.
+    matched, refused = materialize_together(
+        matched=star.matched_awards(tracks, awards).drop("artist_key", "award_src_row", "winner"),
+        refused=tracks.where(~star.has_storable_id()),
+    )
     builders = {
-        QUARANTINE: lambda: merge_tracks_awards(tracks.where(~star.has_storable_id()), awards),
+        QUARANTINE: lambda: merge_tracks_awards(refused, _awards_of(refused, awards)),
         "dim_artist": lambda: star.dim_artist(tracks),
         "dim_track": lambda: star.dim_track(tracks),
         "dim_time": lambda: star.dim_time(matched),
         "dim_award": lambda: star.dim_award(matched),
     }
     map_together(warehouse.spark, lambda name: warehouse.write_draft(name, builders[name]()), DRAFTED_FIRST)
+    release(matched, refused)
 
 
 def draft_facts(warehouse: Warehouse, tracks: DataFrame, awards: DataFrame) -> None:
@@ -82,3 +88,9 @@ def strict_reload(warehouse: Warehouse, tracks: DataFrame, awards: DataFrame) ->
         ((name, before[name], after[name], bad_ids, bad_ids == 0) for name in STAR_SCHEMAS),
         "table_name string, rows_before bigint, rows_after bigint, bad_track_ids bigint, loaded boolean",
     )
+
+
+def _awards_of(tracks: DataFrame, awards: DataFrame) -> DataFrame:
+    """The awards of the tracks' artists. They are stored, so that a merge knows if they are few and need no shuffle."""
+    theirs = lookup(awards, tracks.select("artist_key").distinct(), "artist_key", "semi")
+    return materialize(theirs.select("artist_key", *MERGED_AWARD_COLUMNS), "their-awards")

@@ -15,7 +15,7 @@ from laurelbeat.functions.parsing import parse_flag
 from laurelbeat.functions.text import normalize_key
 from laurelbeat.operators.joins import fan_out_join, lookup
 from laurelbeat.operators.numbering import number_rows, running_total
-from laurelbeat.plans.etl.merging import award_side, merge_tracks_awards
+from laurelbeat.plans.etl.merging import MERGED_AWARD_COLUMNS, award_side, merge_tracks_awards
 from laurelbeat.schemas import AWARD_KEY
 from laurelbeat.session import run_together
 from laurelbeat.sources.scratch import materialize, materialize_together
@@ -146,9 +146,13 @@ def described_facts(star: Star) -> DataFrame:
 
 
 def _ranked_per_artist(awards: DataFrame) -> DataFrame:
-    """The clean awards with ``src_row`` counting from 0 for each artist, however many awards one artist has."""
+    """The clean awards with ``src_row`` counting from 0 for each artist, however many awards one artist has.
+
+    Only the columns of the merge are kept. They are stored, as the merge reads them twice.
+    """
+    awards = awards.select("artist_key", *MERGED_AWARD_COLUMNS)
     ranked = running_total(awards.withColumn("entries", F.lit(1)), "artist_key", "src_row", "entries")
-    return ranked.withColumn("src_row", F.col("before"))
+    return materialize(ranked.withColumn("src_row", F.col("before")).select(*awards.columns), "ranked")
 
 
 def _lead_spellings(artist_ids: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ from laurelbeat.plans.warehouse.constraints import ConstraintViolation, check_co
 from laurelbeat.schemas import STAR_SCHEMAS
 from laurelbeat.sources.files import Journal
 from laurelbeat.sources.published import PublishedTables
+from laurelbeat.sources.scratch import materialize_together
 from laurelbeat.sources.tables import read_star
 from laurelbeat.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, rows_read, run_duckdb, tuples, write_folder
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, rows_read, run_duckdb, settings, tuples, write_folder
 from tests.worked_example import AWARDS, STAR_COUNTS, TRACKS
 
 
@@ -53,6 +54,29 @@ def test_unusable_track_ids_are_quarantined(warehouse):
     assert load(warehouse, TRACKS + unusable) == {**STAR_COUNTS, "quarantine": 2}
 
 
+@pytest.mark.parametrize("values", [{}, AS_IF_LARGE])
+def test_refused_tracks_keep_their_repeats_and_awards_out_of_the_dimensions(spark, warehouse, values):
+    long_id = "x" * 101
+    repeated = [{"src_row": 20, "artists": "Old Band"}] * 2
+    refused = [*repeated, {"src_row": 21, "track_id": long_id}, {"src_row": 22, "artists": ""}]
+    with settings(spark, values):
+        counts = load(warehouse, TRACKS[1:] + refused, clean=fill_listings)
+    assert counts == {**STAR_COUNTS, "quarantine": 4}
+    quarantine = warehouse.read("quarantine").select("src_row", "track_id", "award_src_row", "award_year")
+    assert tuples(quarantine) == [(20, None, 7, 1960), (20, None, 7, 1960), (21, long_id, 5, 0), (22, None, None, 0)]
+
+
+def test_the_dimensions_and_the_quarantine_take_four_passes_over_the_tracks(spark, warehouse):
+    listings = [{"src_row": number, "track_id": f"t{number}", "artists": "Ada Lane"} for number in range(1000)]
+    tracks, awards = materialize_together(
+        tracks=clean_tracks(frame(spark, "tracks_raw", [*listings, {"src_row": 1000, "artists": "Bo Reed"}])),
+        awards=clean_awards(frame(spark, "awards_raw", AWARDS)),
+    )
+    with settings(spark, AS_IF_LARGE):
+        read = rows_read(spark, lambda: loading.draft_dimensions(warehouse, tracks, awards))
+    assert read // len(listings) == 4
+
+
 def test_a_broken_rule_stops_the_load_before_any_table_changes(warehouse):
     load(warehouse)
     before = content(warehouse.spark, warehouse.folder)
