@@ -97,6 +97,15 @@ def final_plan(rows: DataFrame) -> str:
 
 def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the Spark jobs of ``work`` read from stored tables."""
+    return sum(stage.inputRecords() for stage in _stages(spark, work))
+
+
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of ``work`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, work))
+
+
+def _stages(spark: SparkSession, work: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -108,7 +117,7 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
     # A long session soon forgets the stages that it skipped, which read nothing.
     stages = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [scheduler.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def _sort_key(value: object) -> tuple:

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+import re
+from itertools import combinations, product
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
 
 from laurelbeat.functions.duckdb_sql import match_key
-from laurelbeat.operators.edit_distance import LONG_NAME, nearest_names, one_edit_links
+from laurelbeat.operators import edit_distance
+from laurelbeat.operators.edit_distance import CROWD, LONG_NAME, nearest_names, one_edit_links
 from laurelbeat.operators.graph import connected_components
 from laurelbeat.plans.artists import queries
 from laurelbeat.plans.artists.duckdb_sql import COLLABORATION_PAIRS, TRACK_ARTIST_BRIDGE
 from laurelbeat.plans.etl.duckdb_sql import CLEAN_AWARDS, CLEAN_TRACKS
 from tests import brute_force
-from tests.support import AS_IF_LARGE, run_duckdb, settings, tuples, write_folder
+from tests.support import AS_IF_LARGE, final_plan, rows_shuffled, run_duckdb, settings, tuples, write_folder
 
 
 def keys_of(sql: str, folder: str) -> list[str]:
@@ -51,6 +54,56 @@ def test_no_near_name_is_missed(spark, seed):
     assert found == brute_force.nearest_names(wanted, known)
 
 
+@pytest.mark.parametrize("crowd", [0, 2])
+def test_no_near_name_is_missed_in_or_beside_a_crowd(spark, monkeypatch, crowd):
+    monkeypatch.setattr(edit_distance, "CROWD", crowd)
+    names = confusable_names(2)
+    wanted, known = names[::2], names[1::2]
+    with settings(spark, AS_IF_LARGE):
+        found = tuples(nearest_names(names_table(spark, wanted), names_table(spark, known)))
+    assert found == brute_force.nearest_names(wanted, known)
+
+
+def test_two_edits_are_found_wherever_they_lie(spark):
+    def edited(name: str) -> set[str]:
+        edits = product(range(len(name) + 1), ("", "𝒸"), (0, 1))
+        return {name[:place] + added + name[place + removed :] for place, added, removed in edits}
+
+    known = ["".join(chr(0x4E00 + 100 * length + place) for place in range(length)) for length in range(6, 15)]
+    expected = sorted(
+        (typo, name, brute_force.edit_distance(typo, name))
+        for name in known
+        for typo in set().union(*map(edited, edited(name)))
+    )
+    wanted = [typo for typo, _, _ in expected]
+    assert tuples(nearest_names(names_table(spark, wanted), names_table(spark, known))) == expected
+
+
+def test_null_names_match_nothing_but_empty_tiny_and_repeated_ones_do(spark):
+    wanted, known = ["", "a", "xy", "xy", "abcde", "wxyz"], ["", "b", "abc", "abc"]
+    found = nearest_names(names_table(spark, [*wanted, None]), names_table(spark, [*known, None]))
+    assert tuples(found) == brute_force.nearest_names(set(wanted), known)
+
+
+def test_unlike_names_are_shuffled_a_few_times_each_and_not_broadcast(spark):
+    dice = random.Random(0)
+    known = ["".join(dice.choices(ascii_lowercase, k=20)) for _ in range(500)]
+    sides = names_table(spark, [name[1:] for name in known[:50]]), names_table(spark, known)
+    with settings(spark, AS_IF_LARGE):
+        shuffled = rows_shuffled(spark, lambda: nearest_names(*sides).collect())
+    # A name of this length has 211 variants.
+    assert len(known) < shuffled < 25 * len(known)
+    assert re.search(r"SortMergeJoin \[\S*skeleton.*Inner", final_plan(nearest_names(*sides)))
+
+
+def test_names_in_a_crowd_are_not_all_compared(spark):
+    names = [f"session player {chr(0x4E00 + number)}" for number in range(8 * CROWD)]
+    wanted, known = names[::2], names[1::2]
+    sides = names_table(spark, wanted), names_table(spark, known)
+    assert edit_distance._short_pairs(*sides).count() < CROWD * len(wanted)
+    assert tuples(nearest_names(*sides)) == [(name, known[0], 1) for name in wanted]
+
+
 @pytest.mark.parametrize("seed", [0, 1])
 def test_links_connect_all_names_one_edit_apart(spark, seed):
     names = confusable_names(seed)
